@@ -17,6 +17,7 @@ _OPTIONS = {
     "csv": {
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",

@@ -23,9 +23,9 @@ class _Commit(NamedTuple):
 class KeyedTable:
     """A full copy of the table followed by batches of changes, so a merge writes only its own rows.
 
-    Every commit is atomic and carries a label; a label that is already there is skipped, which
-    makes a replayed batch harmless. After ``max_changes`` batches of changes the next merge writes
-    a full copy again. Keys must not be null.
+    Every commit is atomic and carries a label. One whose label is already there is skipped and
+    returns False, which makes a replayed batch harmless. After ``max_changes`` batches of changes
+    the next merge writes a full copy again. Keys must not be null.
     """
 
     def __init__(
@@ -59,11 +59,11 @@ class KeyedTable:
             changes = changes.where("_age = 1")
         return self._changed(rows, changes)
 
-    def replace(self, label: str, rows: DataFrame) -> None:
+    def replace(self, label: str, rows: DataFrame) -> bool:
         """Make ``rows`` the whole table."""
-        self._commit("full", label, rows.select(*self.columns))
+        return self._commit("full", label, rows.select(*self.columns))
 
-    def merge(self, label: str, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
+    def merge(self, label: str, upserts: DataFrame, deletes: DataFrame | None = None) -> bool:
         """Remove the keys of ``deletes``, then insert or update ``upserts``, one row per key."""
         current = self._current()
         if not current:
@@ -75,7 +75,7 @@ class KeyedTable:
         if len(current) > self._max_changes:
             return self.replace(label, self._changed(self.read(), changes))
         serial = int(current[-1].serial) + 1
-        self._commit("changes", label, changes.selectExpr("*", f"{serial}L AS _serial"))
+        return self._commit("changes", label, changes.selectExpr("*", f"{serial}L AS _serial"))
 
     def superseded(self) -> list[str]:
         """The paths of the commits before the last full copy, which housekeeping may discard."""
@@ -95,8 +95,9 @@ class KeyedTable:
         full = [place for place, commit in enumerate(commits) if commit.kind == "full"]
         return commits[max(full, default=0) :]
 
-    def _commit(self, kind: str, label: str, rows: DataFrame) -> None:
+    def _commit(self, kind: str, label: str, rows: DataFrame) -> bool:
         commits = self._commits()
-        if all(commit.label != label for commit in commits):
-            serial = int(commits[-1].serial) + 1 if commits else 0
-            self._batches.append(_Commit(f"{serial:010d}", kind, label).name, rows)
+        if any(commit.label == label for commit in commits):
+            return False
+        serial = int(commits[-1].serial) + 1 if commits else 0
+        return self._batches.append(_Commit(f"{serial:010d}", kind, label).name, rows)

@@ -13,7 +13,7 @@ from shelfproof.operators.suppression import FINDING_KEY
 from shelfproof.plans.audit import DEFAULT_CAP, WORKLIST_KEY, Audit
 from shelfproof.sources.folders import BatchFolder
 from shelfproof.sources.keyed_table import KeyedTable
-from shelfproof.streaming.job import StreamJob, batch_label
+from shelfproof.streaming.job import StreamJob, committed_by
 
 
 class SubmissionIngest(StreamJob):
@@ -57,9 +57,9 @@ class LiveWorklists(StreamJob):
         if not self._worklists.labels():
             self._backlog.replace("start", self._audit.open_findings())
             self._worklists.replace("start", self._heads(self._backlog.read()))
-        return accepted_entries(posts).select(*FINDING_KEY).writeStream.foreachBatch(self._close)
+        return committed_by(accepted_entries(posts).select(*FINDING_KEY), self._close)
 
-    def _close(self, entries: DataFrame, batch_id: int) -> None:
+    def _close(self, label: str, entries: DataFrame) -> bool:
         """Rank again only the worklists that lose a finding.
 
         The backlog is committed last, so a replayed batch finds the same findings to close.
@@ -69,8 +69,8 @@ class LiveWorklists(StreamJob):
         touched = closed.select(*WORKLIST_KEY).distinct()
         still_open = lookup(backlog, touched, WORKLIST_KEY).join(closed, FINDING_KEY, "left_anti")
         others = self._worklists.read().join(touched, WORKLIST_KEY, "left_anti")
-        self._worklists.replace(batch_label(batch_id), others.unionByName(self._heads(still_open)))
-        self._backlog.merge(batch_label(batch_id), closed.limit(0), deletes=closed)
+        self._worklists.replace(label, others.unionByName(self._heads(still_open)))
+        return self._backlog.merge(label, closed.limit(0), deletes=closed)
 
     def _heads(self, findings: DataFrame) -> DataFrame:
         sizes = findings.groupBy(*WORKLIST_KEY).agg(F.count("*").alias("remaining"))
@@ -114,9 +114,7 @@ class DismissalActivity(StreamJob):
             F.expr("sum(entries) AS entries"),
             F.expr("count_if(is_copy) AS copies"),
         )
-        return counts.writeStream.outputMode("update").foreachBatch(
-            lambda changed, batch_id: self._counts.merge(batch_label(batch_id), changed)
-        )
+        return committed_by(counts, self._counts.merge).outputMode("update")
 
 
 class EditsAfterDismissal(StreamJob):
@@ -161,6 +159,4 @@ class EditsAfterDismissal(StreamJob):
         matches = dismissed.join(edited, ["copy_id", "slot", "salt"]).where(
             f"edit_date > received_at AND edit_date <= received_at + {self._span}"
         )
-        return matches.drop("slot", "salt").writeStream.foreachBatch(
-            lambda found, batch_id: self._matches.append(batch_label(batch_id), found)
-        )
+        return committed_by(matches.drop("slot", "salt"), self._matches.append)

@@ -11,7 +11,7 @@ from shelfproof.operators.lineage import checkpoint
 from shelfproof.plans.audit import Audit
 from shelfproof.sources.folders import BatchFolder
 from shelfproof.sources.keyed_table import KeyedTable
-from shelfproof.streaming.job import StreamJob, batch_label
+from shelfproof.streaming.job import StreamJob, committed_by
 
 
 class CopyStates(StreamJob):
@@ -36,9 +36,7 @@ class CopyStates(StreamJob):
             .agg(F.expr(latest_version()).alias("version"), F.count("*").alias("edits"))
             .select("copy_id", "version.*", "edits")
         )
-        return states.writeStream.outputMode("update").foreachBatch(
-            lambda changed, batch_id: self._states.merge(batch_label(batch_id), changed)
-        )
+        return committed_by(states, self._states.merge).outputMode("update")
 
 
 class EditAlerts(StreamJob):
@@ -63,12 +61,12 @@ class EditAlerts(StreamJob):
 
     def _writer(self, edits: DataFrame) -> DataStreamWriter:
         self._audit.prepared()
-        return edits.writeStream.foreachBatch(self._alert)
+        return committed_by(edits, self._alert)
 
-    def _alert(self, edits: DataFrame, batch_id: int) -> None:
+    def _alert(self, label: str, edits: DataFrame) -> bool:
         stored = self.result()
         alerts = self._audit.open_findings(edits).select(*stored.columns).distinct()
-        self._alerts.append(batch_label(batch_id), alerts.join(stored, "edit_id", "left_anti"))
+        return self._alerts.append(label, alerts.join(stored, "edit_id", "left_anti"))
 
 
 class EditSessions(StreamJob):
@@ -99,17 +97,19 @@ class EditSessions(StreamJob):
 
     def _writer(self, edits: DataFrame) -> DataStreamWriter:
         slot = f"{slot_of('edit_date', self._gap)} AS slot"
-        return (
+        distinct = (
             edits.dropna(subset=["editor", "edit_date"])
             .selectExpr("edit_id", "editor", slot, "edit_date", "copy_id", "deleted")
             .dropDuplicates(["edit_id"])
-            .writeStream.foreachBatch(self._extend)
         )
+        return committed_by(distinct, self._take_in)
+
+    def _take_in(self, label: str, edits: DataFrame) -> bool:
+        logged_now = self._log.append(label, edits)
+        self._extend(label, self._log.read(self._LOG_SCHEMA, [label]))
+        return logged_now
 
-    def _extend(self, edits: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        self._log.append(label, edits)
-        new = self._log.read(self._LOG_SCHEMA, [label])
+    def _extend(self, label: str, new: DataFrame) -> None:
         spans = checkpoint(self._growing_spans(new))
         reopened = spans.where("NOT is_new")
         first, last = (slot_of(time, self._gap) for time in ("span_start", "span_end"))

@@ -1,6 +1,7 @@
 """What all stream jobs share: their sources, their checkpoint and how they are started."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -64,6 +65,14 @@ class StreamJob(ABC):
         return self.result()
 
 
-def batch_label(batch_id: int) -> str:
-    """The name under which a micro-batch is committed."""
-    return f"batch_{batch_id:010d}"
+def committed_by(stream: DataFrame, commit: Callable[[str, DataFrame], bool]) -> DataStreamWriter:
+    """Hand each micro-batch to ``commit`` under a label; it returns False for a label it has.
+
+    Such a replayed batch is still run to its end, or the state behind it would not advance.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if not commit(f"batch_{batch_id:010d}", batch):
+            batch.write.format("noop").mode("append").save()
+
+    return stream.writeStream.foreachBatch(process)

@@ -5,11 +5,14 @@ from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from shelfproof.sources.folders import BatchFolder
 from shelfproof.sources.tables import SCHEMAS, table_path
 from shelfproof.statements import statement
 
@@ -196,3 +199,20 @@ def lowest_connected(edges) -> dict[int, int]:
                 lowest[node] = start
                 waiting += neighbours[node]
     return lowest
+
+
+@contextmanager
+def stop_at_commit(number: int, after: bool = False):
+    """Make the block fail just before, or just ``after``, it publishes its ``number``-th batch."""
+    rename, commits = BatchFolder._rename, count(1)
+
+    def interrupted(folder, source, target):
+        stopping = next(commits) == number
+        if after or not stopping:
+            rename(folder, source, target)
+        if stopping:
+            raise OSError("stopped on purpose")
+
+    with patch.object(BatchFolder, "_rename", interrupted):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
