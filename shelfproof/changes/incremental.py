@@ -4,8 +4,10 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
+from shelfproof.catalog import Catalog
 from shelfproof.changes.copy_table import CopyTable, exported_versions, overlaid, winning_edits
 from shelfproof.functions.times import slot_of
+from shelfproof.operators.holdings import held_bibs
 from shelfproof.operators.joins import lookup
 from shelfproof.operators.lineage import written
 from shelfproof.operators.suppression import FINDING_KEY
@@ -48,30 +50,29 @@ class IncrementalFindings:
             return
         before = self._copies.read()
         winners = written(winning_edits(before, edits))
-        after = overlaid(before, winners)
-        affected = _affected_copies(self._audit, before, winners)
+        affected, held = _affected(self._audit.catalog, before, winners)
         self._findings.merge(
             label,
-            upserts=self._audit.findings(affected, stock=after),
+            upserts=self._audit.findings(affected, held),
             deletes=self.read().join(affected, "copy_id", "left_semi"),
         )
         self._copies.merge(label, winners)
 
 
-def _affected_copies(audit: Audit, before: DataFrame, winners: DataFrame) -> DataFrame:
-    """The edited copies, and the unedited ones whose findings can change with them.
+def _affected(catalog: Catalog, before: DataFrame, winners: DataFrame) -> tuple[DataFrame, ...]:
+    """The copies whose findings the edits can change, and which of their bibs are held afterwards.
 
-    An edit can change whether the bib that a copy leaves or joins is held. That matters only to
-    copies on its call numbers that are not live, since any other live copy holds the bib itself.
+    An edit can change whether the bib that a copy leaves or joins is held. Of the unedited copies,
+    that matters only to those on call numbers that are not live; any other holds the bib itself.
     """
-    call_numbers = audit.catalog.call_numbers
     left = before.join(winners, "copy_id", "left_semi")
     touched = left.select("call_number").union(winners.select("call_number")).distinct()
-    bibs = call_numbers.join(touched, "call_number", "left_semi").select("bib_id").distinct()
-    withdrawn = call_numbers.where("call_number_deleted IS NOT FALSE")
-    dependent = lookup(withdrawn, bibs, "bib_id", "left_semi").select("call_number")
-    neighbours = lookup(before, dependent, "call_number", "left_semi")
-    return written(overlaid(neighbours, winners))
+    bibs = catalog.call_numbers.join(touched, "call_number", "left_semi").select("bib_id")
+    shelves = written(lookup(catalog.call_numbers, bibs.distinct(), "bib_id", "left_semi"))
+    withdrawn = shelves.where("call_number_deleted IS NOT FALSE")
+    affected = overlaid(lookup(before, withdrawn, "call_number", "left_semi"), winners)
+    stock = overlaid(lookup(before, shelves, "call_number", "left_semi"), winners)
+    return written(affected), held_bibs(shelves, stock)
 
 
 def batches_by_log_time(edits: DataFrame, count: int) -> Iterator[tuple[str, DataFrame]]:
@@ -105,8 +106,8 @@ def effect_of_edits(audit: Audit, edits: DataFrame) -> DataFrame:
     """Compare the open findings before and after ``edits``, auditing unaffected copies once."""
     exported = exported_versions(audit.catalog.copies)
     winners = written(winning_edits(exported, edits))
-    affected = _affected_copies(audit.prepared(), exported, winners)
+    affected, held = _affected(audit.catalog, exported, winners)
     columns = [*FINDING_KEY, "system_id"]
-    before = written(audit.open_findings().select(*columns))
-    redone = audit.open_findings(affected, stock=overlaid(exported, winners)).select(*columns)
+    before = written(audit.prepared().open_findings().select(*columns))
+    redone = audit.open_findings(affected, held).select(*columns)
     return compare_runs(before, before.join(affected, "copy_id", "left_anti").unionByName(redone))

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfproof.functions.text import one_of
+from shelfproof.operators.joins import lookup
+from shelfproof.operators.lineage import written
 from shelfproof.operators.suppression import FINDING_KEY
 from shelfproof.plans.audit import Audit
 
@@ -20,7 +22,7 @@ def dismissal_status(audit: Audit) -> DataFrame:
         )
     )
     copy_ids = audit.ignore.select("copy_id").distinct()
-    copies = audit.catalog.copies.join(copy_ids, "copy_id", "left_semi")
+    copies = written(audit.catalog.copies.join(copy_ids, "copy_id", "left_semi"))
     known = copies.selectExpr("copy_id", "edit_date", "true AS copy_known")
     flagged = audit.flagged(copies).selectExpr(*FINDING_KEY, "true AS still_flagged")
     status = f"""CASE
@@ -30,8 +32,5 @@ def dismissal_status(audit: Audit) -> DataFrame:
         WHEN still_flagged IS NULL THEN 'obsolete'
         WHEN edit_date > last_stored_at THEN 'edited_since'
         ELSE 'active' END"""
-    return (
-        dismissed.join(flagged, FINDING_KEY, "left")
-        .join(known, "copy_id", "left")
-        .selectExpr(*FINDING_KEY, "entries", "last_stored_at", f"{status} AS status")
-    )
+    checked = lookup(dismissed.join(flagged, FINDING_KEY, "left"), known, "copy_id", "left")
+    return checked.selectExpr(*FINDING_KEY, "entries", "last_stored_at", f"{status} AS status")

@@ -13,7 +13,8 @@ FIELD_TEXT = {
     "modifier": "lower(circ_modifier)",
     "format": "format",
 }
-MAX_CUES = 63
+# The bits of a bigint, less its sign.
+MASK_BITS = 63
 
 
 @dataclass(frozen=True)
@@ -91,8 +92,8 @@ class CueMasks:
 
     def __init__(self, cues: Iterable[Cue]):
         self._bits = {cue: 1 << position for position, cue in enumerate(dict.fromkeys(cues))}
-        if len(self._bits) > MAX_CUES:
-            raise ValueError(f"one pass can test at most {MAX_CUES} distinct cues")
+        if len(self._bits) > MASK_BITS:
+            raise ValueError(f"one pass can test at most {MASK_BITS} distinct cues")
 
     def mask(self, field: str) -> str:
         """The cues that ``field`` shows, null for null text; select it as ``<field>_cues``."""

@@ -1,4 +1,4 @@
-"""Joins of many rows to a table with one row per key."""
+"""Joins that stay cheap when one key is hot or one side has a long history."""
 
 from collections.abc import Sequence
 
@@ -22,3 +22,12 @@ def lookup(
     values = [f"`{column}`" for column in table.columns if column not in keys]
     joined = rows.selectExpr("*", *copies).join(table.selectExpr(*copies, *values), names, how)
     return joined.drop(*names)
+
+
+def unseen(rows: DataFrame, history: DataFrame, serial: str) -> DataFrame:
+    """The ``rows`` whose serial number is not in ``history``. ``rows`` is read twice.
+
+    Serial numbers rise with time, so bounding them lets Parquet skip nearly all of the history.
+    """
+    low, high = rows.selectExpr(f"min({serial})", f"max({serial})").first()
+    return rows.join(history.where(history[serial].between(low, high)), serial, "left_anti")

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfproof.operators.lineage import checkpoint
+from shelfproof.operators.lineage import written
+from shelfproof.session import shuffle_tasks
 
 # A group is hot if it exceeds one task's fair share of the rows and this session setting.
 HOT_GROUP_ROWS_SETTING = "spark.shelfproof.hotGroupRows"
@@ -70,11 +71,10 @@ def latest(value: str) -> Scan:
 
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether one group would hold up a stage on its own. Runs a count over the keys."""
-    conf = rows.sparkSession.conf
-    floor = int(conf.get(HOT_GROUP_ROWS_SETTING, str(HOT_GROUP_ROWS)))
-    tasks = int(conf.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    floor = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(HOT_GROUP_ROWS)))
     largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    return largest is not None and largest > max(floor, total / tasks)
+    return largest is not None and largest > max(floor, total / shuffle_tasks(spark))
 
 
 def scan_groups(
@@ -86,10 +86,10 @@ def scan_groups(
 ) -> DataFrame:
     """Add one column per scan, computed per group of non-null ``keys`` in ``order``.
 
-    ``sliced`` says whether some group is hot. Left open, the rows are checkpointed and counted.
+    ``sliced`` says whether some group is hot. Left open, the rows are stored and counted.
     """
     if sliced is None:
-        rows = checkpoint(rows)
+        rows = written(rows)
         sliced = has_hot_group(rows, keys)
     if sliced:
         return _scan_slices(rows, list(keys), order, scans)
@@ -120,12 +120,12 @@ def first_per_group(
 def slice_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the sorted rows into even runs: ``_slice`` and ``_place`` both rise with ``order``.
 
-    The checkpoint fixes the cuts, so every later read and every retried task sees the same ones.
+    Storing them fixes the cuts, so every later read and every retried task sees the same ones.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     in_order = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    return checkpoint(in_order.withColumns(places))
+    return written(in_order.withColumns(places))
 
 
 def _scan_slices(

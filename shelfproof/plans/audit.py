@@ -1,12 +1,12 @@
 """Evaluating any number of rules in one pass over the catalog.
 
 Each table is reduced to flags at its scan, so neither MARC text nor location names are shuffled.
-Copies are shuffled once, to meet their call numbers. Users, systems and dismissals are looked up
-afterwards, for the flagged copies only.
+Copies are shuffled once, to meet their call numbers. Their users, systems and dismissals are looked
+up afterwards, for the flagged copies only.
 """
 
-from collections.abc import Iterable, Sequence
-from functools import cached_property
+from collections.abc import Sequence
+from functools import cached_property, reduce
 from string import Template
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfproof.catalog import Catalog
 from shelfproof.functions import marc
-from shelfproof.functions.keywords import CueMasks
+from shelfproof.functions.keywords import MASK_BITS, CueMasks
 from shelfproof.functions.text import array_of, literal, one_of
 from shelfproof.operators.holdings import held_bibs
 from shelfproof.operators.joins import lookup
@@ -22,7 +22,8 @@ from shelfproof.operators.lineage import written
 from shelfproof.operators.ordering import first_per_group, group_size, row_number, scan_groups
 from shelfproof.operators.suppression import drop_suppressed, mark_suppressed
 from shelfproof.plans.details import shown_columns, with_details
-from shelfproof.plans.rules import STANDARD_RULES, USER_ROLES, Rule
+from shelfproof.plans.rules import BIB_ROLES, COPY_ROLES, STANDARD_RULES, Rule
+from shelfproof.session import shuffle_tasks
 from shelfproof.sources.tables import SCHEMAS, empty_table, read_table
 
 # How many findings a system is shown per report.
@@ -48,8 +49,8 @@ class Audit:
         self.ignore = empty_table(catalog.spark, SCHEMAS["ignore_list"]) if ignore is None else ignore
         self.rules = tuple(rules)
         self.report_names = [rule.name for rule in self.rules]
-        if not self.rules or len(set(self.report_names)) < len(self.rules):
-            raise ValueError("an audit needs at least one rule, and a different name for each")
+        if not 1 <= len(set(self.report_names)) == len(self.rules) <= MASK_BITS:
+            raise ValueError(f"an audit needs 1 to {MASK_BITS} rules, and a different name for each")
         self._masks = CueMasks(cue for rule in self.rules for cue in rule.cues.values())
 
     @classmethod
@@ -65,11 +66,11 @@ class Audit:
         self._shelves = written(self._shelves)
         return self
 
-    def flagged(self, copies: DataFrame | None = None, stock: DataFrame | None = None) -> DataFrame:
+    def flagged(self, copies: DataFrame | None = None, held: DataFrame | None = None) -> DataFrame:
         """The findings before suppression.
 
-        ``copies`` are the rows to test, each on its own; extra columns pass through. ``stock`` are
-        the copies that decide whether a bib is held. Both default to the catalog's.
+        ``copies`` are the rows to test, each on its own; extra columns pass through. ``held`` are
+        the bibs that have a live copy on a live call number. Both default to the catalog's.
         """
         catalog = self.catalog
         copies = catalog.copies if copies is None else copies
@@ -78,22 +79,24 @@ class Audit:
         )
         rows = copies.selectExpr("*", f"{self._masks.mask('modifier')} AS modifier_cues")
         rows = lookup(lookup(rows, self._shelves, "call_number"), locations, "location", "left")
-        rows = catalog.with_system(self._matches(rows))
-        return self._confirmed(rows, catalog.copies if stock is None else stock)
+        rows = self._with_users(catalog.with_system(self._matches(rows)), COPY_ROLES)
+        if held is not None:
+            rows = lookup(rows.drop("bib_held"), _marked_held(held), "bib_id", "left")
+        return rows.where(self._demands())
 
-    def findings(self, copies: DataFrame | None = None, stock: DataFrame | None = None) -> DataFrame:
+    def findings(self, copies: DataFrame | None = None, held: DataFrame | None = None) -> DataFrame:
         """All findings, the dismissed ones marked as ``suppressed``."""
-        return mark_suppressed(self.flagged(copies, stock), self.ignore)
+        return mark_suppressed(self.flagged(copies, held), self.ignore)
 
     def open_findings(
-        self, copies: DataFrame | None = None, stock: DataFrame | None = None
+        self, copies: DataFrame | None = None, held: DataFrame | None = None
     ) -> DataFrame:
         """The findings that nobody has dismissed."""
-        return drop_suppressed(self.flagged(copies, stock), self.ignore)
+        return drop_suppressed(self.flagged(copies, held), self.ignore)
 
     def working_order(self) -> list[Column | str]:
         """The order within a worklist: by bib, or undated copies first and then newest edit."""
-        by_date = _among(rule for rule in self.rules if rule.newest_first)
+        by_date = one_of("report_name", [rule.name for rule in self.rules if rule.newest_first])
         return [
             F.expr(f"IF({by_date}, edit_date, NULL)").desc_nulls_first(),
             F.expr(f"IF({by_date}, NULL, bib_id)"),
@@ -142,9 +145,15 @@ class Audit:
             f"{marc.is_electronic()} AS marc_electronic",
             f"{marc.is_ebook()} AS marc_ebook",
         )
+        # The joins below need this shuffle unless their other sides are broadcast. Asking for it
+        # starts the slow MARC scan at once, instead of after those broadcasts.
+        bibs = bibs.repartition(shuffle_tasks(catalog.spark), "bib_id")
         bibs = bibs.join(formats, "bib_id", "left").fillna({"format_cues": 0})
+        if any(rule.held_only for rule in self.rules):
+            held = held_bibs(catalog.call_numbers, catalog.copies)
+            bibs = bibs.join(_marked_held(held), "bib_id", "left")
         labels = catalog.call_numbers.selectExpr("*", f"{self._masks.mask('label')} AS label_cues")
-        return lookup(labels, bibs, "bib_id")
+        return lookup(labels, self._with_users(bibs, BIB_ROLES), "bib_id")
 
     def _matches(self, rows: DataFrame) -> DataFrame:
         """Each row once for every rule whose condition it meets.
@@ -168,19 +177,18 @@ class Audit:
         tests = {name: self._masks.test(cue) for name, cue in rule.cues.items()}
         return f"({Template(rule.condition).safe_substitute(tests)})"
 
-    def _confirmed(self, matches: DataFrame, stock: DataFrame) -> DataFrame:
-        """The matches whose users exist and whose bib is held, where their rule asks for that."""
-        demands = []
-        for role in USER_ROLES:
-            if asking := [rule for rule in self.rules if role in rule.users]:
-                matches = self.catalog.with_user(matches, role)
-                demands.append(f"(NOT {_among(asking)} OR {role}_known)")
-        if asking := [rule for rule in self.rules if rule.held_only]:
-            held = held_bibs(self.catalog.call_numbers, stock).selectExpr("*", "true AS bib_held")
-            matches = lookup(matches, held, "bib_id", "left")
-            demands.append(f"(NOT {_among(asking)} OR bib_held)")
-        return matches.where(" AND ".join(demands) or "true")
-
-
-def _among(rules: Iterable[Rule]) -> str:
-    return one_of("report_name", [rule.name for rule in rules])
+    def _with_users(self, rows: DataFrame, roles: Sequence[str]) -> DataFrame:
+        asked = [role for role in roles if any(role in rule.users for rule in self.rules)]
+        return reduce(self.catalog.with_user, asked, rows)
+
+    def _demands(self) -> str:
+        """The SQL condition that a match's users exist and its bib is held, if its rule asks."""
+        cases = []
+        for rule in self.rules:
+            flags = [f"{role}_known" for role in rule.users] + ["bib_held"] * rule.held_only
+            cases.append(f"WHEN {literal(rule.name)} THEN {' AND '.join(flags) or 'true'}")
+        return f"CASE report_name {' '.join(cases)} END"
+
+
+def _marked_held(held: DataFrame) -> DataFrame:
+    return held.selectExpr("bib_id", "true AS bib_held")

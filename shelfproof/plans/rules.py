@@ -9,7 +9,8 @@ from shelfproof.plans.vocabulary import STANDARD_VOCABULARY, Vocabulary
 
 # The account that bulk loads run under.
 ADMINISTRATOR = 1
-USER_ROLES = ("creator", "editor", "bib_creator", "bib_editor")
+COPY_ROLES = ("creator", "editor")
+BIB_ROLES = ("bib_creator", "bib_editor")
 
 
 @dataclass(frozen=True)
@@ -35,8 +36,8 @@ class Rule:
     newest_first: bool = False
 
     def __post_init__(self):
-        if not set(self.users) <= set(USER_ROLES):
-            raise ValueError(f"{self.name}: users must be among {', '.join(USER_ROLES)}")
+        if unknown := set(self.users) - {*COPY_ROLES, *BIB_ROLES}:
+            raise ValueError(f"{self.name} names unknown user roles: {sorted(unknown)}")
 
     @property
     def columns(self) -> tuple[str, ...]:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfproof.functions.text import quoted
+from shelfproof.session import shuffle_tasks
+from shelfproof.sources.folders import HANDOUT_OPTIONS
 
 LAYOUT = ["system_id", "report_name"]
 
@@ -34,12 +36,12 @@ def write_findings(
     The rows are range-partitioned, so a large system is written by many tasks and its files are in
     ``order`` by name. That reads ``findings`` twice; checkpoint them if they are costly.
     """
-    tasks = int(findings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(findings.sparkSession)
     (
         findings.repartitionByRange(tasks, *LAYOUT, *order)
         .sortWithinPartitions(*LAYOUT, *order)
         .write.format(file_format)
-        .options(partitionOverwriteMode="static", **_OPTIONS[file_format])
+        .options(**HANDOUT_OPTIONS, **_OPTIONS[file_format])
         .partitionBy(*LAYOUT)
         .mode("overwrite")
         .save(str(folder))

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can write to."""
 
+import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -8,8 +9,15 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfproof.session import shuffle_tasks
 from shelfproof.sources.tables import empty_table
 
+# For output that people open: replace all of it, and leave no checksum files on a mounted disk.
+HANDOUT_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 _READ_EVERYTHING = {
     "recursiveFileLookup": "true",
     "ignoreCorruptFiles": "false",
@@ -18,7 +26,7 @@ _READ_EVERYTHING = {
 
 
 class Folder:
-    """Listing and renaming under one path. Entries are named relative to it."""
+    """One path on a Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -30,21 +38,14 @@ class Folder:
     def _at(self, entry: str):
         return self._hadoop_path(f"{self.path}/{entry}")
 
-    def names(self, entry: str = "") -> list[str]:
-        """The sorted names in a folder, without those Spark hides. A missing folder has none."""
-        folder = self._at(entry)
-        if not self._files.exists(folder):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(folder))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def names(self) -> list[str]:
+        """The sorted names in the folder, without those Spark hides. A missing folder has none."""
+        return sorted(self._visible())
 
-    def _rename(self, source: str, target: str) -> None:
-        destination = self._at(target)
-        if self._files.exists(destination):
-            raise FileExistsError(f"{self.path}/{target}")
-        self._files.mkdirs(destination.getParent())
-        if not self._files.rename(self._at(source), destination):
-            raise OSError(f"could not rename {source} to {target} in {self.path}")
+    def _visible(self) -> Iterator[str]:
+        if self._files.exists(self._at("")):
+            names = (status.getPath().getName() for status in self._files.listStatus(self._at("")))
+            yield from (name for name in names if not name.startswith(("_", ".")))
 
 
 class BatchFolder(Folder):
@@ -63,7 +64,7 @@ class BatchFolder(Folder):
 
     def append(self, name: str, rows: DataFrame) -> bool:
         """Store ``rows`` as the batch ``name`` unless it exists, and say whether it was stored."""
-        if name in self.names():
+        if self._files.exists(self._at(name)):
             return False
         with self.staged(name) as path:
             rows.write.parquet(path)
@@ -72,13 +73,19 @@ class BatchFolder(Folder):
     def read(self, schema: str, names: Sequence[str] | None = None) -> DataFrame:
         """The named batches, or all that exist now. An unreadable file fails the job."""
         if names is None:
-            paths = [self.path] if self.names() else []
+            paths = [self.path] if any(self._visible()) else []
         else:
             paths = [f"{self.path}/{name}" for name in names]
         if not paths:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).options(**_READ_EVERYTHING).parquet(*paths)
 
+    def _rename(self, source: str, target: str) -> None:
+        if self._files.exists(self._at(target)):
+            raise FileExistsError(f"{self.path}/{target}")
+        if not self._files.rename(self._at(source), self._at(target)):
+            raise OSError(f"could not publish {target} in {self.path}")
+
 
 class DocumentFolder(Folder):
     """A folder of text documents with chosen file names, which Spark's writers cannot give."""
@@ -89,16 +96,27 @@ class DocumentFolder(Folder):
         Executors write each document as a partition of its own. It is then renamed into place, and
         the partition folder that this call made for it, now empty, is dropped.
         """
-        keyed = documents.selectExpr("file AS document", "text")
-        writers = self.spark.sparkContext.defaultParallelism
-        keyed.repartition(writers).write.mode("overwrite").partitionBy("document").text(self.path)
-        for partition in self.names():
-            file = unquote(partition.removeprefix("document="))
-            if {"", ".", ".."} & set(file.split("/")):
-                raise ValueError(f"not a path inside the folder: {file}")
-            (part,) = self.names(partition)
-            self._rename(f"{partition}/{part}", file)
-            self._files.delete(self._at(partition), False)
+        outside = r"file RLIKE r'(\A|/)[.]{0,2}(/|\z)'"
+        checked = f"IF({outside}, raise_error('not a path inside the folder: ' || file), file)"
+        (
+            documents.selectExpr(f"{checked} AS document", "text")
+            .repartition(shuffle_tasks(self.spark), "document")
+            .write.options(**HANDOUT_OPTIONS)
+            .partitionBy("document")
+            .mode("overwrite")
+            .text(self.path)
+        )
+        made = set()
+        for status in self._files.globStatus(self._at("document=*/part-*")):
+            part = status.getPath()
+            partition = part.getParent()
+            file = unquote(partition.getName().removeprefix("document="))
+            if (parent := posixpath.dirname(file)) not in made:
+                self._files.mkdirs(self._at(parent))
+                made.add(parent)
+            if not self._files.rename(part, self._at(file)):
+                raise OSError(f"could not place {file} in {self.path}")
+            self._files.delete(partition, False)
 
 
 def timestamped(kind: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfproof.changes.copy_table import latest_version
 from shelfproof.functions.times import slot_of
-from shelfproof.operators.joins import lookup
+from shelfproof.operators.joins import lookup, unseen
 from shelfproof.operators.lineage import checkpoint
 from shelfproof.plans.audit import Audit
 from shelfproof.sources.folders import BatchFolder
@@ -65,8 +65,8 @@ class EditAlerts(StreamJob):
 
     def _alert(self, label: str, edits: DataFrame) -> bool:
         stored = self.result()
-        alerts = self._audit.open_findings(edits).select(*stored.columns).distinct()
-        return self._alerts.append(label, alerts.join(stored, "edit_id", "left_anti"))
+        alerts = self._audit.open_findings(unseen(edits, stored, "edit_id"))
+        return self._alerts.append(label, alerts.select(*stored.columns).distinct())
 
 
 class EditSessions(StreamJob):
