@@ -9,8 +9,9 @@ from shelfproof.operators.joins import lookup
 from shelfproof.operators.ordering import first_per_group
 from shelfproof.plans.audit import Audit
 
-_ROLES = """stack(4, 'copy_creator', creator, 'copy_editor', editor,
-                     'bib_creator', bib_creator, 'bib_editor', bib_editor) AS (staff_role, user_id)"""
+_ROLES = """stack(4,
+    'copy_creator', creator, 'copy_editor', editor,
+    'bib_creator', bib_creator, 'bib_editor', bib_editor) AS (staff_role, user_id)"""
 
 
 def staff_rates(audit: Audit) -> DataFrame:
@@ -55,7 +56,7 @@ def worst_locations(audit: Audit, top: int = 5) -> DataFrame:
     """Each system's ``top`` shelving locations by flagged copies, with their commonest report."""
     catalog = audit.catalog
     shelf = ["system_id", "location"]
-    # A copy is counted under the first of its reports only, so the counts add up to distinct copies.
+    # A copy is counted under its first report only, so the counts add up to distinct copies.
     flagged = (
         flagged_copies(audit, *shelf)
         .selectExpr(*shelf, "posexplode(reports) AS (place, report_name)")

@@ -102,8 +102,9 @@ def vocabulary_trial(
     words: Vocabulary = STRICT_LARGE_PRINT,
 ) -> DataFrame:
     """The findings that another vocabulary would add to or drop from a report."""
-    catalog, ignore = Catalog.from_folder(spark, data_dir), read_table(spark, data_dir, "ignore_list")
-    return tuning.compare_rules(catalog, ignore, standard_rule(report), standard_rule(report, words))
+    catalog = Catalog.from_folder(spark, data_dir)
+    current, trial = standard_rule(report), standard_rule(report, words)
+    return tuning.compare_rules(catalog, read_table(spark, data_dir, "ignore_list"), current, trial)
 
 
 def frequent_label_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:

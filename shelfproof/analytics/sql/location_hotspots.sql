@@ -16,7 +16,8 @@ WITH shelves AS (
                                ORDER BY count(*) DESC, report_name) = 1
 )
 SELECT system_id,
-       row_number() OVER (PARTITION BY system_id ORDER BY flagged_copies DESC, location) AS position,
+       row_number() OVER (PARTITION BY system_id
+                          ORDER BY flagged_copies DESC, location) AS position,
        location AS location_id, location_name, live_copies, flagged_copies, top_report
 FROM shelves JOIN commonest USING (system_id, location)
 QUALIFY position <= 5

@@ -12,5 +12,6 @@ WITH counts AS (
     SELECT *, flagged_copies / nullif(live_copies, 0) AS rate FROM counts
 )
 SELECT *, CASE WHEN rate IS NOT NULL
-               THEN rank() OVER (PARTITION BY report_name ORDER BY rate DESC NULLS LAST) END AS rate_rank
+               THEN rank() OVER (PARTITION BY report_name ORDER BY rate DESC NULLS LAST)
+          END AS rate_rank
 FROM rates

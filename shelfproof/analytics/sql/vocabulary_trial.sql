@@ -4,7 +4,8 @@ WITH tested AS (
            regexp_matches(lower(concat_ws(' ', '', holding.call_number_label, location_name)),
                           ' lp|large|lg|sight') AS loose,
            regexp_matches(lower(concat_ws('|', '', holding.call_number_label, location_name, '')),
-                          '[^a-z](lp|lt|large print|large type|lg type|sight saving)[^a-z]') AS tight
+                          '[^a-z](lp|lt|large print|large type|lg type|sight saving)[^a-z]')
+               AS tight
     FROM holdings_join holding JOIN shelved_copies USING (copy_id)
     WHERE system_id IS NOT NULL AND holding.bib_id > 0 AND creator IN (SELECT id FROM usr)
       AND coalesce(format, '') NOT LIKE '%lpbook%'

@@ -35,29 +35,31 @@ def run_summary(audit: Audit, cap: int = DEFAULT_CAP) -> DataFrame:
 def system_rates(audit: Audit) -> DataFrame:
     """The share of each system's live copies with an open finding, per report and for ``all``."""
     catalog = audit.catalog
-    live = catalog.with_system(catalog.live_copies).groupBy("system_id")
+    live = (
+        catalog.with_system(catalog.live_copies)
+        .groupBy("system_id")
+        .agg(F.expr("count(*) AS live_copies"))
+    )
     flagged = (
         flagged_copies(audit, "system_id")
         .selectExpr("system_id", "explode(array_append(reports, 'all')) AS report_name")
         .groupBy(*WORKLIST_KEY)
+        .agg(F.expr("count(*) AS flagged_copies"))
     )
     names = array_of([*audit.report_names, "all"])
+    rank = "BIGINT(rank() OVER (PARTITION BY report_name ORDER BY rate DESC))"
     return (
-        catalog.systems.join(live.agg(F.expr("count(*) AS live_copies")), "system_id", "left")
+        catalog.systems.join(live, "system_id", "left")
         .selectExpr("system_id", "live_copies", f"explode({names}) AS report_name")
-        .join(flagged.agg(F.expr("count(*) AS flagged_copies")), ["system_id", "report_name"], "left")
+        .join(flagged, ["system_id", "report_name"], "left")
         .fillna(0, ["live_copies", "flagged_copies"])
         .selectExpr("*", "try_divide(flagged_copies, live_copies) AS rate")
-        .selectExpr(
-            "*",
-            """IF(rate IS NULL, NULL,
-                  BIGINT(rank() OVER (PARTITION BY report_name ORDER BY rate DESC))) AS rate_rank""",
-        )
+        .selectExpr("*", f"IF(rate IS NULL, NULL, {rank}) AS rate_rank")
     )
 
 
 def flagged_copies(audit: Audit, *columns: str) -> DataFrame:
-    """Each live copy with an open finding once: ``copy_id``, its ``columns`` and its ``reports``."""
+    """Each live copy with an open finding once: ``copy_id``, ``columns`` and its ``reports``."""
     findings = audit.open_findings(audit.catalog.live_copies)
     return findings.groupBy("copy_id", *columns).agg(
         F.expr("sort_array(collect_list(report_name)) AS reports")
@@ -72,7 +74,7 @@ def monthly_trend(findings: DataFrame) -> DataFrame:
         .count()
     )
     next_month = "lead(month) OVER (PARTITION BY report_name ORDER BY month)"
-    so_far = "PARTITION BY report_name ORDER BY edit_month ROWS BETWEEN {} PRECEDING AND CURRENT ROW"
+    so_far = "PARTITION BY report_name ORDER BY edit_month ROWS {} PRECEDING"
     return (
         monthly.selectExpr("*", f"coalesce(add_months({next_month}, -1), month) AS until")
         .selectExpr("*", "explode(sequence(month, until, INTERVAL 1 MONTH)) AS edit_month")
@@ -115,14 +117,17 @@ def unit_totals(audit: Audit) -> DataFrame:
 def overlap(audit: Audit) -> DataFrame:
     """For every two reports, how many copies they share and how many only one has had dismissed.
 
-    Each copy is reduced to two bit masks, and equal masks are counted before the reports are paired.
+    Each copy is reduced to two bit masks, and equal masks are counted before reports are paired.
     """
     names = sorted(audit.report_names)
     bit = f"shiftleft(1L, INT(array_position({array_of(names)}, report_name)) - 1)"
     patterns = (
         audit.findings()
         .groupBy("copy_id")
-        .agg(F.expr(f"bit_or({bit}) AS found"), F.expr(f"bit_or(IF(suppressed, {bit}, 0)) AS hidden"))
+        .agg(
+            F.expr(f"bit_or({bit}) AS found"),
+            F.expr(f"bit_or(IF(suppressed, {bit}, 0)) AS hidden"),
+        )
         .groupBy("found", "hidden")
         .count()
     )

@@ -26,8 +26,8 @@ _EACH_FIELD = f"stack({len(ITEM_FIELDS)}, {_NAMED_TEXTS}) AS (field_name, text)"
 
 def cue_keywords(words: Vocabulary = STANDARD_VOCABULARY) -> list[str]:
     """Every keyword that makes a copy look like something."""
-    lists = [found for name in ITEM_CUES for found in getattr(words, name).fields.values()]
-    return sorted({word for found in lists for word in found.anywhere + found.leading + found.words})
+    lists = [each for name in ITEM_CUES for each in getattr(words, name).fields.values()]
+    return sorted({word for each in lists for word in each.anywhere + each.leading + each.words})
 
 
 def cue_flags(catalog: Catalog, words: Vocabulary = STANDARD_VOCABULARY) -> DataFrame:
@@ -50,7 +50,7 @@ def cue_flags(catalog: Catalog, words: Vocabulary = STANDARD_VOCABULARY) -> Data
 
 
 def keyword_hits(catalog: Catalog, keywords: Sequence[str]) -> DataFrame:
-    """Per field and keyword: the copies that contain it at all, at a word's start, and as a word."""
+    """Per field and keyword: the copies that have it at all, at a word's start, and as a word."""
     copies = lookup(catalog.live_copies, live_call_numbers(catalog), "call_number")
     # Most texts have no keyword, and the rest repeat, so the finer tests run on few rows.
     texts = (

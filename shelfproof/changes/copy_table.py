@@ -35,7 +35,8 @@ def latest_version() -> str:
 def winning_edits(current: DataFrame, edits: DataFrame) -> DataFrame:
     """Each copy's best edit, if it beats the copy's ``current`` version or the copy is new."""
     best = edits.groupBy("copy_id").agg(F.expr(latest_version()).alias("version"))
-    stored = current.selectExpr("copy_id", f"{PRECEDENCE} AS stored")
+    edited = current.join(edits.select("copy_id").distinct(), "copy_id", "left_semi")
+    stored = edited.selectExpr("copy_id", f"{PRECEDENCE} AS stored")
     return (
         best.select("copy_id", "version.*")
         .join(stored, "copy_id", "left")
@@ -53,7 +54,8 @@ class CopyTable(KeyedTable):
     """The stored copy table, with the ``edit_id`` that each row came from."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, f"copy_id BIGINT, {COPY_FIELDS}, edit_id BIGINT", ["copy_id"])
+        schema = f"copy_id BIGINT, {COPY_FIELDS}, edit_id BIGINT"
+        super().__init__(spark, folder, schema, ["copy_id"])
 
     def load_export(self, copies: DataFrame) -> None:
         """Start the table from the exported copies, unless it has been started."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfproof.changes.copy_table import all_versions
 from shelfproof.functions.text import array_of
-from shelfproof.operators.lineage import checkpoint
+from shelfproof.operators.lineage import written
 from shelfproof.operators.ordering import (
     following,
     group_size,
@@ -65,7 +65,7 @@ def episodes(audit: Audit, edits: DataFrame) -> DataFrame:
 def _audited_versions(audit: Audit, edits: DataFrame) -> DataFrame:
     """Every dated version of an edited copy, with a bit in ``reports`` for each that flags it."""
     exported = audit.catalog.copies.join(edits.select("copy_id").distinct(), "copy_id", "left_semi")
-    versions = checkpoint(
+    versions = written(
         all_versions(exported, edits.distinct())
         .where("edit_date IS NOT NULL")
         .selectExpr("*", "edit_id IS NOT NULL AS is_edit", "coalesce(edit_id, 0) AS serial")

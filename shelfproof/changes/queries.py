@@ -8,7 +8,7 @@ from shelfproof.changes.episodes import episodes
 from shelfproof.changes.history import periods, with_period_at
 from shelfproof.changes.incremental import IncrementalFindings, batches_by_log_time, effect_of_edits
 from shelfproof.dismissals.submissions import dismissals
-from shelfproof.operators.lineage import checkpoint
+from shelfproof.operators.lineage import written
 from shelfproof.plans.audit import Audit
 from shelfproof.session import scratch_folder
 from shelfproof.sources.tables import read_table
@@ -30,7 +30,7 @@ def copy_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dismissed_copy_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each copy as it was when staff dismissed it, and when it next changed."""
-    dismissed = checkpoint(dismissals(read_table(spark, data_dir, "submissions")))
+    dismissed = written(dismissals(read_table(spark, data_dir, "submissions")))
     copies = Catalog.from_folder(spark, data_dir).copies
     edits = read_table(spark, data_dir, "copy_edits")
     return with_period_at(dismissed, "received_at", copies, edits).selectExpr(
@@ -54,7 +54,8 @@ def findings_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def findings_incremental(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Store all findings, bring them up to date batch by batch, and return the final table."""
-    table = IncrementalFindings(Audit.from_folder(spark, data_dir), scratch_folder(spark, "findings"))
+    audit = Audit.from_folder(spark, data_dir)
+    table = IncrementalFindings(audit, scratch_folder(spark, "findings"))
     for label, edits in batches_by_log_time(read_table(spark, data_dir, "copy_edits"), batches):
         table.apply(label, edits)
     return table.read()

@@ -6,7 +6,8 @@ WITH timeline AS (
     WHERE edit_date IS NOT NULL AND copy_id IN (SELECT copy_id FROM copy_edits)
 ), flagged AS (
     SELECT report_name, timeline.copy_id, step,
-           step - row_number() OVER (PARTITION BY report_name, timeline.copy_id ORDER BY step) AS run
+           step - row_number() OVER (PARTITION BY report_name, timeline.copy_id
+                                     ORDER BY step) AS run
     FROM timeline JOIN flagged_versions hit
         ON hit.copy_id = timeline.copy_id AND hit.edit_id IS NOT DISTINCT FROM timeline.edit_id
 ), runs AS (

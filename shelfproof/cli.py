@@ -44,7 +44,8 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> None:
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write every system's complete findings, without a cap."""
     catalog = Catalog.from_folder(spark, args.catalog, args.root_id)
-    export_findings(Audit(catalog, IgnoreStore(spark, args.ignore).load()), args.output, args.formats)
+    ignore = IgnoreStore(spark, args.ignore).load()
+    export_findings(Audit(catalog, ignore), args.output, args.formats)
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:

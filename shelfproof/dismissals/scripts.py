@@ -1,6 +1,7 @@
 """Dismissals stored as SQL insert scripts. The scripts are matched as text and never executed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfproof.functions.text import literal
 from shelfproof.sources.folders import Folder
@@ -28,35 +29,38 @@ def read_scripts(spark: SparkSession, folder: str) -> DataFrame:
 def split_statements(scripts: DataFrame) -> DataFrame:
     """One row per ``statement``, with its ``tuples`` and whether it is ``valid``."""
     pieces = literal(f"(?s){_STATEMENT}|{_OTHER_TEXT}")
-    whole, one_tuple = literal(rf"\A{_STATEMENT}\z"), literal(_TUPLE)
+    whole = literal(rf"\A{_STATEMENT}\z")
+    names, systems, copies = (
+        f"regexp_extract_all(statement, {literal(_TUPLE)}, {group})" for group in (1, 2, 3)
+    )
+    numbers_fit = "forall(concat(systems, copies), id -> id IS NOT NULL)"
     return (
         scripts.selectExpr(
             "script", f"posexplode(regexp_extract_all(text, {pieces}, 0)) AS (place, statement)"
         )
+        .selectExpr(
+            "*",
+            f"{names} AS names",
+            f"try_cast({systems} AS ARRAY<BIGINT>) AS systems",
+            f"try_cast({copies} AS ARRAY<BIGINT>) AS copies",
+        )
         .selectExpr(
             "script",
             "place + 1L AS statement_no",
             "statement",
-            f"""transform(regexp_extract_all(statement, {one_tuple}, 0), found -> struct(
-                    replace(regexp_extract(found, {one_tuple}, 1), '\\'\\'', '\\'') AS report_name,
-                    try_cast(regexp_extract(found, {one_tuple}, 2) AS BIGINT) AS system_id,
-                    try_cast(regexp_extract(found, {one_tuple}, 3) AS BIGINT) AS copy_id
-                )) AS tuples""",
-        )
-        .selectExpr(
-            "*",
-            f"""statement RLIKE {whole}
-                AND forall(tuples, t -> t.system_id IS NOT NULL AND t.copy_id IS NOT NULL) AS valid""",
+            "arrays_zip(names, systems, copies) AS tuples",
+            f"statement RLIKE {whole} AND {numbers_fit} AS valid",
         )
     )
 
 
 def script_entries(statements: DataFrame) -> DataFrame:
-    """One entry per tuple of the valid statements, dated by its script's name if that is a stamp."""
+    """One entry per tuple of the valid statements, dated by its script's name if it is a stamp."""
     stamp = f"regexp_replace(script, {literal(_STAMPED_NAME)}, '$1-$2-$3 $4:$5:$6')"
-    return statements.where("valid").selectExpr(
+    tuples = statements.where("valid").selectExpr(
         "script",
         "statement_no",
         f"try_cast({stamp} AS TIMESTAMP_NTZ) AS stored_at",
-        "inline(tuples)",
+        "inline(tuples) AS (report_name, system_id, copy_id)",
     )
+    return tuples.withColumn("report_name", F.replace("report_name", F.lit("''"), F.lit("'")))

@@ -1,7 +1,8 @@
 -- uses: clean_submissions
 WITH ticked AS (
     SELECT submission_id, received_at, generate_subscripts(copy_ids, 1) AS position,
-           regexp_extract(coalesce(unnest(copy_ids), ''), '^[ \t\r\n\f\x0B]*([+-]?[0-9]+)', 1) AS digits
+           regexp_extract(coalesce(unnest(copy_ids), ''),
+                          '^[ \t\r\n\f\x0B]*([+-]?[0-9]+)', 1) AS digits
     FROM (SELECT DISTINCT * FROM submissions)
 )
 SELECT submission_id, position, report_name, system_id,

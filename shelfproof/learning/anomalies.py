@@ -10,9 +10,10 @@ from shelfproof.operators.holdings import with_format
 from shelfproof.operators.joins import lookup
 from shelfproof.operators.lineage import written
 
-# A label's first word, with all class numbers alike. Missing text is a value of its own.
+_FIRST_WORD = r"regexp_extract(lower(call_number_label), r'\S+', 0)"
+# What is compared between copies. All class numbers count as the same prefix.
 _TRAITS = {
-    "label_prefix": r"regexp_replace(regexp_extract(lower(call_number_label), r'\S+', 0), r'\d\S*', '#')",
+    "label_prefix": rf"regexp_replace({_FIRST_WORD}, r'\d\S*', '#')",
     "location_name": "lower(trim(location_name))",
     "modifier": "lower(trim(circ_modifier))",
 }

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from shelfproof.learning.classifier import predict_chance, tagged
 from shelfproof.learning.formats import shelving_tokens
 from shelfproof.operators.holdings import with_format
-from shelfproof.operators.lineage import checkpoint
+from shelfproof.operators.lineage import written
 from shelfproof.operators.suppression import FINDING_KEY
 from shelfproof.plans.audit import Audit
 
@@ -26,5 +26,5 @@ def dismissal_scores(audit: Audit) -> DataFrame:
         .selectExpr("*", f"{described} AS described")
         .selectExpr(*FINDING_KEY, f"{HELD_OUT} AS held_out", "suppressed", f"{tokens} AS tokens")
     )
-    scored = predict_chance(checkpoint(findings), "suppressed", is_training="NOT held_out")
+    scored = predict_chance(written(findings), "suppressed", is_training="NOT held_out")
     return scored.drop("tokens")

@@ -26,7 +26,9 @@ def holdings_join(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return replace_table(holdings, output_dir or scratch_folder(spark, "tables"), "holdings")
 
 
-def org_ancestor_at_depth(spark: SparkSession, data_dir: str, root_id: int = ROOT_UNIT) -> DataFrame:
+def org_ancestor_at_depth(
+    spark: SparkSession, data_dir: str, root_id: int = ROOT_UNIT
+) -> DataFrame:
     """Each unit's ancestor at every depth, for splitting findings at any level of the tree."""
     return unit_ancestors(read_table(spark, data_dir, "org_unit"), root_id)
 
@@ -65,8 +67,8 @@ def format_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_test(spark: SparkSession, data_dir: str, cue: Cue = WORDS.video_format) -> DataFrame:
     """Whether each bib's format ``has`` or ``lacks`` what a cue looks for, or is ``missing``."""
     catalog = Catalog.from_folder(spark, data_dir)
-    outcome = f"CASE WHEN format IS NULL THEN 'missing' WHEN {cue.found()} THEN 'has' ELSE 'lacks' END"
-    return with_format(catalog.bibs.select("bib_id"), catalog).selectExpr("*", f"{outcome} AS outcome")
+    outcome = f"IF(format IS NULL, 'missing', IF({cue.found()}, 'has', 'lacks')) AS outcome"
+    return with_format(catalog.bibs.select("bib_id"), catalog).selectExpr("*", outcome)
 
 
 def bibs_lacking_format(
@@ -118,7 +120,8 @@ def modifier_in_list(
 ) -> DataFrame:
     """Whether each copy's loan type is exactly one of a list; null if it has none."""
     listed = f"{one_of('circ_modifier', modifiers)} AS listed"
-    return Catalog.from_folder(spark, data_dir).copies.selectExpr("copy_id", "circ_modifier", listed)
+    copies = Catalog.from_folder(spark, data_dir).copies
+    return copies.selectExpr("copy_id", "circ_modifier", listed)
 
 
 def marc_fixed_field(

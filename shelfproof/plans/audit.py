@@ -45,12 +45,14 @@ class Audit:
         ignore: DataFrame | None = None,
         rules: Sequence[Rule] = STANDARD_RULES,
     ):
+        if ignore is None:
+            ignore = empty_table(catalog.spark, SCHEMAS["ignore_list"])
         self.catalog = catalog
-        self.ignore = empty_table(catalog.spark, SCHEMAS["ignore_list"]) if ignore is None else ignore
+        self.ignore = ignore
         self.rules = tuple(rules)
         self.report_names = [rule.name for rule in self.rules]
         if not 1 <= len(set(self.report_names)) == len(self.rules) <= MASK_BITS:
-            raise ValueError(f"an audit needs 1 to {MASK_BITS} rules, and a different name for each")
+            raise ValueError(f"an audit needs 1 to {MASK_BITS} rules with different names")
         self._masks = CueMasks(cue for rule in self.rules for cue in rule.cues.values())
 
     @classmethod

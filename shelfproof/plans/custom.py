@@ -83,7 +83,7 @@ def combine_reports(results: Sequence[DataFrame]) -> DataFrame:
     types: dict[str, set[str]] = {}
     for name, data_type in (column for rows in results for column in rows.dtypes):
         types.setdefault(name, set()).add(data_type)
-    mixed = {name for name, used in types.items() if len(used) > 1 and not used <= {"int", "bigint"}}
+    mixed = {name for name, used in types.items() if len(used) > 1 and used != {"int", "bigint"}}
     aligned = (
         rows.withColumns({c: rows[quoted(c)].cast("string") for c in mixed if c in rows.columns})
         for rows in results

@@ -8,7 +8,7 @@ from shelfproof.catalog import Catalog
 from shelfproof.functions.text import one_of
 from shelfproof.operators.holdings import with_format
 from shelfproof.operators.joins import lookup
-from shelfproof.operators.lineage import broadcast_if_small, checkpoint
+from shelfproof.operators.lineage import broadcast_if_small, written
 from shelfproof.plans.rules import Rule
 
 # Report columns that show a finding's column under another name.
@@ -55,9 +55,9 @@ def _shows(rules: Sequence[Rule], column: str) -> str:
 def _with_marc(rows: DataFrame, catalog: Catalog, shown: str) -> DataFrame:
     """Add the MARC text, the bulk of the catalog, which few findings need.
 
-    If their number allows, the wanted bibs are picked out at the scan and no other text is shuffled.
+    If there are few enough, their bibs are picked out at the scan and no other text is shuffled.
     """
-    rows = checkpoint(rows)
+    rows = written(rows)
     bib_ids = rows.where(shown).select("bib_id")
     wanted = broadcast_if_small(bib_ids.distinct(), at_most=bib_ids.count())
     records = catalog.bibs.select("bib_id", "marc").join(wanted, "bib_id", "left_semi")

@@ -94,8 +94,10 @@ def suppress_ignored(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.select("report_name", "copy_id", "system_id", "bib_id", "circ_lib")
 
 
-def union_directions(spark: SparkSession, data_dir: str, report: str = "video_mismatch") -> DataFrame:
-    """The open findings of a two-way report, and whether the ``item`` or the ``bib`` has the cue."""
+def union_directions(
+    spark: SparkSession, data_dir: str, report: str = "video_mismatch"
+) -> DataFrame:
+    """The open findings of a two-way report, and whether the item or the bib has the cue."""
     rule = standard_rule(report)
     claimed_by = f"IF({rule.cues['format'].found()}, 'bib', 'item') AS claimed_by"
     return _report(spark, data_dir, report, None).selectExpr("copy_id", "bib_id", claimed_by)
@@ -111,7 +113,9 @@ def finding_projection(
     return with_details(audit.open_findings(), audit.catalog, audit.rules, columns)
 
 
-def number_findings(spark: SparkSession, data_dir: str, report: str = "music_mismatch") -> DataFrame:
+def number_findings(
+    spark: SparkSession, data_dir: str, report: str = "music_mismatch"
+) -> DataFrame:
     """All open findings of one report, numbered from 1 in each system in working order."""
     audit = Audit.from_folder(spark, data_dir, [standard_rule(report)])
     return audit.numbered().select("system_id", "row_no", "bib_id", "copy_id", "edit_date")

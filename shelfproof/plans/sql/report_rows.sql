@@ -3,7 +3,8 @@
 WITH kinds AS (
     SELECT *, report_name IN ('audio_item_on_other_bib', 'other_item_on_audio_bib') AS audio,
            NOT audio AND report_name <> 'eaudio_bib_with_items' AS shows_shelf,
-           audio OR report_name IN ('dvd_mismatch', 'vhs_mismatch', 'video_mismatch') AS shows_editor,
+           audio OR report_name IN ('dvd_mismatch', 'vhs_mismatch', 'video_mismatch')
+               AS shows_editor,
            shows_editor OR report_name LIKE '%large_print%' AS shows_creator
     FROM open_findings
 )

@@ -29,7 +29,10 @@ FORMATS = tuple(_OPTIONS)
 
 
 def write_findings(
-    findings: DataFrame, folder: str, file_format: str = "parquet", order: Sequence[str] = ("copy_id",)
+    findings: DataFrame,
+    folder: str,
+    file_format: str = "parquet",
+    order: Sequence[str] = ("copy_id",),
 ) -> None:
     """Replace ``folder`` with the findings, so that a pair without any has no folder.
 

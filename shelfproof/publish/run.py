@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from shelfproof.catalog import Catalog
 from shelfproof.dismissals.store import IgnoreStore
 from shelfproof.functions.text import array_of
-from shelfproof.operators.lineage import checkpoint
+from shelfproof.operators.lineage import checkpoint, written
 from shelfproof.plans.audit import DEFAULT_CAP, Audit
 from shelfproof.plans.custom import SqlReport, combine_reports
 from shelfproof.plans.rules import STANDARD_RULES, Rule
@@ -40,7 +40,7 @@ def worklists(
     rules: Sequence[Rule] = STANDARD_RULES,
     sql_reports: Sequence[SqlReport] = (),
 ) -> Worklists:
-    """Run the rules and the user-written reports, keeping ``cap`` findings per report and system."""
+    """Run the rules and user-written reports, keeping ``cap`` findings per report and system."""
     names = [report.name for report in (*rules, *sql_reports)]
     if not names or len(set(names)) < len(names) or "index" in names:
         raise ValueError("a run needs reports with different names, none of them 'index'")
@@ -71,9 +71,10 @@ def run_audit(
     shown = worklists(catalog, IgnoreStore(spark, ignore_folder).load(), cap, rules, sql_reports)
     stored = shown.rows.join(catalog.systems.drop("system_name"), "system_id")
     counts = shown.row_counts().coalesce(1)
+    pages = Site(shown.rows, shown.columns, catalog.systems, site)
     writes = [
         lambda: write_findings(stored, f"{output_folder}/findings", order=["row_no"]),
-        lambda: Site(shown.rows, shown.columns, catalog.systems, site).write(f"{output_folder}/site"),
+        lambda: pages.write(f"{output_folder}/site"),
         lambda: counts.write.mode("overwrite").parquet(f"{output_folder}/row_counts"),
     ]
     concurrently(spark, lambda write: write(), writes)
@@ -88,7 +89,7 @@ def export_findings(
     Raises if a form does not hold exactly the rows that were written.
     """
     spark = audit.catalog.spark
-    findings = checkpoint(audit.report_rows())
+    findings = written(audit.report_rows())
     expected = _fingerprint(findings)
 
     def export(file_format: str) -> DataFrame:

@@ -8,7 +8,8 @@ WITH folders AS (
     SELECT 'index.html' AS page, system_id, '/' || folder AS target, folder AS link_text
     FROM audit_run JOIN folders USING (system_id)
     UNION
-    SELECT folder || '/index.html', system_id, report_name || '.html', replace(report_name, '_', ' ')
+    SELECT folder || '/index.html', system_id, report_name || '.html',
+           replace(report_name, '_', ' ')
     FROM audit_run JOIN folders USING (system_id)
 )
 SELECT page, row_number() OVER (PARTITION BY page ORDER BY target, system_id) AS position,

@@ -28,7 +28,8 @@ def holding_status(catalog: Catalog) -> DataFrame:
         "bib_id",
         "live_call_numbers",
         "live_copies",
-        "CASE WHEN live_copies > 0 THEN 'held' WHEN online THEN 'online' ELSE 'empty' END AS status",
+        """CASE WHEN live_copies > 0 THEN 'held'
+                WHEN online THEN 'online' ELSE 'empty' END AS status""",
     )
 
 
@@ -52,13 +53,15 @@ def format_conflicts(catalog: Catalog) -> DataFrame:
     )
     typed = catalog.live_bibs.selectExpr("bib_id", f"{marc.RECORD_TYPE.code()} AS record_type")
     conflicts = lookup(catalog.format_rows, typed, "bib_id").where(conflict).distinct()
-    return with_holdings(conflicts, catalog).select("bib_id", "format", "record_type", "live_copies")
+    return with_holdings(conflicts, catalog).drop("live_call_numbers")
 
 
 def merge_survivors(catalog: Catalog) -> DataFrame:
     """For every deleted bib, the record its chain of merges ends at and the copies left on it."""
     deleted = catalog.bibs.where("bib_deleted").select("bib_id", "merged_to")
-    targets = catalog.bibs.selectExpr("bib_id AS merged_to", "bib_deleted IS TRUE AS target_deleted")
+    targets = catalog.bibs.selectExpr(
+        "bib_id AS merged_to", "bib_deleted IS TRUE AS target_deleted"
+    )
     # A chain ends at its last deleted bib, which points to the survivor or to nothing.
     links = checkpoint(
         lookup(deleted, targets, "merged_to", "left").selectExpr(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfproof.catalog import Catalog
 from shelfproof.operators.holdings import shelved_copies
 from shelfproof.operators.joins import lookup
+from shelfproof.operators.lineage import written
 
 
 def shared_barcodes(catalog: Catalog) -> DataFrame:
@@ -13,18 +14,20 @@ def shared_barcodes(catalog: Catalog) -> DataFrame:
     copies = catalog.live_copies.selectExpr(
         "copy_id", "circ_lib", "upper(trim(barcode)) AS barcode_key"
     ).where("barcode_key != ''")
-    shared = copies.groupBy("barcode_key").agg(
+    repeated = copies.groupBy("barcode_key").count().where("count > 1")
+    sharing = written(lookup(copies, repeated, "barcode_key", "left_semi"))
+    groups = sharing.groupBy("barcode_key").agg(
         F.expr("count(*) AS sharing_copies"),
         F.expr("count(DISTINCT circ_lib) AS sharing_libraries"),
         F.expr("min(copy_id) AS first_copy_id"),
     )
-    return lookup(copies, shared.where("sharing_copies > 1"), "barcode_key").drop("circ_lib")
+    return lookup(sharing, groups, "barcode_key").drop("circ_lib")
 
 
 def odd_modifiers(catalog: Catalog, min_percent: int = 75) -> DataFrame:
-    """Copies lent differently from at least ``min_percent`` of their system's copies of the title."""
+    """Copies lent unlike at least ``min_percent`` of their system's copies of the title."""
     title = ["system_id", "bib_id"]
-    copies = (
+    copies = written(
         catalog.with_system(shelved_copies(catalog).where("bib_id > 0"))
         .selectExpr("copy_id", *title, "lower(trim(circ_modifier)) AS modifier")
         .where("modifier != ''")

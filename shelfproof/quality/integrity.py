@@ -63,7 +63,8 @@ def blind_spots(catalog: Catalog) -> DataFrame:
     labels = catalog.call_numbers.selectExpr(
         "*", "true AS call_number_known", "call_number_label IS NULL AS unlabelled"
     )
-    shelves = lookup(labels, catalog.bibs.selectExpr("bib_id", "true AS bib_known"), "bib_id", "left")
+    bibs = catalog.bibs.selectExpr("bib_id", "true AS bib_known")
+    shelves = lookup(labels, bibs, "bib_id", "left")
     locations = catalog.locations.selectExpr("*", "true AS location_known")
     copies = lookup(catalog.live_copies, shelves, "call_number", "left")
     copies = catalog.with_user(catalog.with_user(copies, "creator"), "editor")

@@ -7,7 +7,7 @@ from shelfproof.catalog import Catalog
 from shelfproof.functions.text import literal, one_of
 from shelfproof.operators.graph import connected_components
 from shelfproof.operators.joins import lookup
-from shelfproof.operators.lineage import checkpoint
+from shelfproof.operators.lineage import written
 from shelfproof.quality.records import subfields
 from shelfproof.sources.marc_xml import parse_marc
 
@@ -30,8 +30,8 @@ def isbns(bibs: DataFrame) -> DataFrame:
 
 
 def isbn_groups(bibs: DataFrame) -> DataFrame:
-    """Bibs that share an ISBN, directly or through others, with their group's lowest id and size."""
-    numbers = checkpoint(isbns(bibs))
+    """Bibs that share an ISBN, directly or through others, with the group's lowest id and size."""
+    numbers = written(isbns(bibs))
     lowest = numbers.groupBy("isbn").agg(F.min("bib_id").alias("b"), F.max("bib_id").alias("last"))
     edges = lookup(numbers, lowest.where("b < last"), "isbn").selectExpr("bib_id AS a", "b")
     members = connected_components(edges).toDF("bib_id", "group_id")
@@ -62,13 +62,15 @@ def better_homes(findings: DataFrame, catalog: Catalog) -> DataFrame:
     The bibs of a work and format are reduced to their count and two lowest ids; the second is the
     answer when the first is the finding's own bib.
     """
-    bibs = checkpoint(works(catalog.bibs))
+    bibs = written(works(catalog.bibs))
     edition = ["title", "author", "wanted_format"]
     formats = catalog.format_rows.where(one_of("format", sorted(set(WANTED_FORMATS.values()))))
     homes = bibs.where("NOT bib_deleted AND bib_id > 0").join(
         formats.distinct().withColumnRenamed("format", "wanted_format"), "bib_id"
     )
-    lowest = homes.groupBy(*edition).agg(F.expr("count(*) AS homes"), F.expr("min(bib_id) AS first"))
+    lowest = homes.groupBy(*edition).agg(
+        F.expr("count(*) AS homes"), F.expr("min(bib_id) AS first")
+    )
     editions = (
         lookup(homes, lowest, edition)
         .groupBy(*edition, "homes", "first")

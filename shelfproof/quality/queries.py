@@ -68,7 +68,8 @@ def marc_subfields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marc_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Structural faults in the MARC records of live bibs."""
-    return records.record_problems(Catalog.from_folder(spark, data_dir).bibs.where("NOT bib_deleted"))
+    live = Catalog.from_folder(spark, data_dir).bibs.where("NOT bib_deleted")
+    return records.record_problems(live)
 
 
 def duplicate_bib_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Every ready-made query by name. Each takes a session and a folder of tables."""
 
-import inspect
 from collections.abc import Callable
 from importlib import import_module
 
@@ -27,5 +26,5 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name: function
         for module in modules
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
+        if getattr(function, "__module__", None) == module.__name__ and not name.startswith("_")
     }

@@ -14,7 +14,14 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Shuffled rows are narrow and a hot key compresses well, so few bytes are already many rows.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+    # Beyond 2,000 partitions Spark otherwise records average block sizes, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Lets every batch and report reuse the code compiled for the one before.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -55,7 +62,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Run an independent Spark ``action`` for all ``items`` at once, and give the results in order."""
+    """Run an independent Spark ``action`` for all ``items`` at once; give the results in order."""
     with ThreadPoolExecutor() as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [run.result() for run in runs]

@@ -66,7 +66,8 @@ def _read_record(text: str | None, tags: Collection[str] | None) -> tuple:
             field_no += 1
             if wanted:
                 subfields = [(s.get("code"), _text(s)) for s in element if _name(s) == "subfield"]
-                datafields.append((field_no, tag, element.get("ind1"), element.get("ind2"), subfields))
+                indicators = element.get("ind1"), element.get("ind2")
+                datafields.append((field_no, tag, *indicators, subfields))
         elif name == "controlfield" and wanted:
             controlfields.append((tag, _text(element)))
         elif name == "leader":

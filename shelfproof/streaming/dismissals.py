@@ -8,7 +8,7 @@ from shelfproof.dismissals.store import IgnoreStore
 from shelfproof.dismissals.submissions import accepted_entries, dismissals
 from shelfproof.functions.times import slot_of
 from shelfproof.operators.joins import lookup
-from shelfproof.operators.lineage import checkpoint
+from shelfproof.operators.lineage import broadcast_if_small, checkpoint
 from shelfproof.operators.suppression import FINDING_KEY
 from shelfproof.plans.audit import DEFAULT_CAP, WORKLIST_KEY, Audit
 from shelfproof.sources.folders import BatchFolder
@@ -40,7 +40,10 @@ class LiveWorklists(StreamJob):
         self._audit = audit
         self._cap = cap
         self._backlog = KeyedTable(
-            self.spark, f"{folder}/backlog", f"{self._FINDING}, edit_date TIMESTAMP_NTZ", FINDING_KEY
+            self.spark,
+            f"{folder}/backlog",
+            f"{self._FINDING}, edit_date TIMESTAMP_NTZ",
+            FINDING_KEY,
         )
         self._worklists = KeyedTable(
             self.spark,
@@ -66,8 +69,10 @@ class LiveWorklists(StreamJob):
         """
         backlog = self._backlog.read()
         closed = checkpoint(backlog.join(entries.distinct(), FINDING_KEY, "left_semi"))
-        touched = closed.select(*WORKLIST_KEY).distinct()
-        still_open = lookup(backlog, touched, WORKLIST_KEY).join(closed, FINDING_KEY, "left_anti")
+        count = closed.count()
+        touched = broadcast_if_small(closed.select(*WORKLIST_KEY).distinct(), at_most=count)
+        gone = broadcast_if_small(closed.select(*FINDING_KEY), at_most=count)
+        still_open = lookup(backlog, touched, WORKLIST_KEY).join(gone, FINDING_KEY, "left_anti")
         others = self._worklists.read().join(touched, WORKLIST_KEY, "left_anti")
         self._worklists.replace(label, others.unionByName(self._heads(still_open)))
         return self._backlog.merge(label, closed.limit(0), deletes=closed)

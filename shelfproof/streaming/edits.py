@@ -19,7 +19,8 @@ class CopyStates(StreamJob):
 
     _SCHEMA = (
         "copy_id BIGINT, edit_id BIGINT, call_number BIGINT, circ_lib BIGINT, location BIGINT, "
-        "circ_modifier STRING, editor BIGINT, edit_date TIMESTAMP_NTZ, deleted BOOLEAN, edits BIGINT"
+        "circ_modifier STRING, editor BIGINT, edit_date TIMESTAMP_NTZ, deleted BOOLEAN, "
+        "edits BIGINT"
     )
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -79,7 +80,9 @@ class EditSessions(StreamJob):
     are counted again.
     """
 
-    _LOG_SCHEMA = "editor BIGINT, slot BIGINT, edit_date TIMESTAMP_NTZ, copy_id BIGINT, deleted BOOLEAN"
+    _LOG_SCHEMA = (
+        "editor BIGINT, slot BIGINT, edit_date TIMESTAMP_NTZ, copy_id BIGINT, deleted BOOLEAN"
+    )
     _KEY = ["editor", "session_start"]
     _SCHEMA = (
         "editor BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, "
@@ -119,9 +122,9 @@ class EditSessions(StreamJob):
         if oldest is not None:
             since = self._log.read(self._LOG_SCHEMA).where(f"slot >= {oldest}")
             logged = since.union(new.where(f"slot < {oldest}"))
-        slots = spans.selectExpr(*self._KEY, f"explode(sequence({first}, {last})) AS slot").distinct()
+        slots = spans.selectExpr(*self._KEY, f"explode(sequence({first}, {last})) AS slot")
         sessions = (
-            lookup(logged, slots, ["editor", "slot"])
+            lookup(logged, slots.distinct(), ["editor", "slot"])
             .groupBy(*self._KEY)
             .agg(
                 F.expr("max(edit_date) AS session_end"),
@@ -142,11 +145,12 @@ class EditSessions(StreamJob):
         spans = arrived.selectExpr("editor", "span_start", "span_end", "true AS is_new").union(
             stored.selectExpr("editor", "session_start", "session_end", "false")
         )
-        in_order = "PARTITION BY editor ORDER BY span_start, is_new ROWS BETWEEN UNBOUNDED PRECEDING"
+        in_order = "PARTITION BY editor ORDER BY span_start, is_new"
+        earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         start = f"IF(span_start <= reached + {self._gap}, NULL, span_start)"
         return (
-            spans.selectExpr("*", f"max(span_end) OVER ({in_order} AND 1 PRECEDING) AS reached")
-            .selectExpr("*", f"max({start}) OVER ({in_order} AND CURRENT ROW) AS session_start")
+            spans.selectExpr("*", f"max(span_end) OVER ({earlier}) AS reached")
+            .selectExpr("*", f"max({start}) OVER ({in_order}) AS session_start")
             .selectExpr("*", "any(is_new) OVER (PARTITION BY editor, session_start) AS grows")
             .where("grows")
         )

@@ -50,7 +50,8 @@ def marc_record(kind: str = "am", form: str = " ", fields: str = "") -> str:
 
 
 def datafield(tag: str, text: str) -> str:
-    return f'<datafield tag="{tag}" ind1=" " ind2=" "><subfield code="a">{text}</subfield></datafield>'
+    subfield = f'<subfield code="a">{text}</subfield>'
+    return f'<datafield tag="{tag}" ind1=" " ind2=" ">{subfield}</datafield>'
 
 
 PRINT, AUDIO = marc_record(), marc_record("im")
@@ -92,16 +93,17 @@ class Consortium(Tables):
         self.add("usr", id=2, email="staff@library.example")
 
     def bib(self, formats=("book",), marc=PRINT, **values) -> int:
-        defaults = {"id": next(self._ids), "marc": marc, "deleted": False, "creator": 2, "editor": 2}
-        bib_id = self.add("record_entry", **defaults | values)["id"]
+        defaults = {"id": next(self._ids), "deleted": False, "creator": 2, "editor": 2}
+        bib_id = self.add("record_entry", marc=marc, **defaults | values)["id"]
         for value in formats:
             self.add("record_attr_flat", id=bib_id, attr="icon_format", value=value)
         return bib_id
 
     def call_number(self, label="FIC", bib=None, deleted=False) -> int:
         record = self.bib() if bib is None else bib
-        row = self.add("call_number", id=next(self._ids), record=record, label=label, deleted=deleted)
-        return row["id"]
+        number = next(self._ids)
+        self.add("call_number", id=number, record=record, label=label, deleted=deleted)
+        return number
 
     def copy(self, label="FIC", shelf="Stacks", modifier="Book", bib=None, **values) -> int:
         defaults = {
@@ -121,8 +123,8 @@ class Consortium(Tables):
     def edit(self, copy_id: int, when: datetime, **changes) -> dict:
         """An edit that leaves the exported copy as it is but for ``changes``."""
         exported = next((row for row in self.rows["item_copy"] if row["id"] == copy_id), {})
-        stamps = {"edit_id": next(self._ids), "copy_id": copy_id, "edit_date": when, "logged_at": when}
-        return self.add("copy_edits", **exported | stamps | changes)
+        stamps = {"edit_id": next(self._ids), "edit_date": when, "logged_at": when}
+        return self.add("copy_edits", copy_id=copy_id, **exported | stamps | changes)
 
 
 def database(folder: str, **replaced: pa.Table) -> duckdb.DuckDBPyConnection:

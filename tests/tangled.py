@@ -10,18 +10,23 @@ from shelfproof.plans.rules import STANDARD_RULES
 from tests.support import ONLINE, Tables, datafield, marc_record
 
 LABELS = [
-    *"FIC|FIC|FIC|DVD 1|J dvd|XDVD|J\tDVD|J\xa0DVD|VHS|movie|LP 2|Olga|S.S.|SASH|CD 7|CASS".split("|"),
-    *"castle|FOLK|music folktale|Readalong|large print|LT|salt|| |\n|É 😀|ＤVD".split("|"),
+    *["FIC", "FIC", "FIC", "DVD 1", "J dvd", "XDVD", "J\tDVD", "J\xa0DVD", "ＤVD", "VHS", "movie"],
+    *["LP 2", "Olga", "S.S.", "SASH", "large print", "LT", "salt", "CD 7", "CASS", "castle"],
+    *["FOLK", "music folktale", "Readalong", "", " ", "\n", "É 😀"],
     'a,"b"\\ <i>&amp;\r\n',
 ]
 SHELVES = ["Stacks", "Stacks", "DVDs", "Video", "Large Type", "Display Case", "Music", "", None]
-MODIFIERS = ["Book"] * 6 + ["book ", "DVD", "New dvd", "VHS", "AudioBooks", "CD", "CD", "cd", "", " "]
-FORMATS = ["book", "book", "dvd", "vhs", "blu-ray", "lpbook", "cdmusic", "cdaudiobook", "DVD", "", None]
+MODIFIERS = ["Book"] * 6 + ["CD"] * 2
+MODIFIERS += ["book ", "DVD", "New dvd", "VHS", "AudioBooks", "cd", "", " "]
+FORMATS = ["book", "book", "dvd", "vhs", "blu-ray", "lpbook", "cdmusic", "cdaudiobook"]
+FORMATS += ["DVD", "", None]
 BARCODES = ["30000000000001", "30000000000002\n", " temp ", "TEMP", "TEMP", "", "é,", "z"]
 REPORTS = [rule.name for rule in STANDARD_RULES] + ["missing-circ-modifier", "it's;('x',1,2)\n"]
 POSTED_REPORTS = [*REPORTS, " dvd\\_mismatch\0", '<b>"&\\\\\\', ""]
 POSTED_SYSTEMS = ["10"] * 8 + ["20", " 30\n", "0010", "1\\0", "+10", "ten", "", "9" * 19, "１0"]
-POSTED_COPIES = ["12abc", "abc", " 7", "\f+8", "-3", "", "9" * 30, "-" + "9" * 30, "0" * 40 + "5", "- 1"]
+POSTED_COPIES = ["12abc", "abc", " 7", "\f+8", "-3", "- 1", ""]
+POSTED_COPIES += ["9" * 30, "-" + "9" * 30, "0" * 40 + "5"]
+ISBN_SPELLINGS = [" 0-{}-45678-x (pbk.)", "0{}45678X", "0{}45678X", "{}", "ISBN 0{}45678X"]
 TITLES = ["The Sea /", "the  sea", "Th&#xE9; 2", "THÉ, 2", "...", "Hills &amp; dales"]
 
 # The root lies under one of its own systems, and one line of outposts is twelve deep.
@@ -60,7 +65,7 @@ class _Draws(random.Random):
         return self.maybe(self.key(1, 12, hot=2), 0.03)
 
     def moment(self) -> datetime:
-        """Times that tie, lie exactly half an hour or a week apart, or miss that by a microsecond."""
+        """Times that tie, lie half an hour or a week apart, or miss that by a microsecond."""
         return datetime(2026, 3, 1, 1) + timedelta(
             days=self.choice([-400, 0, 0, 1, 7, 7, 14]),
             minutes=15 * self.randint(0, 12),
@@ -68,8 +73,7 @@ class _Draws(random.Random):
         )
 
     def isbn(self) -> str:
-        spelling = self.choice([" 0-{}-45678-x (pbk.)", "0{}45678X", "0{}45678X", "{}", "ISBN 0{}45678X"])
-        return spelling.format(self.randint(100, 150))
+        return self.choice(ISBN_SPELLINGS).format(self.randint(100, 150))
 
     def marc(self) -> str | None:
         fields = [
@@ -81,7 +85,8 @@ class _Draws(random.Random):
         ]
         kind = self.choice(["am", "am", "tc", "as", "im", "im", "gm", "jm", "a"])
         text = marc_record(kind, self.choice("ooqs O"), "".join(fields))
-        return self.choice([text] * 14 + [text[:-4], text[:20], "<!DOCTYPE record>" + text, "", None])
+        broken = [text[:-4], text[:20], "<!DOCTYPE record>" + text, "", None]
+        return self.choice([text] * 14 + broken)
 
     def copy(self) -> dict:
         libraries = [unit for unit, _, _ in UNITS if unit != 55] + [10] * 12 + [20] * 4 + [998]
@@ -101,11 +106,13 @@ class _Draws(random.Random):
 def tangled_tables(seed: int) -> Tables:
     draw, tables = _Draws(seed), Tables()
     for unit, parent, short in UNITS:
-        tables.add("org_unit", id=unit, parent_ou=parent, name=short and f"<{short}> & co", shortname=short)
+        name = short and f"<{short}> & co"
+        tables.add("org_unit", id=unit, parent_ou=parent, name=name, shortname=short)
     for location, name in enumerate(SHELVES):
         tables.add("copy_location", id=location, name=name)
     for user in range(1, 12):
-        tables.add("usr", id=user, email=draw.choice([f"u{user}@library.example", "", ' "a"<@', None]))
+        email = draw.choice([f"u{user}@library.example", "", ' "a"<@', None])
+        tables.add("usr", id=user, email=email)
     for bib in range(-1, 120):
         tables.add(
             "record_entry",
@@ -116,7 +123,8 @@ def tangled_tables(seed: int) -> Tables:
             editor=draw.user(),
             merged_to=draw.maybe(bib + draw.randint(-1, 2), 0.2),
         )
-        tables.add("record_attr_flat", id=bib, attr=draw.pick(["item_lang", "ICON_FORMAT"]), value="dvd")
+        no_format = draw.pick(["item_lang", "ICON_FORMAT"])
+        tables.add("record_attr_flat", id=bib, attr=no_format, value="dvd")
         for _ in range(1 if bib == 5 else draw.choice([0, 1, 1, 1, 1, 2, 4])):
             tables.add("record_attr_flat", id=bib, attr="icon_format", value=draw.choice(FORMATS))
     for shelf in range(-1, 200):

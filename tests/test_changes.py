@@ -14,7 +14,8 @@ DAY = [datetime(2026, 1, 1) + timedelta(days=day) for day in range(6)]
 
 def after_edits(folder: str, name: str):
     """The statement ``name`` on the catalog with all edits applied."""
-    merged = expected(folder, "copy_edits_merge").select("copy_id AS id, * EXCLUDE (copy_id, edit_id)")
+    as_exported = "copy_id AS id, * EXCLUDE (copy_id, edit_id)"
+    merged = expected(folder, "copy_edits_merge").select(as_exported)
     return expected(folder, name, item_copy=merged.to_arrow_table())
 
 
@@ -36,7 +37,7 @@ def test_incremental_findings_equal_a_fresh_audit(spark, request, catalog):
 def test_the_difference_is_that_of_two_full_runs(spark, request, catalog):
     folder = request.getfixturevalue(catalog)
     before, after = (
-        {(report, copy): system for report, copy, system, *_ in run(folder, "suppress_ignored").fetchall()}
+        {row[:2]: row[2] for row in run(folder, "suppress_ignored").fetchall()}
         for run in (expected, after_edits)
     )
 

@@ -43,8 +43,9 @@ def test_reports_with_clashing_columns_are_published_together(audit, tmp_path):
     (tmp_path / "By-number.v1.sql").write_text(select.format("7 AS note, NULL AS blank"))
     (tmp_path / "by_word.sql").write_text(select.format("'<b>' AS note, edit_date AS `a.b`"))
     (tmp_path / "notes.txt").write_text("not a report")
+    reports = load_reports(tmp_path)
     shown = run_audit(
-        audit.catalog, tmp_path / "ignore", tmp_path, 1, rules=(), sql_reports=load_reports(tmp_path)
+        audit.catalog, tmp_path / "ignore", tmp_path, cap=1, rules=(), sql_reports=reports
     )
     assert_rows(shown.select("report_name", "note"), [("By-number", "7"), ("by_word", "<b>")])
     page = (tmp_path / "site" / "NORTH" / "by_word.html").read_text()

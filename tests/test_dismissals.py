@@ -57,7 +57,8 @@ def test_ingest_appends_nothing_twice_and_sets_rejects_aside(spark, tmp_path):
     store.ingest(posts(spark, *first))
     store.ingest(posts(spark, *first))
     assert len(store.batches()) == 2
-    store.ingest(posts(spark, *first, (3, "r", "20", [None]), (4, None, "1", []), (5, "r", "1", [])))
+    later = [(3, "r", "20", [None]), (4, None, "1", []), (5, "r", "1", [])]
+    store.ingest(posts(spark, *first, *later))
     assert_rows(store.load(), [(None, 10, 1, None), ("r", 10, 5, NOON)] * 2 + [("r", 20, 0, NOON)])
     rejected = store.rejected_submissions().select("submission_id", "system_id", "reason")
     assert_rows(rejected, [(2, "1); DROP", "invalid_system"), (4, "1", "missing_report")])
@@ -82,7 +83,8 @@ def test_scripts_are_imported_once_and_bad_statements_set_aside(spark, tmp_path)
     scripts = tmp_path / "scripts"
     scripts.mkdir()
     tricky = f"it's;\n{INSERT}('x',1,2),("
-    invalid = [f"{INSERT};", f"{INSERT}('it's',1,3);", f"{INSERT}('r',1,{'9' * 30});", "DROP TABLE t;"]
+    invalid = [f"{INSERT}{tuples};" for tuples in ("", "('it's',1,3)", f"('r',1,{'9' * 30})")]
+    invalid.append("DROP TABLE t;")
     (scripts / "20260105120000.sql").write_text(
         f"{INSERT}('Old-name',10,5),('Old-name',10,5);"
         + "".join(invalid)
@@ -104,7 +106,8 @@ def test_scripts_are_imported_once_and_bad_statements_set_aside(spark, tmp_path)
 
 
 def test_merging_the_same_submissions_again_changes_nothing(spark, tmp_path):
-    store, compact = IgnoreStore(spark, tmp_path / "store"), CompactIgnoreList(spark, tmp_path / "c")
+    store = IgnoreStore(spark, tmp_path / "store")
+    compact = CompactIgnoreList(spark, tmp_path / "compact")
     entries = [("r", 10, 1, None), ("r", 10, 2, None), ("r", None, 3, NOON)]
     store.append("earlier", frame(spark, SCHEMAS["ignore_list"], entries))
     compact.catch_up(store)
@@ -113,6 +116,10 @@ def test_merging_the_same_submissions_again_changes_nothing(spark, tmp_path):
         compact.catch_up(store)
         assert_rows(
             compact.read().drop("report_name", "system_id"),
-            [(1, 1, None, None, "stored"), (2, 2, NOON, NOON, "both"), (4, 2, NOON, NOON, "submitted")],
+            [
+                (1, 1, None, None, "stored"),
+                (2, 2, NOON, NOON, "both"),
+                (4, 2, NOON, NOON, "submitted"),
+            ],
         )
     assert_rows(compact.set_aside(), entries[2:])

@@ -61,7 +61,11 @@ def test_the_spot_check_takes_a_twentieth_of_each_group(spark, folder):
 
 def test_the_draw_is_even_and_depends_on_the_seed_alone(spark):
     findings = spark.range(8000).selectExpr(
-        "'r' AS report_name", "id AS copy_id", "1L AS system_id", "id AS bib_id", "true AS suppressed"
+        "'r' AS report_name",
+        "id AS copy_id",
+        "1L AS system_id",
+        "id AS bib_id",
+        "true AS suppressed",
     )
     drawn = dismissal_sample(findings).collect()
     assert abs(sum(row.copy_id < 4000 for row in drawn) - 200) <= 2.5 * sqrt(400)

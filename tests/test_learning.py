@@ -52,13 +52,11 @@ def test_dismissed_findings_score_higher(spark, sample):
     assert rows.score.between(0, 1).all()
 
 
-@pytest.mark.parametrize("predict, label", [(predict_class, "STRING(yes)"), (predict_chance, "yes")])
-def test_held_out_labels_influence_nothing(spark, predict, label):
+@pytest.mark.parametrize("predict, kind", [(predict_class, "STRING"), (predict_chance, "BOOLEAN")])
+def test_held_out_labels_influence_nothing(spark, predict, kind):
     def predictions(held_out_label: bool):
-        rows = spark.range(60).selectExpr(
-            "id", "array(STRING(id % 3)) AS tokens", f"IF(id < 40, id % 3 = 0, {held_out_label}) AS yes"
-        )
-        rows = rows.selectExpr("id", "tokens", f"{label} AS answer").coalesce(1)
+        answer = f"{kind}(IF(id < 40, id % 3 = 0, {held_out_label})) AS answer"
+        rows = spark.range(0, 60, 1, 1).selectExpr("id", "array(STRING(id % 3)) AS tokens", answer)
         return predict(rows, "answer", is_training="id < 40").drop("tokens", "answer")
 
     assert_rows(predictions(True), predictions(False).collect())

@@ -58,7 +58,8 @@ def texts(marc, tag):
 def problems_of(marc):
     if not (root := root_of(marc)):
         return ["ill_formed" if marc else "missing"]
-    fixed = [field for field in children(root, "controlfield") if field.getAttribute("tag") == "008"]
+    controls = children(root, "controlfield")
+    fixed = [field for field in controls if field.getAttribute("tag") == "008"]
     headers = [attributes(field, "tag", "ind1", "ind2") for field in children(root, "datafield")]
     link = '<datafield tag="856" ind1="4" ind2="0">'
     checks = {
@@ -87,8 +88,10 @@ def test_duplicate_groups(spark, folder):
         runs = (re.match("[0-9X-]*", text.lstrip(" ").upper())[0] for text in texts(marc, "020"))
         return {isbn for run in runs if len(isbn := run.replace("-", "")) in (10, 13)}
 
-    numbers = {bib["id"]: isbns(bib["marc"]) for bib in stored(folder, "record_entry") if bib["id"] > 0}
-    groups = lowest_connected((a, b) for a, b in combinations(numbers, 2) if numbers[a] & numbers[b])
+    bibs = stored(folder, "record_entry")
+    numbers = {bib["id"]: isbns(bib["marc"]) for bib in bibs if bib["id"] > 0}
+    linked = [(a, b) for a, b in combinations(numbers, 2) if numbers[a] & numbers[b]]
+    groups = lowest_connected(linked)
     sizes = Counter(groups.values())
     assert max(sizes.values()) > 2
     rows = [(bib, group, sizes[group]) for bib, group in groups.items()]
@@ -142,6 +145,7 @@ def test_unreadable_records_are_set_aside_and_odd_ones_are_read(spark, tmp_path)
     tables = Consortium()
     faults = [(tables.bib(marc=marc), fault) for marc, fault in unreadable.items()]
     contents = [(tables.bib(marc=marc), 1, content) for marc, content in readable.items()]
-    parsed, set_aside = store_parsed(Catalog.from_folder(spark, tables.write(tmp_path)).bibs, tmp_path)
+    catalog = Catalog.from_folder(spark, tables.write(tmp_path))
+    parsed, set_aside = store_parsed(catalog.bibs, tmp_path)
     assert_rows(set_aside, faults)
     assert_rows(subfields(parsed).select("bib_id", "field_no", "content"), contents)

@@ -12,7 +12,7 @@ SCHEMA = "team BIGINT, step BIGINT, value STRING"
 
 @pytest.fixture(scope="module")
 def rows():
-    """One group with most of the rows, beside small ones. Values are so rare that slices lack them."""
+    """One group with most of the rows, beside small ones. Some slices have no value at all."""
     draw = random.Random(5)
     return [
         (draw.choice([5] * 30 + list(range(10))), step, f"v{step}" if step % 97 == 3 else None)

@@ -49,7 +49,7 @@ def test_findings_are_the_same_when_no_table_is_broadcast(spark, tangled):
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations(spark):
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS x")
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) key", "xxhash64(id) x")
     with settings(spark, NOTHING_IS_SMALL):
         joined = lookup(rows, rows.groupBy("key").count(), "key")
         assert "skew=true" in final_plan(joined.groupBy("key").max("x", "count"))
@@ -58,7 +58,7 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark):
 def test_a_hot_bib_call_number_and_user_are_each_split(spark, tmp_path):
     small = Catalog.from_folder(spark, Consortium().write(tmp_path))
     ids, hot = spark.range(1, 240_000, 1, 8), "IF(pmod(hash(id, {}), 3) = 0, 2, id)"
-    copy = [hot.format(2), "10L", "id", "''", "''", hot.format(3), "id", "localtimestamp()", "false"]
+    copy = [hot.format(2), "10L", "id", "''", "''", hot.format(3), "id", "NULL", "false"]
     large = {
         "usr": ["''"],
         "copy_location": ["'DVD'"],

@@ -123,7 +123,7 @@ def test_a_rerun_leaves_nothing_stale(spark, tmp_path):
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_any_text_survives_being_stored(spark, tmp_path, file_format):
     draw = random.Random(7)
-    pieces = [*",\"'\\\r\n\t #\0﻿ é😀a", "\\N", "null"]
+    pieces = [*",\"'\\\r\n\t #\0\ufeff\u2028é😀a", "\\N", "null"]
     texts = [None, "", "x" * 70_000]
     texts += ["".join(draw.choices(pieces, k=draw.randint(1, 5))) for _ in range(1500)]
     rows = [(text, "007", n % 2, n, draw.choice(texts)) for n, text in enumerate(texts)]
@@ -141,7 +141,8 @@ def test_an_export_is_ordinary_csv_and_replaces_the_earlier_one(spark, tmp_path)
         audit = Audit.from_folder(spark, tables.write(tmp_path / f"catalog-{number}"))
         export_findings(audit, tmp_path / "export")
     folders = {str(Path(file).parent) for file in visible_files(tmp_path / "export")}
-    assert folders == {f"{form}/system_id=10/report_name=music_mismatch" for form in ("csv", "json")}
+    pair = "system_id=10/report_name=music_mismatch"
+    assert folders == {f"csv/{pair}", f"json/{pair}"}
     with next((tmp_path / "export").rglob("*.csv")).open(newline="") as file:
         assert [row["call_number_label"] for row in csv.DictReader(file)] == [label]
 

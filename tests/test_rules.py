@@ -85,7 +85,8 @@ def reports_by_case(spark, tmp_path_factory):
         tables.copy(bib=tables.bib(**bib), **copy): case for case, (copy, bib, _) in CASES.items()
     }
     found = defaultdict(set)
-    for row in queries.all_findings(spark, tables.write(tmp_path_factory.mktemp("cases"))).collect():
+    folder = tables.write(tmp_path_factory.mktemp("cases"))
+    for row in queries.all_findings(spark, folder).collect():
         found[cases[row.copy_id]].add(row.report_name)
     return found
 
@@ -151,7 +152,10 @@ def test_a_rule_of_ones_own(spark, tmp_path):
     rule = Rule(
         "map_on_other_bib",
         "NOT deleted AND $cue AND NOT $format",
-        cues={"cue": Cue.on_shelf(Keywords(words=("children's maps",))), "format": Cue.on_format("map")},
+        cues={
+            "cue": Cue.on_shelf(Keywords(words=("children's maps",))),
+            "format": Cue.on_format("map"),
+        },
     )
     rows = Audit(Catalog.from_folder(spark, tables.write(tmp_path)), rules=[rule]).report_rows()
     assert_rows(rows.select("copy_id", "library_name"), [(misplaced, "Branch")])

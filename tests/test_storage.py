@@ -18,7 +18,8 @@ PAIRS = "id BIGINT, value STRING"
 def test_a_batch_that_fails_midway_is_never_seen(spark, tmp_path):
     folder = BatchFolder(spark, tmp_path)
     folder.append("first", frame(spark, PAIRS, [(1, "a")]))
-    failing = spark.range(0, 8, 1, 8).selectExpr("id", "IF(id = 7, raise_error('lost'), 'x') AS value")
+    value = "IF(id = 7, raise_error('lost'), 'x') AS value"
+    failing = spark.range(0, 8, 1, 8).selectExpr("id", value)
     with pytest.raises(Exception, match="lost"):
         folder.append("second", failing)
     assert_rows(folder.read(PAIRS), [(1, "a")])

@@ -16,8 +16,17 @@ from shelfproof.streaming.dismissals import (
 )
 from shelfproof.streaming.edits import CopyStates, EditAlerts, EditSessions
 from shelfproof.streaming.job import read_feed
-from tests.support import NORTH, SOUTH, Consortium, arrow_table, assert_rows, assert_same, expected
-from tests.support import stop_at_commit, stored
+from tests.support import (
+    NORTH,
+    SOUTH,
+    Consortium,
+    arrow_table,
+    assert_rows,
+    assert_same,
+    expected,
+    stop_at_commit,
+    stored,
+)
 
 POSTS, EDITS = "submissions", "copy_edits"
 NOON = datetime(2026, 1, 5, 12)
@@ -78,7 +87,7 @@ def test_stops_lose_and_repeat_nothing(spark, tangled, tmp_path, name):
 def test_a_late_edit_joins_two_sessions(spark, tmp_path):
     def edit(minutes, copy):
         when = NOON + timedelta(minutes=minutes)
-        return {"edit_id": minutes, "copy_id": copy, "editor": 2, "edit_date": when, "logged_at": NOON}
+        return dict(edit_id=minutes, copy_id=copy, editor=2, edit_date=when, logged_at=NOON)
 
     job = EditSessions(spark, tmp_path / "job")
     assert job.catch_up(deliver(spark, tmp_path, EDITS, [edit(0, 1), edit(60, 1)])).count() == 2
@@ -92,4 +101,4 @@ def test_a_dismissal_moves_the_next_finding_up_and_an_empty_worklist_goes(spark,
     job = LiveWorklists(Audit.from_folder(spark, tables.write(tmp_path)), tmp_path / "job", cap=1)
     post = (1, NOON, "music_mismatch", "999", [str(first), str(southern)])
     worklists = job.catch_up(deliver(spark, tmp_path, POSTS, [post]))
-    assert_rows(worklists.select("system_id", "row_no", "copy_id", "remaining"), [(NORTH, 1, second, 2)])
+    assert_rows(worklists.drop("report_name", "bib_id"), [(NORTH, 1, second, 2)])
