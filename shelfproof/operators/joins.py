@@ -18,10 +18,9 @@ def lookup(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     names = [f"_{key}_key" for key in keys]
-    copies = [f"greatest(`{key}`, `{key}`) AS `{name}`" for key, name in zip(keys, names)]
-    values = [f"`{column}`" for column in table.columns if column not in keys]
-    joined = rows.selectExpr("*", *copies).join(table.selectExpr(*copies, *values), names, how)
-    return joined.drop(*names)
+    copies = [f"greatest({key}, {key}) AS {name}" for key, name in zip(keys, names)]
+    values = table.selectExpr(*copies, f"* EXCEPT ({', '.join(keys)})")
+    return rows.selectExpr("*", *copies).join(values, names, how).drop(*names)
 
 
 def unseen(rows: DataFrame, history: DataFrame, serial: str) -> DataFrame:

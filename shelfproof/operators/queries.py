@@ -17,13 +17,15 @@ from shelfproof.operators.holdings import flat_holdings, shelved_copies, with_fo
 from shelfproof.operators.joins import lookup
 from shelfproof.plans.vocabulary import STANDARD_VOCABULARY as WORDS
 from shelfproof.session import scratch_folder
-from shelfproof.sources.tables import read_table, replace_table
+from shelfproof.sources.folders import OutputFolder
+from shelfproof.sources.tables import read_table, table_path
 
 
 def holdings_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the flat holdings table, on which users write reports of their own, and read it."""
     holdings = flat_holdings(Catalog.from_folder(spark, data_dir))
-    return replace_table(holdings, output_dir or scratch_folder(spark, "tables"), "holdings")
+    path = table_path(output_dir or scratch_folder(spark, "tables"), "holdings")
+    return OutputFolder(spark, path).replace_table(holdings)
 
 
 def org_ancestor_at_depth(

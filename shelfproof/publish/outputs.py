@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from shelfproof.functions.text import quoted
 from shelfproof.session import shuffle_tasks
-from shelfproof.sources.folders import HANDOUT_OPTIONS
+from shelfproof.sources.folders import OutputFolder
 
 LAYOUT = ["system_id", "report_name"]
 
@@ -39,16 +39,10 @@ def write_findings(
     The rows are range-partitioned, so a large system is written by many tasks and its files are in
     ``order`` by name. That reads ``findings`` twice; checkpoint them if they are costly.
     """
-    tasks = shuffle_tasks(findings.sparkSession)
-    (
-        findings.repartitionByRange(tasks, *LAYOUT, *order)
-        .sortWithinPartitions(*LAYOUT, *order)
-        .write.format(file_format)
-        .options(**HANDOUT_OPTIONS, **_OPTIONS[file_format])
-        .partitionBy(*LAYOUT)
-        .mode("overwrite")
-        .save(str(folder))
-    )
+    spark, keys = findings.sparkSession, [*LAYOUT, *order]
+    in_order = findings.repartitionByRange(shuffle_tasks(spark), *keys).sortWithinPartitions(*keys)
+    writer = in_order.write.format(file_format).options(**_OPTIONS[file_format])
+    OutputFolder(spark, folder).replace(writer.partitionBy(*LAYOUT))
 
 
 def read_findings(

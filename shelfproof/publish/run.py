@@ -15,6 +15,7 @@ from shelfproof.plans.rules import STANDARD_RULES, Rule
 from shelfproof.publish.outputs import read_findings, write_findings
 from shelfproof.publish.site import Site, SiteOptions
 from shelfproof.session import concurrently
+from shelfproof.sources.folders import OutputFolder
 
 
 @dataclass(frozen=True)
@@ -70,12 +71,12 @@ def run_audit(
     spark = catalog.spark
     shown = worklists(catalog, IgnoreStore(spark, ignore_folder).load(), cap, rules, sql_reports)
     stored = shown.rows.join(catalog.systems.drop("system_name"), "system_id")
-    counts = shown.row_counts().coalesce(1)
+    counts = shown.row_counts()
     pages = Site(shown.rows, shown.columns, catalog.systems, site)
     writes = [
         lambda: write_findings(stored, f"{output_folder}/findings", order=["row_no"]),
         lambda: pages.write(f"{output_folder}/site"),
-        lambda: counts.write.mode("overwrite").parquet(f"{output_folder}/row_counts"),
+        lambda: OutputFolder(spark, f"{output_folder}/row_counts").replace_table(counts),
     ]
     concurrently(spark, lambda write: write(), writes)
     return read_findings(spark, f"{output_folder}/findings", stored.schema)

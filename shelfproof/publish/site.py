@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfproof.functions.text import html_escaped, literal, quoted, report_title
 from shelfproof.plans.audit import WORKLIST_KEY
 from shelfproof.publish.links import LinkPaths
-from shelfproof.sources.folders import DocumentFolder
+from shelfproof.sources.folders import OutputFolder
 
 _STYLE = (
     "body{font:15px system-ui,sans-serif;margin:2em}"
@@ -129,8 +129,8 @@ class Site:
 
     def write(self, folder: str) -> None:
         """Replace the site in ``folder``. The root index is there even if it lists nothing."""
-        pages = self.pages.selectExpr("file", "html AS text")
-        DocumentFolder(self._shown.sparkSession, folder).overwrite(pages.union(self._indexes()))
+        documents = self.pages.selectExpr("file", "html AS text").union(self._indexes())
+        OutputFolder(documents.sparkSession, folder).replace_documents(documents)
 
     def _indexes(self) -> DataFrame:
         link = _filled(f"<li>{_LINK}</li>\n", url="url", text=html_escaped("link_text"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from shelfproof.functions import marc
+from shelfproof.sources.folders import OutputFolder
 from shelfproof.sources.marc_xml import parse_marc
 
 # Structural problems of a well-formed record, given only its 008, 245 and 856 fields.
@@ -44,9 +45,8 @@ def subfields(records: DataFrame) -> DataFrame:
 def store_parsed(bibs: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Parse every bib once into ``folder``; give the readable records and the bibs set aside."""
     parsed = parse_marc(bibs.select("bib_id", "marc")).selectExpr("*", "fault IS NULL AS readable")
-    writer = parsed.write.option("partitionOverwriteMode", "static").mode("overwrite")
-    writer.partitionBy("readable").parquet(f"{folder}/parsed_marc")
-    stored = bibs.sparkSession.read.schema(parsed.schema).parquet(f"{folder}/parsed_marc")
+    output = OutputFolder(bibs.sparkSession, f"{folder}/parsed_marc")
+    stored = output.replace_table(parsed, "readable")
     return stored.where("readable"), stored.where("NOT readable").select("bib_id", "fault")
 
 

@@ -7,13 +7,13 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shelfproof.session import shuffle_tasks
 from shelfproof.sources.tables import empty_table
 
-# For output that people open: replace all of it, and leave no checksum files on a mounted disk.
-HANDOUT_OPTIONS = {
+# Published output is replaced as a whole, and has no checksum files on a mounted disk.
+_PUBLISHING = {
     "partitionOverwriteMode": "static",
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
@@ -87,25 +87,39 @@ class BatchFolder(Folder):
             raise OSError(f"could not publish {target} in {self.path}")
 
 
-class DocumentFolder(Folder):
-    """A folder of text documents with chosen file names, which Spark's writers cannot give."""
+class OutputFolder(Folder):
+    """A dataset that each run publishes anew, through the overwrite mode of Spark's writer.
 
-    def overwrite(self, documents: DataFrame) -> None:
-        """Make the folder hold exactly the ``documents``: a relative ``file`` and its ``text``.
+    Only earlier output is ever replaced. A marker beside the folder records that this library
+    started it, and a folder that has content but no marker is refused.
+    """
 
-        Executors write each document as a partition of its own. It is then renamed into place, and
-        the partition folder that this call made for it, now empty, is dropped.
+    def replace(self, writer: DataFrameWriter) -> None:
+        """Make the folder hold exactly what ``writer`` writes."""
+        folder = self._at("")
+        marker = self._hadoop_path(folder.getParent(), f".shelfproof/{folder.getName()}")
+        if not self._files.exists(marker):
+            if self._files.exists(folder) and len(self._files.listStatus(folder)):
+                raise FileExistsError(f"{self.path} holds files that are not earlier output")
+            self._files.mkdirs(marker)
+        writer.options(**_PUBLISHING).mode("overwrite").save(self.path)
+
+    def replace_table(self, rows: DataFrame, *partitions: str) -> DataFrame:
+        """Make the folder a Parquet table of ``rows``, and read that back."""
+        self.replace(rows.write.format("parquet").partitionBy(*partitions))
+        return self.spark.read.schema(rows.schema).parquet(self.path)
+
+    def replace_documents(self, documents: DataFrame) -> None:
+        """Make the folder hold one file per row: its relative path ``file``, and its ``text``.
+
+        Spark's writers cannot name files, so executors write each document as a partition of its
+        own. It is then renamed into place, and the empty folder just made for it is dropped.
         """
         outside = r"file RLIKE r'(\A|/)[.]{0,2}(/|\z)'"
         checked = f"IF({outside}, raise_error('not a path inside the folder: ' || file), file)"
-        (
-            documents.selectExpr(f"{checked} AS document", "text")
-            .repartition(shuffle_tasks(self.spark), "document")
-            .write.options(**HANDOUT_OPTIONS)
-            .partitionBy("document")
-            .mode("overwrite")
-            .text(self.path)
-        )
+        keyed = documents.selectExpr(f"{checked} AS document", "text")
+        spread = keyed.repartition(shuffle_tasks(self.spark), "document")
+        self.replace(spread.write.format("text").partitionBy("document"))
         made = set()
         for status in self._files.globStatus(self._at("document=*/part-*")):
             part = status.getPath()

@@ -42,12 +42,6 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
 
 
-def replace_table(rows: DataFrame, folder: str, table: str) -> DataFrame:
-    """Store ``rows`` as ``table`` in place of any earlier one, and read them back."""
-    rows.write.mode("overwrite").parquet(table_path(folder, table))
-    return rows.sparkSession.read.schema(rows.schema).parquet(table_path(folder, table))
-
-
 def check_schema(spark: SparkSession, folder: str, table: str) -> None:
     """Raise unless the stored table has every declared column with its declared type.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfproof.dismissals.store import IgnoreStore
-from shelfproof.dismissals.submissions import accepted_entries, dismissals
+from shelfproof.dismissals.submissions import accepted_entries
 from shelfproof.functions.times import slot_of
 from shelfproof.operators.joins import lookup
 from shelfproof.operators.lineage import broadcast_if_small, checkpoint
@@ -125,43 +125,53 @@ class DismissalActivity(StreamJob):
 class EditsAfterDismissal(StreamJob):
     """Matches dismissals with edits of the same copy in the following ``days``.
 
-    Besides the copy, the join is keyed by a time slot, so a row meets only rows near it in time,
-    and by one of ``salts`` values, so a much-edited copy is spread over state partitions. The
-    dismissals, the smaller feed, are repeated for every salt. Neither may change after the start.
+    A stream-stream join would keep all rows of a much-edited copy in one state partition. Here both
+    feeds go into one log, cut into time slots of ``days``. Each batch is joined to the neighbouring
+    slots of the log by an ordinary join, which adaptive execution can split.
     """
 
-    _SCHEMA = (
+    _MATCH = (
         "submission_id BIGINT, edit_id BIGINT, copy_id BIGINT, report_name STRING, "
         "received_at TIMESTAMP_NTZ, edit_date TIMESTAMP_NTZ, editor BIGINT"
     )
+    _DISMISSAL = ["submission_id", "copy_id", "report_name", "received_at"]
+    _EDIT = ["edit_id", "copy_id", "edit_date", "editor"]
 
-    def __init__(self, spark: SparkSession, folder: str, days: int = 7, salts: int = 4):
+    def __init__(self, spark: SparkSession, folder: str, days: int = 7):
         super().__init__(spark, folder)
         self._span = f"INTERVAL {int(days)} DAYS"
-        self._salts = int(salts)
+        self._log = BatchFolder(spark, f"{folder}/events")
         self._matches = BatchFolder(spark, f"{folder}/matches")
 
     def result(self) -> DataFrame:
-        return self._matches.read(self._SCHEMA)
+        return self._matches.read(self._MATCH)
 
     def _writer(self, posts: DataFrame, edits: DataFrame) -> DataStreamWriter:
-        slot = slot_of("received_at", self._span)
-        dismissed = (
-            dismissals(posts)
-            .selectExpr("*", f"explode(array({slot}, {slot} + 1)) AS slot")
-            .selectExpr("*", f"explode(sequence(0L, {self._salts - 1})) AS salt")
-        )
-        edited = (
-            edits.where("edit_date IS NOT NULL")
-            .select("edit_id", "copy_id", "edit_date", "editor")
-            .dropDuplicates(["edit_id"])
-            .selectExpr(
-                "*",
-                f"{slot_of('edit_date', self._span)} AS slot",
-                f"pmod(xxhash64(edit_id), {self._salts}) AS salt",
-            )
+        dismissed = accepted_entries(posts).select(*self._DISMISSAL)
+        edited = edits.where("edit_date IS NOT NULL").select(*self._EDIT)
+        events = (
+            dismissed.unionByName(edited, allowMissingColumns=True)
+            .dropDuplicates(["submission_id", "edit_id", "copy_id"])
+            .withColumn("slot", F.expr(slot_of("coalesce(received_at, edit_date)", self._span)))
         )
-        matches = dismissed.join(edited, ["copy_id", "slot", "salt"]).where(
-            f"edit_date > received_at AND edit_date <= received_at + {self._span}"
+        return committed_by(events, self._take_in)
+
+    def _take_in(self, label: str, events: DataFrame) -> bool:
+        logged_now = self._log.append(label, events.withColumn("batch", F.lit(label)))
+        schema = f"{self._MATCH}, slot BIGINT, batch STRING"
+        new = self._log.read(schema, [label])
+        # As literals, which the calendar keeps few, the slots let Parquet skip the rest of the log.
+        slots = new.selectExpr("explode(sequence(slot - 1, slot + 1)) AS slot").distinct().collect()
+        nearby = self._log.read(schema).where(F.col("slot").isin([row.slot for row in slots]))
+        earlier = nearby.where(F.col("batch") != label)
+        self._matches.append(label, self._pairs(new, nearby).union(self._pairs(earlier, new)))
+        return logged_now
+
+    def _pairs(self, dismissals: DataFrame, edits: DataFrame) -> DataFrame:
+        """The matches between the dismissals among some events and the edits among others."""
+        dismissed = dismissals.where("submission_id IS NOT NULL").selectExpr(
+            *self._DISMISSAL, "explode(array(slot, slot + 1)) AS slot"
         )
-        return committed_by(matches.drop("slot", "salt"), self._matches.append)
+        edited = edits.where("edit_id IS NOT NULL").select(*self._EDIT, "slot")
+        within = f"edit_date > received_at AND edit_date <= received_at + {self._span}"
+        return dismissed.join(edited, ["copy_id", "slot"]).where(within).drop("slot")

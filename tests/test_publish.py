@@ -80,7 +80,8 @@ def test_parsing_a_page_gives_back_every_value_and_link(spark, tangled):
 
 def test_every_page_lies_inside_the_site_and_is_reached_from_the_root(spark, tangled, tmp_path):
     run_audit(Catalog.from_folder(spark, tangled), tmp_path / "no-ignore-folder", tmp_path, cap=1)
-    assert {path.name for path in tmp_path.iterdir()} == {"findings", "site", "row_counts"}
+    made = {path.name for path in tmp_path.iterdir()}
+    assert made == {"findings", "site", "row_counts", ".shelfproof"}
     site, reached = tmp_path / "site", {"index.html"}
     for system in Page((site / "index.html").read_text()).links:
         folder = unquote(system).lstrip("/")

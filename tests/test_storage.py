@@ -5,7 +5,7 @@ import pytest
 
 from shelfproof.catalog import Catalog
 from shelfproof.operators.queries import holdings_join
-from shelfproof.sources.folders import BatchFolder
+from shelfproof.sources.folders import BatchFolder, OutputFolder
 from shelfproof.sources.keyed_table import KeyedTable
 from shelfproof.sources.queries import catalog_snapshot
 from shelfproof.sources.snapshot import SnapshotStore
@@ -86,3 +86,18 @@ def test_the_holdings_table_replaces_the_earlier_one(spark, tangled, tmp_path):
     holdings_join(spark, tangled, str(tmp_path))
     holdings = holdings_join(spark, tables.write(tmp_path / "small"), str(tmp_path))
     assert_rows(holdings.select("copy_id"), [(copy,)])
+
+
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "site").mkdir()
+    (tmp_path / "site" / ".htaccess").write_text("the operator's")
+    with pytest.raises(FileExistsError):
+        OutputFolder(spark, tmp_path / "site").replace_table(spark.range(1))
+    assert (tmp_path / "site" / ".htaccess").exists()
+
+
+@pytest.mark.parametrize("file", ["../page.html", "/page.html", "a/../../page.html"])
+def test_a_document_cannot_leave_its_folder(spark, tmp_path, file):
+    documents = frame(spark, "file STRING, text STRING", [(file, "")])
+    with pytest.raises(Exception, match="not a path inside"):
+        OutputFolder(spark, tmp_path / "site").replace_documents(documents)
