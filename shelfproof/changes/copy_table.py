@@ -33,21 +33,27 @@ def latest_version() -> str:
 
 
 def winning_edits(current: DataFrame, edits: DataFrame) -> DataFrame:
-    """Each copy's best edit, if it beats the copy's ``current`` version or the copy is new."""
+    """Each copy's best edit, if it beats the copy's ``current`` version or the copy is new.
+
+    ``former_call_number`` is that of the version it beats.
+    """
     best = edits.groupBy("copy_id").agg(F.expr(latest_version()).alias("version"))
     edited = current.join(edits.select("copy_id").distinct(), "copy_id", "left_semi")
-    stored = edited.selectExpr("copy_id", f"{PRECEDENCE} AS stored")
+    stored = edited.selectExpr(
+        "copy_id", f"{PRECEDENCE} AS stored", "call_number AS former_call_number"
+    )
     return (
         best.select("copy_id", "version.*")
         .join(stored, "copy_id", "left")
         .where(f"stored IS NULL OR {PRECEDENCE} > stored")
-        .select(*VERSION_COLUMNS)
+        .select(*VERSION_COLUMNS, "former_call_number")
     )
 
 
 def overlaid(current: DataFrame, winners: DataFrame) -> DataFrame:
     """``current`` with the ``winners`` in place of the versions they beat."""
-    return current.join(winners, "copy_id", "left_anti").unionByName(winners)
+    unbeaten = current.join(winners, "copy_id", "left_anti")
+    return unbeaten.unionByName(winners.select(*VERSION_COLUMNS))
 
 
 class CopyTable(KeyedTable):

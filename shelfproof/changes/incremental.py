@@ -4,7 +4,6 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from shelfproof.catalog import Catalog
 from shelfproof.changes.copy_table import CopyTable, exported_versions, overlaid, winning_edits
 from shelfproof.functions.times import slot_of
 from shelfproof.operators.holdings import held_bibs
@@ -50,7 +49,7 @@ class IncrementalFindings:
             return
         before = self._copies.read()
         winners = written(winning_edits(before, edits))
-        affected, held = _affected(self._audit.catalog, before, winners)
+        affected, held = _affected(self._audit, before, winners)
         self._findings.merge(
             label,
             upserts=self._audit.findings(affected, held),
@@ -59,20 +58,18 @@ class IncrementalFindings:
         self._copies.merge(label, winners)
 
 
-def _affected(catalog: Catalog, before: DataFrame, winners: DataFrame) -> tuple[DataFrame, ...]:
+def _affected(audit: Audit, before: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The copies whose findings the edits can change, and which of their bibs are held afterwards.
 
-    An edit can change whether the bib that a copy leaves or joins is held. Of the unedited copies,
-    that matters only to those on call numbers that are not live; any other holds the bib itself.
+    Besides the edited copies, those are the others on a bib that one leaves or joins, if some rule
+    cares whether that bib is held.
     """
-    left = before.join(winners, "copy_id", "left_semi")
-    touched = left.select("call_number").union(winners.select("call_number")).distinct()
-    bibs = catalog.call_numbers.join(touched, "call_number", "left_semi").select("bib_id")
-    shelves = written(lookup(catalog.call_numbers, bibs.distinct(), "bib_id", "left_semi"))
-    withdrawn = shelves.where("call_number_deleted IS NOT FALSE")
-    affected = overlaid(lookup(before, withdrawn, "call_number", "left_semi"), winners)
-    stock = overlaid(lookup(before, shelves, "call_number", "left_semi"), winners)
-    return written(affected), held_bibs(shelves, stock)
+    shelves = audit.interdependent_shelves()
+    moves = winners.selectExpr("explode(array(former_call_number, call_number)) AS call_number")
+    touched = lookup(moves, shelves, "call_number").select("bib_id").distinct()
+    neighbours = lookup(before, lookup(shelves, touched, "bib_id"), "call_number", "left_semi")
+    affected = written(overlaid(neighbours, winners))
+    return affected, held_bibs(shelves, affected)
 
 
 def batches_by_log_time(edits: DataFrame, count: int) -> Iterator[tuple[str, DataFrame]]:
@@ -106,8 +103,8 @@ def effect_of_edits(audit: Audit, edits: DataFrame) -> DataFrame:
     """Compare the open findings before and after ``edits``, auditing unaffected copies once."""
     exported = exported_versions(audit.catalog.copies)
     winners = written(winning_edits(exported, edits))
-    affected, held = _affected(audit.catalog, exported, winners)
+    affected, held = _affected(audit.prepared(), exported, winners)
     columns = [*FINDING_KEY, "system_id"]
-    before = written(audit.prepared().open_findings().select(*columns))
+    before = written(audit.open_findings().select(*columns))
     redone = audit.open_findings(affected, held).select(*columns)
     return compare_runs(before, before.join(affected, "copy_id", "left_anti").unionByName(redone))

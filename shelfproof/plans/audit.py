@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfproof.catalog import Catalog
 from shelfproof.functions import marc
-from shelfproof.functions.keywords import MASK_BITS, CueMasks
+from shelfproof.functions.keywords import FIELD_TEXT, MASK_BITS, CueMasks
 from shelfproof.functions.text import array_of, literal, one_of
 from shelfproof.operators.holdings import held_bibs
 from shelfproof.operators.joins import lookup
@@ -31,6 +31,8 @@ DEFAULT_CAP = 15
 WORKLIST_KEY = ["report_name", "system_id"]
 FINDING_COLUMNS = ["report_name", "copy_id", "system_id", "bib_id", "circ_lib", "suppressed"]
 
+_WORKING_COLUMNS = ["hits", "bit", *(f"{field}_cues" for field in FIELD_TEXT)]
+
 
 class Audit:
     """Rules applied to a catalog and an ignore list.
@@ -84,7 +86,7 @@ class Audit:
         rows = self._with_users(catalog.with_system(self._matches(rows)), COPY_ROLES)
         if held is not None:
             rows = lookup(rows.drop("bib_held"), _marked_held(held), "bib_id", "left")
-        return rows.where(self._demands())
+        return rows.where(self._demands()).drop(*_WORKING_COLUMNS)
 
     def findings(self, copies: DataFrame | None = None, held: DataFrame | None = None) -> DataFrame:
         """All findings, the dismissed ones marked as ``suppressed``."""
@@ -96,6 +98,12 @@ class Audit:
         """The findings that nobody has dismissed."""
         return drop_suppressed(self.flagged(copies, held), self.ignore)
 
+    def interdependent_shelves(self) -> DataFrame:
+        """The call numbers of the bibs on which one copy's findings can depend on the others."""
+        watched = [f"({rule.on_held_bibs})" for rule in self.rules if rule.on_held_bibs]
+        shelves = self._shelves.where(" OR ".join(watched) or "false")
+        return shelves.select("call_number", "bib_id", "call_number_deleted")
+
     def working_order(self) -> list[Column | str]:
         """The order within a worklist: by bib, or undated copies first and then newest edit."""
         by_date = one_of("report_name", [rule.name for rule in self.rules if rule.newest_first])
@@ -151,7 +159,7 @@ class Audit:
         # starts the slow MARC scan at once, instead of after those broadcasts.
         bibs = bibs.repartition(shuffle_tasks(catalog.spark), "bib_id")
         bibs = bibs.join(formats, "bib_id", "left").fillna({"format_cues": 0})
-        if any(rule.held_only for rule in self.rules):
+        if any(rule.on_held_bibs for rule in self.rules):
             held = held_bibs(catalog.call_numbers, catalog.copies)
             bibs = bibs.join(_marked_held(held), "bib_id", "left")
         labels = catalog.call_numbers.selectExpr("*", f"{self._masks.mask('label')} AS label_cues")
@@ -177,7 +185,8 @@ class Audit:
 
     def _condition(self, rule: Rule) -> str:
         tests = {name: self._masks.test(cue) for name, cue in rule.cues.items()}
-        return f"({Template(rule.condition).safe_substitute(tests)})"
+        condition = f"(({rule.condition}) AND ({rule.on_held_bibs or 'true'}))"
+        return Template(condition).safe_substitute(tests)
 
     def _with_users(self, rows: DataFrame, roles: Sequence[str]) -> DataFrame:
         asked = [role for role in roles if any(role in rule.users for rule in self.rules)]
@@ -187,7 +196,8 @@ class Audit:
         """The SQL condition that a match's users exist and its bib is held, if its rule asks."""
         cases = []
         for rule in self.rules:
-            flags = [f"{role}_known" for role in rule.users] + ["bib_held"] * rule.held_only
+            flags = [f"{role}_known" for role in rule.users]
+            flags += ["bib_held"] if rule.on_held_bibs else []
             cases.append(f"WHEN {literal(rule.name)} THEN {' AND '.join(flags) or 'true'}")
         return f"CASE report_name {' '.join(cases)} END"
 

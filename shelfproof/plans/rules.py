@@ -22,9 +22,12 @@ class Rule:
     ``location_known``, ``single_format``, ``marc_spoken_audio``, ``marc_electronic`` and
     ``marc_ebook``; and ``$name`` for each of ``cues``.
 
-    A copy is only reported if the user in each role of ``users`` exists and, with ``held_only``, if
-    its bib has a live copy on a live call number. ``shows`` names the columns that follow the
-    system, bib and copy. Findings are worked through by bib, or with ``newest_first`` by last edit.
+    A copy is only reported if the user in each role of ``users`` exists. With ``on_held_bibs``, a
+    condition on the bib alone, its bib must also meet that and be *held*: have some live copy on a
+    live call number. That is the one way in which a finding depends on other copies.
+
+    ``shows`` names the columns that follow the system, bib and copy. Findings are worked through
+    by bib, or with ``newest_first`` by last edit.
     """
 
     name: str
@@ -32,7 +35,7 @@ class Rule:
     shows: tuple[str, ...] = ("circ_lib", "library_name")
     cues: Mapping[str, Cue] = field(default_factory=dict)
     users: tuple[str, ...] = ()
-    held_only: bool = False
+    on_held_bibs: str | None = None
     newest_first: bool = False
 
     def __post_init__(self):
@@ -123,11 +126,12 @@ def standard_rules(words: Vocabulary = STANDARD_VOCABULARY) -> tuple[Rule, ...]:
         ),
         Rule(
             "ebook_bib_with_items",
-            "NOT deleted AND location_known AND NOT bib_deleted AND bib_id > 0"
-            f" AND bib_editor != {ADMINISTRATOR} AND marc_ebook",
+            "NOT deleted AND location_known",
             shows=(*_SHELF, "library_name", "circ_lib", "deletor_id", "deletor_email"),
             users=("bib_editor",),
-            held_only=True,
+            on_held_bibs=(
+                f"NOT bib_deleted AND bib_id > 0 AND bib_editor != {ADMINISTRATOR} AND marc_ebook"
+            ),
         ),
     )
 

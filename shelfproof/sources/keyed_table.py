@@ -53,11 +53,11 @@ class KeyedTable:
         if len(current) < 2:
             return rows
         changes = self._batches.read(f"{self._schema}, _serial BIGINT, _gone BOOLEAN", current[1:])
-        if len(current) > 2:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_serial"), "_gone")
-            changes = changes.withColumn("_age", F.row_number().over(newest_first))
-            changes = changes.where("_age = 1")
-        return self._changed(rows, changes)
+        if len(current) == 2:
+            return self._changed(rows, changes, changes)
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_serial"), "_gone")
+        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return self._changed(rows, changes, newest)
 
     def replace(self, label: str, rows: DataFrame) -> bool:
         """Make ``rows`` the whole table."""
@@ -73,7 +73,7 @@ class KeyedTable:
             gone = deletes.select(*self.keys, F.lit(True).alias("_gone"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         if len(current) > self._max_changes:
-            return self.replace(label, self._changed(self.read(), changes))
+            return self.replace(label, self._changed(self.read(), changes, changes))
         serial = int(current[-1].serial) + 1
         return self._commit("changes", label, changes.selectExpr("*", f"{serial}L AS _serial"))
 
@@ -83,9 +83,9 @@ class KeyedTable:
         stale = commits[: len(commits) - len(self._current())]
         return [f"{self._batches.path}/{commit.name}" for commit in stale]
 
-    def _changed(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    def _changed(self, rows: DataFrame, changes: DataFrame, newest: DataFrame) -> DataFrame:
         untouched = rows.join(changes, self.keys, "left_anti").select(*self.columns)
-        return untouched.union(changes.where("NOT _gone").select(*self.columns))
+        return untouched.union(newest.where("NOT _gone").select(*self.columns))
 
     def _commits(self) -> list[_Commit]:
         return [_Commit(*name.split("-", 2)) for name in self._batches.names()]
