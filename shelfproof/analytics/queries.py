@@ -50,6 +50,11 @@ def barcode_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return worklists.barcode_lists(Catalog.from_folder(spark, data_dir))
 
 
+def barcode_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each library's barcodes of each title in batches of 100, however many copies it holds."""
+    return worklists.batched_barcodes(Catalog.from_folder(spark, data_dir))
+
+
 def staff_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open findings by the users who created or last edited the copies and bibs."""
     return causes.staff_rates(Audit.from_folder(spark, data_dir))

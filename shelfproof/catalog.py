@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfproof.operators import hierarchy
 from shelfproof.operators.joins import lookup
+from shelfproof.session import warn_if_blind_to_skew
 from shelfproof.sources.tables import read_table
 
 
@@ -26,6 +27,7 @@ class Catalog:
         cls, spark: SparkSession, folder: str, root_id: int = hierarchy.ROOT_UNIT
     ) -> "Catalog":
         """The catalog stored as ``NAME.parquet`` tables in ``folder``."""
+        warn_if_blind_to_skew(spark)
         return cls(lambda table: read_table(spark, folder, table), root_id)
 
     @property

@@ -28,7 +28,7 @@ class IncrementalFindings:
         self._copies = CopyTable(spark, f"{folder}/copies")
         self._findings = KeyedTable(spark, f"{folder}/findings", _SCHEMA, FINDING_KEY)
         if not self._findings.labels():
-            self._findings.replace("export", audit.findings())
+            self._findings.replace("export", self._audit.findings())
         self._copies.load_export(audit.catalog.copies)
 
     def read(self) -> DataFrame:
@@ -101,9 +101,10 @@ def compare_runs(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def effect_of_edits(audit: Audit, edits: DataFrame) -> DataFrame:
     """Compare the open findings before and after ``edits``, auditing unaffected copies once."""
+    audit = audit.prepared()
     exported = exported_versions(audit.catalog.copies)
     winners = written(winning_edits(exported, edits))
-    affected, held = _affected(audit.prepared(), exported, winners)
+    affected, held = _affected(audit, exported, winners)
     columns = [*FINDING_KEY, "system_id"]
     before = written(audit.open_findings().select(*columns))
     redone = audit.open_findings(affected, held).select(*columns)

@@ -5,7 +5,7 @@ import inspect
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfproof.catalog import Catalog
 from shelfproof.dismissals.store import IgnoreStore
@@ -21,10 +21,32 @@ from shelfproof.session import session_builder
 from shelfproof.sources.database import Database, extract_catalog
 from shelfproof.sources.snapshot import SnapshotStore
 from shelfproof.sources.tables import SCHEMAS
-from shelfproof.streaming.dismissals import SubmissionIngest
+from shelfproof.streaming import dismissals, edits
 from shelfproof.streaming.job import read_feed
 
 PASSWORD_VARIABLE = "SHELFPROOF_DB_PASSWORD"
+FOLDERS = {
+    "catalog": "folder of the seven catalog tables",
+    "ignore": "folder of the ignore store",
+    "output": "folder to publish to",
+    "snapshots": "folder that holds the snapshots",
+    "submissions": "folder of form posts, as Parquet files",
+    "copy_edits": "folder of copy edits, as Parquet files",
+    "scripts": "folder of insert scripts",
+    "state": "folder for the job's checkpoint and tables",
+    "tables": "folder of the catalog tables, the ignore list and the feeds",
+    "result": "new folder to store the result in, instead of showing its first rows",
+}
+# Each stream job with the folders that it reads.
+STREAM_JOBS = {
+    "ingest": (dismissals.SubmissionIngest, ["submissions", "ignore"]),
+    "worklists": (dismissals.LiveWorklists, ["submissions", "catalog", "ignore"]),
+    "activity": (dismissals.DismissalActivity, ["submissions"]),
+    "edits-after-dismissal": (dismissals.EditsAfterDismissal, ["submissions", "copy_edits"]),
+    "copy-states": (edits.CopyStates, ["copy_edits"]),
+    "alerts": (edits.EditAlerts, ["copy_edits", "catalog", "ignore"]),
+    "sessions": (edits.EditSessions, ["copy_edits"]),
+}
 
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -43,19 +65,27 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write every system's complete findings, without a cap."""
-    catalog = Catalog.from_folder(spark, args.catalog, args.root_id)
-    ignore = IgnoreStore(spark, args.ignore).load()
-    export_findings(Audit(catalog, ignore), args.output, args.formats)
+    export_findings(_audit(spark, args), args.output, args.formats)
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add posts of the dismissal form to the ignore store."""
-    store = IgnoreStore(spark, args.ignore)
-    if args.follow:
-        posts = read_feed(spark, args.submissions, "submissions")
-        SubmissionIngest(spark, args.follow, store).start(posts).awaitTermination()
+    posts = spark.read.schema(SCHEMAS["submissions"]).parquet(args.submissions)
+    IgnoreStore(spark, args.ignore).ingest(posts)
+
+
+def follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a stream job on the feeds, resuming where it last stopped."""
+    job_class, needs = STREAM_JOBS[args.job]
+    if "catalog" in needs:
+        job = job_class(_audit(spark, args), args.state)
+    elif "ignore" in needs:
+        job = job_class(spark, args.state, IgnoreStore(spark, args.ignore))
     else:
-        store.ingest(spark.read.schema(SCHEMAS["submissions"]).parquet(args.submissions))
+        job = job_class(spark, args.state)
+    feeds = [read_feed(spark, getattr(args, name), name) for name in needs if name in SCHEMAS]
+    job.start(*feeds, every=args.every).awaitTermination()
+    _deliver(job.result(), args.result)
 
 
 def import_scripts(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,13 +110,35 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made queries, and show its first rows or store all of them."""
-    result = named_queries()[args.name](spark, args.tables)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(named_queries()[args.name](spark, args.tables), args.result)
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> Audit:
+    catalog = Catalog.from_folder(spark, args.catalog, args.root_id)
+    return Audit(catalog, IgnoreStore(spark, args.ignore).load())
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show(truncate=60)
 
 
+def _add_command(commands, name: str, described: object, folders: Sequence[str]):
+    """Add a command that requires the ``folders``, with the first line of a docstring as help."""
+    parser = commands.add_parser(name, help=_summary(described))
+    for folder in folders:
+        parser.add_argument(f"--{folder.replace('_', '-')}", required=True, help=FOLDERS[folder])
+    if "catalog" in folders:
+        parser.add_argument("--root-id", type=int, default=ROOT_UNIT, help="the consortium's unit")
+    return parser
+
+
+def _summary(described: object) -> str:
+    return inspect.getdoc(described).splitlines()[0]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="shelfproof",
@@ -94,25 +146,13 @@ def _parser() -> argparse.ArgumentParser:
         fromfile_prefix_chars="@",
     )
     commands = parser.add_subparsers(dest="command", required=True)
-    folders = {
-        "catalog": "folder of the seven catalog tables",
-        "ignore": "folder of the ignore store",
-        "output": "folder to publish to",
-        "snapshots": "folder that holds the snapshots",
-        "submissions": "Parquet files of form posts",
-        "scripts": "folder of insert scripts",
-        "tables": "folder of the catalog tables, the ignore list and the feeds",
-    }
-
-    def command(run, *required: str):
-        sub = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__)
-        sub.set_defaults(run=run)
-        for name in required:
-            sub.add_argument(f"--{name}", required=True, help=folders[name])
-        return sub.add_argument
+
+    def command(run, *folders: str):
+        added = _add_command(commands, run.__name__.replace("_", "-"), run, folders)
+        added.set_defaults(run=run)
+        return added.add_argument
 
     option = command(audit, "catalog", "ignore", "output")
-    option("--root-id", type=int, default=ROOT_UNIT, help="the unit above the library systems")
     option("--cap", type=int, default=DEFAULT_CAP, help="findings per report and system")
     option("--reports", help="local folder of further reports, one SQL file each")
     option("--bib-url", default=LinkPaths.bib, help="a bib's link after https://<system>.")
@@ -121,11 +161,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--form-action", default=SiteOptions.form_action, help="where dismissals are posted")
 
     option = command(export, "catalog", "ignore", "output")
-    option("--root-id", type=int, default=ROOT_UNIT, help="the unit above the library systems")
     option("--formats", nargs="+", choices=FORMATS, default=["csv", "json"])
 
-    option = command(ingest, "submissions", "ignore")
-    option("--follow", metavar="FOLDER", help="keep running, with the stream's checkpoint here")
+    command(ingest, "submissions", "ignore")
 
     option = command(import_scripts, "scripts", "ignore")
     option("--rename", nargs=2, metavar=("OLD", "NEW"), action="append", default=[])
@@ -139,7 +177,14 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command(query, "tables")
     option("name", choices=named_queries(), metavar="NAME", help="see the command 'list'")
-    option("--output", help="new folder for the result as Parquet")
+    option("--result", help=FOLDERS["result"])
+
+    jobs = _add_command(commands, "follow", follow, []).add_subparsers(dest="job", required=True)
+    for name, (job_class, needs) in STREAM_JOBS.items():
+        job = _add_command(jobs, name, job_class, [*needs, "state"])
+        job.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+        job.add_argument("--result", help=FOLDERS["result"])
+        job.set_defaults(run=follow)
 
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
@@ -150,6 +195,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, function in named_queries().items():
-            print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
+            print(f"{name:32}{_summary(function)}")
     else:
         args.run(session_builder().getOrCreate(), args)

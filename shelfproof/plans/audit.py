@@ -6,6 +6,7 @@ up afterwards, for the flagged copies only.
 """
 
 from collections.abc import Sequence
+from copy import copy
 from functools import cached_property, reduce
 from string import Template
 
@@ -66,9 +67,10 @@ class Audit:
         return cls(Catalog.from_folder(spark, folder), ignore, rules)
 
     def prepared(self) -> "Audit":
-        """Store what the rules need from bibs and call numbers, for auditing many batches."""
-        self._shelves = written(self._shelves)
-        return self
+        """This audit with its work on bibs and call numbers stored, for auditing many batches."""
+        audit = copy(self)
+        audit._shelves = written(self._shelves)
+        return audit
 
     def flagged(self, copies: DataFrame | None = None, held: DataFrame | None = None) -> DataFrame:
         """The findings before suppression.

@@ -1,8 +1,9 @@
 """Reports that users write in Spark SQL and drop into a folder.
 
 A report is one query over the catalog tables, ``ignore_list`` and ``holdings``. It returns
-``copy_id`` and ``circ_lib`` and whatever else it wants shown. The parameters ``:report_name`` and
-``:cap`` are bound as values. The system split, suppression and the cap are then applied for it.
+``copy_id``, either ``circ_lib`` or a ``system_id`` of its own, and whatever else it wants shown.
+Its name and the cap are bound as values, to ``:report_name`` and ``:cap`` or to two ``?`` in that
+order. The split by system, suppression and the cap are then applied for it.
 """
 
 import re
@@ -11,10 +12,12 @@ from dataclasses import dataclass
 from functools import reduce
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfproof.catalog import Catalog
-from shelfproof.functions.text import literal, quoted
+from shelfproof.functions.text import quoted
 from shelfproof.operators.holdings import flat_holdings
 from shelfproof.operators.ordering import first_per_group
 from shelfproof.operators.suppression import drop_suppressed
@@ -23,8 +26,7 @@ from shelfproof.sources.tables import CATALOG_SCHEMAS
 
 EXAMPLE_REPORTS = Path(__file__).with_name("example_reports")
 
-_REQUIRED = ("copy_id", "circ_lib")
-_SUPPLIED = ("report_name", "system_id", "system_name", "system_shortname", "row_no")
+_SUPPLIED = ("report_name", "system_name", "system_shortname", "row_no")
 
 
 @dataclass(frozen=True)
@@ -37,13 +39,15 @@ class SqlReport:
     def run(self, catalog: Catalog, ignore: DataFrame, cap: int | None) -> DataFrame:
         """The open findings; with a ``cap``, each system's lowest copy ids, with ``row_no``."""
         rows = self._query(catalog, ignore, cap)
-        own = rows.columns
-        rows = catalog.with_system(rows.selectExpr(f"{literal(self.name)} AS report_name", "*"))
-        rows = drop_suppressed(rows, ignore).select(*WORKLIST_KEY, *map(quoted, own))
+        own = [quoted(column) for column in rows.columns if column != "system_id"]
+        if "system_id" not in rows.columns:
+            rows = catalog.with_system(rows)
+        rows = rows.where("system_id IS NOT NULL").withColumn("report_name", F.lit(self.name))
+        rows = drop_suppressed(rows, ignore).select(*WORKLIST_KEY, *own)
         if cap is None:
             return rows
         # The whole row breaks ties, in case the report lists a copy more than once.
-        return first_per_group(rows, WORKLIST_KEY, ["copy_id", *map(quoted, own)], cap, "row_no")
+        return first_per_group(rows, WORKLIST_KEY, ["copy_id", *own], cap, "row_no")
 
     def _query(self, catalog: Catalog, ignore: DataFrame, cap: int | None) -> DataFrame:
         """The report as a subquery, so that it can only read and leaves no views behind."""
@@ -54,14 +58,16 @@ class SqlReport:
             tables["holdings"] = flat_holdings(catalog)
         named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
         body = self.sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-        rows = catalog.spark.sql(
-            f"WITH {named} SELECT * FROM (\n{body}\n)",
-            args={"report_name": self.name, "cap": cap},
-            **tables,
-        )
+        query = f"WITH {named} SELECT * FROM (\n{body}\n)"
+        try:
+            rows = catalog.spark.sql(query, {"report_name": self.name, "cap": cap}, **tables)
+        except AnalysisException as error:
+            if error.getCondition() != "UNBOUND_SQL_PARAMETER" or "?" not in self.sql:
+                raise
+            rows = catalog.spark.sql(query, [self.name, cap], **tables)
         columns = [column.lower() for column in rows.columns]
-        if missing := [column for column in _REQUIRED if column not in columns]:
-            raise ValueError(f"report {self.name} does not return {' or '.join(missing)}")
+        if "copy_id" not in columns or {"circ_lib", "system_id"}.isdisjoint(columns):
+            raise ValueError(f"report {self.name} must return copy_id, and circ_lib or system_id")
         if len(set(columns)) < len(columns):
             raise ValueError(f"report {self.name} returns two columns of the same name")
         return rows.toDF(*columns).drop(*_SUPPLIED)

@@ -3,12 +3,15 @@
 import re
 import tempfile
 import uuid
+import warnings
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_ACCURATE_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
+
 # The jobs give the same results without these; they are what suits them on a cluster.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -20,7 +23,7 @@ SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     # Beyond 2,000 partitions Spark otherwise records average block sizes, which hides a hot key.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    _ACCURATE_BLOCKS: "5",
     # Lets every batch and report reuse the code compiled for the one before.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -36,6 +39,17 @@ def session_builder(app_name: str = "shelfproof") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
+def warn_if_blind_to_skew(spark: SparkSession) -> None:
+    """Warn if the session's settings keep adaptive execution from splitting a hot join key."""
+    needed = ["spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"]
+    lacking = [name for name in needed if spark.conf.get(name).lower() != "true"]
+    if shuffle_tasks(spark) > 2000 and float(spark.conf.get(_ACCURATE_BLOCKS, "0")) <= 0:
+        lacking.append(_ACCURATE_BLOCKS)
+    if lacking:
+        advice = ", ".join(f"{name}={SETTINGS[name]}" for name in lacking)
+        warnings.warn(f"hot keys will not be split; set {advice}", RuntimeWarning, stacklevel=2)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -83,7 +83,7 @@ class LiveWorklists(StreamJob):
 
 
 class DismissalActivity(StreamJob):
-    """Counts dismissals per system and report in windows of ``days`` that start every midnight.
+    """Counts dismissals per system and report in sliding weeks, one starting every midnight.
 
     Streams have no distinct count. Each entry instead leaves a mark for its submission and one for
     its copy in each of its windows; the marks are deduplicated and then simply summed.
@@ -123,7 +123,7 @@ class DismissalActivity(StreamJob):
 
 
 class EditsAfterDismissal(StreamJob):
-    """Matches dismissals with edits of the same copy in the following ``days``.
+    """Matches dismissals with edits of the same copy in the days that follow.
 
     A stream-stream join would keep all rows of a much-edited copy in one state partition. Here both
     feeds go into one log, cut into time slots of ``days``. Each batch is joined to the neighbouring

@@ -1,5 +1,7 @@
 """Stream jobs on the feed of copy edits."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -61,17 +63,16 @@ class EditAlerts(StreamJob):
         return self._alerts.read(self._SCHEMA)
 
     def _writer(self, edits: DataFrame) -> DataStreamWriter:
-        self._audit.prepared()
-        return committed_by(edits, self._alert)
+        return committed_by(edits, partial(self._alert, self._audit.prepared()))
 
-    def _alert(self, label: str, edits: DataFrame) -> bool:
+    def _alert(self, audit: Audit, label: str, edits: DataFrame) -> bool:
         stored = self.result()
-        alerts = self._audit.open_findings(unseen(edits, stored, "edit_id"))
+        alerts = audit.open_findings(unseen(edits, stored, "edit_id"))
         return self._alerts.append(label, alerts.select(*stored.columns).distinct())
 
 
 class EditSessions(StreamJob):
-    """Groups each user's edits into sessions, split by pauses of more than ``gap_minutes``.
+    """Groups each user's edits into work sessions, which a long enough pause ends.
 
     Spark's session windows need a watermark or emit every session on each batch, and they send all
     of a bulk loader's edits to one task. Here edits are first reduced to one span per user and slot

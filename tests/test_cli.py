@@ -2,7 +2,7 @@ from datetime import datetime
 
 from shelfproof.cli import main
 from shelfproof.queries import named_queries
-from tests.support import Consortium, assert_rows
+from tests.support import Consortium, assert_rows, assert_same, expected
 
 
 def test_from_snapshot_to_site(spark, tmp_path, capsys):
@@ -30,5 +30,11 @@ def test_from_snapshot_to_site(spark, tmp_path, capsys):
 def test_queries_are_listed_and_run_by_name(spark, tangled, tmp_path, capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == [*named_queries()]
-    main(["query", "marc_fixed_fields", f"--tables={tangled}", f"--output={tmp_path}/result"])
+    main(["query", "marc_fixed_fields", f"--tables={tangled}", f"--result={tmp_path}/result"])
     assert spark.read.parquet(f"{tmp_path}/result").count() == 121
+
+
+def test_a_stream_job_catches_up_and_stops(spark, tangled, tmp_path):
+    feed, result = f"--copy-edits={tangled}/copy_edits*", f"{tmp_path}/result"
+    main(["follow", "copy-states", feed, f"--state={tmp_path}/state", f"--result={result}"])
+    assert_same(spark.read.parquet(result), expected(tangled, "copy_state_stream"))

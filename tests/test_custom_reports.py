@@ -3,7 +3,7 @@ import pytest
 from shelfproof import Audit
 from shelfproof.plans.custom import SqlReport, load_reports
 from shelfproof.publish.run import run_audit
-from tests.support import NORTH, NORTH_BRANCH, Consortium, assert_rows
+from tests.support import NORTH, NORTH_BRANCH, SOUTH, Consortium, assert_rows
 
 
 @pytest.fixture(scope="module")
@@ -25,10 +25,17 @@ def test_name_and_cap_are_bound_as_values(spark, audit):
     assert not spark.catalog.tableExists("holdings")
 
 
+def test_a_report_may_choose_the_system_and_take_its_values_by_position(audit):
+    sql = "SELECT 20L AS system_id, id AS copy_id, ? AS asked FROM item_copy ORDER BY -id LIMIT ?"
+    rows = SqlReport("last", sql).run(audit.catalog, audit.ignore, cap=1)
+    assert_rows(rows, [("last", SOUTH, 3, "last", 1)])
+
+
 @pytest.mark.parametrize(
     "sql, complaint",
     [
-        ("SELECT id, circ_lib FROM item_copy", "does not return copy_id"),
+        ("SELECT id, circ_lib FROM item_copy", "must return copy_id"),
+        ("SELECT id AS copy_id FROM item_copy", "circ_lib or system_id"),
         ("SELECT id AS copy_id, circ_lib, 1 AS a, 2 AS A FROM item_copy", "same name"),
         ("DROP TABLE item_copy", "PARSE_SYNTAX_ERROR"),
     ],

@@ -2,12 +2,18 @@
 
 import re
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 from shelfproof import Audit, Catalog
 from shelfproof.operators.joins import lookup
-from shelfproof.operators.lineage import BROADCAST_ROW_LIMIT, broadcast_if_small, checkpoint
+from shelfproof.operators.lineage import (
+    BROADCAST_ROW_LIMIT,
+    broadcast_if_small,
+    checkpoint,
+    written,
+)
 from shelfproof.plans import queries
 from shelfproof.session import shared_folder
 from tests.support import Consortium, assert_same, expected, settings
@@ -78,6 +84,12 @@ def test_a_hot_bib_call_number_and_user_are_each_split(spark, tmp_path):
     assert split >= {"bib_id", "call_number", "creator"}
 
 
+def test_a_session_that_cannot_split_hot_keys_is_pointed_out(spark, tangled):
+    with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        with pytest.warns(RuntimeWarning, match="skewJoin.enabled=true"):
+            Catalog.from_folder(spark, tangled)
+
+
 def test_only_counted_rows_are_marked_for_broadcast(spark):
     def is_marked(count):
         return "broadcast" in str(broadcast_if_small(spark.range(1), count)._jdf.logicalPlan())
@@ -85,6 +97,13 @@ def test_only_counted_rows_are_marked_for_broadcast(spark):
     assert is_marked(BROADCAST_ROW_LIMIT) and not is_marked(BROADCAST_ROW_LIMIT + 1)
 
 
+def test_intermediate_results_are_files_in_the_shared_folder(spark):
+    shared = urlparse(shared_folder(spark)).path
+    files = written(spark.range(3)).inputFiles()
+    assert files and all(urlparse(file).path.startswith(shared) for file in files)
+    assert b"ReliableCheckpointRDD" in checkpoint(spark.range(3)).rdd.toDebugString()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = Mock(conf={})
