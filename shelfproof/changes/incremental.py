@@ -1,16 +1,18 @@
 """Keeping findings current by auditing only what a batch of edits can affect."""
 
 from collections.abc import Iterator
+from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from shelfproof.changes.copy_table import CopyTable, exported_versions, overlaid, winning_edits
-from shelfproof.functions.times import slot_of
 from shelfproof.operators.holdings import held_bibs
 from shelfproof.operators.joins import lookup
 from shelfproof.operators.lineage import written
 from shelfproof.operators.suppression import FINDING_KEY
 from shelfproof.plans.audit import Audit
+from shelfproof.sources.folders import timestamped
 from shelfproof.sources.keyed_table import KeyedTable
 
 _SCHEMA = (
@@ -42,8 +44,8 @@ class IncrementalFindings:
     def apply(self, label: str, edits: DataFrame) -> None:
         """Insert, update and delete the findings that a batch of edits changes.
 
-        The copy table is committed last. After a stop between the two commits, the same batch is
-        worked out again from the same state, and the findings skip the label they already have.
+        A batch counts as applied once the copy table, which is committed last, has its label. After
+        a stop before that, its copies are audited afresh, even if other batches came in between.
         """
         if label in self._copies.labels():
             return
@@ -51,7 +53,7 @@ class IncrementalFindings:
         winners = written(winning_edits(before, edits))
         affected, held = _affected(self._audit, before, winners)
         self._findings.merge(
-            label,
+            timestamped(label),
             upserts=self._audit.findings(affected, held),
             deletes=self.read().join(affected, "copy_id", "left_semi"),
         )
@@ -74,12 +76,13 @@ def _affected(audit: Audit, before: DataFrame, winners: DataFrame) -> tuple[Data
 
 def batches_by_log_time(edits: DataFrame, count: int) -> Iterator[tuple[str, DataFrame]]:
     """Cut the feed into ``count`` equal spans of ``logged_at``, each labelled with its span."""
-    logged = slot_of("logged_at", "INTERVAL 1 MICROSECOND")
-    first, last = edits.selectExpr(f"min({logged})", f"max({logged})").first()
-    if first is not None:
-        cuts = [first + (last + 1 - first) * part // count for part in range(count + 1)]
-        for start, end in zip(cuts, cuts[1:]):
-            yield f"logged_{start}_{end}", edits.where(f"{logged} BETWEEN {start} AND {end - 1}")
+    first, last = edits.selectExpr("min(logged_at)", "max(logged_at)").first()
+    if first is None:
+        return
+    span = last - first + timedelta(microseconds=1)
+    for start, end in pairwise(first + span * part // count for part in range(count + 1)):
+        within = f"logged_at >= TIMESTAMP_NTZ '{start}' AND logged_at < TIMESTAMP_NTZ '{end}'"
+        yield f"{start:%Y%m%dT%H%M%S%f}_{end:%Y%m%dT%H%M%S%f}", edits.where(within)
 
 
 def compare_runs(before: DataFrame, after: DataFrame) -> DataFrame:

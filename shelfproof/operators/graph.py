@@ -90,4 +90,4 @@ def _lowest_reachable(edges: DataFrame) -> DataFrame:
         .agg(F.min("neighbour").alias("next"))
         .selectExpr("node", "next", "next > node AS is_end")
     )
-    return follow_chains(checkpoint(hooks)).rows.selectExpr("node", "end_node AS component")
+    return follow_chains(written(hooks)).rows.selectExpr("node", "end_node AS component")

@@ -10,7 +10,7 @@ from shelfproof.operators.formats import without_format
 from shelfproof.operators.graph import follow_chains
 from shelfproof.operators.holdings import live_call_numbers, with_holdings
 from shelfproof.operators.joins import lookup
-from shelfproof.operators.lineage import checkpoint
+from shelfproof.operators.lineage import written
 
 # The leader's record types, and the formats that need one of them.
 FORMATS_BY_RECORD_TYPE = {
@@ -63,7 +63,7 @@ def merge_survivors(catalog: Catalog) -> DataFrame:
         "bib_id AS merged_to", "bib_deleted IS TRUE AS target_deleted"
     )
     # A chain ends at its last deleted bib, which points to the survivor or to nothing.
-    links = checkpoint(
+    links = written(
         lookup(deleted, targets, "merged_to", "left").selectExpr(
             "bib_id AS node",
             "merged_to AS next",

@@ -31,6 +31,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        if not self.path:
+            raise ValueError("a folder must have a name")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._at("").getFileSystem(settings)

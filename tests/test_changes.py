@@ -6,6 +6,7 @@ from shelfproof import Audit, Catalog
 from shelfproof.changes import queries
 from shelfproof.changes.copy_table import CopyTable
 from shelfproof.changes.incremental import IncrementalFindings, batches_by_log_time
+from shelfproof.plans.rules import standard_rule
 from shelfproof.sources.tables import read_table
 from tests.support import EBOOK, Consortium, assert_rows, assert_same, expected, stop_at_commit
 
@@ -72,6 +73,22 @@ def test_an_edit_reaches_other_copies_of_the_bib_even_across_a_stop(spark, tmp_p
     assert_rows(restarted.read().select("copy_id", "bib_id"), [(moved, joined), (woken, joined)])
 
 
+def test_a_stopped_batch_can_be_repeated_after_another(spark, tmp_path):
+    tables = Consortium()
+    copy = tables.copy()
+    tables.edit(copy, DAY[1], circ_modifier="Music")
+    tables.edit(copy, DAY[0], circ_modifier="Kit")
+    folder = tables.write(tmp_path / "catalog")
+    (_, older), (_, newer) = batches_by_log_time(read_table(spark, folder, "copy_edits"), 2)
+    audit = Audit.from_folder(spark, folder, [standard_rule("music_mismatch")])
+    findings = IncrementalFindings(audit, tmp_path)
+    with stop_at_commit(2):
+        findings.apply("newer", newer)
+    findings.apply("older", older)
+    findings.apply("newer", newer)
+    assert_rows(findings.read().select("copy_id"), [(copy,)])
+
+
 def test_episodes_name_who_opened_and_closed_them(spark, tmp_path):
     tables = Consortium()
     copy = tables.copy()
