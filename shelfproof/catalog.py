@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfproof.operators import hierarchy
 from shelfproof.operators.joins import lookup
-from shelfproof.session import warn_if_blind_to_skew
+from shelfproof.session import expect_hot_keys
 from shelfproof.sources.tables import read_table
 
 
@@ -26,8 +26,11 @@ class Catalog:
     def from_folder(
         cls, spark: SparkSession, folder: str, root_id: int = hierarchy.ROOT_UNIT
     ) -> "Catalog":
-        """The catalog stored as ``NAME.parquet`` tables in ``folder``."""
-        warn_if_blind_to_skew(spark)
+        """The catalog stored as ``NAME.parquet`` tables in ``folder``.
+
+        This also gives the session those of ``session.SKEW_SETTINGS`` that it leaves unset.
+        """
+        expect_hot_keys(spark)
         return cls(lambda table: read_table(spark, folder, table), root_id)
 
     @property

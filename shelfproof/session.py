@@ -4,26 +4,29 @@ import re
 import tempfile
 import uuid
 import warnings
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_ACCURATE_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
-
-# The jobs give the same results without these; they are what suits them on a cluster.
-SETTINGS = {
+# What adaptive execution needs to split a hot join key. The sizes are below Spark's defaults since
+# shuffled rows are narrow and a hot key compresses well, so few bytes are already many rows.
+SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Shuffled rows are narrow and a hot key compresses well, so few bytes are already many rows.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
-    # Beyond 2,000 partitions Spark otherwise records average block sizes, which hides a hot key.
+}
+# Without it, Spark averages the block sizes of over 2,000 partitions, which hides a hot key.
+_ACCURATE_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
+
+# The jobs give the same results without these; they are what suits them on a cluster.
+SETTINGS = SKEW_SETTINGS | {
     _ACCURATE_BLOCKS: "5",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     # Lets every batch and report reuse the code compiled for the one before.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -39,8 +42,17 @@ def session_builder(app_name: str = "shelfproof") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
-def warn_if_blind_to_skew(spark: SparkSession) -> None:
-    """Warn if the session's settings keep adaptive execution from splitting a hot join key."""
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the ``settings`` that the session has no value of its own for, and name them."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
+def expect_hot_keys(spark: SparkSession) -> None:
+    """Fill in the session's unset skew settings, and warn if it still cannot split a hot key."""
+    set_defaults(spark, SKEW_SETTINGS)
     needed = ["spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"]
     lacking = [name for name in needed if spark.conf.get(name).lower() != "true"]
     if shuffle_tasks(spark) > 2000 and float(spark.conf.get(_ACCURATE_BLOCKS, "0")) <= 0:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfproof.session import expect_hot_keys, set_defaults
 from shelfproof.sources.tables import SCHEMAS
 
 # State that is never evicted must not be held on the heap. A session's own choice comes first.
@@ -50,9 +51,8 @@ class StreamJob(ABC):
         """Process the feeds at the interval ``every``; with None, only what has arrived by now."""
         writer = self._writer(*feeds).option("checkpointLocation", f"{self.folder}/checkpoint")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        unset = [name for name in _STATE_SETTINGS if self.spark.conf.get(name, None) is None]
-        for name in unset:
-            self.spark.conf.set(name, _STATE_SETTINGS[name])
+        expect_hot_keys(self.spark)
+        unset = set_defaults(self.spark, _STATE_SETTINGS)
         try:
             return writer.trigger(**trigger).start()
         finally:

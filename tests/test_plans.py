@@ -15,7 +15,7 @@ from shelfproof.operators.lineage import (
     written,
 )
 from shelfproof.plans import queries
-from shelfproof.session import shared_folder
+from shelfproof.session import SKEW_SETTINGS, shared_folder
 from tests.support import Consortium, assert_same, expected, settings
 
 # Makes small tables count as large, without the setting that forces skewed joins to be split.
@@ -90,6 +90,14 @@ def test_a_session_that_cannot_split_hot_keys_is_pointed_out(spark, tangled):
             Catalog.from_folder(spark, tangled)
 
 
+def test_skew_settings_fill_gaps_and_leave_a_sessions_own_choices(spark, tangled):
+    unset, chosen = (name for name, value in SKEW_SETTINGS.items() if value.endswith("m"))
+    with settings(spark, {unset: "1m", chosen: "99m"}):
+        spark.conf.unset(unset)
+        Catalog.from_folder(spark, tangled)
+        assert (spark.conf.get(unset), spark.conf.get(chosen)) == (SKEW_SETTINGS[unset], "99m")
+
+
 def test_only_counted_rows_are_marked_for_broadcast(spark):
     def is_marked(count):
         return "broadcast" in str(broadcast_if_small(spark.range(1), count)._jdf.logicalPlan())
