@@ -40,6 +40,10 @@ class Folder:
     def _at(self, entry: str):
         return self._hadoop_path(f"{self.path}/{entry}")
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, as Spark resolves it."""
+        return self._files.makeQualified(self._at("")).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names in the folder, without those Spark hides. A missing folder has none."""
         return sorted(self._visible())
