@@ -60,26 +60,28 @@ def pack(pieces: DataFrame, capacity: int, epsilon: float = 0.04) -> DataFrame:
     kept, except ones named like the two results. A length outside 1 to ``capacity`` is an error.
     """
     spark = pieces.sparkSession
-    rows = pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("row"))
-    rows = written(rows)
-    valid = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(rows.groupBy(valid).count().collect())
+    valid = F.when(F.col("length").between(1, capacity), F.col("length")).alias("length")
+    rows = pieces.drop("sequence_id", "offset").select(valid, F.struct("*").alias("row"))
+    rows = written(rows.withColumn("serial", F.monotonically_increasing_id()))
+    histogram = dict(rows.groupBy("length").count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
     planned = np.array(list(_slots(plan_sequences(histogram, capacity, epsilon))), np.int64)
     columns = planned.reshape(-1, len(_SLOT_COLUMNS)).T.copy()
     slots = spark.createDataFrame(pa.table(list(columns), _SLOT_COLUMNS))
-    ranked = scan_groups(rows, ["length"], [F.xxhash64(F.to_json("row"))], True, rank=row_number())
+    ranked = scan_groups(rows.drop("row"), ["length"], ["serial"], sliced=True, rank=row_number())
     placed = (
         ranked.join(broadcast_if_small(slots, len(planned)), "length")
         .withColumn("nth", F.expr("rank - first_rank"))
         .where("nth >= 0 AND nth < n_pieces")
+        .selectExpr(
+            "serial",
+            "first_sequence + nth DIV each AS sequence_id",
+            "first_offset + nth % each * length AS offset",
+        )
     )
-    return placed.selectExpr(
-        "row.*",
-        "first_sequence + nth DIV each AS sequence_id",
-        "first_offset + nth % each * length AS offset",
-    )
+    places = broadcast_if_small(written(placed), sum(histogram.values()))
+    return rows.join(places, "serial").select("row.*", "sequence_id", "offset")
 
 
 def assemble(placed: DataFrame) -> DataFrame:
