@@ -51,7 +51,8 @@ def evaluated(rows: DataFrame, *columns: Column | str) -> DataFrame:
     Catalyst copies a plain projection into every filter and lambda that uses it. It does not look
     through a generator, which also gets a generated method of its own.
     """
-    return rows.select(F.inline(F.array(F.struct(*columns))))
+    columns = [F.expr(column) if isinstance(column, str) else column for column in columns]
+    return rows.select(*columns).selectExpr("inline(array(struct(*)))")
 
 
 def rank_cutoffs(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
@@ -66,6 +67,12 @@ def rank_cutoffs(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     return within.groupBy(*keys).agg(F.min("rank").alias("cutoff"))
 
 
+def top_ranked(rows: DataFrame, rank: str, limit: int) -> DataFrame:
+    """The rows of the highest values of the expression ``rank``: whole ranks, ``limit`` at most."""
+    (cutoff,) = rank_cutoffs(rows.selectExpr(f"{rank} AS rank"), [], limit).first()
+    return rows.where(F.expr(rank) >= F.lit(cutoff))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int | None) -> DataFrame:
     """``text``, ``label`` and sampling ``weight`` of at most ``per_label`` ids of each label.
 

@@ -3,13 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfproof.llm.corpus import read_corpus
+from shelfproof.llm.corpus import held_out, labelled_sample, read_corpus
+from shelfproof.llm.decontamination import contamination
+from shelfproof.llm.language_id import fit_filters, identify_languages
+from shelfproof.llm.lm_scoring import hmm_scores
 from shelfproof.llm.near_duplicates import near_duplicates
 from shelfproof.llm.packing import cut_documents, pack
+from shelfproof.llm.perplexity import perplexity_filter, trusted_model
+from shelfproof.llm.quality_rules import language_references, quality_signals
+from shelfproof.llm.site_style import main_text
 from shelfproof.llm.token_store import TokenStore
+from shelfproof.llm.toxicity import ToxicityClassifier
 from shelfproof.session import scratch_folder
 
 SEQUENCE_TOKENS = 2048
+TRUSTED_DOCUMENTS = 3000
+
+
+def markov_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a hidden Markov model of nine tenths of the corpus."""
+    return hmm_scores(read_corpus(spark, sf_dir), held_out(10))
+
+
+def perplexity_quality(
+    spark: SparkSession, sf_dir: str, trusted_documents: int | None = TRUSTED_DOCUMENTS
+) -> DataFrame:
+    """Each document's perplexity, and whether it is among the best nine tenths of its language.
+
+    The model learns from at most ``trusted_documents`` of those labelled good; None takes all.
+    """
+    docs = read_corpus(spark, sf_dir)
+    good = read_corpus(spark, sf_dir, "labels").where("quality = 1")
+    trusted = labelled_sample(docs, good.selectExpr("doc_id", "quality AS label"), trusted_documents)
+    return perplexity_filter(docs, trusted_model(trusted))
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, by filters learnt without the fifth that is held out."""
+    docs = read_corpus(spark, sf_dir)
+    found = identify_languages(docs, fit_filters(docs.where(~held_out(5))))
+    return found.select("doc_id", held_out(5).alias("held_out"), "lang_pred", "score")
 
 
 def addressable_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -25,6 +58,29 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which one it matches best."""
+    return contamination(read_corpus(spark, sf_dir), read_corpus(spark, sf_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by models learnt without the labels of the fifth held out."""
+    docs, labels = read_corpus(spark, sf_dir), read_corpus(spark, sf_dir, "labels")
+    scores = ToxicityClassifier.fit(docs, labels.where(~held_out(5))).score(docs)
+    return scores.select("doc_id", held_out(5).alias("held_out"), *scores.columns[1:])
+
+
+def divergence_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality measures, and its verdict against the whole corpus of its language."""
+    docs = read_corpus(spark, sf_dir)
+    return quality_signals(docs, language_references(docs))
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page, without what its site puts around it."""
+    return main_text(read_corpus(spark, sf_dir, "pages"))
+
+
 def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint, in hexadecimal, and the first document of its group."""
     groups = near_duplicates(read_corpus(spark, sf_dir), shingle_words=3, max_distance=3)
