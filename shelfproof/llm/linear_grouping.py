@@ -117,44 +117,66 @@ def _optimise(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple:
     Gives one configuration per row, as its number of pieces of each size, and its fractional uses.
     Every step keeps the demand met.
     """
-    basis = _greedy_basis(sizes, demand, capacity)
-    inverse = np.linalg.inv(basis.T)
-    uses, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
+    program = _Basis(demand)
+    for exhausted, configuration in _greedy_configurations(sizes, demand, capacity):
+        program.exchange(configuration, exhausted)
     lower_bound = sizes @ demand / capacity
     for _ in range(_PRICING_ROUNDS):
-        candidates = _dearest_configurations(sizes, prices, capacity)
-        lower_bound = max(lower_bound, uses.sum() / (candidates @ prices).max())
-        if uses.sum() <= lower_bound * (1 + _TOLERANCE):
+        candidates = _dearest_configurations(sizes, program.prices, capacity)
+        total = program.uses.sum()
+        lower_bound = max(lower_bound, total / program.worth(candidates).max())
+        if total <= lower_bound * (1 + _TOLERANCE):
             break
         for _ in range(1 + len(sizes) // 8):
-            entering = candidates[(candidates @ prices).argmax()]
-            gain, held = entering @ prices - 1, np.flatnonzero(entering)
-            if gain < _TOLERANCE:
+            if (worth := program.worth(candidates)).max() < 1 + _TOLERANCE:
                 break
-            direction = inverse[:, held] @ entering[held]
-            limits = np.where(direction > 1e-7, uses / np.maximum(direction, 1e-7), np.inf)
-            leaving = limits.argmin()
-            pivot_row = inverse[leaving] / direction[leaving]
-            inverse -= np.outer(direction, pivot_row)
-            uses = np.maximum(uses - limits[leaving] * direction, 0)
-            basis[leaving], inverse[leaving], uses[leaving] = entering, pivot_row, limits[leaving]
-            prices = prices - gain * pivot_row
-    return basis, uses
-
-
-def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """A start for the simplex: each configuration takes the largest sizes until one runs out."""
-    basis = np.zeros((len(sizes), len(sizes)), np.int64)
+            program.exchange(candidates[worth.argmax()])
+    return program.configurations, program.uses
+
+
+class _Basis:
+    """The simplex method's current configurations, one per size, starting from single pieces.
+
+    Products avoid the threaded linear algebra library, which stalls on a busy machine.
+    """
+
+    def __init__(self, demand: np.ndarray):
+        self.configurations = np.eye(len(demand), dtype=np.int64)
+        self.uses, self.prices = demand.astype(np.float64), np.ones(len(demand))
+        self._inverse = np.eye(len(demand))
+
+    def worth(self, configurations: np.ndarray) -> np.ndarray:
+        """What the pieces of each configuration now cost, in sequences."""
+        return np.einsum("...j,j", configurations, self.prices)
+
+    def exchange(self, entering: np.ndarray, leaving: int | None = None) -> None:
+        """Use ``entering`` in place of ``leaving``, by default the first that it displaces."""
+        held = np.flatnonzero(entering)
+        direction = (self._inverse[:, held] * entering[held]).sum(axis=1)
+        if leaving is None:
+            displaced = np.flatnonzero(direction > 1e-7)
+            leaving = displaced[(self.uses[displaced] / direction[displaced]).argmin()]
+        row, uses = (part[leaving] / direction[leaving] for part in (self._inverse, self.uses))
+        moved = np.flatnonzero(abs(direction) > 1e-12)
+        self._inverse[moved] -= np.outer(direction[moved], row)
+        self.uses = np.maximum(self.uses - uses * direction, 0)
+        self.prices = self.prices - (self.worth(entering) - 1) * row
+        self.configurations[leaving], self._inverse[leaving] = entering, row
+        self.uses[leaving] = uses
+
+
+def _greedy_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> Iterator[tuple]:
+    """A good start: each takes the largest sizes that fit, and comes with the one it uses up."""
     left, wanted = demand.astype(np.float64), np.ones(len(sizes), bool)
-    for configuration in basis:
-        room = capacity
+    while wanted.any():
+        configuration, room = np.zeros(len(sizes), np.int64), capacity
         while (fitting := wanted & (sizes <= room)).any():
             configuration[fitting.argmax()], room = divmod(room, sizes[fitting.argmax()])
         held = np.flatnonzero(configuration)
         uses = left[held] / configuration[held]
         left -= uses.min() * configuration
         wanted[held[uses.argmin()]] = False
-    return basis
+        yield held[uses.argmin()], configuration
 
 
 def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
