@@ -1,18 +1,23 @@
 """Classifying rows that are described by an array of string ``tokens``.
 
-The vocabulary and the number of classes are bounded, so a model's size does not grow with the data.
+Every class and every token counts, however many there are and however rare they are.
 """
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
+import math
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfproof.functions.text import array_of, literal
+from shelfproof.functions.text import literal
+from shelfproof.operators.joins import lookup
+from shelfproof.operators.lineage import written
 
-VOCABULARY_SIZE = 8192
-MAX_CLASSES = 128
+SMOOTHING = 0.01
+# The regression has one weight per hash value, which the tokens that hash to it share.
+HASH_VALUES = 1 << 17
 
 
 def tagged(tag: str, *values: str) -> str:
@@ -30,22 +35,58 @@ def tagged_words(tag: str, text: str) -> str:
 def predict_class(rows: DataFrame, label: str, is_training: str) -> DataFrame:
     """Add ``predicted`` and its ``confidence``, by naive Bayes; null with nothing to learn from.
 
-    Only the rows that meet the SQL condition ``is_training`` have their ``label`` read.
+    Only the rows that meet the SQL condition ``is_training`` have their ``label`` read. The model
+    is a table of counts, which each distinct set of tokens is joined with once. That reaches the
+    classes that share a token with it. The score of any other class depends only on the number of
+    known tokens, so those classes are summed up once per such number.
     """
-    training = rows.where(is_training)
-    commonest = training.groupBy(label).count().orderBy(F.desc("count"), label).take(MAX_CLASSES)
-    if not commonest:
-        return rows.selectExpr("*", "STRING(NULL) AS predicted", "DOUBLE(NULL) AS confidence")
-    classes = array_of(row[label] for row in commonest)
-    vocabulary = _vocabulary(training)
-    examples = vocabulary.transform(training).selectExpr(
-        "features", f"DOUBLE(array_position({classes}, {label}) - 1) AS label"
+    rows = rows.withColumn("token_set", F.sort_array(F.array_distinct("tokens")))
+    training = rows.where(is_training).selectExpr(f"{label} AS class", "token_set")
+    uses = training.selectExpr("class", "explode(token_set) AS token")
+    uses = written(uses.groupBy("token", "class").count())
+    n_tokens = max(1, uses.select("token").distinct().count())
+    unseen = f"ln({SMOOTHING}D / (sum(size(token_set)) + {SMOOTHING * n_tokens}D)) AS unseen"
+    classes = written(training.groupBy("class").agg(F.expr("ln(count(*)) prior"), F.expr(unseen)))
+
+    sets = rows.select("token_set").distinct()
+    known = uses.selectExpr("token", "1 AS is_known").distinct()
+    sets = (
+        lookup(sets.selectExpr("*", "explode_outer(token_set) AS token"), known, "token", "left")
+        .groupBy("token_set")
+        .agg(F.count("is_known").alias("known"))
+    )
+    sets = written(sets.withColumn("set_id", F.monotonically_increasing_id()))
+    (most_known,) = sets.selectExpr("nvl(max(known), 0)").first()
+    strangers = classes.selectExpr("*", f"explode(sequence(0L, {most_known})) AS known")
+    strangers = strangers.selectExpr("*", "prior + known * unseen AS score", "1D AS mass")
+
+    gains = sets.selectExpr("set_id", "known", "explode(token_set) AS token").join(uses, "token")
+    gains = gains.groupBy("set_id", "known", "class")
+    gains = lookup(gains.agg(F.expr(f"sum(log1p(count / {SMOOTHING}D)) AS gain")), classes, "class")
+    # These classes are among the strangers too, so they add only what their gain raises them by.
+    related = gains.selectExpr(
+        "set_id", "class", "prior + known * unseen + gain AS score", "-expm1(-gain) AS mass"
+    )
+    others = lookup(sets, _best_of(strangers, "known"), "known").select(*related.columns)
+    verdicts = sets.join(_best_of(related.union(others), "set_id"), "set_id").selectExpr(
+        "token_set", "class AS predicted", "least(round(1 / mass, 9), 1) AS confidence"
     )
-    model = NaiveBayes(smoothing=0.05).fit(examples.where("label >= 0"))
-    return model.transform(vocabulary.transform(rows)).select(
-        *rows.columns,
-        F.expr(f"{classes}[INT(prediction)] AS predicted"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    kept = rows.drop("token_set").columns
+    return lookup(rows, verdicts, "token_set", "left").select(*kept, "predicted", "confidence")
+
+
+def _best_of(scored: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, the ``class`` of highest log ``score``, and all ``mass`` in units of that score."""
+    scored = written(scored)
+    best = scored.groupBy(key).agg(
+        F.expr("min_by(class, struct(-round(score, 9), class)) AS winner"),
+        F.max("score").alias("top"),
+    )
+    return (
+        lookup(scored, best, key)
+        .groupBy(key, "winner", "top")
+        .agg(F.expr("sum(mass * exp(score - top))"))
+        .toDF(key, "class", "score", "mass")
     )
 
 
@@ -55,17 +96,8 @@ def predict_chance(rows: DataFrame, label: str, is_training: str) -> DataFrame:
     (share,) = training.selectExpr("coalesce(avg(label), 0.5)").first()
     if training.isEmpty() or share in (0, 1):
         return rows.withColumn("score", F.lit(share))
-    vocabulary = _vocabulary(training)
+    hashing = HashingTF(numFeatures=HASH_VALUES, binary=True, inputCol="tokens", outputCol="features")
     # Without standardising, the penalty holds rare tokens back harder than common ones.
     regression = LogisticRegression(regParam=0.001, standardization=False, maxIter=30, tol=1e-4)
-    model = regression.fit(vocabulary.transform(training))
-    scored = model.transform(vocabulary.transform(rows))
+    scored = regression.fit(hashing.transform(training)).transform(hashing.transform(rows))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
-
-
-def _vocabulary(training: DataFrame) -> CountVectorizerModel:
-    """The commonest tokens. Ties are broken by the token, so the same rows give the same model."""
-    counts = training.selectExpr("explode(tokens) AS token").groupBy("token").count()
-    commonest = counts.orderBy(F.desc("count"), "token").take(VOCABULARY_SIZE)
-    tokens = [row.token for row in commonest if row["count"] >= min(3, commonest[0]["count"])]
-    return CountVectorizerModel.from_vocabulary(tokens, "tokens", "features", binary=True)

@@ -16,8 +16,8 @@ HELD_OUT = "bib_id % 5 = 0"
 
 # Offsets in MARC field 007: category of material, its specific kind, and the video system.
 _CARRIER = [marc.Position('tag="007">', offset) for offset in (0, 1, 4)]
-# The text of the edition and physical description fields.
-_DESCRIPTION = r'tag="(?:250|300)"[^>]*>\s*<subfield[^>]*>([^<]*)'
+# All subfields of the edition and physical description fields.
+_DESCRIPTION = r'tag="(?:250|300)"[^>]*>((?:[^<]++|</?subfield[^>]*+>)*+)'
 
 
 def shelving_tokens() -> str:
@@ -37,7 +37,8 @@ def record_tokens() -> str:
     kind = [marc.RECORD_TYPE.code(), marc.BIB_LEVEL.code()]
     carrier = [position.code() for position in _CARRIER]
     form = [marc.FORM_008.code(), marc.FORM_006.code()]
-    description = f"array_join(regexp_extract_all(marc, {literal(_DESCRIPTION)}), ' ')"
+    fields = f"array_join(regexp_extract_all(marc, {literal(_DESCRIPTION)}), ' ')"
+    description = f"regexp_replace({fields}, '<[^>]*>', ' ')"
     parts = [
         tagged("kind", *kind),
         tagged("carrier", *carrier),

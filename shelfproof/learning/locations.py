@@ -1,19 +1,17 @@
 """Clustering shelving locations by the formats they hold, whatever they are called."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfproof.catalog import Catalog
-from shelfproof.functions.text import literal
 from shelfproof.operators.holdings import single_format_copies
 from shelfproof.operators.joins import lookup
 from shelfproof.operators.lineage import checkpoint
 
-# k-means sees the formats with the most weight; distances are then measured over all formats.
-MAX_DIMENSIONS = 64
-
 
 def cluster_locations(catalog: Catalog, clusters: int = 12, seed: int = 0) -> DataFrame:
     """Each location with its cluster, and the distance of its format shares from the cluster's."""
@@ -45,14 +43,22 @@ def cluster_locations(catalog: Catalog, clusters: int = 12, seed: int = 0) -> Da
 
 
 def _assigned(shares: DataFrame, clusters: int, seed: int) -> DataFrame:
-    weights = shares.groupBy("format").agg(F.sum("share").alias("weight"))
-    formats = sorted(row.format for row in weights.orderBy(F.desc("weight")).take(MAX_DIMENSIONS))
-    if not formats:
+    if shares.isEmpty():
         return shares.selectExpr("location_id", "0L AS cluster_id")
-    profile = ", ".join(f"sum(IF(format = {literal(name)}, share, 0))" for name in formats)
-    profiles = shares.groupBy("location_id").agg(
-        array_to_vector(F.expr(f"array({profile})")).alias("features")
-    )
-    profiles = checkpoint(profiles.sortWithinPartitions("location_id"))
+    profiles = checkpoint(_profiles(shares).sortWithinPartitions("location_id"))
     model = KMeans(k=clusters, seed=seed).fit(profiles)
     return model.transform(profiles).selectExpr("location_id", "BIGINT(prediction) AS cluster_id")
+
+
+def _profiles(shares: DataFrame) -> DataFrame:
+    """Each location's ``features``: a sparse vector of its shares, with a place for every format."""
+    indexer = StringIndexer(inputCol="format", outputCol="place", stringOrderType="alphabetAsc")
+    places = indexer.fit(shares)
+    held = F.expr("sort_array(collect_list(struct(INT(place) AS place, share))) AS held")
+    # SQL has no constructor for sparse vectors, but reads their stored form from JSON.
+    size = len(places.labels)
+    sparse = f"struct(0 AS type, {size} AS size, held.place AS indices, held.share AS values)"
+    stored = F.expr(f"to_json(struct({sparse} AS features))")
+    parsed = F.from_json(stored, StructType().add("features", VectorUDT()))
+    by_location = places.transform(shares).groupBy("location_id").agg(held)
+    return by_location.select("location_id", parsed["features"].alias("features"))

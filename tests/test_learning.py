@@ -1,11 +1,27 @@
 """The models are measured on rows that they did not learn from."""
 
+import math
+
 import pandas as pd
 import pytest
 
+from shelfproof import Catalog
 from shelfproof.learning import queries
-from shelfproof.learning.classifier import predict_chance, predict_class
-from tests.support import NORTH, SOUTH, Consortium, assert_rows, bag, expected, frame, stored
+from shelfproof.learning.classifier import SMOOTHING, predict_chance, predict_class
+from shelfproof.learning.formats import record_tokens
+from shelfproof.learning.locations import cluster_locations
+from tests.support import (
+    NORTH,
+    SOUTH,
+    Consortium,
+    assert_rows,
+    bag,
+    datafield,
+    expected,
+    frame,
+    marc_record,
+    stored,
+)
 
 
 def chance_of_outscoring(scores: pd.Series, positive: pd.Series) -> float:
@@ -62,6 +78,52 @@ def test_held_out_labels_influence_nothing(spark, predict, kind):
     assert_rows(predictions(True), predictions(False).collect())
 
 
+def test_every_class_and_every_rare_token_counts(spark):
+    own_tokens = "transform(sequence(1, 10), n -> concat(id % 2000, '/', n)) AS tokens"
+    rows = spark.range(4000).selectExpr("id", own_tokens, "STRING(id % 200) kind", "id % 2 = 0 yes")
+    assert predict_class(rows, "kind", "id < 2000").where("predicted = kind").count() == 4000
+    assert predict_chance(rows, "yes", "id < 2000").where("yes = (score > 0.5)").count() == 4000
+
+
+def test_confidence_is_the_naive_bayes_posterior(spark):
+    examples = [("ab", "x"), ("a", "x"), ("", "x"), ("bc", "y"), ("d", "z"), ("de", "z")]
+    asked = ["a", "bd", "cq", "q", "", "abcde"]
+    rows = [(list(text), kind) for text, kind in examples] + [(list(text), None) for text in asked]
+    found = predict_class(frame(spark, "tokens ARRAY<STRING>, kind STRING", rows), "kind", "kind > ''")
+
+    def posterior(text):
+        joint = {}
+        for kind in "xyz":
+            texts = [example for example, label in examples if label == kind]
+            seen = "".join(texts)
+            chances = ((seen.count(t) + SMOOTHING) / (len(seen) + 5 * SMOOTHING) for t in text)
+            joint[kind] = len(texts) * math.prod(chances)
+        return max(joint, key=joint.get), pytest.approx(max(joint.values()) / sum(joint.values()))
+
+    verdicts = {"".join(row.tokens): row[2:] for row in found.where("kind IS NULL").collect()}
+    assert verdicts == {text: posterior(text.replace("q", "")) for text in asked}
+
+
+def test_all_subfields_of_the_description_are_read(spark):
+    subfields = '<subfield code="a">1 disc</subfield> <subfield code="b">sound</subfield>'
+    record = marc_record(fields=f'<datafield tag="300">{subfields}</datafield>{datafield("500", "no")}')
+    (tokens,) = frame(spark, "marc STRING", [(record,)]).selectExpr(record_tokens()).first()
+    assert [token for token in tokens if "description" in token] == [
+        "description:disc",
+        "description:sound",
+    ]
+
+
+def test_the_rarest_of_a_hundred_formats_tell_locations_apart(spark, tmp_path):
+    tables = Consortium()
+    for location in range(6):
+        tables.add("copy_location", id=location, name="")
+        for number in [*range(98), 98 + location % 2]:
+            tables.copy(bib=tables.bib([f"format {number}"]), location=location)
+    rows = cluster_locations(Catalog.from_folder(spark, tables.write(tmp_path)), 2).collect()
+    assert len({row.cluster_id for row in rows}) == 2 and max(row.distance for row in rows) < 1e-6
+
+
 def test_too_little_to_learn_from(spark):
     schema = "tokens ARRAY<STRING>, kind STRING, yes BOOLEAN"
     rows = frame(spark, schema, [(["a"], "it's", True), (["b"], "other", False)])
