@@ -28,21 +28,22 @@ _OPTIONS = {
 FORMATS = tuple(_OPTIONS)
 
 
-def write_findings(
-    findings: DataFrame,
-    folder: str,
-    file_format: str = "parquet",
-    order: Sequence[str] = ("copy_id",),
-) -> None:
+def write_findings(findings: DataFrame, folder: str, file_format: str = "parquet") -> None:
     """Replace ``folder`` with the findings, so that a pair without any has no folder.
 
-    The rows are range-partitioned, so a large system is written by many tasks and its files are in
-    ``order`` by name. That reads ``findings`` twice; checkpoint them if they are costly.
+    Capped findings, those with a ``row_no``, make one file per pair, in that order. Others are
+    range-partitioned, so a large system is written by many tasks and its files are in ``copy_id``
+    order by name. That reads ``findings`` twice; checkpoint them if they are costly.
     """
-    spark, keys = findings.sparkSession, [*LAYOUT, *order]
-    in_order = findings.repartitionByRange(shuffle_tasks(spark), *keys).sortWithinPartitions(*keys)
-    writer = in_order.write.format(file_format).options(**_OPTIONS[file_format])
-    OutputFolder(spark, folder).replace(writer.partitionBy(*LAYOUT))
+    spark = findings.sparkSession
+    if "row_no" in findings.columns:
+        keys = [*LAYOUT, "row_no"]
+        spread = findings.repartition(spark.sparkContext.defaultParallelism, *LAYOUT)
+    else:
+        keys = [*LAYOUT, "copy_id"]
+        spread = findings.repartitionByRange(shuffle_tasks(spark), *keys)
+    writer = spread.sortWithinPartitions(*keys).write.format(file_format)
+    OutputFolder(spark, folder).replace(writer.options(**_OPTIONS[file_format]).partitionBy(*LAYOUT))
 
 
 def read_findings(

@@ -62,7 +62,7 @@ def _published_site(spark: SparkSession, data_dir: str) -> Site:
 
 def report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the site and return its pages, one per system and report."""
-    return _published_site(spark, data_dir).pages.drop("file")
+    return _published_site(spark, data_dir).pages
 
 
 def index_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def custom_sql_reports(
     ignore = read_table(spark, data_dir, "ignore_list")
     shown = worklists(catalog, ignore, rules=(), sql_reports=load_reports(reports_folder)).rows
     folder = scratch_folder(spark, "custom-reports")
-    write_findings(shown, folder, order=["row_no"])
+    write_findings(shown, folder)
     title = f"{report_title('report_name')} AS title"
     return read_findings(spark, folder, shown.schema).selectExpr(
         "report_name", title, "system_id", "row_no", "copy_id", "circ_lib"

@@ -74,7 +74,7 @@ def run_audit(
     counts = shown.row_counts()
     pages = Site(shown.rows, shown.columns, catalog.systems, site)
     writes = [
-        lambda: write_findings(stored, f"{output_folder}/findings", order=["row_no"]),
+        lambda: write_findings(stored, f"{output_folder}/findings"),
         lambda: pages.write(f"{output_folder}/site"),
         lambda: OutputFolder(spark, f"{output_folder}/row_counts").replace_table(counts),
     ]

@@ -43,6 +43,8 @@ _FINDING = (
 _SYSTEM_INDEX = '<h1>{heading}</h1><p><a href="../index.html">All systems</a></p>\n<ul>{links}</ul>'
 _ROOT_INDEX = "<h1>Catalog audit</h1>\n<ul>{links}</ul>"
 _LINK = '<a href="{url}">{text}</a>'
+# In bytes, on the usual file systems.
+_LONGEST_FILE_NAME = 255
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,7 @@ class Site:
     @cached_property
     def pages(self) -> DataFrame:
         """One row per report and system, with the page's ``path`` and ``html``."""
-        per_page = self._table_rows().groupBy(*WORKLIST_KEY, "system_name", "_folder", "_directory")
+        per_page = self._table_rows().groupBy(*WORKLIST_KEY, "system_name", "_folder")
         tables = per_page.agg(
             F.count("*").alias("row_count"),
             F.expr("listagg(_row) WITHIN GROUP (ORDER BY row_no) AS rows"),
@@ -98,7 +100,6 @@ class Site:
             f"{title} AS title",
             "row_count",
             f"{_document(title, body)} AS html",
-            "concat(_directory, '/', report_name, '.html') AS file",
         )
 
     @cached_property
@@ -110,7 +111,6 @@ class Site:
             "system_id",
             "concat(report_name, '.html') AS target",
             f"{report_title('report_name')} AS link_text",
-            "concat(_directory, '/index.html') AS file",
             f"concat({_url_segment('report_name')}, '.html') AS url",
             "system_name AS heading",
         )
@@ -119,8 +119,7 @@ class Site:
             "system_id",
             "concat('/', _folder) AS target",
             "_folder AS link_text",
-            "'index.html' AS file",
-            f"concat('/', {_url_segment('_directory')}) AS url",
+            f"concat('/', {_url_segment('_folder')}) AS url",
             "STRING(NULL) AS heading",
         ).distinct()
         on_page = Window.partitionBy("page").orderBy("target", "system_id")
@@ -129,7 +128,7 @@ class Site:
 
     def write(self, folder: str) -> None:
         """Replace the site in ``folder``. The root index is there even if it lists nothing."""
-        documents = self.pages.selectExpr("file", "html AS text").union(self._indexes())
+        documents = self.pages.selectExpr("path AS file", "html AS text").union(self._indexes())
         OutputFolder(documents.sparkSession, folder).replace_documents(documents)
 
     def _indexes(self) -> DataFrame:
@@ -137,16 +136,16 @@ class Site:
         links = F.expr(f"listagg({link}) WITHIN GROUP (ORDER BY position) AS links")
         root_body = _filled(_ROOT_INDEX, links="links")
         root = (
-            self.index_links.where("file = 'index.html'")
+            self.index_links.where("page = 'index.html'")
             .agg(links)
             .selectExpr("'index.html'", _document("'Catalog audit'", root_body))
         )
         system_body = _filled(_SYSTEM_INDEX, heading=html_escaped("heading"), links="links")
         per_system = (
-            self.index_links.where("file != 'index.html'")
-            .groupBy("file", "heading")
+            self.index_links.where("page != 'index.html'")
+            .groupBy("page", "heading")
             .agg(links)
-            .selectExpr("file", _document("heading", system_body))
+            .selectExpr("page", _document("heading", system_body))
         )
         return root.union(per_system)
 
@@ -182,21 +181,18 @@ class Site:
 
 
 def _with_folders(systems: DataFrame) -> DataFrame:
-    """Name each system's folder: its short name, or its id if that is missing or not its alone.
+    """Name each system's ``_folder``: its short name, or its id if that cannot be its own folder.
 
-    ``_directory`` is where the folder is stored. It differs only if the name could not be a folder
-    of its own inside the site, as with ``..`` or ``a/b``.
+    Such a name is missing, leads out of the site, is taken by the root index or by another system's
+    short name or id, or is one that file systems refuse.
     """
-    shared = "count(*) OVER (PARTITION BY {}) > 1"
-    unusable = literal(r"[/\\:\p{Cntrl}]|\A(\.|system=|document=|index\.html\z)|.{41}")
-    return systems.selectExpr(
-        "*",
-        f"""IF(coalesce(system_shortname, '') = '' OR {shared.format("system_shortname")},
-               STRING(system_id), system_shortname) AS _folder""",
-    ).selectExpr(
-        "*",
-        f"""IF(_folder RLIKE {unusable} OR {shared.format("_folder")},
-               concat('system=', system_id), _folder) AS _directory""",
+    usable = f"""system_shortname NOT IN ('', '.', '..', 'index.html')
+        AND system_shortname NOT RLIKE r'[/\\x00]'
+        AND octet_length(system_shortname) <= {_LONGEST_FILE_NAME}
+        AND count(*) OVER (PARTITION BY system_shortname) = 1 AND _id IS NULL"""
+    ids = systems.selectExpr("STRING(system_id) AS _id")
+    return systems.join(ids, F.expr("system_shortname = _id"), "left").selectExpr(
+        *systems.columns, f"IF({usable}, system_shortname, STRING(system_id)) AS _folder"
     )
 
 

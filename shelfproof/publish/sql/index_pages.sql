@@ -1,9 +1,14 @@
 -- uses: audit_run
 WITH folders AS (
     SELECT id AS system_id,
-           IF(shortname <> '' AND count(*) OVER (PARTITION BY shortname) = 1,
+           IF(shortname NOT IN ('', '.', '..', 'index.html') AND strlen(shortname) <= 255
+              AND NOT contains(shortname, '/') AND NOT contains(shortname, chr(0))
+              AND NOT EXISTS (
+                  SELECT 1 FROM org_unit other
+                  WHERE other.parent_ou = 1 AND other.id <> own.id
+                    AND own.shortname IN (other.shortname, other.id::VARCHAR)),
               shortname, id::VARCHAR) AS folder
-    FROM org_unit WHERE parent_ou = 1
+    FROM org_unit own WHERE parent_ou = 1
 ), links AS (
     SELECT 'index.html' AS page, system_id, '/' || folder AS target, folder AS link_text
     FROM audit_run JOIN folders USING (system_id)

@@ -3,13 +3,13 @@
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from shelfproof.session import shuffle_tasks
+from shelfproof.operators.lineage import checkpoint
 from shelfproof.sources.tables import empty_table
 
 # Published output is replaced as a whole, and has no checksum files on a mounted disk.
@@ -18,6 +18,8 @@ _PUBLISHING = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_RENAMING_THREADS = 8
 _READ_EVERYTHING = {
     "recursiveFileLookup": "true",
     "ignoreCorruptFiles": "false",
@@ -119,25 +121,29 @@ class OutputFolder(Folder):
         """Make the folder hold one file per row: its relative path ``file``, and its ``text``.
 
         Spark's writers cannot name files, so executors write each document as a partition of its
-        own. It is then renamed into place, and the empty folder just made for it is dropped.
+        own. It is then renamed into place, and the empty folder just made for it is dropped. Only
+        the names pass through this process.
         """
-        outside = r"file RLIKE r'(\A|/)[.]{0,2}(/|\z)'"
-        checked = f"IF({outside}, raise_error('not a path inside the folder: ' || file), file)"
-        keyed = documents.selectExpr(f"{checked} AS document", "text")
-        spread = keyed.repartition(shuffle_tasks(self.spark), "document")
-        self.replace(spread.write.format("text").partitionBy("document"))
-        made = set()
-        for status in self._files.globStatus(self._at("document=*/part-*")):
-            part = status.getPath()
-            partition = part.getParent()
-            file = unquote(partition.getName().removeprefix("document="))
-            if (parent := posixpath.dirname(file)) not in made:
-                self._files.mkdirs(self._at(parent))
-                made.add(parent)
-            if not self._files.rename(part, self._at(file)):
+        documents = checkpoint(documents.selectExpr("sha1(file) AS document", "file", "text"))
+        keys = dict(documents.select("file", "document").collect())
+        for file in keys:
+            if not {"", ".", ".."}.isdisjoint(file.split("/")):
+                raise ValueError(f"not a path inside the folder: {file}")
+        tasks = max(1, min(len(keys), self.spark.sparkContext.defaultParallelism))
+        writer = documents.drop("file").repartition(tasks, "document").write.format("text")
+        self.replace(writer.partitionBy("document").option(_MARK_SUCCESS, "false"))
+
+        def place(file: str) -> None:
+            partition = self._at(f"document={keys[file]}")
+            (part,) = self._files.listStatus(partition)
+            if not self._files.rename(part.getPath(), self._at(file)):
                 raise OSError(f"could not place {file} in {self.path}")
             self._files.delete(partition, False)
 
+        with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+            list(pool.map(self._files.mkdirs, map(self._at, set(map(posixpath.dirname, keys)))))
+            list(pool.map(place, keys))
+
 
 def timestamped(kind: str) -> str:
     """A new batch name. Such names sort in the order in which they were made."""

@@ -6,17 +6,30 @@ from html.parser import HTMLParser
 from pathlib import Path
 from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfproof import Audit, Catalog
 from shelfproof.dismissals.store import IgnoreStore
+from shelfproof.plans.queries import order_by_system
 from shelfproof.plans.rules import standard_rule
 from shelfproof.publish import queries
 from shelfproof.publish.links import LinkPaths, links_of
 from shelfproof.publish.outputs import FORMATS, read_findings, write_findings
-from shelfproof.publish.run import export_findings, run_audit
+from shelfproof.publish.run import export_findings, run_audit, worklists
+from shelfproof.publish.site import Site
 from shelfproof.sources.tables import SCHEMAS
-from tests.support import NORTH, SOUTH, Consortium, assert_rows, expected, frame, records
+from tests.support import (
+    NORTH,
+    SOUTH,
+    Consortium,
+    assert_rows,
+    assert_same,
+    expected,
+    frame,
+    records,
+    settings,
+)
 
 
 class Page(HTMLParser):
@@ -74,7 +87,7 @@ def test_parsing_a_page_gives_back_every_value_and_link(spark, tangled):
             *(("copyID[]", str(r["copy_id"])) for r in rows),
         ]
         assert parsed.headings == [page.heading or "", report.replace("_", " ")]
-        folder = {10: "N", 50: "../up"}.get(page.system_id, page.system_id)
+        folder = {10: "N"}.get(page.system_id, page.system_id)
         assert page.path == f"{folder}/{report}.html"
 
 
@@ -91,6 +104,43 @@ def test_every_page_lies_inside_the_site_and_is_reached_from_the_root(spark, tan
     assert visible_files(site) == reached
 
 
+def test_pages_are_stored_under_their_paths_whatever_a_system_is_called(spark, tmp_path):
+    own = ["A" * 100, "é" * 127, ".hidden", "_SUCCESS", "_temporary", "a:b %41\\*", "1006"]
+    unusable = ["é" * 128, ".", "index.html", "a/b", "a\0", "1000", "20"]
+    tables, folders = Consortium(), {}
+    for system, name in enumerate(own + unusable, 1000):
+        tables.add("org_unit", id=system, parent_ou=1, name=name, shortname=name)
+        tables.copy("MUSIC", circ_lib=system)
+        folders[system] = name if name in own else str(system)
+    source = tables.write(tmp_path / "catalog")
+    audit = Audit.from_folder(spark, source)
+    shown = worklists(audit.catalog, audit.ignore)
+    site, root = Site(shown.rows, shown.columns, audit.catalog.systems), tmp_path / "site"
+    site.write(root)
+    for page in site.pages.collect():
+        assert page.path == f"{folders[page.system_id]}/music_mismatch.html"
+        assert (root / page.path).read_text().rstrip() == page.html
+    stated = expected(source, "index_pages")
+    assert_same(site.index_links.select(*stated.columns), stated)
+    linked = map(unquote, Page((root / "index.html").read_text()).links)
+    assert list(linked) == sorted(f"/{folder}" for folder in folders.values())
+    assert all((root / folder / "index.html").exists() for folder in folders.values())
+
+
+def test_a_worklist_is_one_file_in_row_order_at_any_partition_count(spark, tmp_path):
+    columns = ["STRING(id % 2) report_name", "id DIV 2 % 2 system_id", "15 - id DIV 4 row_no"]
+    with settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        write_findings(spark.range(60).selectExpr(*columns, "id AS copy_id"), tmp_path / "findings")
+    files = [pq.ParquetFile(file).read() for file in tmp_path.rglob("*.parquet")]
+    assert [file["row_no"].to_pylist() for file in files] == [list(range(1, 16))] * 4
+
+
+def test_findings_come_in_reading_order(spark, sample):
+    rows = order_by_system(spark, sample).collect()
+    keys = [(row.system_id, row.report_name, row.row_no) for row in rows]
+    assert len(keys) > 1000 and keys == sorted(keys)
+
+
 def test_a_rerun_leaves_nothing_stale(spark, tmp_path):
     tables = Consortium()
     northern, southern = tables.copy("MUSIC"), tables.copy("MUSIC", circ_lib=SOUTH)
