@@ -4,30 +4,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfproof.functions.text import literal
+from shelfproof.operators.ordering import group_size, latest, row_number, scan_groups
 from shelfproof.sources.folders import Folder
 from shelfproof.sources.tables import empty_table
 
 # A statement is INSERT INTO <table> VALUES ('<report>',<system>,<copy>),...; with quotes doubled.
 # Possessive quantifiers keep the matching linear and off the stack, however long a statement is.
+_START = "INSERT INTO "
+_HEAD = rf"{_START}[\w.]++\s++VALUES\s*+"
+_NAME = r"(?:[^']++|'')*+"
 _NUMBER = r"\s*+([+-]?[0-9]++)\s*+"
-_TUPLE = rf"\(\s*+'((?:[^']++|'')*+)'\s*+,{_NUMBER},{_NUMBER}\)"
-_STATEMENT = rf"INSERT INTO [\w.]++\s++VALUES\s*+{_TUPLE}(?:\s*+,\s*+{_TUPLE})*+\s*+;"
+_AFTER_NAME = rf"'\s*+,{_NUMBER},{_NUMBER}\)"
+_TUPLE = rf"\(\s*+'({_NAME}){_AFTER_NAME}"
+_STATEMENT = rf"{_HEAD}{_TUPLE}(?:\s*+,\s*+{_TUPLE})*+\s*+;"
+# Text that can be part of a statement and ends inside a quoted name, so the statement may go on.
+_UNFINISHED = rf"\A(?:{_HEAD}\(\s*+')?{_NAME}(?:{_AFTER_NAME}\s*+,\s*+\(\s*+'{_NAME})*+\z"
 # Any other text reaches up to the next statement, so one bad post cannot swallow those after it.
-_OTHER_TEXT = r"\S(?:(?!INSERT INTO ).)*+"
+_OTHER_TEXT = rf"\S(?:(?!{_START}).)*+"
 # Scripts are named after the second in which they were written, as in 20250131235959.sql.
 _STAMPED_NAME = r"\A(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)\.sql\z"
 
 
+def script_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of ``folder``, cut wherever a statement may start. Many tasks share a large file."""
+    return spark.read.text(str(folder), lineSep=_START).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_name AS script",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS serial",
+        "value",
+    )
+
+
 def read_scripts(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file in ``folder``: its name, ``script``, and its whole ``text``."""
+    """Each ``script`` in stretches of ``text`` that no statement crosses, numbered in ``piece_no``.
+
+    A stretch is one piece, unless a quoted name holds the words that start a statement.
+    """
     if not Folder(spark, folder).names():
-        return empty_table(spark, "script STRING, text STRING")
-    files = spark.read.text(str(folder), wholetext=True)
-    return files.selectExpr("_metadata.file_name AS script", "value AS text")
+        return empty_table(spark, "script STRING, piece_no BIGINT, text STRING")
+    unfinished = f"concat({literal(_START)}, value) RLIKE {literal(_UNFINISHED)}"
+    backwards = scan_groups(
+        script_pieces(spark, folder).selectExpr("*", f"IF({unfinished}, NULL, serial) AS closing"),
+        ["path"],
+        [F.desc("block"), F.desc("serial")],
+        from_end=row_number(),
+        pieces=group_size(),
+        closed_by=latest("closing"),
+    )
+    restored = f"IF(piece_no = 0, value, concat({literal(_START)}, value))"
+    return (
+        backwards.withColumn("piece_no", F.expr("pieces - from_end"))
+        .groupBy("path", "script", "closed_by")
+        .agg(
+            F.min("piece_no").alias("piece_no"),
+            F.expr(f"listagg({restored}) WITHIN GROUP (ORDER BY piece_no) AS text"),
+        )
+        .drop("path", "closed_by")
+    )
 
 
 def split_statements(scripts: DataFrame) -> DataFrame:
-    """One row per ``statement``, with its ``tuples`` and whether it is ``valid``."""
+    """One row per ``statement``, with its ``tuples`` and whether it is ``valid``.
+
+    Its ``statement_no`` and ``statement_hash`` stay the same when more is appended to the script.
+    """
     pieces = literal(f"(?s){_STATEMENT}|{_OTHER_TEXT}")
     whole = literal(rf"\A{_STATEMENT}\z")
     names, systems, copies = (
@@ -36,7 +77,7 @@ def split_statements(scripts: DataFrame) -> DataFrame:
     numbers_fit = "forall(concat(systems, copies), id -> id IS NOT NULL)"
     return (
         scripts.selectExpr(
-            "script", f"posexplode(regexp_extract_all(text, {pieces}, 0)) AS (place, statement)"
+            "*", f"posexplode(regexp_extract_all(text, {pieces}, 0)) AS (place, statement)"
         )
         .selectExpr(
             "*",
@@ -46,7 +87,8 @@ def split_statements(scripts: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "script",
-            "place + 1L AS statement_no",
+            "piece_no + place AS statement_no",
+            "xxhash64(place, statement) AS statement_hash",
             "statement",
             "arrays_zip(names, systems, copies) AS tuples",
             f"statement RLIKE {whole} AND {numbers_fit} AS valid",
@@ -60,6 +102,7 @@ def script_entries(statements: DataFrame) -> DataFrame:
     tuples = statements.where("valid").selectExpr(
         "script",
         "statement_no",
+        "statement_hash",
         f"try_cast({stamp} AS TIMESTAMP_NTZ) AS stored_at",
         "inline(tuples) AS (report_name, system_id, copy_id)",
     )

@@ -15,13 +15,13 @@ from shelfproof.sources.tables import SCHEMAS
 IGNORE_COLUMNS = ["report_name", "system_id", "copy_id", "stored_at"]
 SUBMITTED_COLUMNS = ["submission_id", "position", *IGNORE_COLUMNS]
 
-_STATEMENT_KEY = ["script", "statement_no"]
+_STATEMENT_KEY = ["script", "statement_no", "statement_hash"]
 _ENTRY_SCHEMA = (
     f"{SCHEMAS['ignore_list']}, submission_id BIGINT, position BIGINT, "
-    "script STRING, statement_no BIGINT"
+    "script STRING, statement_no BIGINT, statement_hash BIGINT"
 )
 _REJECTED_SCHEMA = f"{SCHEMAS['submissions']}, reason STRING"
-_INVALID_SCHEMA = "script STRING, statement_no BIGINT, statement STRING"
+_INVALID_SCHEMA = "script STRING, statement_no BIGINT, statement_hash BIGINT, statement STRING"
 
 
 class IgnoreStore:
@@ -81,7 +81,9 @@ class IgnoreStore:
     def import_scripts(self, folder: str, renames: Mapping[str, str] | None = None) -> None:
         """Append the entries of the insert statements in ``folder`` that the store has not seen.
 
-        ``renames`` maps report names in the scripts to the names that the reports have here.
+        A statement is known by its file's name, its place there and its text, so files of the same
+        name and files that were still being written lose nothing. ``renames`` maps report names in
+        the scripts to the names that the reports have here.
         """
         seen = self.entries().where("script IS NOT NULL").select(*_STATEMENT_KEY).distinct()
         seen = seen.union(self.invalid_statements().select(*_STATEMENT_KEY))

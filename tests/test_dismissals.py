@@ -5,8 +5,10 @@ from datetime import datetime
 import pytest
 
 from shelfproof.dismissals.compaction import CompactIgnoreList
+from shelfproof.dismissals.scripts import script_pieces
 from shelfproof.dismissals.store import IgnoreStore
 from shelfproof.functions.forms import cleaned, leading_integer, strict_id
+from shelfproof.operators.ordering import HOT_GROUP_ROWS_SETTING
 from shelfproof.sources.tables import SCHEMAS
 from tests.support import assert_rows, frame, settings
 
@@ -105,6 +107,28 @@ def test_scripts_are_imported_once_and_bad_statements_set_aside(spark, tmp_path)
     assert_rows(set_aside, [(text,) for text in [*invalid, f"{INSERT}('cut"]])
 
 
+def test_files_of_one_name_and_a_file_completed_later_lose_nothing(spark, tmp_path):
+    store, whole = IgnoreStore(spark, tmp_path / "store"), f"{INSERT}('r',10,1);{INSERT}('r',10,2);"
+    for folder, text in [("a", whole[:-4]), ("a", whole), ("b", f"{INSERT}('r',10,3);")]:
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / "20260105120000.sql").write_text(text)
+        store.import_scripts(tmp_path / folder)
+    assert_rows(store.load(), [("r", 10, copy, NOON) for copy in (1, 2, 3)])
+
+
+def test_a_large_script_is_read_by_many_tasks(spark, tmp_path):
+    names = [f"r{INSERT * (copy % 3)}" for copy in range(3000)]
+    statements = (f"{INSERT}('{name}',10,{copy});" for copy, name in enumerate(names))
+    (tmp_path / "scripts").mkdir()
+    (tmp_path / "scripts" / "large.sql").write_text("".join(statements))
+    store = IgnoreStore(spark, tmp_path / "store")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9001", HOT_GROUP_ROWS_SETTING: "0"}):
+        assert script_pieces(spark, tmp_path / "scripts").rdd.getNumPartitions() > 20
+        store.import_scripts(tmp_path / "scripts")
+    assert_rows(store.load(), [(name, 10, copy, None) for copy, name in enumerate(names)])
+    assert store.invalid_statements().isEmpty()
+
+
 def test_merging_the_same_submissions_again_changes_nothing(spark, tmp_path):
     store = IgnoreStore(spark, tmp_path / "store")
     compact = CompactIgnoreList(spark, tmp_path / "compact")
