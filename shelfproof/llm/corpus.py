@@ -58,18 +58,20 @@ def evaluated(rows: DataFrame, *columns: Column | str) -> DataFrame:
 def rank_cutoffs(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """Per group, the lowest ``cutoff`` that at most ``limit`` rows reach in their ``rank``.
 
-    ``rank`` must take few values: only its histogram is shuffled and sorted.
+    ``weight`` is the number of the group's rows for each one that does. ``rank`` must take few
+    values: only its histogram is shuffled and sorted.
     """
-    from_top = Window.partitionBy(*keys).orderBy(F.desc("rank"))
+    group = Window.partitionBy(*keys)
+    sums = {"reached": group.orderBy(F.desc("rank")), "total": group}
     histogram = rows.groupBy(*keys, "rank").count()
-    reached = histogram.withColumn("reached", F.sum("count").over(from_top))
-    within = reached.where(F.col("reached") <= limit)
-    return within.groupBy(*keys).agg(F.min("rank").alias("cutoff"))
+    summed = histogram.withColumns({name: F.sum("count").over(w) for name, w in sums.items()})
+    within = summed.where(F.col("reached") <= limit).groupBy(*keys)
+    return within.agg(F.expr("min(rank) AS cutoff"), F.expr("min(total / reached) AS weight"))
 
 
 def top_ranked(rows: DataFrame, rank: str, limit: int) -> DataFrame:
     """The rows of the highest values of the expression ``rank``: whole ranks, ``limit`` at most."""
-    (cutoff,) = rank_cutoffs(rows.selectExpr(f"{rank} AS rank"), [], limit).first()
+    cutoff = rank_cutoffs(rows.selectExpr(f"{rank} AS rank"), [], limit).first().cutoff
     return rows.where(F.expr(rank) >= F.lit(cutoff))
 
 
@@ -89,7 +91,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int | None) -
         ranked = known.selectExpr("*", f"floor(-16 * log2({draw})) AS rank")
         cutoffs = written(rank_cutoffs(ranked, ["label"], per_label))
         drawn = ranked.join(broadcast_if_small(cutoffs, cutoffs.count()), "label")
-        chosen = drawn.where("rank >= cutoff").withColumn("weight", F.expr("pow(2, cutoff / 16)"))
+        chosen = drawn.where("rank >= cutoff")
     chosen = written(chosen.select("doc_id", "label", "weight"))
     texts = docs.select(doc_id(), "text").join(broadcast_if_small(chosen, chosen.count()), "doc_id")
     return written(texts.select("text", "label", "weight"))
