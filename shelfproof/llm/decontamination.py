@@ -46,12 +46,13 @@ class Matching:
 def benchmark_spans(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """Each verified span: the document's ``key``, ``item_id``, ``start``, ``n_words``, ``similarity``.
+    """Each copy found: the document's ``key``, ``item_id``, ``start``, ``n_words``, ``similarity``.
 
     Words are counted from 0, without regard to case or punctuation. The similarity is the weighted
     Jaccard index of the span's and the item's shingles, repeats included; a shingle weighs less the
-    more items have it, and a shorter item is one shingle. Null texts and texts without words match
-    nothing. Items with the same words each get a row, and repeated rows give one.
+    more items have it, and a shorter item is one shingle. Of spans that mostly overlap, the most
+    similar are given. Null texts and texts without words match nothing. Items with the same words
+    each get a row, and repeated rows give one.
     """
     named = evaluated(benchmark, "item_id", _WORDS).where("size(words) > 0")
     named = written(named.withColumn("item", F.xxhash64("words")))
@@ -59,10 +60,17 @@ def benchmark_spans(
     candidates = _candidates(evaluated(docs, doc_key().alias("key"), _WORDS), items, matching)
     spans = candidates.select("pair", "item", "words").distinct()
     similar = _similarities(spans, items, matching.shingle_words)
-    verified = lookup(candidates, similar.where(F.col("similarity") >= matching.min_similarity), "pair")
-    found = verified.join(named.select("item", "item_id"), "item")
+    verified = similar.where(F.col("similarity") >= matching.min_similarity)
+    ids = named.selectExpr("item", "item_id", "size(words) AS length")
+    nearby = "ORDER BY start / length RANGE BETWEEN 0.5D PRECEDING AND 0.5D FOLLOWING"
+    best = (
+        lookup(candidates, verified, "pair")
+        .join(ids, "item")
+        .selectExpr("*", f"max(similarity) OVER (PARTITION BY key, item {nearby}) AS best")
+        .where("similarity = best")
+    )
     columns = ["key", "item_id", "start", "size(words) AS n_words", "similarity"]
-    return written(found.selectExpr(*columns).distinct())
+    return written(best.selectExpr(*columns).distinct())
 
 
 def contamination(
