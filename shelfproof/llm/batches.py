@@ -9,6 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh64_intdigest
 
 SLICE_BYTES = 4 << 20
 
@@ -37,6 +38,12 @@ def byte_lengths(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
 
 
+def hashed(strings: pa.Array) -> np.ndarray:
+    """The unsigned XXH64 of each string."""
+    raw = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh64_intdigest, raw), np.uint64, len(raw))
+
+
 def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs of items that add up to at most ``limit``; a larger item is a run alone."""
     ends, start = np.cumsum(sizes), 0

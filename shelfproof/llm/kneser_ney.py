@@ -9,8 +9,10 @@ Words and n-grams are known by 64-bit hashes. In a count table, ``w0`` is the pr
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,7 @@ from shelfproof.llm.batches import (
     Batches,
     Words,
     append_each,
+    hashed,
     offsets,
     split_words,
     sum_each,
@@ -44,38 +47,38 @@ _FILTER_WORDS = 1 << 22
 _FILTER_SHIFTS = (0, 6, 12)
 
 
-def ngrams(docs: DataFrame, order: int, spelling: Spelling, **features: Spelling) -> DataFrame:
-    """One row per token of ``text``, with its history, the other columns and any ``features``.
+def ngrams(
+    docs: DataFrame, order: int, spelling: Spelling, stemming: Spelling | None = None
+) -> DataFrame:
+    """One row per token of ``text``, with its history and the other columns.
 
-    ``spelling`` turns words into tokens, and each feature is another spelling of the token.
+    ``spelling`` turns words into tokens. With ``stemming``, which does so too, ``stem`` is added.
     """
 
     def expand(batches: Batches) -> Batches:
         for batch in text_slices(batches, 1 << 20):
             words = split_words(batch["text"])
             tokens, lengths = _framed(words, spelling)
-            added = {f"w{back}": w for back, w in enumerate(_history(tokens, lengths, order))}
-            added |= {name: _framed(words, feature)[0] for name, feature in features.items()}
+            added = dict(zip(_words(0, order), _history(tokens, lengths, order)))
+            added |= {"stem": _framed(words, stemming)[0]} if stemming else {}
             owner = np.repeat(np.arange(len(batch)), lengths)
             kept = {name: batch[name].take(owner) for name in batch.schema.names if name != "text"}
             signed = {name: hashes.view(np.int64) for name, hashes in added.items()}
             yield pa.record_batch(kept | signed).filter(tokens != _BEGIN)
 
-    hashes = [f"{name} BIGINT" for name in [*_words(0, order), *features]]
+    hashes = [f"{name} BIGINT" for name in _words(0, order) + (["stem"] if stemming else [])]
     return docs.mapInArrow(expand, ", ".join([*_fields_beside_text(docs), *hashes]))
 
 
-def count_tables(
-    grams: DataFrame, order: int, features: Sequence[str] = (), sums: Sequence[str] = ()
-) -> list[DataFrame]:
+def count_tables(grams: DataFrame, order: int, sums: Sequence[str] = ()) -> list[DataFrame]:
     """The stored ``count`` of each n-gram, unigrams first, with the totals of the columns ``sums``.
 
     The highest order counts rows. Each lower one counts the distinct words seen before it.
     """
-    tables = []
+    tables, stem = [], {"stem"}.intersection(grams.columns)
     for length in range(order, 0, -1):
         totals = [F.count("*").alias("count"), *(F.sum(name).alias(name) for name in sums)]
-        grams = written(grams.groupBy(*_words(0, length), *features).agg(*totals))
+        grams = written(grams.groupBy(*_words(0, length), *stem).agg(*totals))
         tables.insert(0, grams)
     return tables
 
@@ -90,6 +93,13 @@ def discounts(table: DataFrame) -> tuple[float, float, float]:
     return found if min(found) > 0 else FALLBACK_DISCOUNTS
 
 
+class Stems(NamedTuple):
+    """Each ``stem`` with its number of distinct ``words``, and how a word's stem is found."""
+
+    table: DataFrame
+    stemming: Spelling
+
+
 @dataclass(frozen=True)
 class KneserNey:
     """One or more named models over the same n-grams: a column of ``weights`` for each."""
@@ -98,55 +108,48 @@ class KneserNey:
     log_unseen: dict[str, float]
     order: int
     spelling: Spelling
+    stemming: Spelling | None
 
     @classmethod
-    def estimate(cls, tables: Sequence[DataFrame], spelling: Spelling, **scales: str) -> "KneserNey":
-        """One model per keyword, whose SQL expression scales each n-gram's discounted count.
-
-        What the discounts free for backing off is the same in all of them.
+    def estimate(
+        cls,
+        tables: Sequence[DataFrame],
+        scales: Mapping[str, str],
+        spelling: Spelling,
+        stems: Stems | None = None,
+    ) -> "KneserNey":
+        """One model per entry of ``scales``, a SQL factor on each n-gram's discounted count.
+
+        What the discounts free for backing off is the same in all of them. Unigrams back off to
+        equal shares for each word and one unseen word. With ``stems``, each stem has an unseen word
+        too, and the shares of its words are scaled like the stem.
         """
-        parts, log_unseen, lower = [], {}, None
-
-        def each(template: str) -> list[str]:
-            return [template.format(m=name, scale=scale) for name, scale in scales.items()]
-
-        for order, table in enumerate(tables, 1):
-            one, two, more = discounts(table)
-            discount = f"CASE count WHEN 1 THEN {one}D WHEN 2 THEN {two}D ELSE {more}D END"
-            grams = table.withColumn("discount", F.expr(discount)).selectExpr(
-                f"{_key(0, order)} AS gram",
-                f"{_key(1, order)} AS context",
-                f"{_key(0, order - 1)} AS suffix",
-                "discount",
-                "count - discount AS expected",
-                *each("(count - discount) * ({scale}) AS own_{m}"),
-            )
-            totals = ["sum(discount) AS freed", *each("sum(own_{m} + discount) AS total_{m}")]
-            if order == 1:
-                root = grams.selectExpr("count(*) AS size", *totals).first().asDict()
-                uniform = 1 / (root.pop("size") + 1)
-                root = {name: total or 1.0 for name, total in root.items()}
-                log_unseen = {m: math.log(uniform * root["freed"] / root[f"total_{m}"]) for m in scales}
-                constants = root | dict.fromkeys(each("lower_{m}"), uniform)
-                grams = grams.withColumns({name: F.lit(value) for name, value in constants.items()})
-            else:
-                contexts = written(grams.groupBy("context").agg(*map(F.expr, totals)))
-                backoff = each("ln(freed / total_{m}) AS {m}")
-                parts.append(contexts.selectExpr("context AS gram", "0D AS expected", *backoff))
-                grams = lookup(lookup(grams, contexts, "context"), lower, "suffix")
-            gains = each("log1p(own_{m} / (freed * lower_{m})) AS {m}")
-            level = grams.selectExpr(
-                "gram", "expected", *gains, *each("(own_{m} + freed * lower_{m}) / total_{m} AS p_{m}")
-            )
-            if order < len(tables):
-                level = written(level)
-                lower = level.selectExpr("gram AS suffix", *each("p_{m} AS lower_{m}"))
+        each = partial(_for_each, scales)
+        grams = _discounted(tables[0], 1, scales)
+        sums = ["sum(discount) AS freed", *each("sum(own_{m} + discount) AS total_{m}")]
+        root = grams.selectExpr("count(*) + 1 AS shares", *sums).first().asDict()
+        root = {name: total or 1.0 for name, total in root.items()}
+        shares, parts = dict.fromkeys(scales, root.pop("shares")), []
+        if stems:
+            scaled = stems.table.selectExpr("stem", "words", *each("{scale} AS scale_{m}"))
+            shares = scaled.selectExpr(*each("nvl(sum(scale_{m} * (words + 1)), 0) + 1 {m}")).first()
+            parts.append(scaled.selectExpr("~stem", "words", *each("ln(scale_{m})")))
+            grams = lookup(grams, scaled, "stem")
+        lowest = {m: (F.col(f"scale_{m}") if stems else F.lit(1)) / shares[m] for m in scales}
+        grams = grams.withColumns({f"lower_{m}": share for m, share in lowest.items()})
+        level = _interpolated(grams.withColumns({c: F.lit(v) for c, v in root.items()}), scales)
+        for order, table in enumerate(tables[1:], 2):
+            level, grams = written(level), _discounted(table, order, scales)
+            contexts = written(grams.groupBy("context").agg(*map(F.expr, sums)))
             parts.append(level.select("gram", "expected", *scales))
-        stacked = parts[0]
-        for part in parts[1:]:
-            stacked = stacked.unionByName(part)
+            parts.append(contexts.selectExpr("context", "0D", *each("ln(freed / total_{m})")))
+            lower = level.selectExpr("gram AS suffix", *each("p_{m} AS lower_{m}"))
+            grams = lookup(lookup(grams, contexts, "context"), lower, "suffix")
+            level = _interpolated(grams, scales)
+        stacked = reduce(DataFrame.union, parts, level.select("gram", "expected", *scales))
         summed = stacked.groupBy("gram").agg(*(F.sum(c).alias(c) for c in ["expected", *scales]))
-        return cls(written(summed), log_unseen, len(tables), spelling)
+        unseen = {m: math.log(root["freed"] / root[f"total_{m}"] / shares[m]) for m in scales}
+        return cls(written(summed), unseen, len(tables), spelling, stems and stems.stemming)
 
     def scorer(self, replicated: int = REPLICATED_NGRAMS) -> Callable[[DataFrame], DataFrame]:
         """A function that replaces ``text`` by ``n_tokens`` and each model's log probability.
@@ -155,7 +158,8 @@ class KneserNey:
         join most of its rows without changing any result: the ``replicated`` n-grams likeliest to
         recur, which would be its hot keys, and a Bloom filter that stops most unseen n-grams.
         """
-        names, order, spelling = list(self.log_unseen), self.order, self.spelling
+        names, order = list(self.log_unseen), self.order
+        spelling, stemming = self.spelling, self.stemming
         recurring = self.weights.where("expected >= 0.05")
         hot = top_ranked(recurring, "floor(64 * log2(expected)) + (gram & 15)", replicated)
         keys, *values = (c.to_numpy() for c in hot.select("gram", *names).toArrow().columns)
@@ -165,10 +169,13 @@ class KneserNey:
         def look_up(batches: Batches) -> Batches:
             index, weights, bloom = shared.value
             for batch in text_slices(batches, 2 << 20):
-                tokens, lengths = _framed(split_words(batch["text"]), spelling)
-                grams = np.column_stack(list(_keys(tokens, lengths, order))).ravel()
+                words = split_words(batch["text"])
+                tokens, lengths = _framed(words, spelling)
+                columns = list(_keys(tokens, lengths, order))
+                columns += [~_framed(words, stemming)[0]] if stemming else []
+                grams = np.column_stack(columns).ravel()
                 possible = _may_contain(bloom, grams)
-                grams, asked = grams[possible], sum_each(possible, lengths * order, np.int64)
+                grams, asked = grams[possible], sum_each(possible, lengths * len(columns), np.int64)
                 places = index.get_indexer(grams.view(np.int64))
                 found = sum_each(places >= 0, asked, np.int64)
                 sums = sum_each(weights[places[places >= 0]], found)
@@ -179,16 +186,16 @@ class KneserNey:
 
         def score(docs: DataFrame) -> DataFrame:
             added = ["n_tokens BIGINT", "rest ARRAY<BIGINT>", *(f"{m} DOUBLE" for m in names)]
-            partial = docs.mapInArrow(look_up, ", ".join([*_fields_beside_text(docs), *added]))
-            partial = written(partial.withColumn("row", F.monotonically_increasing_id()))
-            joined = lookup(partial.selectExpr("row", "explode(rest) AS gram"), self.weights, "gram")
+            begun = docs.mapInArrow(look_up, ", ".join([*_fields_beside_text(docs), *added]))
+            begun = written(begun.withColumn("row", F.monotonically_increasing_id()))
+            joined = lookup(begun.selectExpr("row", "explode(rest) AS gram"), self.weights, "gram")
             rest = joined.groupBy("row").agg(*(F.sum(m).alias(f"rest_{m}") for m in names))
             totals = [
                 f"n_tokens * {unseen}D + {m} + nvl(rest_{m}, 0) AS {m}"
                 for m, unseen in self.log_unseen.items()
             ]
             carried = docs.drop("text").columns
-            return partial.join(rest, "row", "left").selectExpr(*carried, "n_tokens", *totals)
+            return begun.join(rest, "row", "left").selectExpr(*carried, "n_tokens", *totals)
 
         return score
 
@@ -203,6 +210,34 @@ class KneserNey:
         return bloom.view(np.uint64)
 
 
+def _for_each(scales: Mapping[str, str], template: str) -> list[str]:
+    return [template.format(m=name, scale=scale) for name, scale in scales.items()]
+
+
+def _discounted(table: DataFrame, order: int, scales: Mapping[str, str]) -> DataFrame:
+    """Add the keys, and split each count into its ``discount`` and each model's ``own`` part."""
+    one, two, more = discounts(table)
+    discount = f"CASE count WHEN 1 THEN {one}D WHEN 2 THEN {two}D ELSE {more}D END"
+    return table.withColumn("discount", F.expr(discount)).selectExpr(
+        "*",
+        f"{_key(0, order)} AS gram",
+        f"{_key(1, order)} AS context",
+        f"{_key(0, order - 1)} AS suffix",
+        "count - discount AS expected",
+        *_for_each(scales, "(count - discount) * ({scale}) AS own_{m}"),
+    )
+
+
+def _interpolated(grams: DataFrame, scales: Mapping[str, str]) -> DataFrame:
+    """Each n-gram's probability ``p``, and the log of its ratio to that of backing off alone."""
+    return grams.selectExpr(
+        "gram",
+        "expected",
+        *_for_each(scales, "log1p(own_{m} / (freed * lower_{m})) AS {m}"),
+        *_for_each(scales, "(own_{m} + freed * lower_{m}) / total_{m} AS p_{m}"),
+    )
+
+
 def _may_contain(bloom: np.ndarray, grams: np.ndarray) -> np.ndarray:
     words, found = bloom.take(((grams >> 32) & (len(bloom) - 1)).view(np.int64)), 1
     for shift in _FILTER_SHIFTS:
@@ -212,8 +247,7 @@ def _may_contain(bloom: np.ndarray, grams: np.ndarray) -> np.ndarray:
 
 def _framed(words: Words, spelling: Spelling) -> tuple[np.ndarray, np.ndarray]:
     """The token hashes of each text between a begin and an end, and how many those are."""
-    spelt = spelling(words.distinct).cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh64_intdigest, spelt), np.uint64, len(spelt))
+    hashes = hashed(spelling(words.distinct))
     tokens, lengths = append_each(hashes[words.codes], words.lengths, _END)
     return np.insert(tokens, offsets(lengths)[:-1], _BEGIN), lengths + 1
 

@@ -16,7 +16,7 @@ _STEPS_PER_NAT = 1000
 def trusted_model(trusted: DataFrame, order: int = 3) -> KneserNey:
     """The model of the lower-cased words of every ``text``. Copies of a text count once."""
     grams = ngrams(trusted.select("text").distinct(), order, _lower_cased)
-    return KneserNey.estimate(count_tables(grams, order), _lower_cased, log_probability="1")
+    return KneserNey.estimate(count_tables(grams, order), {"log_probability": "1"}, _lower_cased)
 
 
 def perplexity_filter(

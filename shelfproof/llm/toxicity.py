@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfproof.llm.corpus import doc_id, labelled_sample
-from shelfproof.llm.kneser_ney import KneserNey, count_tables, ngrams
+from shelfproof.llm.kneser_ney import KneserNey, Stems, count_tables, ngrams
 from shelfproof.operators.joins import lookup
 from shelfproof.operators.lineage import written
 
@@ -73,20 +73,22 @@ def class_models(examples: DataFrame, order: int = 2) -> KneserNey:
 
     An expression counts once per class and word before it, so copies and repeats add nothing.
     """
-    grams = ngrams(examples.select("text", "label"), order + 1, _letters, stem=_stems).distinct()
+    grams = ngrams(examples.select("text", "label"), order + 1, _letters, _stems).distinct()
     evidence = grams.selectExpr("*", "int(label) AS hits", "1 AS seen")
-    tables = count_tables(evidence, order, features=["stem"], sums=["hits", "seen"])
-    stems = tables[0].groupBy("stem").agg(F.sum("hits").alias("hits"), F.sum("seen").alias("seen"))
+    tables = count_tables(evidence, order, sums=["hits", "seen"])
     hits, seen = tables[0].selectExpr("nvl(sum(hits), 0)", "nvl(sum(seen), 0)").first()
     overall = (hits + 0.5) / (seen + 1)
-    shorter, keys, split = _with_share(stems.withColumn("backoff", F.lit(overall))), ["stem"], []
+    totals = map(F.expr, ["count(*) AS words", "sum(hits) AS hits", "sum(seen) AS seen"])
+    stems = tables[0].groupBy("stem").agg(*totals).withColumn("backoff", F.lit(overall))
+    shorter = stems = written(_with_share(stems))
+    keys, split = ["stem"], []
     for length, table in enumerate(tables, 1):
         backoff = shorter.selectExpr(*keys, "share AS backoff")
         shorter = written(_with_share(lookup(table, backoff, keys)))
         keys = [f"w{back}" for back in range(length)]
         split.append(shorter)
     scales = {"toxic": f"share / {overall}D", "ordinary": f"(1 - share) / {1 - overall}D"}
-    return KneserNey.estimate(split, _letters, **scales)
+    return KneserNey.estimate(split, scales, _letters, Stems(stems, _stems))
 
 
 def _with_share(counts: DataFrame) -> DataFrame:
