@@ -5,6 +5,7 @@ language by Jensen-Shannon distance. All of it is Spark SQL, and no text is shuf
 """
 
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,13 @@ from shelfproof.llm.corpus import evaluated
 from shelfproof.operators.lineage import broadcast_if_small, written
 from shelfproof.operators.ordering import first_per_group
 
-_WORDS = r"array_remove(split(nvl(text, ''), r'[ \t-\r]+'), '')"
-# What is left of a text without white space and small or caseless letters: little, for prose.
-_MARKS = r"regexp_replace(nvl(text, ''), r'[a-z \t-\r\p{Ll}\p{Lo}\p{Lm}\p{M}]+', '')"
+# Splitting at one plain character needs no pattern matching per word.
+_WORDS = r"array_remove(split(regexp_replace(nvl(text, ''), r'[\t-\r]', ' '), ' '), '')"
+# What is left of a text without white space and small or caseless letters: little, for prose. The
+# bulk goes first, by a class of listed characters, which Java tests with a single lookup.
+_MARKS = rf"""regexp_replace(
+    regexp_replace(nvl(text, ''), '[{ascii_lowercase} ]+', ''),
+    r'[\t-\r\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]+', '')"""
 # Capitals, digits, the punctuation of sentences, and everything else.
 _PUNCTUATION = r".,;:!?\x27\x22()\-\p{Pi}\p{Pf}¡¿。、"
 _MARK_CLASSES = (r"\p{L}", r"\p{N}", _PUNCTUATION, rf"^\p{{L}}\p{{N}}{_PUNCTUATION}")
@@ -99,7 +104,9 @@ def _judged(docs: DataFrame, row: Column, references: DataFrame, limits: Limits)
     listed = broadcast_if_small(references, n_languages * n_common)
     rows = docs.select(row.alias("row"), F.col("lang").alias("language"), "text")
     rows = _split(rows.join(listed, "language", "left"), "row", *references.columns)
-    uses = [f"n_words - array_size(array_remove(words, get(common, {n})))" for n in range(n_common)]
+    rows = evaluated(rows, "* EXCEPT (words)", "transform(words, word -> xxhash64(word)) AS words")
+    without = (f"array_remove(words, xxhash64(get(common, {n})))" for n in range(n_common))
+    uses = [f"n_words - size({others})" for others in without]
     window = ", ".join(f"words[i + {n}]" for n in range(limits.repeat_window))
     starts = f"sequence(0, size(words) - {limits.repeat_window})"
     counted = evaluated(
