@@ -2,8 +2,8 @@
 
 import os
 from array import array
-from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from collections.abc import Callable, Iterable
+from itertools import batched, starmap
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +16,7 @@ from shelfproof.llm.batches import (
     append_each,
     byte_lengths,
     from_binaries,
+    hashed,
     offsets,
     split_words,
     sum_each,
@@ -23,8 +24,9 @@ from shelfproof.llm.batches import (
 )
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 1_500_000
 
+_JOINED_WORDS = 512
 _CLOSING_MARKS = ".,;:!?#$%&*"
 # Text on which a tokenizer shows whether a word's ids depend on what surrounds the word.
 _PROBE = " One  two,\tthree.\n\nIt's 45 (café)... ok?! #a b$%&*;: x\r\ny "
@@ -42,7 +44,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for t, n in vocabulary.items() if suffix and t.endswith(suffix)]] = True
+        self._cache = _PieceCache()
         probe = pa.array([_PROBE])
         self.by_piece = np.array_equal(self._by_piece(probe)[0], self._whole(probe)[0])
 
@@ -51,31 +57,66 @@ class Encoder:
         return append_each(*(self._by_piece if self.by_piece else self._whole)(texts), end_id)
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = self._raw_ids(texts.fill_null("").to_pylist())
-        return from_binaries(pa.array(encoded, pa.binary()), np.uint32)
+        ids, lengths = array("I"), []
+        for some in batched(texts.fill_null("").to_numpy(zero_copy_only=False), 16):
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                lengths.append(len(encoding))
+        return np.array(ids, np.uint32), np.array(lengths, np.int64)
 
     def _by_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
         pieces = _stems_and_marks(words.distinct).dictionary_encode()
-        piece_ids = self._remembered(pieces.dictionary.to_pylist()).take(pieces.indices)
-        ids, lengths = from_binaries(piece_ids, np.uint32)
+        places = self._remember(pieces.dictionary)[pieces.indices.to_numpy()]
+        ids, lengths = from_binaries(self._cache.ids.take(places), np.uint32)
         word_ids = to_binaries(ids, lengths[::2] + lengths[1::2])
         ids, lengths = from_binaries(word_ids.take(words.codes), np.uint32)
         return ids, sum_each(lengths, words.lengths, np.int64)
 
-    def _remembered(self, pieces: list[str]) -> pa.Array:
-        if len(self._known) > CACHED_PIECES:
-            self._known.clear()
-        found = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._raw_ids(pieces[place] for place in missing)):
-            found[place] = self._known[pieces[place]] = ids
-        return pa.array(found, pa.binary())
-
-    def _raw_ids(self, texts: Iterable[str]) -> Iterator[bytes]:
-        for some in batched(texts, 256):
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+    def _remember(self, pieces: pa.Array) -> np.ndarray:
+        """Encode those of the distinct ``pieces`` that are new, and say where all are held."""
+        if len(self._cache.ids) > CACHED_PIECES:
+            self._cache = _PieceCache()
+        hashes = hashed(pieces)
+        places = self._cache.find(pieces, hashes)
+        is_word = np.asarray(pc.utf8_is_alpha(pieces))
+        words, others = (np.flatnonzero((places < 0) & kind) for kind in (is_word, ~is_word))
+        groups = (words[at : at + _JOINED_WORDS] for at in range(0, len(words), _JOINED_WORDS))
+        encoded = [self._words(pieces.take(group)) for group in groups]
+        encoded.append(self._whole(pieces.take(others)))
+        new = np.concatenate([words, others])
+        places[new] = self._cache.add(pieces.take(new), hashes[new], starmap(to_binaries, encoded))
+        return places
+
+    def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words as one text, at half the cost, if its ids show where each of them ends."""
+        ids, _ = self._whole(pa.array([" ".join(words.to_numpy(zero_copy_only=False))]))
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._whole(words)
+
+
+class _PieceCache:
+    """Pieces and their ``ids`` in flat arrays, which take a third of the memory of a dict."""
+
+    def __init__(self):
+        self._pieces, self.ids = pa.array([""]), pa.array([b""])
+        self._hashes, self._places = hashed(self._pieces), np.zeros(1, np.int32)
+
+    def find(self, pieces: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The place of each piece, or -1."""
+        order, places = np.argsort(hashes), np.empty(len(hashes), np.int64)
+        places[order] = self._places.take(np.searchsorted(self._hashes, hashes[order]), mode="clip")
+        return np.where(pc.equal(self._pieces.take(places), pieces), places, -1)
+
+    def add(self, pieces: pa.Array, hashes: np.ndarray, ids: Iterable[pa.Array]) -> np.ndarray:
+        """Hold new pieces, and give their places."""
+        order, places = np.argsort(hashes), len(self.ids) + np.arange(len(pieces))
+        before = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, before, hashes[order])
+        self._places = np.insert(self._places, before, places[order])
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
+        self.ids = pa.concat_arrays([self.ids, *ids])
+        return places
 
 
 def _stems_and_marks(words: pa.Array) -> pa.Array:
