@@ -61,13 +61,14 @@ def sampled_rates(audit: Audit, fraction: float = 0.1, seed: int = 0) -> DataFra
     """Each report's mismatch rate among a random ``fraction`` of the live copies."""
     draw = f"pmod(xxhash64({int(seed)}L, copy_id), {_DRAW_RANGE})"
     drawn = audit.catalog.live_copies.where(f"{draw} < {int(fraction * _DRAW_RANGE)}")
-    flagged = audit.open_findings(drawn).groupBy("report_name").count()
+    size = drawn.count()
+    flagged = audit.around(drawn, size).open_findings(drawn).groupBy("report_name").count()
     return (
         audit.reports()
         .join(flagged, "report_name", "left")
         .selectExpr(
             "report_name",
-            f"{drawn.count()}L AS sampled_copies",
+            f"{size}L AS sampled_copies",
             "coalesce(count, 0) AS flagged_copies",
         )
         .selectExpr("*", "try_divide(flagged_copies, sampled_copies) AS rate")

@@ -1,6 +1,6 @@
 """The seven catalog tables, and views of them whose column names line up for joining."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfproof.operators import hierarchy
 from shelfproof.operators.joins import lookup
 from shelfproof.session import expect_hot_keys
-from shelfproof.sources.tables import read_table
+from shelfproof.sources.folders import Folder
+from shelfproof.sources.tables import CATALOG_SCHEMAS, read_table, table_path
 
 
 class Catalog:
@@ -21,6 +22,8 @@ class Catalog:
     def __init__(self, read: Callable[[str], DataFrame], root_id: int = hierarchy.ROOT_UNIT):
         self.table = cache(read)
         self.root_id = int(root_id)
+        self.folder: str | None = None
+        self._unit_systems = cache(lambda: hierarchy.unit_systems(self.table("org_unit"), root_id))
 
     @classmethod
     def from_folder(
@@ -31,7 +34,27 @@ class Catalog:
         This also gives the session those of ``session.SKEW_SETTINGS`` that it leaves unset.
         """
         expect_hot_keys(spark)
-        return cls(lambda table: read_table(spark, folder, table), root_id)
+        catalog = cls(lambda table: read_table(spark, folder, table), root_id)
+        catalog.folder = str(folder)
+        return catalog
+
+    def replacing(self, **tables: DataFrame) -> "Catalog":
+        """This catalog with other rows in the named tables, which do not include ``org_unit``."""
+        catalog = Catalog(lambda name: tables.get(name) or self.table(name), self.root_id)
+        catalog._unit_systems, catalog.folder = self._unit_systems, self.folder
+        return catalog
+
+    def source_tables(self, names: Collection[str]) -> dict[str, DataFrame]:
+        """Those of the lower-case ``names`` that the source has, with their undeclared columns too."""
+        if self.folder is None:
+            return {name: self.table(name) for name in CATALOG_SCHEMAS if name in names}
+        entries = Folder(self.spark, self.folder).names()
+        stored = [entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet")]
+        return {
+            name.lower(): self.spark.read.parquet(table_path(self.folder, name))
+            for name in stored
+            if name.lower() in names
+        }
 
     @property
     def spark(self) -> SparkSession:
@@ -99,13 +122,9 @@ class Catalog:
             "id AS system_id", "name AS system_name", "shortname AS system_shortname"
         )
 
-    @cached_property
-    def _unit_systems(self) -> DataFrame:
-        return hierarchy.unit_systems(self.table("org_unit"), self.root_id)
-
     def with_system(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the ``system_id`` above each row's ``circ_lib``; by default rows without one go."""
-        return lookup(rows, self._unit_systems, "circ_lib", how)
+        return lookup(rows, self._unit_systems(), "circ_lib", how)
 
     def with_user(self, rows: DataFrame, role: str) -> DataFrame:
         """Add ``<role>_email`` and ``<role>_known``, true or null, for the user id in ``role``."""

@@ -35,18 +35,20 @@ def latest_version() -> str:
 def winning_edits(current: DataFrame, edits: DataFrame) -> DataFrame:
     """Each copy's best edit, if it beats the copy's ``current`` version or the copy is new.
 
-    ``former_call_number`` is that of the version it beats.
+    ``former_call_number`` and ``former_deleted`` are those of the version it beats.
     """
     best = edits.groupBy("copy_id").agg(F.expr(latest_version()).alias("version"))
-    edited = current.join(edits.select("copy_id").distinct(), "copy_id", "left_semi")
-    stored = edited.selectExpr(
-        "copy_id", f"{PRECEDENCE} AS stored", "call_number AS former_call_number"
+    stored = current.selectExpr(
+        "copy_id",
+        f"{PRECEDENCE} AS stored",
+        "call_number AS former_call_number",
+        "deleted AS former_deleted",
     )
     return (
         best.select("copy_id", "version.*")
         .join(stored, "copy_id", "left")
         .where(f"stored IS NULL OR {PRECEDENCE} > stored")
-        .select(*VERSION_COLUMNS, "former_call_number")
+        .select(*VERSION_COLUMNS, "former_call_number", "former_deleted")
     )
 
 
@@ -66,8 +68,12 @@ class CopyTable(KeyedTable):
     def load_export(self, copies: DataFrame) -> None:
         """Start the table from the exported copies, unless it has been started."""
         if not self.labels():
-            self.replace("export", exported_versions(copies))
+            self.replace("export", exported_versions(copies), size=copies.count())
+
+    def winners(self, edits: DataFrame) -> DataFrame:
+        """The ``winning_edits`` against the stored copies, of which only the edited are read."""
+        return winning_edits(self.matching(edits.select("copy_id")), edits)
 
     def apply(self, label: str, edits: DataFrame) -> None:
         """Update known copies and insert new ones. Only the rows that change are written."""
-        self.merge(label, winning_edits(self.read(), edits))
+        self.merge(label, self.winners(edits))

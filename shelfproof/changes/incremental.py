@@ -5,33 +5,60 @@ from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfproof.changes.batch_audit import BatchAudit, StockTable, stock_changes
 from shelfproof.changes.copy_table import CopyTable, exported_versions, overlaid, winning_edits
 from shelfproof.operators.holdings import held_bibs
-from shelfproof.operators.joins import lookup
+from shelfproof.operators.joins import among, lookup
 from shelfproof.operators.lineage import written
 from shelfproof.operators.suppression import FINDING_KEY
 from shelfproof.plans.audit import Audit
-from shelfproof.sources.folders import timestamped
+from shelfproof.session import concurrently
+from shelfproof.sources.folders import BatchFolder
 from shelfproof.sources.keyed_table import KeyedTable
+from shelfproof.sources.tables import COPY_FIELDS
 
-_SCHEMA = (
+FINDINGS_SCHEMA = (
     "report_name STRING, copy_id BIGINT, system_id BIGINT, bib_id BIGINT, circ_lib BIGINT, "
     "suppressed BOOLEAN"
 )
+_WINNER_SCHEMA = (
+    f"copy_id BIGINT, {COPY_FIELDS}, edit_id BIGINT, "
+    "former_call_number BIGINT, former_deleted BOOLEAN"
+)
+_MEMBER_KEY = ["bib_id", "copy_id"]
 
 
 class IncrementalFindings:
-    """A stored findings table, and the stored copy table that it reflects."""
+    """A stored findings table, and the stored copy table that it reflects.
+
+    Every table is read and written by the keys of the batch. The other copies of a bib are audited
+    only when its count of live copies shows that it has become, or ceased to be, held.
+    """
 
     def __init__(self, audit: Audit, folder: str):
-        spark = audit.catalog.spark
-        self._audit = audit.prepared()
+        spark, copies = audit.catalog.spark, audit.catalog.copies
+        self._audits, self._watched = BatchAudit(audit), audit.watched or "false"
+        self._winners = BatchFolder(spark, f"{folder}/batches")
         self._copies = CopyTable(spark, f"{folder}/copies")
-        self._findings = KeyedTable(spark, f"{folder}/findings", _SCHEMA, FINDING_KEY)
-        if not self._findings.labels():
-            self._findings.replace("export", self._audit.findings())
-        self._copies.load_export(audit.catalog.copies)
+        self._stock = StockTable(spark, f"{folder}/stock")
+        self._members = KeyedTable(
+            spark, f"{folder}/members", "bib_id BIGINT, copy_id BIGINT", _MEMBER_KEY, ["bib_id"]
+        )
+        self._findings = KeyedTable(
+            spark, f"{folder}/findings", FINDINGS_SCHEMA, FINDING_KEY, ["copy_id"]
+        )
+        if not self._winners.names():
+            audit = self._audits.whole()
+            members = lookup(copies, audit.interdependent_shelves(), "call_number")
+            loads = [
+                lambda: self._findings.replace("export", audit.findings()),
+                lambda: self._members.replace("export", members),
+                lambda: self._stock.load_export(audit),
+                lambda: self._copies.load_export(copies),
+            ]
+            concurrently(spark, lambda load: load(), loads)
 
     def read(self) -> DataFrame:
         """The findings as of the last applied batch."""
@@ -44,21 +71,46 @@ class IncrementalFindings:
     def apply(self, label: str, edits: DataFrame) -> None:
         """Insert, update and delete the findings that a batch of edits changes.
 
-        A batch counts as applied once the copy table, which is committed last, has its label. After
-        a stop before that, its copies are audited afresh, even if other batches came in between.
+        The edits that take effect are recorded first, and each table then commits them under the
+        label, the copy table last. A batch that a stop left unfinished is completed before any other.
         """
-        if label in self._copies.labels():
+        recorded = self._winners.names()
+        if recorded:
+            self._finish(recorded[-1])
+        if all(name.partition("-")[2] != label for name in recorded):
+            self._winners.append(name := f"{len(recorded):010d}-{label}", self._copies.winners(edits))
+            self._finish(name)
+
+    def _finish(self, name: str) -> None:
+        if (label := name.partition("-")[2]) in self._copies.labels():
             return
-        before = self._copies.read()
-        winners = written(winning_edits(before, edits))
-        affected, held = _affected(self._audit, before, winners)
-        self._findings.merge(
-            timestamped(label),
-            upserts=self._audit.findings(affected, held),
-            deletes=self.read().join(affected, "copy_id", "left_semi"),
+        winners = self._winners.read(_WINNER_SCHEMA, [name])
+        beaten = winners.selectExpr(
+            "copy_id", "former_call_number AS call_number", "former_deleted AS deleted"
         )
+        shelves = self._audits.shelves(beaten.union(winners.select(*beaten.columns)))
+        watched = shelves.where(self._watched)
+        stock = self._stock_after(winners, beaten, watched)
+        affected, turned = winners, stock.where("(stock > 0) != (before > 0)").select("bib_id")
+        if not turned.isEmpty():
+            neighbours = written(self._members.matching(turned)).select("copy_id")
+            affected = written(overlaid(self._copies.matching(neighbours), winners))
+            shelves = self._audits.shelves(affected)
+        held = stock.where("stock > 0").select("bib_id")
+        found = self._audits.of(affected, shelves).findings(affected, held)
+        self._findings.merge(label, found, self._findings.matching(affected.select("copy_id")))
+        joined, left = (lookup(rows, watched, "call_number") for rows in (winners, beaten))
+        merges = [(self._members, joined, left), (self._stock, stock.where("stock != before"), None)]
+        concurrently(winners.sparkSession, lambda step: step[0].merge(label, *step[1:]), merges)
         self._copies.merge(label, winners)
 
+    def _stock_after(self, winners: DataFrame, beaten: DataFrame, watched: DataFrame) -> DataFrame:
+        """The ``stock`` of each bib of the ``watched`` shelves after the batch, and ``before`` it."""
+        moves = stock_changes(winners, watched).union(stock_changes(beaten, watched, "-1"))
+        stored = self._stock.matching(watched.select("bib_id")).selectExpr("*", "stock AS before")
+        by_bib = stored.union(moves.selectExpr("*", "0L")).groupBy("bib_id")
+        return written(by_bib.agg(F.sum("stock").alias("stock"), F.sum("before").alias("before")))
+
 
 def _affected(audit: Audit, before: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The copies whose findings the edits can change, and which of their bibs are held afterwards.
@@ -76,13 +128,18 @@ def _affected(audit: Audit, before: DataFrame, winners: DataFrame) -> tuple[Data
 
 def batches_by_log_time(edits: DataFrame, count: int) -> Iterator[tuple[str, DataFrame]]:
     """Cut the feed into ``count`` equal spans of ``logged_at``, each labelled with its span."""
+    return ((label, edits.where(within)) for label, within in log_time_spans(edits, count))
+
+
+def log_time_spans(edits: DataFrame, count: int) -> Iterator[tuple[str, str]]:
+    """The label and SQL condition of ``count`` equal spans that cover the feed's ``logged_at``."""
     first, last = edits.selectExpr("min(logged_at)", "max(logged_at)").first()
     if first is None:
         return
     span = last - first + timedelta(microseconds=1)
     for start, end in pairwise(first + span * part // count for part in range(count + 1)):
         within = f"logged_at >= TIMESTAMP_NTZ '{start}' AND logged_at < TIMESTAMP_NTZ '{end}'"
-        yield f"{start:%Y%m%dT%H%M%S%f}_{end:%Y%m%dT%H%M%S%f}", edits.where(within)
+        yield f"{start:%Y%m%dT%H%M%S%f}_{end:%Y%m%dT%H%M%S%f}", within
 
 
 def compare_runs(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -104,9 +161,10 @@ def compare_runs(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def effect_of_edits(audit: Audit, edits: DataFrame) -> DataFrame:
     """Compare the open findings before and after ``edits``, auditing unaffected copies once."""
-    audit = audit.prepared()
+    audit = audit.using(written(audit.shelves))
     exported = exported_versions(audit.catalog.copies)
-    winners = written(winning_edits(exported, edits))
+    edited = among(exported, edits.select("copy_id"), edits.count())
+    winners = written(winning_edits(edited, edits))
     affected, held = _affected(audit, exported, winners)
     columns = [*FINDING_KEY, "system_id"]
     before = written(audit.open_findings().select(*columns))

@@ -44,7 +44,7 @@ class CompactIgnoreList:
                 "IF(submission_id IS NULL, 'stored', 'submitted') AS origin",
             )
             added = _combined(added)
-            known = self.read().join(added, ENTRY_KEY, "left_semi")
+            known = self._table.matching(entries.where(_HAS_KEY).select(*ENTRY_KEY))
             self._table.merge(batch, _combined(known.unionByName(added)))
 
 

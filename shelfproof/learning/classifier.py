@@ -3,8 +3,6 @@
 Every class and every token counts, however many there are and however rare they are.
 """
 
-import math
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array

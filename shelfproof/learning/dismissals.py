@@ -7,7 +7,7 @@ from shelfproof.learning.formats import shelving_tokens
 from shelfproof.operators.holdings import with_format
 from shelfproof.operators.lineage import written
 from shelfproof.operators.suppression import FINDING_KEY
-from shelfproof.plans.audit import Audit
+from shelfproof.plans.audit import TEXT_COLUMNS, Audit
 
 # One copy in five is kept from training, so that the scores can be measured.
 HELD_OUT = "copy_id % 5 = 0"
@@ -22,7 +22,7 @@ def dismissal_scores(audit: Audit) -> DataFrame:
     tokens = f"""concat(described, transform(described, token -> concat(report_name, '/', token)),
                         {tagged("report", "report_name")}, {tagged("system", "system_id")})"""
     findings = (
-        with_format(audit.findings(), audit.catalog)
+        with_format(audit.showing(*TEXT_COLUMNS).findings(), audit.catalog)
         .selectExpr("*", f"{described} AS described")
         .selectExpr(*FINDING_KEY, f"{HELD_OUT} AS held_out", "suppressed", f"{tokens} AS tokens")
     )

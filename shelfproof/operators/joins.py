@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from shelfproof.operators.lineage import broadcast_if_small
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner"
@@ -23,6 +25,14 @@ def lookup(
     return rows.selectExpr("*", *copies).join(values, names, how).drop(*names)
 
 
+def among(table: DataFrame, wanted: DataFrame, at_most: int) -> DataFrame:
+    """The rows of ``table`` that agree with one of the ``at_most`` rows of ``wanted``.
+
+    If those are few enough, the others are dropped at the scan and never shuffled.
+    """
+    return table.join(broadcast_if_small(wanted.distinct(), at_most), wanted.columns, "left_semi")
+
+
 def unseen(rows: DataFrame, history: DataFrame, serial: str) -> DataFrame:
     """The ``rows`` whose serial number is not in ``history``. ``rows`` is read twice.
 

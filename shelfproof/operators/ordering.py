@@ -45,6 +45,12 @@ def row_number() -> Scan:
     return Scan("count(*)", "count(*)", "sum({summary})", stitch, _SO_FAR, _BEFORE)
 
 
+def running_count(condition: str) -> Scan:
+    """How many rows meet ``condition``, up to and including this one."""
+    counted, stitch = f"count_if({condition})", "{within} + coalesce({across}, 0)"
+    return Scan(counted, counted, "sum({summary})", stitch, _SO_FAR, _BEFORE)
+
+
 def group_size() -> Scan:
     """The number of rows in the group."""
     return Scan("count(*)", "count(*)", "sum({summary})", "{across}", _ALL, _ALL)

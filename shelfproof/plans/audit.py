@@ -1,8 +1,8 @@
 """Evaluating any number of rules in one pass over the catalog.
 
-Each table is reduced to flags at its scan, so neither MARC text nor location names are shuffled.
-Copies are shuffled once, to meet their call numbers. Their users, systems and dismissals are looked
-up afterwards, for the flagged copies only.
+Each table is scanned once and reduced to flags there, so MARC text is never shuffled, and other text
+only if a job shows it. Call numbers are joined to their bibs, and copies to their call numbers and
+locations. Users, systems and dismissals are looked up afterwards, for the flagged copies only.
 """
 
 from collections.abc import Sequence
@@ -18,11 +18,11 @@ from shelfproof.functions import marc
 from shelfproof.functions.keywords import FIELD_TEXT, MASK_BITS, CueMasks
 from shelfproof.functions.text import array_of, literal, one_of
 from shelfproof.operators.holdings import held_bibs
-from shelfproof.operators.joins import lookup
-from shelfproof.operators.lineage import written
+from shelfproof.operators.joins import among, lookup
+from shelfproof.operators.lineage import BROADCAST_ROW_LIMIT, written
 from shelfproof.operators.ordering import first_per_group, group_size, row_number, scan_groups
 from shelfproof.operators.suppression import drop_suppressed, mark_suppressed
-from shelfproof.plans.details import shown_columns, with_details
+from shelfproof.plans.details import shown_columns, shown_from, with_details
 from shelfproof.plans.rules import BIB_ROLES, COPY_ROLES, STANDARD_RULES, Rule
 from shelfproof.session import shuffle_tasks
 from shelfproof.sources.tables import SCHEMAS, empty_table, read_table
@@ -31,15 +31,18 @@ from shelfproof.sources.tables import SCHEMAS, empty_table, read_table
 DEFAULT_CAP = 15
 WORKLIST_KEY = ["report_name", "system_id"]
 FINDING_COLUMNS = ["report_name", "copy_id", "system_id", "bib_id", "circ_lib", "suppressed"]
+TEXT_COLUMNS = ("barcode", "circ_modifier", "call_number_label", "location_name")
+# Whether a copy, joined to its call number, makes its bib held.
+STOCKS_BIB = "NOT deleted AND NOT call_number_deleted"
 
-_WORKING_COLUMNS = ["hits", "bit", *(f"{field}_cues" for field in FIELD_TEXT)]
+_CUE_COLUMNS = [f"{field}_cues" for field in FIELD_TEXT]
 
 
 class Audit:
     """Rules applied to a catalog and an ignore list.
 
     Findings have one row per report and copy: ``report_name``, ``system_id`` and the columns of
-    the copy, its call number and its location. Those that a job does not select are never read.
+    the copy, its call number and its location, but for the ``TEXT_COLUMNS``; see ``showing``.
     """
 
     def __init__(
@@ -57,6 +60,10 @@ class Audit:
         if not 1 <= len(set(self.report_names)) == len(self.rules) <= MASK_BITS:
             raise ValueError(f"an audit needs 1 to {MASK_BITS} rules with different names")
         self._masks = CueMasks(cue for rule in self.rules for cue in rule.cues.values())
+        self._hidden = set(TEXT_COLUMNS)
+        # The SQL condition on the bibs for which some rule asks whether they are held.
+        asking = [f"({rule.on_held_bibs})" for rule in self.rules if rule.on_held_bibs]
+        self.watched = f"({' OR '.join(asking)})" if asking else None
 
     @classmethod
     def from_folder(
@@ -66,29 +73,79 @@ class Audit:
         ignore = read_table(spark, folder, "ignore_list")
         return cls(Catalog.from_folder(spark, folder), ignore, rules)
 
-    def prepared(self) -> "Audit":
-        """This audit with its work on bibs and call numbers stored, for auditing many batches."""
+    def showing(self, *columns: str) -> "Audit":
+        """This audit with those of the ``TEXT_COLUMNS`` in its findings."""
         audit = copy(self)
-        audit._shelves = written(self._shelves)
+        audit._hidden = self._hidden - set(columns)
         return audit
 
+    def using(self, shelves: DataFrame, **tables: DataFrame) -> "Audit":
+        """This audit on ready-made ``shelves``, and on ``tables`` in place of those so named."""
+        audit = copy(self)
+        audit.shelves, audit.ignore = shelves, tables.pop("ignore_list", self.ignore)
+        audit.catalog = self.catalog.replacing(**tables)
+        return audit
+
+    def around(self, copies: DataFrame, at_most: int) -> "Audit":
+        """This audit for ``at_most`` ``copies``, testing no call numbers and bibs but theirs."""
+        catalog = self.catalog
+        labels = written(among(catalog.call_numbers, copies.select("call_number"), at_most))
+        bibs, formats = catalog.bibs, catalog.format_rows
+        # Picking bibs by a shuffle would move their MARC text, which costs more than testing it.
+        if at_most <= BROADCAST_ROW_LIMIT:
+            bibs, formats = (among(rows, labels.select("bib_id"), at_most) for rows in (bibs, formats))
+        return self.using(self.shelves_of(labels, self.bib_flags(bibs, formats)))
+
+    def matches(self, copies: DataFrame) -> DataFrame:
+        """The copies that meet a rule's condition or keep a watched bib held, with their shelves.
+
+        ``hits`` has a bit for each rule. A lone rule is also a filter, which Catalyst pushes down to
+        the scans. Several are only gathered in that mask, so that each condition is compiled once
+        and the stage stays small enough for the JVM's just-in-time compiler.
+        """
+        locations = self.catalog.locations.selectExpr(
+            "*", f"{self._masks.mask('location')} AS location_cues", "true AS location_known"
+        )
+        rows = copies.selectExpr("*", f"{self._masks.mask('modifier')} AS modifier_cues")
+        rows = lookup(lookup(rows, self.shelves, "call_number"), locations, "location", "left")
+        tests = [self._condition(rule) for rule in self.rules]
+        hits = " | ".join(f"IF({test}, {1 << bit}L, 0L)" for bit, test in enumerate(tests))
+        if len(tests) == 1:
+            rows, is_hit = rows.selectExpr("*", f"{hits} AS hits"), tests[0]
+        else:
+            rows, is_hit = rows.selectExpr("*", f"explode(array({hits})) AS hits"), "hits != 0"
+        kept = rows.where(f"{is_hit} OR {self.watched or 'false'} AND {STOCKS_BIB}")
+        return kept.drop(*_CUE_COLUMNS, *self._hidden)
+
     def flagged(self, copies: DataFrame | None = None, held: DataFrame | None = None) -> DataFrame:
         """The findings before suppression.
 
         ``copies`` are the rows to test, each on its own; extra columns pass through. ``held`` are
-        the bibs that have a live copy on a live call number. Both default to the catalog's.
+        the bibs that have a live copy on a live call number. Both default to the catalog's, which
+        runs the pass and stores its matches if a rule asks for held bibs.
         """
         catalog = self.catalog
-        copies = catalog.copies if copies is None else copies
-        locations = catalog.locations.selectExpr(
-            "*", f"{self._masks.mask('location')} AS location_cues", "true AS location_known"
-        )
-        rows = copies.selectExpr("*", f"{self._masks.mask('modifier')} AS modifier_cues")
-        rows = lookup(lookup(rows, self._shelves, "call_number"), locations, "location", "left")
-        rows = self._with_users(catalog.with_system(self._matches(rows)), COPY_ROLES)
-        if held is not None:
-            rows = lookup(rows.drop("bib_held"), _marked_held(held), "bib_id", "left")
-        return rows.where(self._demands()).drop(*_WORKING_COLUMNS)
+        rows = self.matches(catalog.copies if copies is None else copies)
+        if self.watched and held is None:
+            rows = written(rows)
+            asked = rows.where(self.watched)
+            if copies is None or copies is catalog.live_copies:
+                held = asked.where(STOCKS_BIB).select("bib_id").distinct()
+            else:
+                labels = among(catalog.call_numbers, asked.select("bib_id"), rows.count())
+                held = held_bibs(labels, catalog.copies)
+        return self.confirmed(rows, held)
+
+    def confirmed(self, matches: DataFrame, held: DataFrame | None) -> DataFrame:
+        """A row for each hit of ``matches`` that has a system and all else that its rule demands."""
+        rows = self.catalog.with_system(matches.where("hits != 0") if self.watched else matches)
+        roles = [role for role in COPY_ROLES + BIB_ROLES if any(role in r.users for r in self.rules)]
+        rows = reduce(self.catalog.with_user, roles, rows)
+        if self.watched:
+            rows = lookup(rows, held.selectExpr("*", "true AS bib_held"), "bib_id", "left")
+        named = f"posexplode({array_of(self.report_names)}) AS (bit, report_name)"
+        hit = rows.selectExpr("*", named).where(f"bit_get(hits, bit) = 1 AND {self._demands()}")
+        return hit.drop("hits", "bit")
 
     def findings(self, copies: DataFrame | None = None, held: DataFrame | None = None) -> DataFrame:
         """All findings, the dismissed ones marked as ``suppressed``."""
@@ -102,8 +159,7 @@ class Audit:
 
     def interdependent_shelves(self) -> DataFrame:
         """The call numbers of the bibs on which one copy's findings can depend on the others."""
-        watched = [f"({rule.on_held_bibs})" for rule in self.rules if rule.on_held_bibs]
-        shelves = self._shelves.where(" OR ".join(watched) or "false")
+        shelves = self.shelves.where(self.watched or "false")
         return shelves.select("call_number", "bib_id", "call_number_deleted")
 
     def working_order(self) -> list[Column | str]:
@@ -130,10 +186,11 @@ class Audit:
 
         With a ``cap``, each system gets that many per report, numbered in ``row_no``.
         """
-        findings = self.open_findings()
+        columns = shown_columns(self.rules)
+        findings = self.showing(*map(shown_from, columns)).open_findings()
         if cap is not None:
             findings = self.capped(findings, cap)
-        return with_details(findings, self.catalog, self.rules, shown_columns(self.rules))
+        return with_details(findings, self.catalog, self.rules, columns)
 
     def reports(self) -> DataFrame:
         """One row per ``report_name``, for summaries that also list reports without findings."""
@@ -141,59 +198,40 @@ class Audit:
         return self.catalog.spark.sql(f"SELECT explode({names}) AS report_name")
 
     @cached_property
-    def _shelves(self) -> DataFrame:
+    def shelves(self) -> DataFrame:
         """One row per call number with an existing bib: all that the rules ask about the two."""
         catalog = self.catalog
-        formats = catalog.format_rows.groupBy("bib_id").agg(
+        bibs = self.bib_flags(catalog.bibs, catalog.format_rows)
+        return self.shelves_of(catalog.call_numbers, bibs)
+
+    def shelves_of(self, call_numbers: DataFrame, bib_flags: DataFrame) -> DataFrame:
+        """The ``shelves`` of any call numbers."""
+        labels = call_numbers.selectExpr("*", f"{self._masks.mask('label')} AS label_cues")
+        return lookup(labels, bib_flags, "bib_id")
+
+    def bib_flags(self, bibs: DataFrame, format_rows: DataFrame) -> DataFrame:
+        """``bibs`` with flags for their MARC text and formats. The two join on all they share."""
+        keys = format_rows.drop("format").columns
+        formats = format_rows.groupBy(*keys).agg(
             F.expr(f"bit_or({self._masks.mask('format')}) AS format_cues"),
             F.expr("count(*) = 1 AND count(format) = 1 AS single_format"),
         )
-        bibs = catalog.bibs.selectExpr(
-            "bib_id",
-            "bib_deleted",
-            "bib_creator",
-            "bib_editor",
+        bibs = bibs.selectExpr(
+            "* EXCEPT (marc, merged_to)",
             f"{marc.is_spoken_audio()} AS marc_spoken_audio",
             f"{marc.is_electronic()} AS marc_electronic",
             f"{marc.is_ebook()} AS marc_ebook",
         )
-        # The joins below need this shuffle unless their other sides are broadcast. Asking for it
-        # starts the slow MARC scan at once, instead of after those broadcasts.
-        bibs = bibs.repartition(shuffle_tasks(catalog.spark), "bib_id")
-        bibs = bibs.join(formats, "bib_id", "left").fillna({"format_cues": 0})
-        if any(rule.on_held_bibs for rule in self.rules):
-            held = held_bibs(catalog.call_numbers, catalog.copies)
-            bibs = bibs.join(_marked_held(held), "bib_id", "left")
-        labels = catalog.call_numbers.selectExpr("*", f"{self._masks.mask('label')} AS label_cues")
-        return lookup(labels, self._with_users(bibs, BIB_ROLES), "bib_id")
-
-    def _matches(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every rule whose condition it meets.
-
-        A lone rule is a filter, which Catalyst pushes down to the scans. Several are gathered in a
-        bit mask, so that each condition is compiled once and the stage stays small enough for the
-        JVM's just-in-time compiler.
-        """
-        tests = [self._condition(rule) for rule in self.rules]
-        names = array_of(self.report_names)
-        if len(tests) == 1:
-            return rows.where(tests[0]).selectExpr("*", f"{names}[0] AS report_name")
-        hits = " | ".join(f"IF({test}, {1 << bit}L, 0L)" for bit, test in enumerate(tests))
-        return (
-            rows.selectExpr("*", f"{hits} AS hits")
-            .selectExpr("*", f"posexplode(IF(hits = 0, NULL, {names})) AS (bit, report_name)")
-            .where("bit_get(hits, bit) = 1")
-        )
+        # The join below needs this shuffle unless its other side is broadcast. Asking for it
+        # starts the slow MARC scan at once, instead of after that broadcast.
+        bibs = bibs.repartition(shuffle_tasks(bibs.sparkSession), *keys)
+        return bibs.join(formats, keys, "left").fillna({"format_cues": 0})
 
     def _condition(self, rule: Rule) -> str:
         tests = {name: self._masks.test(cue) for name, cue in rule.cues.items()}
         condition = f"(({rule.condition}) AND ({rule.on_held_bibs or 'true'}))"
         return Template(condition).safe_substitute(tests)
 
-    def _with_users(self, rows: DataFrame, roles: Sequence[str]) -> DataFrame:
-        asked = [role for role in roles if any(role in rule.users for rule in self.rules)]
-        return reduce(self.catalog.with_user, asked, rows)
-
     def _demands(self) -> str:
         """The SQL condition that a match's users exist and its bib is held, if its rule asks."""
         cases = []
@@ -202,7 +240,3 @@ class Audit:
             flags += ["bib_held"] if rule.on_held_bibs else []
             cases.append(f"WHEN {literal(rule.name)} THEN {' AND '.join(flags) or 'true'}")
         return f"CASE report_name {' '.join(cases)} END"
-
-
-def _marked_held(held: DataFrame) -> DataFrame:
-    return held.selectExpr("bib_id", "true AS bib_held")

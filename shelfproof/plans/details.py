@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from shelfproof.catalog import Catalog
 from shelfproof.functions.text import one_of
 from shelfproof.operators.holdings import with_format
-from shelfproof.operators.joins import lookup
-from shelfproof.operators.lineage import broadcast_if_small, written
+from shelfproof.operators.joins import among, lookup
+from shelfproof.operators.lineage import written
 from shelfproof.plans.rules import Rule
 
 # Report columns that show a finding's column under another name.
@@ -22,6 +22,11 @@ SHOWN_FROM = {
 _LOOKED_UP = {"library_name", "format", "marc"}
 
 
+def shown_from(column: str) -> str:
+    """The column of a finding that a report's ``column`` shows."""
+    return SHOWN_FROM.get(column, column)
+
+
 def shown_columns(rules: Sequence[Rule]) -> list[str]:
     """Every column that any of the reports has."""
     return list(dict.fromkeys(column for rule in rules for column in rule.columns))
@@ -32,16 +37,19 @@ def with_details(
 ) -> DataFrame:
     """``report_name``, any ``row_no``, and the ``columns``, each null in reports that lack it."""
     keep = ["row_no"] if "row_no" in findings.columns else []
-    carried = [SHOWN_FROM.get(column, column) for column in columns if column not in _LOOKED_UP]
-    rows = findings.select(*dict.fromkeys(["report_name", "circ_lib", *keep, *carried]))
+    carried = [shown_from(column) for column in columns if column not in _LOOKED_UP]
+    rows = findings.select(*dict.fromkeys(["report_name", "bib_id", "circ_lib", *keep, *carried]))
+    if keep or "marc" in columns:
+        rows = written(rows)
+        catalog = _of_shown_bibs(catalog, rows, _shows(rules, "marc"))
     if "format" in columns:
         rows = with_format(rows, catalog)
     if "library_name" in columns:
         rows = lookup(rows, catalog.libraries, "circ_lib", "left")
     if "marc" in columns:
-        rows = _with_marc(rows, catalog, _shows(rules, "marc"))
+        rows = lookup(rows, catalog.bibs.select("bib_id", "marc"), "bib_id", "left")
     shown = [
-        f"IF({_shows(rules, column)}, {SHOWN_FROM.get(column, column)}, NULL) AS {column}"
+        f"IF({_shows(rules, column)}, {shown_from(column)}, NULL) AS {column}"
         for column in columns
     ]
     return rows.selectExpr("report_name", *keep, *shown)
@@ -52,13 +60,13 @@ def _shows(rules: Sequence[Rule], column: str) -> str:
     return "true" if len(names) == len(rules) else one_of("report_name", names)
 
 
-def _with_marc(rows: DataFrame, catalog: Catalog, shown: str) -> DataFrame:
-    """Add the MARC text, the bulk of the catalog, which few findings need.
-
-    If there are few enough, their bibs are picked out at the scan and no other text is shuffled.
-    """
-    rows = written(rows)
-    bib_ids = rows.where(shown).select("bib_id")
-    wanted = broadcast_if_small(bib_ids.distinct(), at_most=bib_ids.count())
-    records = catalog.bibs.select("bib_id", "marc").join(wanted, "bib_id", "left_semi")
-    return lookup(rows, records, "bib_id", "left")
+def _of_shown_bibs(catalog: Catalog, rows: DataFrame, shows_marc: str) -> Catalog:
+    """The catalog with only the formats and the MARC text that the stored ``rows`` show."""
+    size = rows.count()
+    wanted = {"record_attr_flat": rows, "record_entry": rows.where(shows_marc)}
+    return catalog.replacing(
+        **{
+            table: among(catalog.table(table), shown.selectExpr("bib_id AS id"), size)
+            for table, shown in wanted.items()
+        }
+    )

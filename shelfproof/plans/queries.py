@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfproof.operators.suppression import drop_suppressed, mark_suppressed
 from shelfproof.plans.audit import DEFAULT_CAP, FINDING_COLUMNS, WORKLIST_KEY, Audit
 from shelfproof.plans.custom import EXAMPLE_REPORTS, SqlReport, load_reports
-from shelfproof.plans.details import with_details
+from shelfproof.plans.details import shown_from, with_details
 from shelfproof.plans.rules import STANDARD_RULES, standard_rule
 
 
@@ -109,7 +109,7 @@ def finding_projection(
     columns: Sequence[str] = ("copy_id", "call_number_label", "barcodes", "library_name"),
 ) -> DataFrame:
     """Chosen columns of all open findings, each null in the reports that do not show it."""
-    audit = Audit.from_folder(spark, data_dir)
+    audit = Audit.from_folder(spark, data_dir).showing(*map(shown_from, columns))
     return with_details(audit.open_findings(), audit.catalog, audit.rules, columns)
 
 
@@ -146,8 +146,10 @@ def run_reports(spark: SparkSession, data_dir: str, cap: int = DEFAULT_CAP) -> D
     return Audit.from_folder(spark, data_dir).report_rows(cap)
 
 
-def sql_report(spark: SparkSession, data_dir: str, report: SqlReport | None = None) -> DataFrame:
-    """All open findings of one user-written report, by default the example on barcodes."""
+def sql_report(
+    spark: SparkSession, data_dir: str, report: SqlReport | None = None, cap: int | None = None
+) -> DataFrame:
+    """The open findings of one user-written report, by default all of the example on barcodes."""
     report = report or load_reports(EXAMPLE_REPORTS)[0]
     audit = Audit.from_folder(spark, data_dir)
-    return report.run(audit.catalog, audit.ignore, cap=None)
+    return report.run(audit.catalog, audit.ignore, cap)

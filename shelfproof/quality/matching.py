@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfproof.catalog import Catalog
 from shelfproof.functions.text import literal, one_of
 from shelfproof.operators.graph import connected_components
-from shelfproof.operators.joins import lookup
+from shelfproof.operators.joins import among, lookup
 from shelfproof.operators.lineage import written
 from shelfproof.quality.records import subfields
 from shelfproof.sources.marc_xml import parse_marc
@@ -62,9 +62,15 @@ def better_homes(findings: DataFrame, catalog: Catalog) -> DataFrame:
     The bibs of a work and format are reduced to their count and two lowest ids; the second is the
     answer when the first is the finding's own bib.
     """
-    bibs = written(works(catalog.bibs))
+    wanted = ", ".join(f"{literal(name)}, {literal(kind)}" for name, kind in WANTED_FORMATS.items())
+    misplaced = findings.where(one_of("report_name", WANTED_FORMATS)).selectExpr(
+        "report_name", "copy_id", "bib_id", f"map({wanted})[report_name] AS wanted_format"
+    )
+    misplaced = written(misplaced)
     edition = ["title", "author", "wanted_format"]
     formats = catalog.format_rows.where(one_of("format", sorted(set(WANTED_FORMATS.values()))))
+    needed = misplaced.select("bib_id").union(formats.select("bib_id"))
+    bibs = written(works(among(catalog.bibs, needed, needed.count())))
     homes = bibs.where("NOT bib_deleted AND bib_id > 0").join(
         formats.distinct().withColumnRenamed("format", "wanted_format"), "bib_id"
     )
@@ -76,10 +82,6 @@ def better_homes(findings: DataFrame, catalog: Catalog) -> DataFrame:
         .groupBy(*edition, "homes", "first")
         .agg(F.expr("min(nullif(bib_id, first)) AS second"))
     )
-    wanted = ", ".join(f"{literal(name)}, {literal(kind)}" for name, kind in WANTED_FORMATS.items())
-    misplaced = findings.selectExpr(
-        "report_name", "copy_id", "bib_id", f"map({wanted})[report_name] AS wanted_format"
-    )
     own = homes.selectExpr("bib_id", "wanted_format", "1 AS own")
     matched = lookup(lookup(misplaced, bibs, "bib_id"), editions, edition)
     return (

@@ -50,6 +50,16 @@ class Folder:
         """The sorted names in the folder, without those Spark hides. A missing folder has none."""
         return sorted(self._visible())
 
+    def read_text(self, entry: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._at(entry))) as source:
+            return bytes(source.readAllBytes()).decode()
+
+    def write_text(self, entry: str, text: str) -> None:
+        """Make a small file that does not exist yet."""
+        with closing(self._files.create(self._at(entry), False)) as target:
+            target.write(text.encode())
+
     def _visible(self) -> Iterator[str]:
         if self._files.exists(self._at("")):
             names = (status.getPath().getName() for status in self._files.listStatus(self._at("")))

@@ -1,31 +1,41 @@
-"""A Parquet table that takes upserts and deletes."""
+"""A Parquet table that takes upserts and deletes, and is read by key without a full scan."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
+import json
+from collections import Counter
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfproof.sources.folders import BatchFolder
+from shelfproof.operators.lineage import broadcast_if_small, written
+from shelfproof.sources.folders import BatchFolder, Folder
 
+# How many rows a part of a table is meant to hold, as a session setting.
+PART_ROWS_SETTING = "spark.shelfproof.partRows"
+PART_ROWS = 500_000
 
-class _Commit(NamedTuple):
-    serial: str
-    kind: str
-    label: str
 
-    @property
-    def name(self) -> str:
-        return "-".join(self)
+@dataclass(frozen=True)
+class _Layout:
+    """Which commits hold the ``full`` copy of which parts, and which hold later ``changes``."""
+
+    parts: int = 1
+    rows_written: int = 0
+    full: dict[str, list[int]] = field(default_factory=dict)
+    changes: dict[str, list[int]] = field(default_factory=dict)
 
 
 class KeyedTable:
-    """A full copy of the table followed by batches of changes, so a merge writes only its own rows.
+    """Rows hashed into parts by ``located_by``, some of the ``keys`` or by default all of them.
+
+    A part is a full copy followed by batches of changes. A merge writes only its own rows, plus a
+    new full copy of each part that has gathered ``max_changes`` batches. Only when the table may
+    have doubled is it all rewritten, into more parts.
 
     Every commit is atomic and carries a label. One whose label is already there is skipped and
-    returns False, which makes a replayed batch harmless. After ``max_changes`` batches of changes
-    the next merge writes a full copy again. Keys must not be null.
+    returns False, which makes a replayed batch harmless. Keys must not be null.
     """
 
     def __init__(
@@ -34,70 +44,117 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
+        located_by: Sequence[str] | None = None,
         max_changes: int = 16,
     ):
         self._batches = BatchFolder(spark, path)
-        self._schema = schema
+        self._stored_schema = f"{schema}, _serial BIGINT, _gone BOOLEAN"
+        self._located_by = list(located_by or keys)
         self._max_changes = max_changes
+        self._part_rows = int(spark.conf.get(PART_ROWS_SETTING, str(PART_ROWS)))
         self.keys = list(keys)
         self.columns = StructType.fromDDL(schema).names
 
     def labels(self) -> list[str]:
         """The labels of all commits, oldest first."""
-        return [commit.label for commit in self._commits()]
+        return [name.partition("-")[2] for name in self._batches.names()]
 
     def read(self) -> DataFrame:
         """The table as it is now; later commits do not change the returned frame."""
-        current = [commit.name for commit in self._current()]
-        rows = self._batches.read(self._schema, current[:1])
-        if len(current) < 2:
+        layout = self._layout()
+        rows = self._stored(layout.full, range(layout.parts)).select(*self.columns)
+        if not layout.changes:
             return rows
-        changes = self._batches.read(f"{self._schema}, _serial BIGINT, _gone BOOLEAN", current[1:])
-        if len(current) == 2:
-            return self._changed(rows, changes, changes)
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_serial"), "_gone")
-        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return self._changed(rows, changes, newest)
-
-    def replace(self, label: str, rows: DataFrame) -> bool:
-        """Make ``rows`` the whole table."""
-        return self._commit("full", label, rows.select(*self.columns))
+        changes = self._stored(layout.changes, range(layout.parts))
+        untouched = rows.join(changes, self.keys, "left_anti").select(*self.columns)
+        return untouched.union(self._newest(changes))
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with some row of ``wanted``, read from their parts alone.
+
+        ``wanted`` has key columns, among them all of ``located_by``. It is read twice.
+        """
+        layout = self._layout()
+        sizes = dict(wanted.groupBy(self._part(layout.parts)).count().collect())
+        stored = self._stored(layout.full, sizes).union(self._stored(layout.changes, sizes))
+        listed = broadcast_if_small(wanted, sum(sizes.values()))
+        rows = stored.join(listed, wanted.columns, "left_semi")
+        return self._newest(rows) if layout.changes else rows.select(*self.columns)
+
+    def replace(self, label: str, rows: DataFrame, size: int | None = None) -> bool:
+        """Make ``rows`` the whole table. Unless their rough ``size`` is given, they are counted."""
+        if label in self.labels():
+            return False
+        rows = rows.select(*self.columns)
+        if size is None:
+            size = (rows := written(rows)).count()
+        self._commit(label, _Layout(1 + size // self._part_rows, size), full=rows)
+        return True
 
     def merge(self, label: str, upserts: DataFrame, deletes: DataFrame | None = None) -> bool:
         """Remove the keys of ``deletes``, then insert or update ``upserts``, one row per key."""
-        current = self._current()
-        if not current:
+        if label in (labels := self.labels()) or not labels:
             return self.replace(label, upserts)
         changes = upserts.select(*self.columns, F.lit(False).alias("_gone"))
         if deletes is not None:
             gone = deletes.select(*self.keys, F.lit(True).alias("_gone"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        if len(current) > self._max_changes:
-            return self.replace(label, self._changed(self.read(), changes, changes))
-        serial = int(current[-1].serial) + 1
-        return self._commit("changes", label, changes.selectExpr("*", f"{serial}L AS _serial"))
+        layout, full = self._layout(), None
+        batches = Counter(part for parts in layout.changes.values() for part in parts)
+        if layout.rows_written > 2 * layout.parts * self._part_rows:
+            size = (full := self.read()).count()
+            layout = _Layout(1 + size // self._part_rows, size)
+        elif due := {part for part, count in batches.items() if count >= self._max_changes}:
+            stored = self._stored(layout.full, due).union(self._stored(layout.changes, due))
+            kept = (_without(commits, due) for commits in (layout.full, layout.changes))
+            layout, full = _Layout(layout.parts, layout.rows_written, *kept), self._newest(stored)
+        self._commit(label, layout, full=full, changes=changes)
+        return True
 
     def superseded(self) -> list[str]:
-        """The paths of the commits before the last full copy, which housekeeping may discard."""
-        commits = self._commits()
-        stale = commits[: len(commits) - len(self._current())]
-        return [f"{self._batches.path}/{commit.name}" for commit in stale]
+        """The paths of the commits that full copies have replaced, for housekeeping to discard."""
+        layout = self._layout()
+        used = {folder.partition("/")[0] for folder in layout.full | layout.changes}
+        stale, last_copy = set(self._batches.names()) - used, max(layout.full, default="")
+        return [f"{self._batches.path}/{name}" for name in sorted(stale) if name < last_copy]
 
-    def _changed(self, rows: DataFrame, changes: DataFrame, newest: DataFrame) -> DataFrame:
-        untouched = rows.join(changes, self.keys, "left_anti").select(*self.columns)
-        return untouched.union(newest.where("NOT _gone").select(*self.columns))
+    def _part(self, parts: int):
+        return F.pmod(F.xxhash64(*self._located_by), F.lit(parts)).alias("part")
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("-", 2)) for name in self._batches.names()]
+    def _layout(self) -> _Layout:
+        if not (names := self._batches.names()):
+            return _Layout()
+        return _Layout(**json.loads(self._batches.read_text(f"{names[-1]}/_layout.json")))
 
-    def _current(self) -> list[_Commit]:
-        commits = self._commits()
-        full = [place for place, commit in enumerate(commits) if commit.kind == "full"]
-        return commits[max(full, default=0) :]
+    def _stored(self, folders: dict[str, list[int]], wanted: Collection[int]) -> DataFrame:
+        names = [f"{name}/part={n}" for name, parts in folders.items() for n in parts if n in wanted]
+        return self._batches.read(self._stored_schema, names)
 
-    def _commit(self, kind: str, label: str, rows: DataFrame) -> bool:
-        commits = self._commits()
-        if any(commit.label == label for commit in commits):
-            return False
-        serial = int(commits[-1].serial) + 1 if commits else 0
-        return self._batches.append(_Commit(f"{serial:010d}", kind, label).name, rows)
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_serial"), "_gone")
+        aged = stored.withColumn("_age", F.row_number().over(newest_first))
+        return aged.where("_age = 1 AND _gone IS NOT TRUE").select(*self.columns)
+
+    def _commit(
+        self, label: str, kept: _Layout, full: DataFrame | None, changes: DataFrame | None = None
+    ) -> None:
+        serial = max((int(name.partition("-")[0]) + 1 for name in self._batches.names()), default=0)
+        name, layout, spark = f"{serial:010d}-{label}", asdict(kept), self._batches.spark
+        if changes is not None:
+            changes = changes.withColumn("_serial", F.lit(serial).cast("bigint"))
+        with self._batches.staged(name) as path:
+            for kind, rows in {"full": full, "changes": changes}.items():
+                if rows is None:
+                    continue
+                located = rows.select("*", self._part(kept.parts)).hint("rebalance", "part")
+                located.write.partitionBy("part").parquet(f"{path}/{kind}")
+                if made := Folder(spark, f"{path}/{kind}").names():
+                    layout[kind][f"{name}/{kind}"] = [int(n.removeprefix("part=")) for n in made]
+            if changes is not None:
+                added = spark.read.schema(self._stored_schema).parquet(f"{path}/changes")
+                layout["rows_written"] += added.count()
+            Folder(spark, path).write_text("_layout.json", json.dumps(layout))
+
+
+def _without(folders: dict[str, list[int]], dropped: set[int]) -> dict[str, list[int]]:
+    return {name: left for name, parts in folders.items() if (left := sorted({*parts} - dropped))}

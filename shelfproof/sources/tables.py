@@ -7,12 +7,13 @@ COPY_FIELDS = (
     "call_number BIGINT, circ_lib BIGINT, location BIGINT, circ_modifier STRING, barcode STRING, "
     "creator BIGINT, editor BIGINT, edit_date TIMESTAMP_NTZ, deleted BOOLEAN"
 )
+CALL_NUMBER_FIELDS = "record BIGINT, label STRING, deleted BOOLEAN"
+BIB_FIELDS = "marc STRING, deleted BOOLEAN, creator BIGINT, editor BIGINT, merged_to BIGINT"
+_STAMPS = "edit_date TIMESTAMP_NTZ, logged_at TIMESTAMP_NTZ"
 CATALOG_SCHEMAS = {
     "item_copy": f"id BIGINT, {COPY_FIELDS}",
-    "call_number": "id BIGINT, record BIGINT, label STRING, deleted BOOLEAN",
-    "record_entry": (
-        "id BIGINT, marc STRING, deleted BOOLEAN, creator BIGINT, editor BIGINT, merged_to BIGINT"
-    ),
+    "call_number": f"id BIGINT, {CALL_NUMBER_FIELDS}",
+    "record_entry": f"id BIGINT, {BIB_FIELDS}",
     "record_attr_flat": "id BIGINT, attr STRING, value STRING",
     "copy_location": "id BIGINT, name STRING",
     "usr": "id BIGINT, email STRING",
@@ -25,6 +26,14 @@ SCHEMAS = CATALOG_SCHEMAS | {
         "copy_ids ARRAY<STRING>"
     ),
     "copy_edits": f"edit_id BIGINT, copy_id BIGINT, {COPY_FIELDS}, logged_at TIMESTAMP_NTZ",
+    "call_number_edits": (
+        f"edit_id BIGINT, call_number_id BIGINT, {CALL_NUMBER_FIELDS}, editor BIGINT, {_STAMPS}"
+    ),
+    "bib_edits": f"edit_id BIGINT, bib_id BIGINT, {BIB_FIELDS}, formats ARRAY<STRING>, {_STAMPS}",
+    "shelf_checks": (
+        "check_id BIGINT, copy_id BIGINT, checker BIGINT, checked_at TIMESTAMP_NTZ, "
+        "seen_format STRING, fits_shelf BOOLEAN, fits_modifier BOOLEAN"
+    ),
 }
 
 

@@ -7,12 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfproof.dismissals.store import IgnoreStore
 from shelfproof.dismissals.submissions import accepted_entries
 from shelfproof.functions.times import slot_of
-from shelfproof.operators.joins import lookup
-from shelfproof.operators.lineage import broadcast_if_small, checkpoint
+from shelfproof.operators.intervals import events_within
+from shelfproof.operators.lineage import written
 from shelfproof.operators.suppression import FINDING_KEY
 from shelfproof.plans.audit import DEFAULT_CAP, WORKLIST_KEY, Audit
 from shelfproof.sources.folders import BatchFolder
-from shelfproof.sources.keyed_table import KeyedTable
 from shelfproof.streaming.job import StreamJob, committed_by
 
 
@@ -31,7 +30,11 @@ class SubmissionIngest(StreamJob):
 
 
 class LiveWorklists(StreamJob):
-    """Keeps each system's first findings per report current while dismissals close others."""
+    """Keeps each system's first findings per report current while dismissals close others.
+
+    Open findings are stored twice: by copy, to find those that a batch closes, and by worklist, to
+    find the next ones where a shown finding goes. Other worklists only count down.
+    """
 
     _FINDING = "report_name STRING, system_id BIGINT, copy_id BIGINT, bib_id BIGINT"
 
@@ -39,18 +42,12 @@ class LiveWorklists(StreamJob):
         super().__init__(audit.catalog.spark, folder)
         self._audit = audit
         self._cap = cap
-        self._backlog = KeyedTable(
-            self.spark,
-            f"{folder}/backlog",
-            f"{self._FINDING}, edit_date TIMESTAMP_NTZ",
-            FINDING_KEY,
-        )
-        self._worklists = KeyedTable(
-            self.spark,
-            f"{folder}/worklists",
-            f"{self._FINDING}, row_no BIGINT, remaining BIGINT",
-            FINDING_KEY,
-        )
+        by_worklist = [*WORKLIST_KEY, "copy_id"], WORKLIST_KEY
+        self._open = self._table("open", self._FINDING, FINDING_KEY, ["copy_id"])
+        dated = f"{self._FINDING}, edit_date TIMESTAMP_NTZ"
+        self._backlog = self._table("backlog", dated, *by_worklist)
+        ranked = f"{self._FINDING}, row_no BIGINT, remaining BIGINT"
+        self._worklists = self._table("worklists", ranked, *by_worklist)
 
     def result(self) -> DataFrame:
         worklists = self._worklists.read()
@@ -58,28 +55,31 @@ class LiveWorklists(StreamJob):
 
     def _writer(self, posts: DataFrame) -> DataStreamWriter:
         if not self._worklists.labels():
-            self._backlog.replace("start", self._audit.open_findings())
-            self._worklists.replace("start", self._heads(self._backlog.read()))
+            findings = written(self._audit.open_findings().select(*self._backlog.columns))
+            for table in (self._open, self._backlog):
+                table.replace("start", findings, size=findings.count())
+            sizes = findings.groupBy(*WORKLIST_KEY).agg(F.count("*").alias("remaining"))
+            heads = self._audit.capped(findings, self._cap)
+            self._worklists.replace("start", heads.join(sizes, WORKLIST_KEY))
         return committed_by(accepted_entries(posts).select(*FINDING_KEY), self._close)
 
     def _close(self, label: str, entries: DataFrame) -> bool:
-        """Rank again only the worklists that lose a finding.
-
-        The backlog is committed last, so a replayed batch finds the same findings to close.
-        """
-        backlog = self._backlog.read()
-        closed = checkpoint(backlog.join(entries.distinct(), FINDING_KEY, "left_semi"))
-        count = closed.count()
-        touched = broadcast_if_small(closed.select(*WORKLIST_KEY).distinct(), at_most=count)
-        gone = broadcast_if_small(closed.select(*FINDING_KEY), at_most=count)
-        still_open = lookup(backlog, touched, WORKLIST_KEY).join(gone, FINDING_KEY, "left_anti")
-        others = self._worklists.read().join(touched, WORKLIST_KEY, "left_anti")
-        self._worklists.replace(label, others.unionByName(self._heads(still_open)))
-        return self._backlog.merge(label, closed.limit(0), deletes=closed)
-
-    def _heads(self, findings: DataFrame) -> DataFrame:
-        sizes = findings.groupBy(*WORKLIST_KEY).agg(F.count("*").alias("remaining"))
-        return self._audit.capped(findings, self._cap).join(sizes, WORKLIST_KEY).drop("edit_date")
+        """The table by copy is committed last, so a replayed batch closes the same findings."""
+        closed = written(self._open.matching(entries))
+        shown = written(self._worklists.matching(closed.select(*WORKLIST_KEY)))
+        gone = written(shown.join(closed, FINDING_KEY, "left_semi"))
+        waiting = self._backlog.matching(gone.select(*WORKLIST_KEY))
+        ranked = self._audit.capped(waiting.join(closed, FINDING_KEY, "left_anti"), self._cap)
+        unmoved = shown.join(gone, WORKLIST_KEY, "left_anti").drop("remaining")
+        sizes = (
+            shown.where("row_no = 1")
+            .join(closed.groupBy(*WORKLIST_KEY).count(), WORKLIST_KEY)
+            .selectExpr(*WORKLIST_KEY, "remaining - count AS remaining")
+        )
+        heads = unmoved.unionByName(ranked.drop("edit_date")).join(sizes, WORKLIST_KEY)
+        self._worklists.merge(label, heads, deletes=gone)
+        self._backlog.merge(label, waiting.limit(0), deletes=closed)
+        return self._open.merge(label, closed.limit(0), deletes=closed)
 
 
 class DismissalActivity(StreamJob):
@@ -98,7 +98,7 @@ class DismissalActivity(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, days: int = 7):
         super().__init__(spark, folder)
         self._days = int(days)
-        self._counts = KeyedTable(spark, f"{folder}/activity", self._SCHEMA, self._KEY)
+        self._counts = self._table("activity", self._SCHEMA, self._KEY)
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -126,52 +126,55 @@ class EditsAfterDismissal(StreamJob):
     """Matches dismissals with edits of the same copy in the days that follow.
 
     A stream-stream join would keep all rows of a much-edited copy in one state partition. Here both
-    feeds go into one log, cut into time slots of ``days``. Each batch is joined to the neighbouring
-    slots of the log by an ordinary join, which adaptive execution can split.
+    feeds go into one log, stored by time slots of ``days``. A batch reads its own copies from the
+    slots next to its events, and is matched with them by rank, so no pair is formed in vain.
     """
 
     _MATCH = (
         "submission_id BIGINT, edit_id BIGINT, copy_id BIGINT, report_name STRING, "
         "received_at TIMESTAMP_NTZ, edit_date TIMESTAMP_NTZ, editor BIGINT"
     )
-    _DISMISSAL = ["submission_id", "copy_id", "report_name", "received_at"]
-    _EDIT = ["edit_id", "copy_id", "edit_date", "editor"]
+    _EVENT_KEY = ["copy_id", "is_edit", "serial"]
 
     def __init__(self, spark: SparkSession, folder: str, days: int = 7):
         super().__init__(spark, folder)
         self._span = f"INTERVAL {int(days)} DAYS"
-        self._log = BatchFolder(spark, f"{folder}/events")
+        schema = f"{self._MATCH}, is_edit BOOLEAN, serial BIGINT, slot BIGINT"
+        self._log = self._table("events", schema, ["slot", *self._EVENT_KEY], ["slot"])
         self._matches = BatchFolder(spark, f"{folder}/matches")
 
     def result(self) -> DataFrame:
         return self._matches.read(self._MATCH)
 
     def _writer(self, posts: DataFrame, edits: DataFrame) -> DataStreamWriter:
-        dismissed = accepted_entries(posts).select(*self._DISMISSAL)
-        edited = edits.where("edit_date IS NOT NULL").select(*self._EDIT)
-        events = (
-            dismissed.unionByName(edited, allowMissingColumns=True)
-            .dropDuplicates(["submission_id", "edit_id", "copy_id"])
-            .withColumn("slot", F.expr(slot_of("coalesce(received_at, edit_date)", self._span)))
+        dated = edits.where("edit_date IS NOT NULL")
+        events = accepted_entries(posts).unionByName(dated, allowMissingColumns=True)
+        events = events.selectExpr(
+            "*",
+            "edit_id IS NOT NULL AS is_edit",
+            "coalesce(edit_id, submission_id) AS serial",
+            f"{slot_of('coalesce(received_at, edit_date)', self._span)} AS slot",
         )
-        return committed_by(events, self._take_in)
+        distinct = events.select(*self._log.columns).dropDuplicates(self._EVENT_KEY)
+        return committed_by(distinct, self._take_in)
 
     def _take_in(self, label: str, events: DataFrame) -> bool:
-        logged_now = self._log.append(label, events.withColumn("batch", F.lit(label)))
-        schema = f"{self._MATCH}, slot BIGINT, batch STRING"
-        new = self._log.read(schema, [label])
-        # As literals, which the calendar keeps few, the slots let Parquet skip the rest of the log.
-        slots = new.selectExpr("explode(sequence(slot - 1, slot + 1)) AS slot").distinct().collect()
-        nearby = self._log.read(schema).where(F.col("slot").isin([row.slot for row in slots]))
-        earlier = nearby.where(F.col("batch") != label)
-        self._matches.append(label, self._pairs(new, nearby).union(self._pairs(earlier, new)))
-        return logged_now
-
-    def _pairs(self, dismissals: DataFrame, edits: DataFrame) -> DataFrame:
-        """The matches between the dismissals among some events and the edits among others."""
-        dismissed = dismissals.where("submission_id IS NOT NULL").selectExpr(
-            *self._DISMISSAL, "explode(array(slot, slot + 1)) AS slot"
+        """The log is committed last, so a replayed batch meets the same earlier events."""
+        new = written(events)
+        nearby = new.selectExpr("copy_id", "explode(array(slot, slot + IF(is_edit, -1, 1))) AS slot")
+        earlier = self._log.matching(nearby)
+        # New dismissals meet all edits on side 0, and earlier ones meet the new edits on side 1.
+        sided = new.selectExpr("*", "explode(IF(is_edit, array(0, 1), array(0))) AS side").union(
+            earlier.selectExpr("*", "IF(is_edit, 0, 1)")
+        )
+        keys = ["copy_id", "side"]
+        matches = events_within(
+            sided.where("NOT is_edit").select(*keys, "submission_id", "report_name", "received_at"),
+            sided.where("is_edit").select(*keys, "edit_id", "edit_date", "editor"),
+            keys,
+            start="received_at",
+            end=f"received_at + {self._span}",
+            time="edit_date",
         )
-        edited = edits.where("edit_id IS NOT NULL").select(*self._EDIT, "slot")
-        within = f"edit_date > received_at AND edit_date <= received_at + {self._span}"
-        return dismissed.join(edited, ["copy_id", "slot"]).where(within).drop("slot")
+        self._matches.append(label, matches.drop("side"))
+        return self._log.merge(label, new)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfproof.changes.batch_audit import BatchAudit, StockTable
 from shelfproof.changes.copy_table import latest_version
 from shelfproof.functions.times import slot_of
 from shelfproof.operators.joins import lookup, unseen
-from shelfproof.operators.lineage import checkpoint
+from shelfproof.operators.lineage import written
 from shelfproof.plans.audit import Audit
+from shelfproof.session import scratch_folder
 from shelfproof.sources.folders import BatchFolder
-from shelfproof.sources.keyed_table import KeyedTable
 from shelfproof.streaming.job import StreamJob, committed_by
 
 
@@ -27,7 +28,7 @@ class CopyStates(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._states = KeyedTable(spark, f"{folder}/copies", self._SCHEMA, ["copy_id"])
+        self._states = self._table("copies", self._SCHEMA, ["copy_id"])
 
     def result(self) -> DataFrame:
         return self._states.read()
@@ -63,11 +64,17 @@ class EditAlerts(StreamJob):
         return self._alerts.read(self._SCHEMA)
 
     def _writer(self, edits: DataFrame) -> DataStreamWriter:
-        return committed_by(edits, partial(self._alert, self._audit.prepared()))
+        audits = BatchAudit(self._audit)
+        stock = StockTable(self.spark, scratch_folder(self.spark, "stock"))
+        stock.load_export(audits.whole())
+        return committed_by(edits, partial(self._alert, audits, stock))
 
-    def _alert(self, audit: Audit, label: str, edits: DataFrame) -> bool:
+    def _alert(self, audits: BatchAudit, stock: StockTable, label: str, edits: DataFrame) -> bool:
         stored = self.result()
-        alerts = audit.open_findings(unseen(edits, stored, "edit_id"))
+        new = written(unseen(edits, stored, "edit_id"))
+        audit = audits.of(new, audits.shelves(new))
+        held = stock.matching(audit.interdependent_shelves().select("bib_id")).select("bib_id")
+        alerts = audit.open_findings(new, held)
         return self._alerts.append(label, alerts.select(*stored.columns).distinct())
 
 
@@ -76,53 +83,45 @@ class EditSessions(StreamJob):
 
     Spark's session windows need a watermark or emit every session on each batch, and they send all
     of a bulk loader's edits to one task. Here edits are first reduced to one span per user and slot
-    of the gap's length, inside which no session can end. Spans are merged with the stored sessions,
-    so a user has at most as many rows as the calendar has slots, and only the sessions that grow
-    are counted again.
+    of the gap's length, inside which no session can end. Spans are merged with the stored sessions
+    of their own days, and only the sessions that grow are counted again.
+
+    Edits are stored by day, and a session under every day on which an edit could extend it. So an
+    edit that comes years late reads the days of its own session and no others.
     """
 
     _LOG_SCHEMA = (
-        "editor BIGINT, slot BIGINT, edit_date TIMESTAMP_NTZ, copy_id BIGINT, deleted BOOLEAN"
+        "day BIGINT, editor BIGINT, edit_id BIGINT, slot BIGINT, edit_date TIMESTAMP_NTZ, "
+        "copy_id BIGINT, deleted BOOLEAN"
     )
     _KEY = ["editor", "session_start"]
     _SCHEMA = (
-        "editor BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, "
+        "day BIGINT, editor BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, "
         "edits BIGINT, copies BIGINT, deletions BIGINT"
     )
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
         super().__init__(spark, folder)
         self._gap = f"INTERVAL {int(gap_minutes)} MINUTES"
-        self._log = BatchFolder(spark, f"{folder}/edits")
-        self._sessions = KeyedTable(spark, f"{folder}/sessions", self._SCHEMA, self._KEY)
+        self._log = self._table("edits", self._LOG_SCHEMA, ["day", "editor", "edit_id"], ["day"])
+        self._sessions = self._table("sessions", self._SCHEMA, ["day", *self._KEY], ["day"])
 
     def result(self) -> DataFrame:
-        return self._sessions.read()
+        return self._sessions.read().where(f"day = {_day_of('session_start')}").drop("day")
 
     def _writer(self, edits: DataFrame) -> DataStreamWriter:
-        slot = f"{slot_of('edit_date', self._gap)} AS slot"
-        distinct = (
-            edits.dropna(subset=["editor", "edit_date"])
-            .selectExpr("edit_id", "editor", slot, "edit_date", "copy_id", "deleted")
-            .dropDuplicates(["edit_id"])
-        )
+        slot, day = f"{slot_of('edit_date', self._gap)} AS slot", f"{_day_of('edit_date')} AS day"
+        placed = edits.dropna(subset=["editor", "edit_date"]).selectExpr("*", slot, day)
+        distinct = placed.select(*self._log.columns).dropDuplicates(["edit_id"])
         return committed_by(distinct, self._take_in)
 
     def _take_in(self, label: str, edits: DataFrame) -> bool:
-        logged_now = self._log.append(label, edits)
-        self._extend(label, self._log.read(self._LOG_SCHEMA, [label]))
-        return logged_now
-
-    def _extend(self, label: str, new: DataFrame) -> None:
-        spans = checkpoint(self._growing_spans(new))
-        reopened = spans.where("NOT is_new")
+        """The log is committed last, so a replayed batch is counted with the same earlier edits."""
+        new = written(edits)
+        spans = written(self._growing_spans(new))
+        reopened = self._by_day(spans.where("NOT is_new"), "span_start", "span_end")
+        logged = self._log.matching(reopened.select("day", "editor")).union(new)
         first, last = (slot_of(time, self._gap) for time in ("span_start", "span_end"))
-        # Earlier edits are read only from the start of the oldest session that is reopened.
-        (oldest,) = reopened.selectExpr(f"min({first})").first()
-        logged = new
-        if oldest is not None:
-            since = self._log.read(self._LOG_SCHEMA).where(f"slot >= {oldest}")
-            logged = since.union(new.where(f"slot < {oldest}"))
         slots = spans.selectExpr(*self._KEY, f"explode(sequence({first}, {last})) AS slot")
         sessions = (
             lookup(logged, slots.distinct(), ["editor", "slot"])
@@ -134,17 +133,23 @@ class EditSessions(StreamJob):
                 F.expr("count_if(deleted) AS deletions"),
             )
         )
-        absorbed = reopened.selectExpr("editor", "span_start AS session_start")
-        self._sessions.merge(label, sessions, deletes=absorbed)
+        absorbed = reopened.selectExpr("day", "editor", "span_start AS session_start")
+        self._sessions.merge(label, self._by_day(sessions, "session_start", "session_end"), absorbed)
+        return self._log.merge(label, new)
+
+    def _by_day(self, spans: DataFrame, start: str, end: str) -> DataFrame:
+        """Each span once for every ``day`` within a gap of it."""
+        first, last = _day_of(f"({start} - {self._gap})"), _day_of(f"({end} + {self._gap})")
+        return spans.selectExpr("*", f"explode(sequence({first}, {last})) AS day")
 
     def _growing_spans(self, new: DataFrame) -> DataFrame:
         """The new spans and the stored sessions they touch, each with its ``session_start`` now."""
         arrived = new.groupBy("editor", "slot").agg(
             F.min("edit_date").alias("span_start"), F.max("edit_date").alias("span_end")
         )
-        stored = self.result().join(new.select("editor").distinct(), "editor", "left_semi")
+        stored = self._sessions.matching(new.select("day", "editor").distinct())
         spans = arrived.selectExpr("editor", "span_start", "span_end", "true AS is_new").union(
-            stored.selectExpr("editor", "session_start", "session_end", "false")
+            stored.selectExpr("editor", "session_start", "session_end", "false").distinct()
         )
         in_order = "PARTITION BY editor ORDER BY span_start, is_new"
         earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -155,3 +160,7 @@ class EditSessions(StreamJob):
             .selectExpr("*", "any(is_new) OVER (PARTITION BY editor, session_start) AS grows")
             .where("grows")
         )
+
+
+def _day_of(time: str) -> str:
+    return slot_of(time, "INTERVAL 1 DAY")

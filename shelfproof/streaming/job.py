@@ -1,12 +1,13 @@
 """What all stream jobs share: their sources, their checkpoint and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfproof.session import expect_hot_keys, set_defaults
+from shelfproof.sources.keyed_table import KeyedTable
 from shelfproof.sources.tables import SCHEMAS
 
 # State that is never evicted must not be held on the heap. A session's own choice comes first.
@@ -47,6 +48,11 @@ class StreamJob(ABC):
     def _writer(self, *feeds: DataFrame) -> DataStreamWriter:
         """The job's transformations and sink."""
 
+    def _table(
+        self, name: str, schema: str, keys: Sequence[str], located_by: Sequence[str] | None = None
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, located_by)
+
     def start(self, *feeds: DataFrame, every: str | None = "1 minute") -> StreamingQuery:
         """Process the feeds at the interval ``every``; with None, only what has arrived by now."""
         writer = self._writer(*feeds).option("checkpointLocation", f"{self.folder}/checkpoint")

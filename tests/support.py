@@ -186,6 +186,20 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def rows_opened():
+    """Note the number of rows in each file of a stored table that the block opens."""
+    read, sizes = BatchFolder.read, {}
+
+    def noting(folder, *arguments):
+        rows = read(folder, *arguments)
+        sizes.update({file: pq.read_metadata(file).num_rows for file in rows.inputFiles()})
+        return rows
+
+    with patch.object(BatchFolder, "read", noting):
+        yield sizes
+
+
 def lowest_connected(edges) -> dict[int, int]:
     """Each node that has a neighbour, with the lowest node it is connected to."""
     neighbours = defaultdict(set)

@@ -162,4 +162,40 @@ def tangled_tables(seed: int) -> Tables:
         if table in ("submissions", "copy_edits"):
             rows += draw.sample(rows, len(rows) // 5)
         draw.shuffle(rows)
+    _add_record_edits_and_checks(draw, tables)
     return tables
+
+
+def _add_record_edits_and_checks(draw: _Draws, tables: Tables) -> None:
+    for edit in range(90):
+        stamps = {"edit_id": edit, "edit_date": draw.maybe(draw.moment()), "logged_at": draw.moment()}
+        tables.add(
+            "bib_edits",
+            bib_id=draw.key(-1, 125, hot=5),
+            marc=draw.marc(),
+            deleted=draw.deleted(),
+            creator=draw.user(),
+            editor=draw.user(),
+            formats=draw.maybe(draw.choices(FORMATS, k=draw.choice([0, 1, 1, 2])), 0.4),
+            **stamps,
+        )
+        tables.add(
+            "call_number_edits",
+            call_number_id=draw.key(-1, 205, hot=5),
+            record=draw.maybe(draw.key(-1, 125, hot=5)),
+            label=draw.pick(LABELS),
+            deleted=draw.deleted(0.3),
+            **stamps,
+        )
+    for feed in ("bib_edits", "call_number_edits"):
+        tables.rows[feed] += draw.sample(tables.rows[feed], 15)
+    for check in range(600):
+        tables.add(
+            "shelf_checks",
+            check_id=check,
+            copy_id=draw.maybe(draw.key(0, 1220, hot=7)),
+            checked_at=draw.maybe(draw.moment(), 0.2),
+            seen_format=draw.maybe(draw.choice(FORMATS), 0.6),
+            fits_shelf=draw.maybe(draw.random() < 0.7, 0.3),
+            fits_modifier=draw.maybe(draw.random() < 0.8, 0.3),
+        )

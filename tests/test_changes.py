@@ -7,8 +7,18 @@ from shelfproof.changes import queries
 from shelfproof.changes.copy_table import CopyTable
 from shelfproof.changes.incremental import IncrementalFindings, batches_by_log_time
 from shelfproof.plans.rules import standard_rule
+from shelfproof.sources.keyed_table import PART_ROWS_SETTING
 from shelfproof.sources.tables import read_table
-from tests.support import EBOOK, Consortium, assert_rows, assert_same, expected, stop_at_commit
+from tests.support import (
+    EBOOK,
+    Consortium,
+    assert_rows,
+    assert_same,
+    expected,
+    rows_opened,
+    settings,
+    stop_at_commit,
+)
 
 DAY = [datetime(2026, 1, 1) + timedelta(days=day) for day in range(6)]
 
@@ -89,6 +99,16 @@ def test_a_stopped_batch_can_be_repeated_after_another(spark, tmp_path):
     assert_rows(findings.read().select("copy_id"), [(copy,)])
 
 
+def test_one_edit_reads_a_small_share_of_the_stored_tables(spark, sample, tmp_path):
+    with settings(spark, {PART_ROWS_SETTING: "400"}):
+        findings = IncrementalFindings(Audit.from_folder(spark, sample), tmp_path)
+    edit = read_table(spark, sample, "copy_edits").orderBy("edit_date", ascending=False).limit(1)
+    with rows_opened() as opened:
+        findings.apply("one", edit)
+    assert 0 < sum(opened.values()) < read_table(spark, sample, "item_copy").count() / 5
+    assert len(list(tmp_path.glob("copies/*-one/*/part=*"))) == 1
+
+
 def test_episodes_name_who_opened_and_closed_them(spark, tmp_path):
     tables = Consortium()
     copy = tables.copy()

@@ -33,15 +33,32 @@ def final_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def test_all_reports_share_one_scan_of_the_marc_text_and_stay_in_the_jvm(spark, sample):
-    plan = final_plan(queries.cap_per_system(spark, sample))
+def test_all_reports_share_one_scan_of_each_table_and_stay_in_the_jvm(spark, sample):
+    audit = Audit.from_folder(spark, sample)
+    plan = final_plan(audit.matches(audit.catalog.copies))
+    plan += final_plan(queries.cap_per_system(spark, sample))
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
-    assert sum("marc" in columns for columns in scans) == 1
+    for column in ("marc#", "label#", "circ_modifier#", "record#"):
+        assert sum(column in columns for columns in scans) == 1
     assert not any("barcode" in columns or "email" in columns for columns in scans)
     assert not re.search("Python|Arrow|CartesianProduct|NestedLoop", plan)
     assert re.search(r"WindowGroupLimit .* 15, Partial", plan)
 
 
+def test_the_whole_catalog_goes_through_eight_shuffles_if_nothing_is_broadcast(spark, sample):
+    audit = Audit.from_folder(spark, sample)
+    with settings(spark, NOTHING_IS_SMALL):
+        assert final_plan(audit.matches(audit.catalog.copies)).count("Exchange hash") == 8
+        read_afterwards = "".join(audit.findings().inputFiles())
+    assert not re.search("item_copy|call_number|record_", read_afterwards)
+
+
+def test_a_few_copies_are_audited_against_their_own_shelves_alone(spark, sample):
+    audit = Audit.from_folder(spark, sample)
+    few = audit.catalog.copies.where("copy_id % 100 = 0")
+    assert 0 < audit.around(few, few.count()).shelves.count() <= few.count()
+
+
 def test_a_single_report_filters_at_the_scans_and_reads_no_marc(spark, sample):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(queries.dvd_mismatch(spark, sample))
@@ -79,7 +96,9 @@ def test_a_hot_bib_call_number_and_user_are_each_split(spark, tmp_path):
         return checkpoint(ids.selectExpr("id", *large[name]).toDF(*small.table(name).columns))
 
     with settings(spark, NOTHING_IS_SMALL):
-        plan = final_plan(Audit(Catalog(table)).open_findings().selectExpr("sum(copy_id)"))
+        audit = Audit(Catalog(table))
+        steps = audit.matches(audit.catalog.copies), audit.open_findings()
+        plan = "".join(final_plan(rows.selectExpr("sum(copy_id)")) for rows in steps)
     split = set(re.findall(r"skew=true\) \[_(\w+)_key", plan))
     assert split >= {"bib_id", "call_number", "creator"}
 

@@ -6,11 +6,20 @@ import pytest
 from shelfproof.catalog import Catalog
 from shelfproof.operators.queries import holdings_join
 from shelfproof.sources.folders import BatchFolder, OutputFolder
-from shelfproof.sources.keyed_table import KeyedTable
+from shelfproof.sources.keyed_table import PART_ROWS_SETTING, KeyedTable
 from shelfproof.sources.queries import catalog_snapshot
 from shelfproof.sources.snapshot import SnapshotStore
 from shelfproof.sources.tables import CATALOG_SCHEMAS, InvalidTable, table_path
-from tests.support import Consortium, arrow_table, assert_rows, assert_same, expected, frame, stored
+from tests.support import (
+    Consortium,
+    arrow_table,
+    assert_rows,
+    assert_same,
+    expected,
+    frame,
+    settings,
+    stored,
+)
 
 PAIRS = "id BIGINT, value STRING"
 
@@ -48,6 +57,29 @@ def test_a_keyed_table_behaves_like_a_dict_across_compaction(spark, tmp_path):
     assert [Path(path).name[-1] for path in table.superseded()] == ["0", "1", "2"]
 
 
+def test_a_small_batch_reads_and_rewrites_only_its_own_part(spark, tmp_path):
+    with settings(spark, {PART_ROWS_SETTING: "100"}):
+        table = KeyedTable(spark, tmp_path, PAIRS, ["id"], max_changes=1)
+    table.replace("start", spark.range(1000).selectExpr("id", "'old' AS value"))
+    for value in ("new", "newer"):
+        table.merge(value, frame(spark, PAIRS, [(7, value)]))
+    found = table.matching(frame(spark, "id BIGINT", [(7,)]))
+    assert_rows(found, [(7, "newer")])
+    (own,) = {Path(file).parent.name for file in found.inputFiles()}
+    assert len(list(tmp_path.glob("*-start/full/part=*"))) == 11
+    assert [path.name for path in tmp_path.glob("*-newer/full/part=*")] == [own]
+    assert table.read().where("value = 'old'").count() == 999
+
+
+def test_a_growing_table_gets_more_parts(spark, tmp_path):
+    with settings(spark, {PART_ROWS_SETTING: "100"}):
+        table = KeyedTable(spark, tmp_path, "id BIGINT", ["id"])
+    for label, (low, high) in enumerate([(0, 1), (1, 500), (499, 501)]):
+        table.merge(str(label), spark.range(low, high))
+    assert len(list(tmp_path.glob("*-2/full/part=*"))) == 6
+    assert_rows(table.matching(spark.range(1000)), spark.range(501).collect())
+
+
 def test_a_snapshot_holds_every_row_unchanged(spark, tangled, tmp_path):
     store = SnapshotStore(spark, tmp_path)
     assert store.take_from_folder(tangled) == store.latest()

@@ -1,12 +1,14 @@
 """Each stream job gets its feeds in several shuffled files, and is stopped and restarted."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from shelfproof import Audit
 from shelfproof.dismissals.store import IgnoreStore
+from shelfproof.sources.keyed_table import PART_ROWS_SETTING, KeyedTable
 from shelfproof.sources.tables import SCHEMAS
 from shelfproof.streaming.dismissals import (
     DismissalActivity,
@@ -24,6 +26,8 @@ from tests.support import (
     assert_rows,
     assert_same,
     expected,
+    rows_opened,
+    settings,
     stop_at_commit,
     stored,
 )
@@ -61,13 +65,15 @@ def deliver(spark, folder, table, *files):
     inbox.mkdir(exist_ok=True)
     for rows in files:
         name = f"{len(list(inbox.iterdir()))}.parquet"
-        pq.write_table(arrow_table(SCHEMAS[table], rows), inbox / name)
+        pq.write_table(arrow_table(SCHEMAS[table], rows), folder / name)
+        (folder / name).rename(inbox / name)
     return read_feed(spark, inbox, table, files_per_batch=1)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_stops_lose_and_repeat_nothing(spark, tangled, tmp_path, name):
+def test_stops_and_compactions_lose_and_repeat_nothing(spark, tangled, tmp_path, monkeypatch, name):
     make, tables = JOBS[name]
+    monkeypatch.setattr("shelfproof.streaming.job.KeyedTable", partial(KeyedTable, max_changes=1))
 
     def run(*thirds):
         feeds = [
@@ -84,6 +90,33 @@ def test_stops_lose_and_repeat_nothing(spark, tangled, tmp_path, name):
     assert_same(run(2), expected(tangled, name))
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["worklist_stream", "edits_after_dismissal_stream", "edit_alerts_stream", "edit_sessions_stream"],
+)
+def test_one_late_row_does_not_read_the_whole_history(spark, tmp_path, name):
+    make, feeds = JOBS[name]
+    tables = Consortium()
+    for week in range(300):
+        copy, when = tables.copy("MUSIC"), NOON + timedelta(weeks=week)
+        tables.edit(copy, when, location=None)
+        tables.rows[POSTS].append((week, when, "dvd_mismatch", "10", [str(copy)]))
+    history = {feed: list(tables.rows[feed]) for feed in feeds}
+    late = {POSTS: (999, NOON, "music_mismatch", "10", [str(copy)]), EDITS: tables.edit(copy, NOON)}
+    with settings(spark, {PART_ROWS_SETTING: "20"}):
+        job = make(spark, tmp_path / "job", tables.write(tmp_path / "catalog"))
+        streams = [deliver(spark, tmp_path, feed, history[feed]) for feed in feeds]
+        running = job.start(*streams, every="1 second")
+        try:
+            running.processAllAvailable()
+            with rows_opened() as opened:
+                deliver(spark, tmp_path, feeds[-1], [late[feeds[-1]]])
+                running.processAllAvailable()
+        finally:
+            running.stop()
+    assert 0 < sum(opened.values()) < 100
+
+
 def test_a_late_edit_joins_two_sessions(spark, tmp_path):
     def edit(minutes, copy):
         when = NOON + timedelta(minutes=minutes)
