@@ -1,9 +1,10 @@
 """Reports that users write in Spark SQL and drop into a folder.
 
-A report is one query over the catalog tables, ``ignore_list`` and ``holdings``. It returns
-``copy_id``, either ``circ_lib`` or a ``system_id`` of its own, and whatever else it wants shown.
-Its name and the cap are bound as values, to ``:report_name`` and ``:cap`` or to two ``?`` in that
-order. The split by system, suppression and the cap are then applied for it.
+A report is one query. It can read every table and column of the source, ``ignore_list``, the flat
+``holdings``, and ``unit_ancestors`` (``unit_id``, ``depth``, ``ancestor_id``). It returns ``copy_id``
+or, if it is on bibs, just ``bib_id``; either ``circ_lib`` or a ``system_id`` of its own; and whatever
+else it wants shown. Its name and the cap are bound as values, to ``:report_name`` and ``:cap`` or to
+two ``?`` in that order. The split by system, suppression and the cap are then applied for it.
 """
 
 import re
@@ -18,15 +19,23 @@ from pyspark.sql import functions as F
 
 from shelfproof.catalog import Catalog
 from shelfproof.functions.text import quoted
+from shelfproof.operators.hierarchy import unit_ancestors
 from shelfproof.operators.holdings import flat_holdings
 from shelfproof.operators.ordering import first_per_group
 from shelfproof.operators.suppression import drop_suppressed
 from shelfproof.plans.audit import WORKLIST_KEY
-from shelfproof.sources.tables import CATALOG_SCHEMAS
 
 EXAMPLE_REPORTS = Path(__file__).with_name("example_reports")
+# What ``:cap`` stands for in a run without a cap: the largest limit that Spark takes.
+NO_CAP = 2**31 - 1
 
 _SUPPLIED = ("report_name", "system_name", "system_shortname", "row_no")
+# Comments, then the other tokens of a query as far as quoting goes.
+_TOKENS = re.compile(
+    r"""--[^\n]*|/\*.*?\*/
+    |(\br'[^']*'|\br"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|\S)""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
 
 
 @dataclass(frozen=True)
@@ -37,42 +46,55 @@ class SqlReport:
     sql: str
 
     def run(self, catalog: Catalog, ignore: DataFrame, cap: int | None) -> DataFrame:
-        """The open findings; with a ``cap``, each system's lowest copy ids, with ``row_no``."""
-        rows = self._query(catalog, ignore, cap)
+        """The open findings; with a ``cap``, each system's lowest ids, numbered in ``row_no``.
+
+        Dismissals name copies, so none applies to a report on bibs.
+        """
+        rows = self._query(catalog, ignore, NO_CAP if cap is None else cap)
         own = [quoted(column) for column in rows.columns if column != "system_id"]
         if "system_id" not in rows.columns:
             rows = catalog.with_system(rows)
         rows = rows.where("system_id IS NOT NULL").withColumn("report_name", F.lit(self.name))
-        rows = drop_suppressed(rows, ignore).select(*WORKLIST_KEY, *own)
+        on_copies = "copy_id" in rows.columns
+        rows = (drop_suppressed(rows, ignore) if on_copies else rows).select(*WORKLIST_KEY, *own)
         if cap is None:
             return rows
-        # The whole row breaks ties, in case the report lists a copy more than once.
-        return first_per_group(rows, WORKLIST_KEY, ["copy_id", *own], cap, "row_no")
+        # The whole row breaks ties, in case the report lists an id more than once.
+        order = ["copy_id" if on_copies else "bib_id", *own]
+        return first_per_group(rows, WORKLIST_KEY, order, cap, "row_no")
 
-    def _query(self, catalog: Catalog, ignore: DataFrame, cap: int | None) -> DataFrame:
+    def _query(self, catalog: Catalog, ignore: DataFrame, cap: int) -> DataFrame:
         """The report as a subquery, so that it can only read and leaves no views behind."""
         mentioned = set(re.findall(r"\w+", self.sql.lower()))
-        tables = {"ignore_list": ignore}
-        tables |= {name: catalog.table(name) for name in CATALOG_SCHEMAS if name in mentioned}
+        tables = catalog.source_tables(mentioned) | {"ignore_list": ignore}
         if "holdings" in mentioned:
             tables["holdings"] = flat_holdings(catalog)
-        named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-        body = self.sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+        if "unit_ancestors" in mentioned:
+            tables["unit_ancestors"] = unit_ancestors(catalog.table("org_unit"), catalog.root_id)
+        named = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{table_{name}}})" for name in tables)
+        bound = {f"table_{name}": rows for name, rows in tables.items()}
+        body = _without_final_semicolon(self.sql).replace("{", "{{").replace("}", "}}")
         query = f"WITH {named} SELECT * FROM (\n{body}\n)"
         try:
-            rows = catalog.spark.sql(query, {"report_name": self.name, "cap": cap}, **tables)
+            rows = catalog.spark.sql(query, {"report_name": self.name, "cap": cap}, **bound)
         except AnalysisException as error:
             if error.getCondition() != "UNBOUND_SQL_PARAMETER" or "?" not in self.sql:
                 raise
-            rows = catalog.spark.sql(query, [self.name, cap], **tables)
+            rows = catalog.spark.sql(query, [self.name, cap], **bound)
         columns = [column.lower() for column in rows.columns]
-        if "copy_id" not in columns or {"circ_lib", "system_id"}.isdisjoint(columns):
-            raise ValueError(f"report {self.name} must return copy_id, and circ_lib or system_id")
+        if {"copy_id", "bib_id"}.isdisjoint(columns) or {"circ_lib", "system_id"}.isdisjoint(columns):
+            needed = "copy_id or bib_id, and circ_lib or system_id"
+            raise ValueError(f"report {self.name} must return {needed}")
         if len(set(columns)) < len(columns):
             raise ValueError(f"report {self.name} returns two columns of the same name")
         return rows.toDF(*columns).drop(*_SUPPLIED)
 
 
+def _without_final_semicolon(sql: str) -> str:
+    tokens = [token for token in _TOKENS.finditer(sql) if token[1]]
+    return sql[: tokens[-1].start()] if tokens and tokens[-1][1] == ";" else sql
+
+
 def load_reports(folder: str | Path) -> list[SqlReport]:
     """The ``*.sql`` files of a local folder, each named by its file name up to the first dot."""
     if not Path(folder).is_dir():

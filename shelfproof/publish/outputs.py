@@ -1,7 +1,6 @@
 """Findings stored with one folder per system and report, as Parquet, CSV or JSON lines."""
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType

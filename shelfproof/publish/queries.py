@@ -8,8 +8,8 @@ from shelfproof.functions.text import report_title
 from shelfproof.operators.joins import lookup
 from shelfproof.operators.lineage import checkpoint
 from shelfproof.operators.suppression import FINDING_KEY
-from shelfproof.plans.audit import WORKLIST_KEY, Audit
-from shelfproof.plans.custom import EXAMPLE_REPORTS, load_reports
+from shelfproof.plans.audit import DEFAULT_CAP, WORKLIST_KEY, Audit
+from shelfproof.plans.custom import EXAMPLE_REPORTS, combine_reports, load_reports
 from shelfproof.plans.details import shown_columns, with_details
 from shelfproof.publish.links import LinkPaths, links_of
 from shelfproof.publish.outputs import read_findings, write_findings
@@ -90,17 +90,35 @@ def custom_sql_reports(
     spark: SparkSession, data_dir: str, reports_folder: str = EXAMPLE_REPORTS
 ) -> DataFrame:
     """Run and store every SQL report in a folder, by default the two shipped as examples."""
-    catalog = Catalog.from_folder(spark, data_dir)
-    ignore = read_table(spark, data_dir, "ignore_list")
-    shown = worklists(catalog, ignore, rules=(), sql_reports=load_reports(reports_folder)).rows
-    folder = scratch_folder(spark, "custom-reports")
-    write_findings(shown, folder)
     title = f"{report_title('report_name')} AS title"
-    return read_findings(spark, folder, shown.schema).selectExpr(
+    return _stored_reports(spark, data_dir, reports_folder, DEFAULT_CAP).selectExpr(
         "report_name", title, "system_id", "row_no", "copy_id", "circ_lib"
     )
 
 
+def custom_bib_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run and publish the two example reports whose rows are bibs, with their pages and indexes."""
+    reports = load_reports(EXAMPLE_REPORTS / "on_bibs")
+    catalog, ignore = Catalog.from_folder(spark, data_dir), table_path(data_dir, "ignore_list")
+    shown = run_audit(catalog, ignore, scratch_folder(spark, "audit"), rules=(), sql_reports=reports)
+    return shown.select(*WORKLIST_KEY, "row_no", "bib_id", "copies", "branches")
+
+
+def custom_reports_any_table(spark: SparkSession, data_dir: str, cap: int | None = None) -> DataFrame:
+    """Run and store the two example reports that read shelf checks and call number edits."""
+    stored = _stored_reports(spark, data_dir, EXAMPLE_REPORTS / "on_other_tables", cap)
+    own = ["failed_checks", "last_failed_at", "edits", "last_edited_at"]
+    return stored.select(*WORKLIST_KEY, "copy_id", "circ_lib", *own)
+
+
+def _stored_reports(spark: SparkSession, data_dir: str, reports: str, cap: int | None) -> DataFrame:
+    audit, folder = Audit.from_folder(spark, data_dir), scratch_folder(spark, "custom-reports")
+    results = [report.run(audit.catalog, audit.ignore, cap) for report in load_reports(reports)]
+    findings = checkpoint(combine_reports(results))
+    write_findings(findings, folder)
+    return read_findings(spark, folder, findings.schema)
+
+
 def entity_links(spark: SparkSession, data_dir: str, paths: LinkPaths = LinkPaths()) -> DataFrame:
     """The link behind every id and email address of every open finding."""
     audit = Audit.from_folder(spark, data_dir)

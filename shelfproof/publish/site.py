@@ -12,7 +12,7 @@ from string import Formatter
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfproof.functions.text import html_escaped, literal, quoted, report_title
+from shelfproof.functions.text import html_escaped, literal, one_of, quoted, report_title
 from shelfproof.plans.audit import WORKLIST_KEY
 from shelfproof.publish.links import LinkPaths
 from shelfproof.sources.folders import OutputFolder
@@ -27,19 +27,16 @@ _DOCUMENT = (
     '<!DOCTYPE html>\n<html lang="en"><head><meta charset="utf-8"><title>{title}</title>'
     "<style>{style}</style></head>\n<body>{body}</body></html>"
 )
-_REPORT = (
-    '<h1>{heading}</h1><h2>{title}</h2><p><a href="index.html">All reports</a></p>\n'
+_REPORT = '<h1>{heading}</h1><h2>{title}</h2><p><a href="index.html">All reports</a></p>\n{table}'
+_FORM = (
     '<form method="post" action="{action}">'
     '<input type="hidden" name="reportName" value="{report}">'
-    '<input type="hidden" name="systemID" value="{system}">\n'
-    "<table><thead><tr><th>#</th><th>Ignore</th>{header}</tr></thead>\n"
-    "<tbody>{rows}</tbody></table>"
+    '<input type="hidden" name="systemID" value="{system}">\n{table}'
     '<button type="submit">Leave the ticked copies out of later runs</button></form>'
 )
-_FINDING = (
-    '<tr><td>{number}</td><td><input type="checkbox" name="copyID[]" value="{copy}"></td>'
-    "{cells}</tr>\n"
-)
+_TABLE = "<table><thead><tr><th>#</th>{ignore}{header}</tr></thead>\n<tbody>{rows}</tbody></table>"
+_FINDING = "<tr><td>{number}</td>{checkbox}{cells}</tr>\n"
+_CHECKBOX = '<td><input type="checkbox" name="copyID[]" value="{copy}"></td>'
 _SYSTEM_INDEX = '<h1>{heading}</h1><p><a href="../index.html">All systems</a></p>\n<ul>{links}</ul>'
 _ROOT_INDEX = "<h1>Catalog audit</h1>\n<ul>{links}</ul>"
 _LINK = '<a href="{url}">{text}</a>'
@@ -73,6 +70,8 @@ class Site:
         self._columns = columns
         self._systems = _with_folders(systems)
         self._options = options
+        # Only copies can be dismissed, so a report on bibs has no form.
+        self._on_copies = one_of("report_name", [r for r in columns if "copy_id" in columns[r]])
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -83,17 +82,26 @@ class Site:
             F.expr("listagg(_row) WITHIN GROUP (ORDER BY row_no) AS rows"),
         )
         title = report_title("report_name")
+        table = _filled(
+            _TABLE,
+            ignore=f"IF({self._on_copies}, '<th>Ignore</th>', '')",
+            header=self._per_column(lambda name: literal(f"<th>{html.escape(name)}</th>")),
+            rows="rows",
+        )
+        form = _filled(
+            _FORM,
+            action=html_escaped(literal(self._options.form_action)),
+            report=html_escaped("report_name"),
+            system="STRING(system_id)",
+            table="_table",
+        )
         body = _filled(
             _REPORT,
             heading=html_escaped("system_name"),
             title=html_escaped(title),
-            action=html_escaped(literal(self._options.form_action)),
-            report=html_escaped("report_name"),
-            system="STRING(system_id)",
-            header=self._per_column(lambda name: literal(f"<th>{html.escape(name)}</th>")),
-            rows="rows",
+            table=f"IF({self._on_copies}, {form}, _table)",
         )
-        return tables.selectExpr(
+        return tables.withColumn("_table", F.expr(table)).selectExpr(
             *WORKLIST_KEY,
             "concat(_folder, '/', report_name, '.html') AS path",
             "system_name AS heading",
@@ -153,10 +161,11 @@ class Site:
         """The findings with their ``_row`` of the table. Each kind of cell is built only once."""
         names = dict.fromkeys(name for names in self._columns.values() for name in names)
         cell = {name: f"_cell_{place}" for place, name in enumerate(names)}
+        copy = _text_of("copy_id") if "copy_id" in names else "''"
         row = _filled(
             _FINDING,
             number="STRING(row_no)",
-            copy=_text_of("copy_id"),
+            checkbox=f"IF({self._on_copies}, {_filled(_CHECKBOX, copy=copy)}, '')",
             cells=self._per_column(cell.get),
         )
         return (

@@ -1,8 +1,12 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shelfproof import Audit
 from shelfproof.plans.custom import SqlReport, load_reports
+from shelfproof.plans.queries import sql_report
 from shelfproof.publish.run import run_audit
+from shelfproof.sources.tables import table_path
 from tests.support import NORTH, NORTH_BRANCH, SOUTH, Consortium, assert_rows
 
 
@@ -31,6 +35,38 @@ def test_a_report_may_choose_the_system_and_take_its_values_by_position(audit):
     assert_rows(rows, [("last", SOUTH, 3, "last", 1)])
 
 
+@pytest.mark.parametrize("cap, copies", [(None, [1, 2, 3]), (2, [1, 2])])
+def test_the_cap_can_be_a_limit_and_comments_can_follow_the_end(spark, audit, cap, copies):
+    sql = """SELECT id AS copy_id, circ_lib, '; --' || r'\\' AS note FROM item_copy
+        ORDER BY id LIMIT :cap; -- that's all;
+        /* really; */"""
+    rows = sql_report(spark, audit.catalog.folder, SqlReport("limited", sql), cap)
+    assert_rows(rows.select("copy_id", "note"), [(copy, "; --\\") for copy in copies])
+
+
+def test_a_report_reads_undeclared_tables_and_columns(spark, tmp_path):
+    tables = Consortium()
+    copy = tables.copy()
+    folder = tables.write(tmp_path)
+    priced = pq.read_table(table_path(folder, "item_copy")).append_column("price_band", [[3]])
+    pq.write_table(priced, table_path(folder, "item_copy"))
+    pq.write_table(pa.table({"price_band": [3], "euros": [25]}), table_path(folder, "Prices"))
+    sql = "SELECT id AS copy_id, circ_lib, euros FROM item_copy JOIN prices USING (price_band)"
+    rows = sql_report(spark, folder, SqlReport("dear", sql))
+    assert_rows(rows, [("dear", NORTH, copy, NORTH_BRANCH, 25)])
+
+
+def test_a_report_on_bibs_is_published_with_links_and_without_a_form(audit, tmp_path):
+    sql = """SELECT DISTINCT ancestor_id AS system_id, bib_id
+        FROM holdings JOIN unit_ancestors ON unit_id = circ_lib AND depth = 1"""
+    reports = [SqlReport("titles", sql)]
+    shown = run_audit(audit.catalog, tmp_path / "ignore", tmp_path, 2, (), reports).collect()
+    page = (tmp_path / "site" / "NORTH" / "titles.html").read_text()
+    assert len(shown) == 2 and all(f'/record/{row.bib_id}"' in page for row in shown)
+    assert "<form" not in page and "Ignore" not in page
+    assert "titles.html" in (tmp_path / "site" / "NORTH" / "index.html").read_text()
+
+
 @pytest.mark.parametrize(
     "sql, complaint",
     [
