@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfproof.analytics import causes, estimates, summaries, tuning, worklists
+from shelfproof.analytics import accuracy, causes, estimates, summaries, tuning, worklists
 from shelfproof.catalog import Catalog
 from shelfproof.plans.audit import Audit
 from shelfproof.plans.rules import standard_rule
@@ -120,3 +120,9 @@ def frequent_label_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
 def cue_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that reliably point to a format, as candidates for new keywords."""
     return tuning.telling_words(Catalog.from_folder(spark, data_dir))
+
+
+def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each report is right and how much it misses, by what staff saw at the shelf."""
+    checks = read_table(spark, data_dir, "shelf_checks")
+    return accuracy.report_accuracy(Audit.from_folder(spark, data_dir), checks)

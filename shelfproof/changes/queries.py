@@ -1,12 +1,22 @@
 """The change-feed jobs, run on a folder of tables."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfproof.catalog import Catalog
+from shelfproof.changes.backfill import daily_backlogs
 from shelfproof.changes.copy_table import CopyTable
 from shelfproof.changes.episodes import episodes
 from shelfproof.changes.history import periods, with_period_at
-from shelfproof.changes.incremental import IncrementalFindings, batches_by_log_time, effect_of_edits
+from shelfproof.changes.incremental import (
+    IncrementalFindings,
+    batches_by_log_time,
+    effect_of_edits,
+    log_time_spans,
+)
+from shelfproof.changes.live_catalog import LiveCatalog
+from shelfproof.changes.versions import read_edits
 from shelfproof.dismissals.submissions import dismissals
 from shelfproof.operators.lineage import written
 from shelfproof.plans.audit import Audit
@@ -61,6 +71,22 @@ def findings_incremental(spark: SparkSession, data_dir: str, batches: int = 4) -
     return table.read()
 
 
+def findings_follow_record_edits(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Store the catalog and its findings, and keep both current through edits of every kind."""
+    catalog = LiveCatalog(Audit.from_folder(spark, data_dir), scratch_folder(spark, "catalog"))
+    feeds = read_edits(spark, data_dir)
+    stamps = reduce(DataFrame.union, (feed.select("logged_at") for feed in feeds.values()))
+    for label, within in log_time_spans(stamps, batches):
+        catalog.apply(label, {kind: feed.where(within) for kind, feed in feeds.items()})
+    return catalog.findings()
+
+
+def audit_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's backlog per report and system, and whether it shrank by fixing or by dismissing."""
+    posts = read_table(spark, data_dir, "submissions")
+    return daily_backlogs(Audit.from_folder(spark, data_dir), read_edits(spark, data_dir), posts)
+
+
 def finding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each mismatch of an edited copy began and ended, and by whose edit."""
     return episodes(Audit.from_folder(spark, data_dir), read_table(spark, data_dir, "copy_edits"))
