@@ -4,8 +4,9 @@ import re
 import tempfile
 import uuid
 import warnings
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -50,6 +51,17 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return unset
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``set_defaults``, but only for the length of a block."""
+    unset = set_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def expect_hot_keys(spark: SparkSession) -> None:
     """Fill in the session's unset skew settings, and warn if it still cannot split a hot key."""
     set_defaults(spark, SKEW_SETTINGS)

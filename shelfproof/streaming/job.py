@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfproof.session import expect_hot_keys, set_defaults
+from shelfproof.session import expect_hot_keys, with_defaults
 from shelfproof.sources.keyed_table import KeyedTable
 from shelfproof.sources.tables import SCHEMAS
 
@@ -58,12 +58,8 @@ class StreamJob(ABC):
         writer = self._writer(*feeds).option("checkpointLocation", f"{self.folder}/checkpoint")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         expect_hot_keys(self.spark)
-        unset = set_defaults(self.spark, _STATE_SETTINGS)
-        try:
+        with with_defaults(self.spark, _STATE_SETTINGS):
             return writer.trigger(**trigger).start()
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
 
     def catch_up(self, *feeds: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and give the result."""
