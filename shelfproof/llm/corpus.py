@@ -80,7 +80,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int | None) -
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either are no examples, and a
     repeated row counts once. Ids are drawn by their hash, so the sample does not depend on the
-    partitioning. With ``per_label`` None, all labelled documents are returned. The result is stored.
+    partitioning. With ``per_label`` None, all labelled documents are taken. The result is stored.
     """
     known = labels.select(doc_id(), "label").dropna().distinct()
     if per_label is None:

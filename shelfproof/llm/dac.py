@@ -68,7 +68,8 @@ class DacFile:
         magic, self._n_documents, n_levels = struct.unpack(_HEADER, self._read(0, _HEADER_BYTES))
         if magic != MAGIC:
             raise ValueError("not a file of directly addressable codes")
-        shapes = list(struct.iter_unpack(_LEVEL, self._read(_HEADER_BYTES, n_levels * _LEVEL_BYTES)))
+        levels = self._read(_HEADER_BYTES, n_levels * _LEVEL_BYTES)
+        shapes = list(struct.iter_unpack(_LEVEL, levels))
         self.widths, self.size = [width for width, _ in shapes], shapes[0][1]
         self._documents_at = _HEADER_BYTES + n_levels * _LEVEL_BYTES
         self._sections, chunks_at = [], self._documents_at + self._n_documents * DOCUMENT.itemsize

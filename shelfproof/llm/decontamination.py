@@ -118,11 +118,11 @@ def window_sizes(item_lengths: Iterable[int], matching: Matching) -> tuple[list[
 
 
 def _candidates(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """The ``words`` from each ``start`` of a document that lines up with a close ``item`` window."""
+    """The ``words`` from each ``start`` of a document that lines up with a close ``item``."""
     lengths = items.selectExpr(f"least(size(words), {matching.longest_window + matching.stride})")
     sizes, stride = window_sizes((row[0] for row in lengths.distinct().collect()), matching)
-    own_size = F.array_max(F.filter(F.lit(sizes), lambda size: size <= F.size("words") - stride + 1))
-    of_items = window_fingerprints(items, sizes, 1).where(F.col("size") == own_size)
+    fitting = F.filter(F.lit(sizes), lambda size: size <= F.size("words") - stride + 1)
+    of_items = window_fingerprints(items, sizes, 1).where(F.col("size") == F.array_max(fitting))
     index = written(
         hamming_blocks(of_items, matching.radius).selectExpr(
             "block", "item", "size(words) AS length", "start AS lead", "fingerprint AS wanted"
@@ -138,7 +138,8 @@ def _candidates(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFr
         )
         first = "greatest(start - lead, 0)"
         span = f"slice(words, {first} + 1, length + least(start - lead, 0))"
-        return written(close.selectExpr("key", "item", f"{first} start", f"{span} words").distinct())
+        spans = close.selectExpr("key", "item", f"{first} AS start", f"{span} AS words")
+        return written(spans.distinct())
 
     found = reduce(DataFrame.union, map(matches, range(n_parts)))
     return found.withColumn("pair", F.xxhash64("item", "words"))
@@ -151,7 +152,8 @@ def _similarities(spans: DataFrame, items: DataFrame, shingle_words: int) -> Dat
     starts = f"sequence(0, greatest(size(words) - {shingle_words}, 0))"
     shingles = f"explode(transform({starts}, i -> xxhash64({shingle}))) AS shingle"
     of_items = items.selectExpr("item", shingles)
-    weights = of_items.groupBy("shingle").agg(F.expr(f"log1p({n_items} / count(DISTINCT item)) AS weight"))
+    rarity = F.expr(f"log1p({n_items} / count(DISTINCT item)) AS weight")
+    weights = of_items.groupBy("shingle").agg(rarity)
     pairs = lookup(spans, items.toDF("item", "item_words"), "item")
     sides = pairs.selectExpr("pair", "stack(2, true, words, false, item_words) AS (in_span, words)")
     counted = (

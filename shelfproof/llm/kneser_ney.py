@@ -132,7 +132,8 @@ class KneserNey:
         shares, parts = dict.fromkeys(scales, root.pop("shares")), []
         if stems:
             scaled = stems.table.selectExpr("stem", "words", *each("{scale} AS scale_{m}"))
-            shares = scaled.selectExpr(*each("nvl(sum(scale_{m} * (words + 1)), 0) + 1 {m}")).first()
+            totals = each("nvl(sum(scale_{m} * (words + 1)), 0) + 1 AS {m}")
+            shares = scaled.selectExpr(*totals).first()
             parts.append(scaled.selectExpr("~stem", "words", *each("ln(scale_{m})")))
             grams = lookup(grams, scaled, "stem")
         lowest = {m: (F.col(f"scale_{m}") if stems else F.lit(1)) / shares[m] for m in scales}

@@ -131,7 +131,8 @@ def fit_filters(
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of every whole text."""
-    return docs.select("doc_id", filters.identify("text").alias("found")).select("doc_id", "found.*")
+    found = docs.select("doc_id", filters.identify("text").alias("found"))
+    return found.select("doc_id", "found.*")
 
 
 def keep_identified(
@@ -176,8 +177,8 @@ def _letter_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return points[kept], sum_each(kept, lengths, np.int64), has_letter
 
 
-def _ngram_hashes(points: np.ndarray, lengths: np.ndarray, orders: Sequence[int]) -> Iterator[tuple]:
-    """For each order, the signed hashes of the n-grams that lie within a text, and their numbers."""
+def _ngram_hashes(points: np.ndarray, lengths: np.ndarray, orders: Sequence[int]) -> Iterator:
+    """For each order, the signed hashes of the n-grams within each text, and their numbers."""
     hashes, whole = np.zeros(len(points), np.uint64), np.ones(len(points), bool)
     ends = offsets(lengths)[1:]
     for order in range(1, max(orders) + 1):

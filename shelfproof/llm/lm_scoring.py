@@ -95,13 +95,15 @@ class Vocabulary:
                 rank = pc.index_in(distinct, frequent["token"]).fill_null(len(frequent)).to_numpy()
                 symbols = np.where(rank < n_own, SHARED_SYMBOLS + rank, _shared_symbols(distinct))
                 rare = (rank == len(frequent))[codes]
-                added = {
+                columns = {
+                    "doc_id": batch["doc_id"],
+                    "held_out": batch["held_out"],
                     "n_tokens": lengths,
                     "symbols": to_binaries(symbols.astype(np.uint16)[codes], lengths),
                     "log_counts": sum_each(log_counts[rank][codes], lengths),
                     "rare": to_lists(distinct.take(codes[rare]), sum_each(rare, lengths, np.int64)),
                 }
-                yield pa.record_batch({name: batch[name] for name in ("doc_id", "held_out")} | added)
+                yield pa.record_batch(columns)
 
         schema = """doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, symbols BINARY,
             log_counts DOUBLE, rare ARRAY<STRING>"""
@@ -153,7 +155,8 @@ def expected_counts(encoded: DataFrame, model: Hmm) -> Hmm:
     def count_partition(batches: Batches) -> Batches:
         current, totals = Hmm(*shared.value), np.zeros(shape)
         for batch in _by_length(batches):
-            totals += np.vstack(current.expected_counts(*from_binaries(batch["symbols"], np.uint16)))
+            sequences = from_binaries(batch["symbols"], np.uint16)
+            totals += np.vstack(current.expected_counts(*sequences))
         lines = np.flatnonzero(totals.any(axis=1))
         columns = np.ascontiguousarray(totals[lines].T, np.float32)
         yield pa.record_batch([lines, *columns], ["line", *states])
@@ -175,7 +178,8 @@ def score(encoded: DataFrame, vocabulary: Vocabulary, model: Hmm) -> DataFrame:
 
     def forward(batches: Batches) -> Batches:
         for batch in _by_length(batches):
-            found = Hmm(*shared.value).log10_likelihoods(*from_binaries(batch["symbols"], np.uint16))
+            sequences = from_binaries(batch["symbols"], np.uint16)
+            found = Hmm(*shared.value).log10_likelihoods(*sequences)
             yield batch.drop_columns("symbols").append_column("log_paths", pa.array(found))
 
     schema = f"{encoded.drop('rare', 'symbols').schema.toDDL()}, log_paths DOUBLE"
@@ -239,7 +243,7 @@ def _first_guess(encoded: DataFrame, unigram: np.ndarray, states: int) -> Hmm:
             seen = np.bincount(np.frombuffer(raw, np.uint16), minlength=common.stop)
             yield pa.record_batch({"shares": pa.array([seen[common] / seen.sum()])})
 
-    hashed = encoded.where("n_tokens >= 50").selectExpr("symbols", "xxhash64(doc_id, symbols) AS draw")
+    hashed = encoded.where("n_tokens >= 50").selectExpr("symbols", "xxhash64(doc_id, symbols) draw")
     few = hashed.where(F.col("draw") % max(1, hashed.count() // (2 * _SEED_DOCS)) == 0)
     seeds = few.orderBy("draw").limit(_SEED_DOCS).mapInArrow(profile, "shares ARRAY<DOUBLE>")
     random = np.random.default_rng(0)

@@ -65,7 +65,7 @@ def hamming_links(points: DataFrame, radius: int, shard_size: int = SHARD_SIZE)
     total, tasks = points.count(), shuffle_tasks(points.sparkSession)
     shard_size = min(shard_size, max(_SMALLEST_SHARD, total // tasks))
     one_in = max(1, shard_size // _SAMPLED_PER_SHARD, -(-total // MAX_SAMPLE))
-    drawn = points.where(F.xxhash64("fingerprint") % one_in == 0).toArrow()
+    drawn = points.where(F.xxhash64("fingerprint") % one_in == 0).limit(MAX_SAMPLE).toArrow()
     sample = np.sort(_unsigned(drawn["fingerprint"]))
     trees = [ShardTree(sample, half, radius, max(1, shard_size // one_in)) for half in HALVES]
 

@@ -23,13 +23,13 @@ _UNREAD = {
     for tag in "button iframe noscript script select style svg template textarea title".split()
 }
 # The open elements that a start tag ends.
-_ENDED_BY = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
+_ENDED_BY = dict(li="li", dd="dd dt", dt="dd dt", td="td th", th="td th", tr="td th tr")
 # Tags, and words of classes, ids and roles, with which pages mark what is not their article.
 _FURNITURE = frozenset(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer form masthead menu modal nav "
-    "navbar navigation newsletter notice popup promo related replies reply share sidebar social "
-    "sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies dialog footer form masthead menu "
+    "modal nav navbar navigation newsletter notice popup promo related replies reply share "
+    "sidebar social sponsor sponsored subscribe widget".split()
 )
 
 _MARKUP = re.compile(

@@ -22,7 +22,7 @@ def trusted_model(trusted: DataFrame, order: int = 3) -> KneserNey:
 def perplexity_filter(
     docs: DataFrame, model: KneserNey, quantile: float = 0.9, replicated: int = REPLICATED_NGRAMS
 ) -> DataFrame:
-    """``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, the language's ``threshold`` and ``kept``.
+    """``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, its language's ``threshold``, ``kept``.
 
     The threshold is the ``quantile`` over all documents of the language, rounded up by at most 0.1%
     so that it comes from a histogram; documents that tie with it are kept. Null is a language of

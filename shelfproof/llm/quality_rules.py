@@ -155,7 +155,8 @@ def _split(rows: DataFrame, *carried: str) -> DataFrame:
 
 
 def _class_counts() -> str:
-    counts = ["n_chars - word_chars", "word_chars - length(marks)", *map(_count_marks, _MARK_CLASSES)]
+    spaces, small_letters = "n_chars - word_chars", "word_chars - length(marks)"
+    counts = [spaces, small_letters, *map(_count_marks, _MARK_CLASSES)]
     return f"array({', '.join(counts)}) AS classes"
 
 
@@ -164,7 +165,7 @@ def _count_marks(characters: str) -> str:
 
 
 def _with_repeats(rows: DataFrame, width: int) -> DataFrame:
-    """Replace the hashed ``windows`` by ``n_repeat_words``. Sorting puts equal ones side by side."""
+    """Replace the hashed ``windows`` by ``n_repeat_words``. Sorting brings equal ones together."""
     placed = "transform(windows, (hash, start) -> named_struct('hash', hash, 'start', start))"
     all_differ = "size(array_distinct(windows)) = size(windows)"
     by_hash = f"IF({all_differ}, array(), sort_array({placed})) AS sorted"

@@ -21,7 +21,7 @@ TRUSTED_DOCUMENTS = 3000
 
 
 def markov_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's log10 probability under a hidden Markov model of nine tenths of the corpus."""
+    """Each document's log10 probability under a hidden Markov model of nine tenths of them."""
     return hmm_scores(read_corpus(spark, sf_dir), held_out(10))
 
 
@@ -33,8 +33,8 @@ def perplexity_quality(
     The model learns from at most ``trusted_documents`` of those labelled good; None takes all.
     """
     docs = read_corpus(spark, sf_dir)
-    good = read_corpus(spark, sf_dir, "labels").where("quality = 1")
-    trusted = labelled_sample(docs, good.selectExpr("doc_id", "quality AS label"), trusted_documents)
+    labels = read_corpus(spark, sf_dir, "labels").selectExpr("doc_id", "quality AS label")
+    trusted = labelled_sample(docs, labels.where("label = 1"), trusted_documents)
     return perplexity_filter(docs, trusted_model(trusted))
 
 
@@ -71,7 +71,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def divergence_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's quality measures, and its verdict against the whole corpus of its language."""
+    """Each document's quality measures, and its verdict against all text of its language."""
     docs = read_corpus(spark, sf_dir)
     return quality_signals(docs, language_references(docs))
 

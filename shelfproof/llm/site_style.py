@@ -82,7 +82,8 @@ def main_text(
     def extract(sites: pa.Array, sources: pa.Array, known: pa.Array) -> pa.Array:
         def texts() -> Iterator[str]:
             for tree, entries in zip(_trees(sites, sources), known):
-                rates = {e["node"]: (e["presentation"], e["content"]) for e in entries.as_py() or ()}
+                listed = entries.as_py() or ()
+                rates = {row["node"]: (row["presentation"], row["content"]) for row in listed}
                 yield _pruned_text(tree, rates, threshold, trust_markup)
 
         return pa.array(texts(), pa.string(), size=len(sites))

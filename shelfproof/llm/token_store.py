@@ -24,7 +24,7 @@ from shelfproof.operators.lineage import broadcast_if_small, written
 from shelfproof.session import shuffle_tasks
 from shelfproof.sources.folders import Folder
 
-_FILES = "task INT, file STRING, n_docs BIGINT, n_tokens BIGINT, start_in_task BIGINT"
+_FILES = "task BIGINT, file STRING, n_docs BIGINT, n_tokens BIGINT, start_in_task BIGINT"
 _MANIFEST = "file STRING, n_docs BIGINT, n_tokens BIGINT, start BIGINT"
 _DECODED_AT_ONCE = 1 << 18
 _BUCKET_TOKENS = 1 << 20
@@ -67,8 +67,8 @@ class TokenStore:
             for documents, ids in _gathered(tokenized(batches), file_tokens):
                 name = f"{task:06d}-{start:012d}-{uuid.uuid4().hex}.dac"
                 _write_file(uri, name, encode(documents, ids))
-                listed = [pa.array([task], pa.int32()), [name], [len(documents)], [len(ids)], [start]]
-                yield pa.record_batch(listed, ["task", "file", "n_docs", "n_tokens", "start_in_task"])
+                sizes = {"n_docs": len(documents), "n_tokens": len(ids), "start_in_task": start}
+                yield pa.RecordBatch.from_pylist([{"task": task, "file": name} | sizes])
                 start += len(ids)
 
         tasks, order = shuffle_tasks(self.spark), ["doc_id", F.xxhash64("text")]

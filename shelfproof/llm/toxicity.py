@@ -92,7 +92,7 @@ def class_models(examples: DataFrame, order: int = 2) -> KneserNey:
 
 
 def _with_share(counts: DataFrame) -> DataFrame:
-    """Turn ``hits`` of ``seen`` into the toxic ``share``, which is ``backoff`` short of evidence."""
+    """Turn ``hits`` of ``seen`` into the toxic ``share``, or short of evidence ``backoff``."""
     low, high = (
         f"backoff * {ratio}D / (backoff * {ratio}D + 1 - backoff)"
         for ratio in (1 / MIN_ODDS_RATIO, MIN_ODDS_RATIO)

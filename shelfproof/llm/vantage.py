@@ -2,8 +2,8 @@
 
 A node splits its points by their distance to a vantage point. By the triangle inequality, two
 points within ``reach`` of each other differ by at most ``reach`` in that distance. So if the inner
-side overlaps the boundary by ``reach``, every close pair is together on one side, and no pair across
-the sides needs testing.
+side overlaps the boundary by ``reach``, every close pair is together on one side, and no pair
+across the sides needs testing.
 
 Random fingerprints all lie about 32 bits from any vantage point, so an overlap of three bits holds
 almost a third of them. But a pair within three bits is within one bit on one half of the

@@ -1,8 +1,8 @@
 """SimHash fingerprints of sliding word windows, in Spark SQL alone.
 
 A fingerprint bit is the majority of that bit over the window's word hashes. All 64 tallies are kept
-at once in bit planes, plane k holding bit k of each, and are added to with carry-save adders. A word
-costs about five integer operations, and windows that start together share their tallies.
+at once in bit planes, plane k holding bit k of each, and are added to with carry-save adders. A
+word costs about five integer operations, and windows that start together share their tallies.
 """
 
 from collections.abc import Sequence

@@ -97,7 +97,8 @@ def id_list(raw: bytes) -> list[int]:
 
 def in_order(rows) -> list[tuple]:
     """Rows in an order that nulls and rounding errors do not upset."""
-    return sorted(
-        map(tuple, rows),
-        key=lambda row: [f"{value:.4g}" if isinstance(value, float) else str(value) for value in row],
-    )
+
+    def rounded(row) -> list[str]:
+        return [f"{value:.4g}" if isinstance(value, float) else str(value) for value in row]
+
+    return sorted(map(tuple, rows), key=rounded)

@@ -57,7 +57,8 @@ def test_fingerprints_within_the_radius_share_a_block(spark, radius):
     draw, original = random.Random(0), 0x9E3779B97F4A7C15
     flips = [0, *(sum(1 << bit for bit in draw.sample(range(64), radius)) for _ in range(3000))]
     rows = [(number, 9, signed(original ^ bits)) for number, bits in enumerate([*flips, 2**64 - 1])]
-    blocks = hamming_blocks(frame(spark, "id BIGINT, size BIGINT, fingerprint BIGINT", rows), radius)
+    windows = frame(spark, "id BIGINT, size BIGINT, fingerprint BIGINT", rows)
+    blocks = hamming_blocks(windows, radius)
     met = blocks.join(blocks.where("id = 0"), "block", "left_semi").select("id").distinct()
     assert_rows(met, [(number,) for number in range(len(flips))])
 
@@ -82,7 +83,8 @@ def test_copies_are_found_at_any_place_with_their_exact_similarity(spark):
     edited = items[150].split()
     edited[10] = edited[140] = "changed"
     scrambled = " ".join(random.Random(0).sample(items[14].split(), 14))
-    rows += [(100, " ".join(edited), None), (101, " ".join(edited[:90]), None), (102, scrambled, None)]
+    rows += [(100, " ".join(edited), None), (101, " ".join(edited[:90]), None)]
+    rows.append((102, scrambled, None))
 
     def shingles(text):
         return Counter(zip(*(terms(text)[skip:] for skip in range(5))))

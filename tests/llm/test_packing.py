@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfproof.llm import queries
 from shelfproof.llm.linear_grouping import best_fit, equal_groups, plan_sequences
@@ -85,7 +86,7 @@ def test_documents_come_back_whole_from_their_sequences(spark):
 
 
 def test_equal_rows_get_their_own_slots_and_keep_their_columns(spark):
-    pieces = with_clashing_columns(spark.range(999)).selectExpr("* EXCEPT (id, length)", "3L length")
+    pieces = with_clashing_columns(spark.range(999)).drop("id").withColumn("length", F.lit(3))
     placed = pack(pieces, 10).collect()
     assert_gapless(placed, 10)
     assert len({row.sequence_id for row in placed}) == 333

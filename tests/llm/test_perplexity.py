@@ -27,7 +27,8 @@ class TextbookModel:
                 self.after[gram[:-1]][gram[-1]] = count
             n, found = Counter(counts.values()), [0]
             if all(n[k] for k in (1, 2, 3, 4)):
-                found = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)]
+                ratio = n[1] / (n[1] + 2 * n[2])
+                found = [k - (k + 1) * ratio * n[k + 1] / n[k] for k in (1, 2, 3)]
             self.discounts[order] = [0, *(found if min(found) > 0 else FALLBACK_DISCOUNTS)]
             counts = Counter(gram[1:] for gram in counts)
         self.sums = {
@@ -69,7 +70,7 @@ def test_the_textbook_model_is_a_distribution():
 def test_perplexities_and_thresholds_are_exact_whatever_is_broadcast(spark, model, replicated):
     textbook, rows = TextbookModel({text for _, text, _ in TRUSTED}), corpus(30) + ODD_ROWS
     found = perplexity_filter(documents(spark, rows), model, 0.75, replicated).collect()
-    wanted = [(key, lang, len(trigrams(text)), textbook.perplexity(text)) for key, text, lang in rows]
+    wanted = [(key, lang, len(trigrams(t)), textbook.perplexity(t)) for key, t, lang in rows]
     for got, expected in zip(in_order(found), in_order(wanted), strict=True):
         assert got[:4] == pytest.approx(expected)
     for row in found:
@@ -96,7 +97,7 @@ def test_what_is_rejected_is_mostly_labelled_poor(spark, sample):
 
 def test_a_sample_is_bounded_per_label_and_keeps_rare_labels_whole(spark):
     docs = spark.range(5000).selectExpr("id AS doc_id", "string(id) AS text")
-    labels = docs.selectExpr("doc_id", "CASE WHEN doc_id < 20 THEN 1 WHEN doc_id > 99 THEN 0 END label")
+    labels = docs.selectExpr("doc_id", "IF(doc_id < 20, 1, IF(doc_id > 99, 0, NULL)) AS label")
     drawn = labelled_sample(docs, labels.union(labels), 200).toPandas().groupby("label").weight
     assert drawn.size()[1] == drawn.sum()[1] == 20
     assert 180 <= drawn.size()[0] <= 200 and drawn.sum()[0] == pytest.approx(4900, rel=0.2)

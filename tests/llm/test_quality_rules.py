@@ -40,7 +40,8 @@ def char_class(char: str) -> str:
 
 def plain_distance(a: Counter, b: Counter) -> float:
     shares = [(a[key] / a.total(), b[key] / b.total()) for key in a | b]
-    return math.sqrt(sum(x * math.log2(2 * x / (p + q)) for p, q in shares for x in (p, q) if x) / 2)
+    terms = (x * math.log2(2 * x / (p + q)) for p, q in shares for x in (p, q) if x)
+    return math.sqrt(sum(terms) / 2)
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +51,8 @@ def references(spark):
 
 def test_measures_equal_a_plain_count(spark, references):
     unique = [f"w{n}" for n in range(40)]
-    texts = ["a a a a a", "a a a a a a", "a b c d e x a b c d e f b c d e f", "ab c d e f a bc d e f"]
+    texts = ["a a a a a", "a a a a a a", "a b c d e x a b c d e f b c d e f"]
+    texts.append("ab c d e f a bc d e f")
     texts += [" ".join([*"abcde", *unique[:n], *"abcde"]) for n in (39, 40)]
     rows = ODD_ROWS + [(n, text, "north") for n, text in enumerate(texts)]
     found = quality_signals(documents(spark, rows), references)
@@ -79,7 +81,8 @@ def test_junk_goes_while_short_and_unreferenced_texts_stay_unchanged(spark, refe
     junk = [" | ".join(words), "### ".join(words), " ".join(words).upper(), prose(5, 200, "east")]
     good = [*corpus(30)[60:], *ODD_ROWS[-6:], (700, prose(6, 12, "east"), "north")]
     good += [(701, junk[0], None), (702, junk[0], "rare")]
-    docs = documents(spark, good + ODD_ROWS[:6] + [(n, text, "north") for n, text in enumerate(junk)])
+    bad = ODD_ROWS[:6] + [(n, text, "north") for n, text in enumerate(junk)]
+    docs = documents(spark, good + bad)
     kept = keep_prose(docs, references)
     assert_rows(kept, documents(spark, good).collect())
     plan = kept._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

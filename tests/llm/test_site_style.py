@@ -41,7 +41,8 @@ def test_importance_is_the_entropy_over_distinct_pages(spark):
 def test_the_tree_alone_removes_what_a_site_repeats(spark):
     notice = prose("notice", 200)
     layout = (
-        '<div class="x"><div><a href="/{n}">next story {n}</a></div><div>{notice}<div>{n}</div></div>'
+        '<div class="x"><div><a href="/{n}">next story {n}</a></div>'
+        "<div>{notice}<div>{n}</div></div>"
         "<div><h1>Title {n}</h1><p>{body}</p><p>Said on every page.</p></div></div>Small print"
     )
     rows, wanted = [], []
@@ -56,7 +57,8 @@ def test_the_tree_alone_removes_what_a_site_repeats(spark):
 
 def test_odd_pages_and_declared_furniture(spark):
     lone = """<body class="has-sidebar"><form><header><h1>Site</h1></header><nav>menu</nav>
-        <div id="cookie-notice">notice</div><article><header><h1><a href="/">Title 😀</a></h1></header>
+        <div id="cookie-notice">notice</div>
+        <article><header><h1><a href="/">Title 😀</a></h1></header>
         <p>one<div class="ad">buy</div><p hidden>no<p class="lead">two</article><aside>side</aside>
         <section class="comments"><article><p>a long comment</article></section>
         <form>Name<button>Go</button></form><footer>foot</footer></form>"""

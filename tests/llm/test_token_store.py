@@ -22,7 +22,9 @@ def in_memory(ids) -> bytes:
     return b"".join(dac.encode(np.zeros(0, dac.DOCUMENT), np.array(ids, np.uint32)))
 
 
-@pytest.mark.parametrize("name, by_piece", [(DEFAULT_TOKENIZER, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_piece", [(DEFAULT_TOKENIZER, True), ("byte_bpe_50k.json", False)]
+)
 def test_the_encoder_gives_the_tokenizers_own_ids(name, by_piece):
     encoder = Encoder(Path(tokenizer_path(name)).read_text(encoding="utf-8"))
     assert encoder.by_piece == by_piece

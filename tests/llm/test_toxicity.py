@@ -32,7 +32,8 @@ ROWS = [(key, insulting(text) if key % 7 == 0 else text, lang) for key, text, la
 def classifier(spark):
     marks = [(key, int(key % 7 == 0)) for key in range(200)]
     odd = [(0, 1), (None, 1), (201, None), (-5, 1), (9001, 0), (9010, 0)]
-    return ToxicityClassifier.fit(documents(spark, ROWS + ODD_ROWS), labels(spark, marks + odd), 100)
+    docs = documents(spark, ROWS + ODD_ROWS)
+    return ToxicityClassifier.fit(docs, labels(spark, marks + odd), per_class=100)
 
 
 def test_unlabelled_documents_are_told_apart_and_odd_ones_scored(spark, classifier):
