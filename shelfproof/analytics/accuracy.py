@@ -34,7 +34,7 @@ def checked_copies(catalog: Catalog, checks: DataFrame) -> DataFrame:
 
 
 def report_accuracy(audit: Audit, checks: DataFrame) -> DataFrame:
-    """Precision, recall and dismissed faults on the checked copies, per report and for any report."""
+    """Precision, recall and dismissed faults on the checked copies, per report and overall."""
     copies = written(checked_copies(audit.catalog, checks))
     checked, faulty = copies.selectExpr("count(*)", "count_if(faulty)").first()
     names = f"explode(array(report_name, '{ANY_REPORT}')) AS report_name"

@@ -45,7 +45,7 @@ class Catalog:
         return catalog
 
     def source_tables(self, names: Collection[str]) -> dict[str, DataFrame]:
-        """Those of the lower-case ``names`` that the source has, with their undeclared columns too."""
+        """Those of the lower-case ``names`` that the source has, undeclared columns included."""
         if self.folder is None:
             return {name: self.table(name) for name in CATALOG_SCHEMAS if name in names}
         entries = Folder(self.spark, self.folder).names()

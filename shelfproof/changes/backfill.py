@@ -109,8 +109,8 @@ def _findings(audit: Audit, versions: Versions) -> DataFrame:
         "days AS label_days",
     )
     audit = audit.using(audit.shelves_of(labels, flags).where("label_days & bib_days != 0"))
-    matches = audit.matches(versions["item_copy"].selectExpr("id AS copy_id", *COPY_COLUMNS, "days"))
-    matches = matches.withColumn("days", F.expr("days & label_days & bib_days"))
+    copies = versions["item_copy"].selectExpr("id AS copy_id", *COPY_COLUMNS, "days")
+    matches = audit.matches(copies).withColumn("days", F.expr("days & label_days & bib_days"))
     matches = written(matches.where("days != 0"))
     stocking = matches.where(f"{audit.watched or 'false'} AND {STOCKS_BIB}")
     held = stocking.groupBy("bib_id").agg(F.expr("bit_or(days) AS held_days"))

@@ -63,14 +63,14 @@ def _stored(rows: DataFrame, size: int, *keys: str) -> KeyedTable:
 
 
 def stock_changes(copies: DataFrame, shelves: DataFrame, change: str = "1") -> DataFrame:
-    """``bib_id`` and ``change`` as its ``stock``, for each live copy on a live one of ``shelves``."""
+    """``bib_id`` and ``change`` as its ``stock``, per live copy on a live one of ``shelves``."""
     live = shelves.where("NOT call_number_deleted")
     stocked = lookup(copies.where("NOT deleted"), live, "call_number")
     return stocked.selectExpr("bib_id", f"BIGINT({change}) AS stock")
 
 
 class StockTable(KeyedTable):
-    """How many live copies on live call numbers each watched bib has. It is held if there are any."""
+    """How many live copies on live call numbers each watched bib has: held, if any."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, "bib_id BIGINT, stock BIGINT", ["bib_id"])

@@ -72,13 +72,14 @@ class IncrementalFindings:
         """Insert, update and delete the findings that a batch of edits changes.
 
         The edits that take effect are recorded first, and each table then commits them under the
-        label, the copy table last. A batch that a stop left unfinished is completed before any other.
+        label, the copy table last. A batch that a stop left unfinished is completed first.
         """
         recorded = self._winners.names()
         if recorded:
             self._finish(recorded[-1])
         if all(name.partition("-")[2] != label for name in recorded):
-            self._winners.append(name := f"{len(recorded):010d}-{label}", self._copies.winners(edits))
+            name = f"{len(recorded):010d}-{label}"
+            self._winners.append(name, self._copies.winners(edits))
             self._finish(name)
 
     def _finish(self, name: str) -> None:
@@ -100,12 +101,12 @@ class IncrementalFindings:
         found = self._audits.of(affected, shelves).findings(affected, held)
         self._findings.merge(label, found, self._findings.matching(affected.select("copy_id")))
         joined, left = (lookup(rows, watched, "call_number") for rows in (winners, beaten))
-        merges = [(self._members, joined, left), (self._stock, stock.where("stock != before"), None)]
+        merges = [(self._members, joined, left), (self._stock, stock.where("stock != before"))]
         concurrently(winners.sparkSession, lambda step: step[0].merge(label, *step[1:]), merges)
         self._copies.merge(label, winners)
 
     def _stock_after(self, winners: DataFrame, beaten: DataFrame, watched: DataFrame) -> DataFrame:
-        """The ``stock`` of each bib of the ``watched`` shelves after the batch, and ``before`` it."""
+        """The ``stock`` of each bib of the ``watched`` shelves after the batch and ``before``."""
         moves = stock_changes(winners, watched).union(stock_changes(beaten, watched, "-1"))
         stored = self._stock.matching(watched.select("bib_id")).selectExpr("*", "stock AS before")
         by_bib = stored.union(moves.selectExpr("*", "0L")).groupBy("bib_id")

@@ -104,10 +104,10 @@ class LiveCatalog:
             visited = visited.selectExpr("record", "record AS former")
             near = visited.union(labels.select("record", "former"))
             near = self._fetch("record_entry", near, "record", "former")
-            catalog = self._audit.catalog.replacing(record_entry=near)
-            formats = self._fetch("formats", near, "id").selectExpr("id bib_id", "explode(formats) format")
-            watched = self._audit.bib_flags(catalog.bibs, formats).where(self._audit.watched)
-            bibs = bibs.union(watched.select("bib_id"))
+            records = {"record_entry": near, "formats": self._fetch("formats", near, "id")}
+            catalog = as_catalog(self._audit.catalog, records)
+            flags = self._audit.bib_flags(catalog.bibs, catalog.format_rows)
+            bibs = bibs.union(flags.where(self._audit.watched).select("bib_id"))
         labels = _ids(labels, self._lists["call_number"].matching(written(bibs.toDF("parent"))))
         copies = _ids(copies, self._lists["item_copy"].matching(written(labels.toDF("parent"))))
         return written(self._rows["item_copy"].matching(written(copies)))
@@ -116,7 +116,8 @@ class LiveCatalog:
         """The audit of a catalog of just ``copies``, which hold all those of any watched bib."""
         labels = written(self._fetch("call_number", copies, "call_number"))
         above = {kind: self._fetch(kind, labels, "record") for kind in ("record_entry", "formats")}
-        catalog = as_catalog(self._audit.catalog, above | {"item_copy": copies, "call_number": labels})
+        versions = above | {"item_copy": copies, "call_number": labels}
+        catalog = as_catalog(self._audit.catalog, versions)
         audit = Audit(catalog, rules=self._audit.rules)
         return self._lookups.narrowed(audit, catalog.copies, written(audit.shelves))
 

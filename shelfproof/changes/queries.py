@@ -82,7 +82,7 @@ def findings_follow_record_edits(spark: SparkSession, data_dir: str, batches: in
 
 
 def audit_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's backlog per report and system, and whether it shrank by fixing or by dismissing."""
+    """Each day's backlog per report and system, and whether fixes or dismissals shrank it."""
     posts = read_table(spark, data_dir, "submissions")
     return daily_backlogs(Audit.from_folder(spark, data_dir), read_edits(spark, data_dir), posts)
 

@@ -28,8 +28,10 @@ def exported(catalog: Catalog) -> Versions:
     """The catalog's own rows as versions."""
     listed = F.expr("collect_list(struct(format)).format AS formats")
     formats = catalog.format_rows.groupBy(F.col("bib_id").alias("id")).agg(listed)
-    tables = {kind: formats if kind == "formats" else catalog.table(kind) for kind in VERSION_SCHEMAS}
-    return {kind: _shaped(rows, VERSION_SCHEMAS[kind]) for kind, rows in tables.items()}
+    return {
+        kind: _shaped(formats if kind == "formats" else catalog.table(kind), schema)
+        for kind, schema in VERSION_SCHEMAS.items()
+    }
 
 
 def read_edits(spark: SparkSession, folder: str) -> Versions:
@@ -54,7 +56,7 @@ def latest(versions: DataFrame, *keys: str) -> DataFrame:
 
 
 def as_catalog(catalog: Catalog, versions: Versions) -> Catalog:
-    """``catalog`` with one version of each row in place of its bibs, formats, shelves and copies."""
+    """``catalog`` with ``versions``, one per row, in place of its formats and other such rows."""
     tables = dict(versions)
     indexed = tables.pop("formats").selectExpr("id", "'icon_format' attr", "explode(formats) value")
     return catalog.replacing(**tables, record_attr_flat=indexed)
@@ -62,5 +64,6 @@ def as_catalog(catalog: Catalog, versions: Versions) -> Catalog:
 
 def _shaped(rows: DataFrame, schema: str, *extra: str) -> DataFrame:
     fields = (field.split() for field in schema.split(","))
-    columns = [name if name in rows.columns else f"CAST(NULL AS {kind}) {name}" for name, kind in fields]
+    own = rows.columns
+    columns = [name if name in own else f"CAST(NULL AS {kind}) AS {name}" for name, kind in fields]
     return rows.selectExpr(*columns, *extra)

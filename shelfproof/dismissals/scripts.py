@@ -26,7 +26,7 @@ _STAMPED_NAME = r"\A(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)\.sql\z"
 
 
 def script_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of ``folder``, cut wherever a statement may start. Many tasks share a large file."""
+    """The files of ``folder``, cut wherever a statement may start. Tasks share a large file."""
     return spark.read.text(str(folder), lineSep=_START).selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_name AS script",

@@ -74,7 +74,7 @@ def predict_class(rows: DataFrame, label: str, is_training: str) -> DataFrame:
 
 
 def _best_of(scored: DataFrame, key: str) -> DataFrame:
-    """Per ``key``, the ``class`` of highest log ``score``, and all ``mass`` in units of that score."""
+    """Per ``key``, the ``class`` of highest log ``score``, and all ``mass`` relative to it."""
     scored = written(scored)
     best = scored.groupBy(key).agg(
         F.expr("min_by(class, struct(-round(score, 9), class)) AS winner"),
@@ -94,7 +94,9 @@ def predict_chance(rows: DataFrame, label: str, is_training: str) -> DataFrame:
     (share,) = training.selectExpr("coalesce(avg(label), 0.5)").first()
     if training.isEmpty() or share in (0, 1):
         return rows.withColumn("score", F.lit(share))
-    hashing = HashingTF(numFeatures=HASH_VALUES, binary=True, inputCol="tokens", outputCol="features")
+    hashing = HashingTF(
+        numFeatures=HASH_VALUES, binary=True, inputCol="tokens", outputCol="features"
+    )
     # Without standardising, the penalty holds rare tokens back harder than common ones.
     regression = LogisticRegression(regParam=0.001, standardization=False, maxIter=30, tol=1e-4)
     scored = regression.fit(hashing.transform(training)).transform(hashing.transform(rows))

@@ -51,7 +51,7 @@ def _assigned(shares: DataFrame, clusters: int, seed: int) -> DataFrame:
 
 
 def _profiles(shares: DataFrame) -> DataFrame:
-    """Each location's ``features``: a sparse vector of its shares, with a place for every format."""
+    """Each location's ``features``: a sparse vector of its shares of all formats."""
     indexer = StringIndexer(inputCol="format", outputCol="place", stringOrderType="alphabetAsc")
     places = indexer.fit(shares)
     held = F.expr("sort_array(collect_list(struct(INT(place) AS place, share))) AS held")

@@ -1,8 +1,8 @@
 """Evaluating any number of rules in one pass over the catalog.
 
-Each table is scanned once and reduced to flags there, so MARC text is never shuffled, and other text
-only if a job shows it. Call numbers are joined to their bibs, and copies to their call numbers and
-locations. Users, systems and dismissals are looked up afterwards, for the flagged copies only.
+Each table is scanned once and reduced to flags there, so MARC text is never shuffled, and other
+text only if a job shows it. Call numbers are joined to their bibs, and copies to their call numbers
+and locations. Users, systems and dismissals are looked up afterwards, for the flagged copies only.
 """
 
 from collections.abc import Sequence
@@ -93,15 +93,16 @@ class Audit:
         bibs, formats = catalog.bibs, catalog.format_rows
         # Picking bibs by a shuffle would move their MARC text, which costs more than testing it.
         if at_most <= BROADCAST_ROW_LIMIT:
-            bibs, formats = (among(rows, labels.select("bib_id"), at_most) for rows in (bibs, formats))
+            wanted = labels.select("bib_id")
+            bibs, formats = among(bibs, wanted, at_most), among(formats, wanted, at_most)
         return self.using(self.shelves_of(labels, self.bib_flags(bibs, formats)))
 
     def matches(self, copies: DataFrame) -> DataFrame:
         """The copies that meet a rule's condition or keep a watched bib held, with their shelves.
 
-        ``hits`` has a bit for each rule. A lone rule is also a filter, which Catalyst pushes down to
-        the scans. Several are only gathered in that mask, so that each condition is compiled once
-        and the stage stays small enough for the JVM's just-in-time compiler.
+        ``hits`` has a bit for each rule. A lone rule is also a filter, which Catalyst pushes down
+        to the scans. Several are only gathered in that mask, so that each condition is compiled
+        once and the stage stays small enough for the JVM's just-in-time compiler.
         """
         locations = self.catalog.locations.selectExpr(
             "*", f"{self._masks.mask('location')} AS location_cues", "true AS location_known"
@@ -137,9 +138,10 @@ class Audit:
         return self.confirmed(rows, held)
 
     def confirmed(self, matches: DataFrame, held: DataFrame | None) -> DataFrame:
-        """A row for each hit of ``matches`` that has a system and all else that its rule demands."""
+        """A row for each hit of ``matches`` that has a system and meets its rule's demands."""
         rows = self.catalog.with_system(matches.where("hits != 0") if self.watched else matches)
-        roles = [role for role in COPY_ROLES + BIB_ROLES if any(role in r.users for r in self.rules)]
+        asked = {role for rule in self.rules for role in rule.users}
+        roles = [role for role in (*COPY_ROLES, *BIB_ROLES) if role in asked]
         rows = reduce(self.catalog.with_user, roles, rows)
         if self.watched:
             rows = lookup(rows, held.selectExpr("*", "true AS bib_held"), "bib_id", "left")

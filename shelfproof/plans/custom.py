@@ -1,10 +1,11 @@
 """Reports that users write in Spark SQL and drop into a folder.
 
 A report is one query. It can read every table and column of the source, ``ignore_list``, the flat
-``holdings``, and ``unit_ancestors`` (``unit_id``, ``depth``, ``ancestor_id``). It returns ``copy_id``
-or, if it is on bibs, just ``bib_id``; either ``circ_lib`` or a ``system_id`` of its own; and whatever
-else it wants shown. Its name and the cap are bound as values, to ``:report_name`` and ``:cap`` or to
-two ``?`` in that order. The split by system, suppression and the cap are then applied for it.
+``holdings``, and ``unit_ancestors`` (``unit_id``, ``depth``, ``ancestor_id``). It returns
+``copy_id`` or, if it is on bibs, just ``bib_id``; either ``circ_lib`` or a ``system_id`` of its
+own; and whatever else it wants shown. Its name and the cap are bound as values, to ``:report_name``
+and ``:cap`` or to two ``?`` in that order. The split by system, suppression and the cap are then
+applied for it.
 """
 
 import re
@@ -82,7 +83,8 @@ class SqlReport:
                 raise
             rows = catalog.spark.sql(query, [self.name, cap], **bound)
         columns = [column.lower() for column in rows.columns]
-        if {"copy_id", "bib_id"}.isdisjoint(columns) or {"circ_lib", "system_id"}.isdisjoint(columns):
+        choices = {"copy_id", "bib_id"}, {"circ_lib", "system_id"}
+        if any(choice.isdisjoint(columns) for choice in choices):
             needed = "copy_id or bib_id, and circ_lib or system_id"
             raise ValueError(f"report {self.name} must return {needed}")
         if len(set(columns)) < len(columns):

@@ -41,8 +41,8 @@ def write_findings(findings: DataFrame, folder: str, file_format: str = "parquet
     else:
         keys = [*LAYOUT, "copy_id"]
         spread = findings.repartitionByRange(shuffle_tasks(spark), *keys)
-    writer = spread.sortWithinPartitions(*keys).write.format(file_format)
-    OutputFolder(spark, folder).replace(writer.options(**_OPTIONS[file_format]).partitionBy(*LAYOUT))
+    writer = spread.sortWithinPartitions(*keys).write.format(file_format).partitionBy(*LAYOUT)
+    OutputFolder(spark, folder).replace(writer.options(**_OPTIONS[file_format]))
 
 
 def read_findings(

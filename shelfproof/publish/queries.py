@@ -98,13 +98,15 @@ def custom_sql_reports(
 
 def custom_bib_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run and publish the two example reports whose rows are bibs, with their pages and indexes."""
-    reports = load_reports(EXAMPLE_REPORTS / "on_bibs")
+    reports, output = load_reports(EXAMPLE_REPORTS / "on_bibs"), scratch_folder(spark, "audit")
     catalog, ignore = Catalog.from_folder(spark, data_dir), table_path(data_dir, "ignore_list")
-    shown = run_audit(catalog, ignore, scratch_folder(spark, "audit"), rules=(), sql_reports=reports)
+    shown = run_audit(catalog, ignore, output, rules=(), sql_reports=reports)
     return shown.select(*WORKLIST_KEY, "row_no", "bib_id", "copies", "branches")
 
 
-def custom_reports_any_table(spark: SparkSession, data_dir: str, cap: int | None = None) -> DataFrame:
+def custom_reports_any_table(
+    spark: SparkSession, data_dir: str, cap: int | None = None
+) -> DataFrame:
     """Run and store the two example reports that read shelf checks and call number edits."""
     stored = _stored_reports(spark, data_dir, EXAMPLE_REPORTS / "on_other_tables", cap)
     own = ["failed_checks", "last_failed_at", "edits", "last_edited_at"]

@@ -127,7 +127,7 @@ class KeyedTable:
         return _Layout(**json.loads(self._batches.read_text(f"{names[-1]}/_layout.json")))
 
     def _stored(self, folders: dict[str, list[int]], wanted: Collection[int]) -> DataFrame:
-        names = [f"{name}/part={n}" for name, parts in folders.items() for n in parts if n in wanted]
+        names = [f"{name}/part={n}" for name, held in folders.items() for n in held if n in wanted]
         return self._batches.read(self._stored_schema, names)
 
     def _newest(self, stored: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """MARC XML parsed into nested columns.
 
-This is the library's only Python on executors: Spark's XML functions either fail the job on a
+This is the audit's only Python on executors: Spark's XML functions either fail the job on a
 broken record or quietly accept part of it. Text arrives in Arrow batches, and all that follows the
 parse is Spark SQL again.
 """

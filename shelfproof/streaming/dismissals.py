@@ -161,7 +161,7 @@ class EditsAfterDismissal(StreamJob):
     def _take_in(self, label: str, events: DataFrame) -> bool:
         """The log is committed last, so a replayed batch meets the same earlier events."""
         new = written(events)
-        nearby = new.selectExpr("copy_id", "explode(array(slot, slot + IF(is_edit, -1, 1))) AS slot")
+        nearby = new.selectExpr("copy_id", "explode(array(slot, slot + IF(is_edit, -1, 1))) slot")
         earlier = self._log.matching(nearby)
         # New dismissals meet all edits on side 0, and earlier ones meet the new edits on side 1.
         sided = new.selectExpr("*", "explode(IF(is_edit, array(0, 1), array(0))) AS side").union(

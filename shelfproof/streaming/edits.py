@@ -134,7 +134,8 @@ class EditSessions(StreamJob):
             )
         )
         absorbed = reopened.selectExpr("day", "editor", "span_start AS session_start")
-        self._sessions.merge(label, self._by_day(sessions, "session_start", "session_end"), absorbed)
+        sessions = self._by_day(sessions, "session_start", "session_end")
+        self._sessions.merge(label, sessions, deletes=absorbed)
         return self._log.merge(label, new)
 
     def _by_day(self, spans: DataFrame, start: str, end: str) -> DataFrame:

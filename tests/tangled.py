@@ -168,7 +168,7 @@ def tangled_tables(seed: int) -> Tables:
 
 def _add_record_edits_and_checks(draw: _Draws, tables: Tables) -> None:
     for edit in range(90):
-        stamps = {"edit_id": edit, "edit_date": draw.maybe(draw.moment()), "logged_at": draw.moment()}
+        stamps = dict(edit_id=edit, edit_date=draw.maybe(draw.moment()), logged_at=draw.moment())
         tables.add(
             "bib_edits",
             bib_id=draw.key(-1, 125, hot=5),

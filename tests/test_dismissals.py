@@ -122,7 +122,8 @@ def test_a_large_script_is_read_by_many_tasks(spark, tmp_path):
     (tmp_path / "scripts").mkdir()
     (tmp_path / "scripts" / "large.sql").write_text("".join(statements))
     store = IgnoreStore(spark, tmp_path / "store")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9001", HOT_GROUP_ROWS_SETTING: "0"}):
+    small_tasks = {"spark.sql.files.maxPartitionBytes": "9001", HOT_GROUP_ROWS_SETTING: "0"}
+    with settings(spark, small_tasks):
         assert script_pieces(spark, tmp_path / "scripts").rdd.getNumPartitions() > 20
         store.import_scripts(tmp_path / "scripts")
     assert_rows(store.load(), [(name, 10, copy, None) for copy, name in enumerate(names)])

@@ -89,7 +89,8 @@ def test_confidence_is_the_naive_bayes_posterior(spark):
     examples = [("ab", "x"), ("a", "x"), ("", "x"), ("bc", "y"), ("d", "z"), ("de", "z")]
     asked = ["a", "bd", "cq", "q", "", "abcde"]
     rows = [(list(text), kind) for text, kind in examples] + [(list(text), None) for text in asked]
-    found = predict_class(frame(spark, "tokens ARRAY<STRING>, kind STRING", rows), "kind", "kind > ''")
+    table = frame(spark, "tokens ARRAY<STRING>, kind STRING", rows)
+    found = predict_class(table, "kind", is_training="kind IS NOT NULL")
 
     def posterior(text):
         joint = {}
@@ -106,7 +107,8 @@ def test_confidence_is_the_naive_bayes_posterior(spark):
 
 def test_all_subfields_of_the_description_are_read(spark):
     subfields = '<subfield code="a">1 disc</subfield> <subfield code="b">sound</subfield>'
-    record = marc_record(fields=f'<datafield tag="300">{subfields}</datafield>{datafield("500", "no")}')
+    extent = f'<datafield tag="300">{subfields}</datafield>'
+    record = marc_record(fields=extent + datafield("500", "note"))
     (tokens,) = frame(spark, "marc STRING", [(record,)]).selectExpr(record_tokens()).first()
     assert [token for token in tokens if "description" in token] == [
         "description:disc",

@@ -56,7 +56,8 @@ def findings_on(folder: str, day: date, with_posts: bool = False):
 
 
 def test_followed_findings_equal_a_fresh_audit(spark, tangled):
-    assert_same(queries.findings_follow_record_edits(spark, tangled), findings_on(tangled, date.max))
+    followed = queries.findings_follow_record_edits(spark, tangled)
+    assert_same(followed, findings_on(tangled, date.max))
 
 
 def test_one_fix_clears_all_copies_and_a_moved_shelf_wakes_others_across_a_stop(spark, tmp_path):

@@ -91,11 +91,10 @@ def test_stops_and_compactions_lose_and_repeat_nothing(spark, tangled, tmp_path,
 
 
 @pytest.mark.parametrize(
-    "name",
-    ["worklist_stream", "edits_after_dismissal_stream", "edit_alerts_stream", "edit_sessions_stream"],
+    "name", ["worklist", "edits_after_dismissal", "edit_alerts", "edit_sessions"]
 )
 def test_one_late_row_does_not_read_the_whole_history(spark, tmp_path, name):
-    make, feeds = JOBS[name]
+    make, feeds = JOBS[f"{name}_stream"]
     tables = Consortium()
     for week in range(300):
         copy, when = tables.copy("MUSIC"), NOON + timedelta(weeks=week)
