@@ -44,7 +44,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece's token ids and place. A null text is one end id; a repeated row is packed again."""
+    """Each piece's ids and place. A null text is one end id; a repeated row is packed again."""
     return pack(cut_documents(docs, SEQUENCE_TOKENS, end_id=0), SEQUENCE_TOKENS)
 
 
