@@ -80,8 +80,7 @@ def pack(pieces: DataFrame, capacity: int, epsilon: float = 0.04) -> DataFrame:
             "first_offset + nth % each * length AS offset",
         )
     )
-    places = broadcast_if_small(written(placed), sum(histogram.values()))
-    return rows.join(places, "serial").select("row.*", "sequence_id", "offset")
+    return rows.join(placed, "serial").select("row.*", "sequence_id", "offset")
 
 
 def assemble(placed: DataFrame) -> DataFrame:
