@@ -83,8 +83,8 @@ def test_copies_are_found_at_any_place_with_their_exact_similarity(spark):
     edited = items[150].split()
     edited[10] = edited[140] = "changed"
     scrambled = " ".join(random.Random(0).sample(items[14].split(), 14))
-    rows += [(100, " ".join(edited), None), (101, " ".join(edited[:90]), None)]
-    rows.append((102, scrambled, None))
+    rows.append((100, " ".join([prose(1, 30), *edited, prose(2, 30)]), None))
+    rows += [(101, " ".join(edited[:90]), None), (102, scrambled, None)]
 
     def shingles(text):
         return Counter(zip(*(terms(text)[skip:] for skip in range(5))))
@@ -94,7 +94,7 @@ def test_copies_are_found_at_any_place_with_their_exact_similarity(spark):
         return sum(n * math.log1p(len(items) / (users[s] or 1)) for s, n in counts.items())
 
     a, b = shingles(items[150]), shingles(" ".join(edited))
-    wanted.append((100, 150, 0, 150, round(weight(a & b) / weight(a | b), 9)))
+    wanted.append((100, 150, 30, 150, round(weight(a & b) / weight(a | b), 9)))
     in_two_parts = Matching(index_rows=500)
     found = benchmark_spans(documents(spark, rows), benchmark(spark, items.items()), in_two_parts)
     assert_rows(found.selectExpr("key.doc_id", "* EXCEPT (key)"), wanted)

@@ -55,9 +55,11 @@ def test_each_class_model_is_a_distribution_over_texts(spark):
     for _ in range(9):
         longest = [f"{text} {word}" for text in longest for word in ("x", "y", "unseen")]
         texts += longest
-    found = scorer(frame(spark, "text STRING", [(text,) for text in texts])).toPandas()
+    # There is an unseen word for each of the three stems, the end's included, and one for no stem.
+    rows = [(text, 4 ** text.count("unseen")) for text in texts]
+    found = scorer(frame(spark, "text STRING, alike BIGINT", rows)).toPandas()
     for name in ("toxic", "ordinary"):
-        assert 0.97 < found[name].map(math.exp).sum() <= 1
+        assert 0.97 < (found.alike * found[name].map(math.exp)).sum() <= 1
 
 
 @pytest.mark.parametrize("marks, predicted", [([], 0), ([(0, 1), (1, 1)], 1)])
