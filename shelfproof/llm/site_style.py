@@ -23,6 +23,8 @@ from shelfproof.operators.lineage import broadcast_if_small, written
 
 # The weight of content, against presentation, in the importance of a branch.
 CONTENT_WEIGHT = 0.9
+# A block on so many pages is wholly template. Otherwise it would gain importance as its site grows.
+TEMPLATE_PAGES = 10
 
 _SITE = r"lower(regexp_extract(nvl(url, ''), r'^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)'))"
 # A feature is a block of so many characters or, with none, the style of the node's children.
@@ -49,15 +51,16 @@ def style_tree(features: DataFrame, min_pages: int = 3) -> DataFrame:
     """
     uses = features.select("features").distinct().select(F.inline("features"))
     spread = uses.groupBy("node", "feature", "chars").agg(F.count("*").alias("n"))
+    entropy = f"ln(least(n, {TEMPLATE_PAGES}))"
     nodes = spread.groupBy("node").agg(
         F.expr("sum(n) FILTER (WHERE chars = 0) AS pages"),
         F.expr("sum(n * ln(n)) FILTER (WHERE chars = 0) AS style_spread"),
-        F.expr("try_divide(sum(chars * n * ln(n)), sum(chars * n)) AS text_spread"),
+        F.expr(f"try_divide(sum(chars * n * {entropy}), sum(chars * n)) AS text_spread"),
     )
     return nodes.where(F.col("pages") >= max(2, min_pages)).selectExpr(
         "node",
         "round(1 - style_spread / pages / ln(pages), 9) AS presentation",
-        "round(1 - nvl(text_spread, 0) / ln(pages), 9) AS content",
+        f"round(1 - nvl(text_spread, 0) / ln(least(pages, {TEMPLATE_PAGES})), 9) AS content",
     )
 
 

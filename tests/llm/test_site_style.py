@@ -55,6 +55,13 @@ def test_the_tree_alone_removes_what_a_site_repeats(spark):
     assert_rows(found.select("page_id", "text"), [*wanted, (9, notice)])
 
 
+def test_the_tree_alone_removes_adverts_that_rotate_over_a_large_site(spark):
+    layout = "<div>{}</div><div>{}</div>".format
+    rows = [(n, "http://a.example/", layout(prose(n % 40, 9), prose(n, 50))) for n in range(200)]
+    found = main_text(pages(spark, rows), trust_markup=False).select("page_id", "text")
+    assert_rows(found, [(n, prose(n, 50)) for n in range(200)])
+
+
 def test_odd_pages_and_declared_furniture(spark):
     lone = """<body class="has-sidebar"><form><header><h1>Site</h1></header><nav>menu</nav>
         <div id="cookie-notice">notice</div>
