@@ -13,7 +13,7 @@ from shelfproof.functions.text import literal
 from shelfproof.operators.joins import lookup
 from shelfproof.operators.lineage import written
 
-SMOOTHING = 0.01
+SMOOTHING = 0.05
 # The regression has one weight per hash value, which the tokens that hash to it share.
 HASH_VALUES = 1 << 17
 
