@@ -71,7 +71,7 @@ class PageTree:
         self._pieces, self._linked = [], 0
         for text, closing, tag, attributes in _tokens(source):
             if text:
-                self._pieces.append(text := html.unescape(text))
+                self._pieces.append(text := _decoded(text))
                 self._linked += len(text) * (self._in_link and not self._depths["h1"])
             if tag in _CONTAINERS or tag in _PARAGRAPHS:
                 self._end_block()
@@ -134,6 +134,11 @@ def _tokens(source: str) -> Iterator[tuple]:
     yield source[at:], "", None, ""
 
 
+def _decoded(text: str) -> str:
+    """Resolve character references. Eight digits are out of range, and thousands would raise."""
+    return html.unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text) if "&#" in text else text)
+
+
 def _names(attributes: str) -> tuple[list[str], bool]:
     """The words of an element's class, id and role, and whether it is hidden."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
