@@ -41,6 +41,9 @@ Spelling = Callable[[pa.Array], pa.Array]
 # Used for an order whose counts of counts are too few to estimate its discounts from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 REPLICATED_NGRAMS = 1_500_000
+# Training stores the result of each step, so that step's shuffle files can go at once. Left alone,
+# they would pile up until the next garbage collection.
+TRAINING_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _BEGIN, _END = xxh64_intdigest(b" begin"), xxh64_intdigest(b" end")
 _FILTER_WORDS = 1 << 22
@@ -156,15 +159,16 @@ class KneserNey:
         """A function that replaces ``text`` by ``n_tokens`` and each model's log probability.
 
         The n-grams of a text are joined with the sharded weights. Two bounded broadcasts spare that
-        join most of its rows without changing any result: the ``replicated`` n-grams likeliest to
-        recur, which would be its hot keys, and a Bloom filter that stops most unseen n-grams.
+        join most of its rows without changing any result. One holds the half of the n-grams that is
+        likelier to recur, at most ``replicated``; they would be its hot keys. The other is a Bloom
+        filter that stops most unseen n-grams.
         """
         names, order = list(self.log_unseen), self.order
         spelling, stemming = self.spelling, self.stemming
-        recurring = self.weights.where("expected >= 0.05")
-        hot = top_ranked(recurring, "floor(64 * log2(expected)) + (gram & 15)", replicated)
+        size, rank = self.weights.count(), "floor(64 * log2(expected)) + (gram & 15)"
+        hot = top_ranked(self.weights.where("expected > 0"), rank, min(replicated, size // 2))
         keys, *values = (c.to_numpy() for c in hot.select("gram", *names).toArrow().columns)
-        held = pd.Index(keys), np.column_stack(values), self._bloom_filter()
+        held = pd.Index(keys), np.column_stack(values), self._bloom_filter(size)
         shared = self.weights.sparkSession.sparkContext.broadcast(held)
 
         def look_up(batches: Batches) -> Batches:
@@ -200,9 +204,9 @@ class KneserNey:
 
         return score
 
-    def _bloom_filter(self) -> np.ndarray:
+    def _bloom_filter(self, n_grams: int) -> np.ndarray:
         """Three bits of one 64-bit word per n-gram."""
-        size = min(_FILTER_WORDS, 1 << (self.weights.count() // 4).bit_length())
+        size = min(_FILTER_WORDS, 1 << (n_grams // 4).bit_length())
         bits = " | ".join(f"shiftleft(1L, int((gram >> {shift}) & 63))" for shift in _FILTER_SHIFTS)
         by_word = self.weights.groupBy(F.expr(f"(gram >> 32) & {size - 1}"))
         places, words = by_word.agg(F.expr(f"bit_or({bits})")).toArrow().columns

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfproof.llm.corpus import doc_id, labelled_sample
-from shelfproof.llm.kneser_ney import KneserNey, Stems, count_tables, ngrams
+from shelfproof.llm.kneser_ney import TRAINING_SETTINGS, KneserNey, Stems, count_tables, ngrams
 from shelfproof.operators.joins import lookup
 from shelfproof.operators.lineage import written
+from shelfproof.session import with_defaults
 
 STEM_LETTERS = 4
 # An expression keeps its own split if its odds differ by this factor, with this log likelihood.
@@ -47,7 +48,8 @@ class ToxicityClassifier:
         """
         marked = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("label"))
         examples = labelled_sample(docs, marked, per_class)
-        likelihoods = class_models(examples, order).scorer()
+        with with_defaults(docs.sparkSession, TRAINING_SETTINGS):
+            likelihoods = class_models(examples, order).scorer()
         margins = likelihoods(examples).groupBy(F.expr(f"round({_MARGIN}, 3)"), "label")
         histogram = np.array(sorted(margins.agg(F.sum("weight")).collect()), np.float64)
         return cls(likelihoods, *_logistic_line(*histogram.reshape(-1, 3).T))
