@@ -124,9 +124,10 @@ def drop_near_duplicates(
     It is the row with the smallest id, a null id counting as largest. Of rows that tie, one stays.
     """
     classes = _classes(docs, shingle_words, max_distance, shard_size)
-    winners = written(classes.where("key = first").groupBy("key").count())
-    kept = filter_by_keys(docs, winners.where("count = 1"), "left_semi")
-    if (repeated := winners.where("count > 1")).isEmpty():
+    uses = classes.groupBy("key", F.expr("key = first").alias("wins")).count()
+    surplus = written(uses.where("NOT wins OR count > 1"))
+    kept = filter_by_keys(docs, surplus, "left_anti")
+    if (repeated := surplus.where("wins")).isEmpty():
         return kept
     tied = filter_by_keys(docs, repeated, "left_semi")
     keyed = tied.select(doc_key().alias("key"), F.struct("*").alias("row"))
