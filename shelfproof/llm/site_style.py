@@ -8,7 +8,7 @@ Entropy cannot tell an article from comments or changing adverts, nor judge a si
 links carry no weight, and neither do branches that the markup itself declares to be furniture.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from shelfproof.llm.page_tree import PageTree
 from shelfproof.operators.joins import lookup
-from shelfproof.operators.lineage import broadcast_if_small, written
+from shelfproof.operators.lineage import written
 
 # The weight of content, against presentation, in the importance of a branch.
 CONTENT_WEIGHT = 0.9
@@ -65,36 +65,48 @@ def style_tree(features: DataFrame, min_pages: int = 3) -> DataFrame:
 
 
 def main_text(
-    pages: DataFrame, threshold: float = 0.5, min_pages: int = 3, trust_markup: bool = True
+    pages: DataFrame,
+    threshold: float = 0.5,
+    min_pages: int = 3,
+    trust_markup: bool = True,
+    broadcast_nodes: int = 300_000,
 ) -> DataFrame:
     """``page_id``, ``url``, the ``text`` left by cutting branches under ``threshold``, ``n_chars``.
 
     Blocks are decoded, trimmed, single-spaced and joined by line feeds. A node on fewer than
     ``min_pages`` pages counts as important, and a page's most informative node is never cut. Null
     or empty HTML gives an empty text. Pages without a URL form one site.
+
+    A tree of at most ``broadcast_nodes`` is broadcast. Of a larger one, each page is joined with
+    its own nodes.
     """
     features = page_features(pages, trust_markup)
-    nodes = features.selectExpr("page", "explode(array_distinct(features.node)) AS node")
-    rated = lookup(nodes, style_tree(features, min_pages), "node")
-    known = F.collect_set(F.struct("node", "presentation", "content")).alias("known")
-    by_page = written(rated.groupBy("page").agg(known))
-    (n_entries,) = by_page.selectExpr("nvl(sum(size(known)), 0)").first()
-    joined = lookup(_keyed(pages), broadcast_if_small(by_page, n_entries), "page", "left")
+    rated = written(style_tree(features, min_pages))
+    if rated.count() <= broadcast_nodes:
+        whole, known = rated.collect(), _keyed(pages).selectExpr("*", "BIGINT(NULL) AS own")
+    else:
+        whole, known = [], lookup(_keyed(pages), _own_nodes(features, rated), "page", "left")
+    shared = pages.sparkSession.sparkContext.broadcast({node: rates for node, *rates in whole})
 
     @F.arrow_udf("string")
-    def extract(sites: pa.Array, sources: pa.Array, known: pa.Array) -> pa.Array:
+    def extract(sites: pa.Array, sources: pa.Array, own: pa.Array) -> pa.Array:
         def texts() -> Iterator[str]:
-            for tree, entries in zip(_trees(sites, sources), known):
-                listed = entries.as_py() or ()
-                rates = {row["node"]: (row["presentation"], row["content"]) for row in listed}
+            for tree, entries in zip(_trees(sites, sources), own):
+                rates = dict(entries.as_py()) if entries.is_valid else shared.value
                 yield _pruned_text(tree, rates, threshold, trust_markup)
 
         return pa.array(texts(), pa.string(), size=len(sites))
 
-    extracted = joined.select("page_id", "url", extract("site", "html", "known").alias("text"))
+    extracted = known.select("page_id", "url", extract("site", "html", "own").alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def _own_nodes(features: DataFrame, rated: DataFrame) -> DataFrame:
+    nodes = features.selectExpr("page", "explode(array_distinct(features.node)) AS node")
+    own = "map_from_entries(collect_set(struct(node, array(presentation, content)))) AS own"
+    return lookup(nodes, rated, "node").groupBy("page").agg(F.expr(own))
+
+
 def _keyed(pages: DataFrame) -> DataFrame:
     located = pages.selectExpr("page_id", "url", f"{_SITE} AS site", "nvl(html, '') AS html")
     return located.withColumn("page", F.xxhash64("site", "html"))
@@ -123,7 +135,7 @@ def _features(tree: PageTree, trust_markup: bool) -> list[tuple[int, int, int]]:
 
 
 def _pruned_text(
-    tree: PageTree, rates: Mapping[int, tuple[float, float]], threshold: float, trust_markup: bool
+    tree: PageTree, rates: Mapping[int, Sequence[float]], threshold: float, trust_markup: bool
 ) -> str:
     nodes, cut = tree.nodes, _in_furniture(tree, trust_markup)
     presentation, content = zip(*(rates.get(node.key, (1.0, 1.0)) for node in nodes))

@@ -38,7 +38,8 @@ def test_importance_is_the_entropy_over_distinct_pages(spark):
     assert_rows(tree.select("presentation", "content"), [(0.0, 1.0), (0.5, 0.75)])
 
 
-def test_the_tree_alone_removes_what_a_site_repeats(spark):
+@pytest.mark.parametrize("broadcast_nodes", [0, 100])
+def test_the_tree_alone_removes_what_a_site_repeats(spark, broadcast_nodes):
     notice = prose("notice", 200)
     layout = (
         '<div class="x"><div><a href="/{n}">next story {n}</a></div>'
@@ -51,7 +52,7 @@ def test_the_tree_alone_removes_what_a_site_repeats(spark):
         rows.append((n, f"https://{'A.example:80' if n % 2 else 'a.example'}/{n}", source))
         wanted.append((n, f"Title {n}\n{prose(n, 30)}\nSaid on every page."))
     rows.append((9, "https://b.example/", f'<div class="x"><div></div><div>{notice}</div></div>'))
-    found = main_text(pages(spark, rows), trust_markup=False)
+    found = main_text(pages(spark, rows), trust_markup=False, broadcast_nodes=broadcast_nodes)
     assert_rows(found.select("page_id", "text"), [*wanted, (9, notice)])
 
 
