@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfproof.llm.corpus import doc_id
-from shelfproof.llm.kneser_ney import REPLICATED_NGRAMS, KneserNey, count_tables, ngrams
+from shelfproof.llm.kneser_ney import (
+    REPLICATED_NGRAMS,
+    TRAINING_SETTINGS,
+    KneserNey,
+    count_tables,
+    ngrams,
+)
 from shelfproof.operators.lineage import broadcast_if_small, written
+from shelfproof.session import with_defaults
 
 # Perplexities are ranked in steps of a tenth of a percent.
 _STEPS_PER_NAT = 1000
@@ -16,7 +23,9 @@ _STEPS_PER_NAT = 1000
 def trusted_model(trusted: DataFrame, order: int = 3) -> KneserNey:
     """The model of the lower-cased words of every ``text``. Copies of a text count once."""
     grams = ngrams(trusted.select("text").distinct(), order, _lower_cased)
-    return KneserNey.estimate(count_tables(grams, order), {"log_probability": "1"}, _lower_cased)
+    with with_defaults(trusted.sparkSession, TRAINING_SETTINGS):
+        tables = count_tables(grams, order)
+        return KneserNey.estimate(tables, {"log_probability": "1"}, _lower_cased)
 
 
 def perplexity_filter(
