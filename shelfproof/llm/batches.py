@@ -58,6 +58,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
     """The same rows in batches of at most ``limit`` bytes of ``text``, or of one longer text."""
     for batch in batches:
         yield from (batch[run] for run in runs(byte_lengths(batch["text"]), limit))
+        # An idle worker would otherwise hold on to this memory while later stages need it.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets(lengths: np.ndarray) -> np.ndarray:
