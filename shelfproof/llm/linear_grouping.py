@@ -5,15 +5,16 @@ count. Its size and cost therefore depend on the capacity, and not on the number
 """
 
 from bisect import bisect_left, insort
-from collections import Counter, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Mapping
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
 
-# The configuration program counts as solved this close to its optimum, or after so many rounds.
+# The configuration program counts as solved this close to its optimum, or after so many passes.
 _TOLERANCE = 1e-4
-_PRICING_ROUNDS = 100
+_PRICING_PASSES = 100
 
 
 class Run(NamedTuple):
@@ -27,6 +28,12 @@ class Run(NamedTuple):
         """``count`` of these sequences, each with ``pieces`` more of ``length``."""
         return Run(self.free - length * pieces, (*self.contents, (length, pieces)), count)
 
+    def trading(self, given: int, taken: int, count: int) -> "Run":
+        """``count`` of these sequences, each with a single piece exchanged for another length."""
+        contents = list(self.contents)
+        contents[contents.index((given, 1))] = taken, 1
+        return Run(self.free + given - taken, tuple(contents), count)
+
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int, epsilon: float) -> list[Run]:
     """Sequences that hold exactly the pieces counted in ``histogram``.
@@ -44,7 +51,7 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int, epsilon: float)
     rest = Counter({length: n for length, n in histogram.items() if length not in large})
     for length, n in (entry for group in groups.values() for entry in group):
         rest[length] += n
-    return best_fit(planned, rest, capacity)
+    return best_fit(gather_room(planned, epsilon * capacity), rest, capacity)
 
 
 def equal_groups(histogram: Mapping[int, int], n_groups: int) -> dict[int, deque]:
@@ -65,6 +72,44 @@ def equal_groups(histogram: Mapping[int, int], n_groups: int) -> dict[int, deque
     return groups
 
 
+def gather_room(planned: list[Run], usable: float) -> list[Run]:
+    """Trade single pieces between sequences until their free room is none or over ``usable``.
+
+    Rounding up leaves a few free places in most sequences, too few for any piece. Such a sequence
+    gives a piece for one just that much longer and is full, while the room adds up in its partner.
+    """
+    settled, loose, fullest_first, holders = [], [], [], defaultdict(list)
+
+    def offer(run: Run) -> None:
+        heappush(fullest_first, (run.free, len(loose)))
+        for length, _ in run.contents:
+            holders[length].append(len(loose))
+        loose.append(run)
+
+    def take(number: int, at_most: int) -> Run:
+        run = loose[number]
+        loose[number] = run._replace(count=max(run.count - at_most, 0))
+        return run._replace(count=min(run.count, at_most))
+
+    for run in planned:
+        offer(run)
+    while fullest_first and fullest_first[0][0] <= usable:
+        _, number = heappop(fullest_first)
+        run = take(number, left := loose[number].count)
+        for length, _ in run.contents if run.free else ():
+            partners = holders[longer := length + run.free]
+            while left and partners:
+                partner = take(partners[-1], left)
+                if not partner.count:
+                    partners.pop()
+                    continue
+                settled.append(run.trading(length, longer, partner.count))
+                offer(partner.trading(longer, length, partner.count))
+                left -= partner.count
+        settled.append(run._replace(count=left))
+    return [run for run in settled + loose if run.count]
+
+
 def best_fit(planned: list[Run], histogram: Mapping[int, int], capacity: int) -> list[Run]:
     """Put each piece, longest first, in the fullest sequence with room for it, or in a new one."""
     by_room = sorted(planned)
@@ -121,7 +166,7 @@ def _optimise(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple:
     for exhausted, configuration in _greedy_configurations(sizes, demand, capacity):
         program.exchange(configuration, exhausted)
     lower_bound = sizes @ demand / capacity
-    for _ in range(_PRICING_ROUNDS):
+    for _ in range(_PRICING_PASSES):
         candidates = _dearest_configurations(sizes, program.prices, capacity)
         total = program.uses.sum()
         lower_bound = max(lower_bound, total / program.worth(candidates).max())

@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -7,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfproof.llm import queries
-from shelfproof.llm.linear_grouping import best_fit, equal_groups, plan_sequences
+from shelfproof.llm.linear_grouping import Run, best_fit, equal_groups, gather_room, plan_sequences
 from shelfproof.llm.packing import assemble, cut_documents, pack
 from tests.llm.support import (
     ODD_ROWS,
@@ -69,6 +70,26 @@ def test_configurations_beat_best_fit_on_its_worst_case():
     assert sum(run.count for run in plan_sequences(histogram, 100, 0.1)) == 900
 
 
+def test_trades_add_up_room_that_no_piece_could_use():
+    planned = [Run(2, ((60, 1), (38, 1)), 5), Run(3, ((57, 1), (40, 1)), 3)]
+    assert sorted(gather_room(planned, usable=4)) == [
+        Run(0, ((60, 1), (40, 1)), 3),
+        Run(2, ((60, 1), (38, 1)), 2),
+        Run(5, ((57, 1), (38, 1)), 3),
+    ]
+
+
+@pytest.mark.parametrize("copies", [1, 1_000_003])
+def test_a_plan_stays_tight_and_small_for_any_number_of_pieces(copies):
+    draw = random.Random(0)
+    lengths = Counter(min(math.ceil(draw.lognormvariate(6, 1)), 2048) for _ in range(40_000))
+    histogram = {length: n * copies for length, n in lengths.items()}
+    plan = plan_sequences(histogram, 2048, 0.04)
+    fewest = sum(length * n for length, n in histogram.items()) / 2048
+    assert sum(run.count for run in plan) <= fewest * 1.0005
+    assert len(plan) < 30_000
+
+
 def test_documents_come_back_whole_from_their_sequences(spark):
     exact = [(500 + n, "a " * n, None) for n in (254, 255, 256, 511)]
     rows = ODD_ROWS + corpus(10, 40) + exact
