@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfproof.operators.lineage import broadcast_if_small, written
-from shelfproof.session import expect_hot_keys
+from shelfproof.session import expect_hot_keys, set_defaults
 from shelfproof.sources.tables import table_path
 
 SCHEMAS = {
@@ -15,11 +15,19 @@ SCHEMAS = {
     "benchmark": "item_id BIGINT, text STRING",
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
+# A batch on its way to Python is held outside the heap, twice by the JVM and again by the worker.
+# At Spark's default of 64 MB, that is most of what a task needs.
+TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4000k"}
 
 
-def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
-    """Read a corpus table with its declared schema, in a session prepared for hot keys."""
+def prepare_session(spark: SparkSession) -> None:
+    """Fill in the settings for hot keys and long texts that the session leaves unset."""
     expect_hot_keys(spark)
+    set_defaults(spark, TEXT_SETTINGS)
+
+
+def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
+    """Read a corpus table with its declared schema."""
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
 
 
@@ -82,6 +90,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int | None) -
     repeated row counts once. Ids are drawn by their hash, so the sample does not depend on the
     partitioning. With ``per_label`` None, all labelled documents are taken. The result is stored.
     """
+    prepare_session(docs.sparkSession)
     known = labels.select(doc_id(), "label").dropna().distinct()
     if per_label is None:
         chosen = known.withColumn("weight", F.lit(1.0))

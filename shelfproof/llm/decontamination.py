@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfproof.llm.corpus import doc_key, evaluated, filter_by_keys
+from shelfproof.llm.corpus import doc_key, evaluated, filter_by_keys, prepare_session
 from shelfproof.llm.window_simhash import hamming_blocks, window_fingerprints
 from shelfproof.operators.joins import lookup
 from shelfproof.operators.lineage import written
@@ -54,6 +54,7 @@ def benchmark_spans(
     similar are given. Null texts and texts without words match nothing. Items with the same words
     each get a row, and repeated rows give one.
     """
+    prepare_session(docs.sparkSession)
     named = evaluated(benchmark, "item_id", _WORDS).where("size(words) > 0")
     named = written(named.withColumn("item", F.xxhash64("words")))
     items = written(named.select("item", "words").distinct())

@@ -32,7 +32,7 @@ from shelfproof.llm.batches import (
     text_slices,
     to_lists,
 )
-from shelfproof.llm.corpus import top_ranked
+from shelfproof.llm.corpus import prepare_session, top_ranked
 from shelfproof.operators.joins import lookup
 from shelfproof.operators.lineage import written
 
@@ -69,6 +69,7 @@ def ngrams(
             signed = {name: hashes.view(np.int64) for name, hashes in added.items()}
             yield pa.record_batch(kept | signed).filter(tokens != _BEGIN)
 
+    prepare_session(docs.sparkSession)
     hashes = [f"{name} BIGINT" for name in _words(0, order) + (["stem"] if stemming else [])]
     return docs.mapInArrow(expand, ", ".join([*_fields_beside_text(docs), *hashes]))
 
@@ -190,6 +191,7 @@ class KneserNey:
                 yield pa.record_batch(kept | added)
 
         def score(docs: DataFrame) -> DataFrame:
+            prepare_session(docs.sparkSession)
             added = ["n_tokens BIGINT", "rest ARRAY<BIGINT>", *(f"{m} DOUBLE" for m in names)]
             begun = docs.mapInArrow(look_up, ", ".join([*_fields_beside_text(docs), *added]))
             begun = written(begun.withColumn("row", F.monotonically_increasing_id()))

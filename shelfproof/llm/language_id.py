@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfproof.llm.batches import Batches, byte_lengths, offsets, runs, sum_each, text_slices
-from shelfproof.llm.corpus import evaluated, labelled_sample
+from shelfproof.llm.corpus import evaluated, labelled_sample, prepare_session
 from shelfproof.operators.lineage import written
 
 UNDETERMINED = "und"
@@ -131,6 +131,7 @@ def fit_filters(
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of every whole text."""
+    prepare_session(docs.sparkSession)
     found = docs.select("doc_id", filters.identify("text").alias("found"))
     return found.select("doc_id", "found.*")
 
@@ -147,6 +148,7 @@ def keep_identified(
     """
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
+    prepare_session(docs.sparkSession)
     found = evaluated(docs, F.struct("*").alias("row"), filters.identify("text").alias("found"))
     wanted = F.col("found.lang_pred").isin(*(filters.languages if languages is None else languages))
     return found.where(wanted & (F.col("found.score") >= min_score)).select("row.*")

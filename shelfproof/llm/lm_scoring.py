@@ -28,7 +28,7 @@ from shelfproof.llm.batches import (
     to_binaries,
     to_lists,
 )
-from shelfproof.llm.corpus import doc_id, top_ranked
+from shelfproof.llm.corpus import doc_id, prepare_session, top_ranked
 from shelfproof.llm.hmm import Hmm
 from shelfproof.operators.joins import lookup
 from shelfproof.operators.lineage import written
@@ -127,6 +127,7 @@ def hmm_scores(
     A null or empty text is its end token alone. Repeated rows count again, in training too. With
     nothing to train on, all symbols are equally likely.
     """
+    prepare_session(docs.sparkSession)
     rows = docs.select(doc_id(), held_out.eqNullSafe(True).alias("held_out"), "text")
     vocabulary = Vocabulary.count(rows.where("NOT held_out"), replicated)
     encoded = vocabulary.encode(rows)

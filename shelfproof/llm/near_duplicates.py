@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shelfproof.llm.batches import Batches
-from shelfproof.llm.corpus import doc_key, filter_by_keys
+from shelfproof.llm.corpus import doc_key, filter_by_keys, prepare_session
 from shelfproof.llm.vantage import HALVES, ShardTree, spanning_roots
 from shelfproof.operators.graph import connected_components
 from shelfproof.operators.joins import lookup
@@ -137,6 +137,7 @@ def drop_near_duplicates(
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int, shard_size: int) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and the ``first`` key of its component."""
+    prepare_session(docs.sparkSession)
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     rows = written(docs.select(doc_key().alias("key"), fingerprint))
     lowest = F.expr("min_by(key, struct(key.doc_id IS NULL, key))")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfproof.llm.batches import Batches, offsets, text_slices, to_binaries
-from shelfproof.llm.corpus import doc_id
+from shelfproof.llm.corpus import doc_id, prepare_session
 from shelfproof.llm.linear_grouping import Run, plan_sequences
 from shelfproof.llm.tokens import shared_encoder
 from shelfproof.operators.lineage import broadcast_if_small, written
@@ -25,6 +25,7 @@ def cut_documents(
     Gives ``doc_id``, ``piece`` from 0, its ``start`` in the document, its ``length`` and its
     ``ids`` as little-endian uint32. A null or empty text is one piece, the end id alone.
     """
+    prepare_session(docs.sparkSession)
     encoder = shared_encoder(docs.sparkSession, tokenizer)
 
     def cut(batches: Batches) -> Batches:

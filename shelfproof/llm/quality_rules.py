@@ -10,7 +10,7 @@ from string import ascii_lowercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfproof.llm.corpus import evaluated
+from shelfproof.llm.corpus import evaluated, prepare_session
 from shelfproof.operators.lineage import broadcast_if_small, written
 from shelfproof.operators.ordering import first_per_group
 
@@ -56,6 +56,7 @@ def language_references(
     The last word share is that of all other words; ties for common go to the lower word. A null
     language, or one with under ``min_words`` words, has no reference. The result is stored.
     """
+    prepare_session(docs.sparkSession)
     known = docs.where("lang IS NOT NULL").selectExpr("lang AS language", "text")
     counts = known.selectExpr("language", f"explode({_WORDS}) AS word").groupBy("language", "word")
     order = [F.desc("count"), "word"]

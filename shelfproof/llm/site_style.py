@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 from xxhash import xxh64_intdigest
 
+from shelfproof.llm.corpus import prepare_session
 from shelfproof.llm.page_tree import PageTree
 from shelfproof.operators.joins import lookup
 from shelfproof.operators.lineage import written
@@ -33,6 +34,7 @@ _FEATURES = "ARRAY<STRUCT<node: BIGINT, feature: BIGINT, chars: BIGINT>>"
 
 def page_features(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
     """The stored ``features`` of each ``page``, a hash of its site and HTML."""
+    prepare_session(pages.sparkSession)
     arrow_type = to_arrow_type(DataType.fromDDL(_FEATURES))
 
     @F.arrow_udf(_FEATURES)

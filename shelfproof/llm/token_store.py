@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfproof.llm.batches import Batches, offsets, runs, text_slices, to_binaries
-from shelfproof.llm.corpus import doc_id
+from shelfproof.llm.corpus import doc_id, prepare_session
 from shelfproof.llm.dac import DOCUMENT, DacFile, encode
 from shelfproof.llm.tokens import shared_encoder
 from shelfproof.operators.lineage import broadcast_if_small, written
@@ -53,6 +53,7 @@ class TokenStore:
         """
         if self._folder.names():
             raise FileExistsError(f"{self._folder.path} is not empty")
+        prepare_session(self.spark)
         encoder, uri = shared_encoder(self.spark, tokenizer), self._files_uri
 
         def tokenized(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
