@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from shelfproof.llm.corpus import held_out, labelled_sample, read_corpus
 from shelfproof.llm.decontamination import contamination
+from shelfproof.llm.infilling import fill_in_middle, index_texts, restore
 from shelfproof.llm.language_id import fit_filters, identify_languages
 from shelfproof.llm.lm_scoring import hmm_scores
 from shelfproof.llm.near_duplicates import near_duplicates
 from shelfproof.llm.packing import cut_documents, pack
 from shelfproof.llm.perplexity import perplexity_filter, trusted_model
+from shelfproof.llm.personal_data import find_personal_data
+from shelfproof.llm.pii_candidates import BASE_KINDS
 from shelfproof.llm.quality_rules import language_references, quality_signals
 from shelfproof.llm.site_style import main_text
 from shelfproof.llm.token_store import TokenStore
@@ -85,3 +88,22 @@ def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint, in hexadecimal, and the first document of its group."""
     groups = near_duplicates(read_corpus(spark, sf_dir), shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, and a tally of its base spans."""
+    found = find_personal_data(read_corpus(spark, sf_dir))
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
+    return found.withColumn("base", F.expr("filter(spans, s -> s.base)")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def infilling_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of the result and of its way back."""
+    examples = restore(fill_in_middle(index_texts(read_corpus(spark, sf_dir))))
+    digests = {f"{name}_sha256": F.sha2(name, 256) for name in ("output", "restored")}
+    return examples.withColumns(digests).drop("output", "restored")
