@@ -14,6 +14,7 @@ SCHEMAS = {
     "labels": "doc_id BIGINT, quality INT, toxic INT",
     "benchmark": "item_id BIGINT, text STRING",
     "pages": "page_id BIGINT, url STRING, html STRING",
+    "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }
 # A batch on its way to Python is held outside the heap, twice by the JVM and again by the worker.
 # At Spark's default of 64 MB, that is most of what a task needs.
