@@ -14,7 +14,7 @@ _CONTAINERS = frozenset(
     "address article aside center details dialog div dl fieldset figure footer form header main "
     "menu nav ol section table td ul".split()
 )
-_PARAGRAPHS = frozenset(
+PARAGRAPHS = frozenset(
     "blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary th tr".split()
 )
 # Elements whose content is never text for the reader, with the tag that ends each.
@@ -31,6 +31,11 @@ _FURNITURE = frozenset(
     "modal nav navbar navigation newsletter notice popup promo related replies reply share "
     "sidebar social sponsor sponsored subscribe widget".split()
 )
+# Words that qualify those without changing their sense, as in "cookie-bar" but not "related-work".
+_QUALIFIERS = frozenset(
+    "area articles bar block body bottom box buttons container inline item left links list main "
+    "page posts primary reader right section signup site slot stories top user wrap wrapper".split()
+)
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?
@@ -38,16 +43,19 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NOT_A_NAME = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*")
 
 
 @dataclass(slots=True)
 class Node:
-    """An element. ``key`` hashes its path from the site, ``style`` the sequence of its children."""
+    """An element. ``path`` hashes its place in the page, ``style`` the sequence of its children.
+
+    Its ``kind`` is its tag and names, and ``children`` counts its children by theirs.
+    """
 
-    key: int
+    path: int
     parent: int
     tag: str
+    kind: str = ""
     is_furniture: bool = False
     style: int = 0
     children: dict[str, int] = field(default_factory=dict)
@@ -62,10 +70,13 @@ class Block(NamedTuple):
 
 
 class PageTree:
-    """The ``nodes`` of a page, each after its parent, and its ``blocks`` in page order."""
+    """The ``nodes`` of a page, each after its parent, and its ``blocks`` in page order.
+
+    Containers, headlines and named paragraphs are nodes; other blocks belong to the node around.
+    """
 
-    def __init__(self, source: str, site: str):
-        self.nodes = [Node(_hashed(site, 0), 0, "")]
+    def __init__(self, source: str):
+        self.nodes = [Node(0, 0, "")]
         self.blocks: list[Block] = []
         self._open, self._depths, self._in_link = [("", 0)], Counter(), False
         self._pieces, self._linked = [], 0
@@ -73,7 +84,7 @@ class PageTree:
             if text:
                 self._pieces.append(text := _decoded(text))
                 self._linked += len(text) * (self._in_link and not self._depths["h1"])
-            if tag in _CONTAINERS or tag in _PARAGRAPHS:
+            if tag in _CONTAINERS or tag in PARAGRAPHS:
                 self._end_block()
                 self._close(tag) if closing else self._start(tag, attributes)
             elif tag in ("br", "hr", None):
@@ -95,32 +106,20 @@ class PageTree:
         index = self._open[-1][1]
         parent, kind = self.nodes[index], " ".join([tag, *names])
         parent.style = _hashed(kind, parent.style)
-        if tag in _CONTAINERS or names or hidden:
+        if tag in _CONTAINERS or tag == "h1" or names or hidden:
             nth = parent.children[kind] = parent.children.get(kind, 0) + 1
-            in_article = self._depths["article"] or self._depths["main"]
-            marked = hidden or not _FURNITURE.isdisjoint([tag, *names])
-            marked = marked or ("header" in (tag, *names) and not in_article)
-            key = _hashed(f"{kind} {nth * (tag in _CONTAINERS)}", parent.key)
-            self.nodes.append(Node(key, index, tag, marked))
+            in_article = bool(self._depths["article"] or self._depths["main"])
+            path = _hashed(f"{kind} {nth * (tag in _CONTAINERS)}", parent.path)
+            self.nodes.append(Node(path, index, tag, kind, hidden or _is_marked(kind, in_article)))
             index = len(self.nodes) - 1
         self._open.append((tag, index))
         self._depths[tag] += 1
-        if tag == "main" or (tag == "h1" and self._depths["article"]):
-            self._clear_wrappers()
 
     def _close(self, tag: str) -> None:
         self._in_link, depth = False, self._depths[tag]
         while depth and self._depths[tag] == depth:
             self._depths[self._open.pop()[0]] -= 1
 
-    def _clear_wrappers(self) -> None:
-        """What wraps the article is not furniture, whatever it is called."""
-        for tag, index in self._open:
-            if tag not in ("aside", "footer", "nav"):
-                self.nodes[index].is_furniture = False
-            if tag in ("article", "main"):
-                return
-
 
 def _tokens(source: str) -> Iterator[tuple]:
     """Each tag with the text before it. A comment has an empty name, and the page's end None."""
@@ -140,11 +139,20 @@ def _decoded(text: str) -> str:
 
 
 def _names(attributes: str) -> tuple[list[str], bool]:
-    """The words of an element's class, id and role, and whether it is hidden."""
+    """An element's classes, id and role without their digits, and whether it is hidden."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    named = _NOT_A_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return re.findall("[a-z]+", named), hidden
+    return ["-".join(re.findall("[a-z]+", name)) for name in named.split()], hidden
+
+
+def _is_marked(kind: str, in_article: bool) -> bool:
+    """Whether the tag, or one whole name, says that the element is not part of an article."""
+    for name in kind.split():
+        words = set(name.split("-")) - _QUALIFIERS
+        if words and (words if in_article else words - {"header"}) <= _FURNITURE:
+            return True
+    return False
 
 
 def _hashed(text: str, seed: int) -> int:

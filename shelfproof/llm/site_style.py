@@ -1,101 +1,104 @@
 """Extract the main text of web pages with a site style tree (Yi, Liu and Li, 2003).
 
-The pages of a host are merged into one tree, element by element. A node is important as far as its
-presentation and its content vary from page to page, measured as entropy. What a site repeats
-everywhere therefore weighs nothing, and its branches are cut from every page.
+The pages of a host are merged into one tree, element by element. A node's content is important as
+far as its words are each found on few of its pages, and its presentation as far as the layout of
+its children varies, both measured as entropy. Each page then keeps the branch in which its site
+puts most information, without the side branches of low importance.
 
-Entropy cannot tell an article from comments or changing adverts, nor judge a site of one page. So
-links carry no weight, and neither do branches that the markup itself declares to be furniture.
+A host of few pages shows little. So pages are also merged, across hosts, with all those of the same
+outer layout, and a node's rates lean on that pooled tree the fewer pages of its own it has.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 from xxhash import xxh64_intdigest
 
+from shelfproof.llm.batches import Batches, hashed, split_words, to_lists
 from shelfproof.llm.corpus import prepare_session
-from shelfproof.llm.page_tree import PageTree
+from shelfproof.llm.main_branch import MainBranch, Rates
+from shelfproof.llm.page_tree import PARAGRAPHS, PageTree
 from shelfproof.operators.joins import lookup
 from shelfproof.operators.lineage import written
+from shelfproof.session import shuffle_tasks
 
-# The weight of content, against presentation, in the importance of a branch.
-CONTENT_WEIGHT = 0.9
-# A block on so many pages is wholly template. Otherwise it would gain importance as its site grows.
-TEMPLATE_PAGES = 10
+# The pooled tree has as much say on a node as so many further pages of the node's own host.
+POOL_PAGES = 5
 
 _SITE = r"lower(regexp_extract(nvl(url, ''), r'^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)'))"
-# A feature is a block of so many characters or, with none, the style of the node's children.
-_FEATURES = "ARRAY<STRUCT<node: BIGINT, feature: BIGINT, chars: BIGINT>>"
+# A feature above 0 is a word and one below 0 a style, each on ``n`` pages. Feature 0 counts size.
+_FEATURES = "shard INT, node ARRAY<BIGINT>, feature ARRAY<INT>, n ARRAY<BIGINT>"
+_MERGED_AT_ONCE = 1_500_000
+_ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
-def page_features(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
-    """The stored ``features`` of each ``page``, a hash of its site and HTML."""
-    prepare_session(pages.sparkSession)
-    arrow_type = to_arrow_type(DataType.fromDDL(_FEATURES))
-
-    @F.arrow_udf(_FEATURES)
-    def features(sites: pa.Array, sources: pa.Array) -> pa.Array:
-        found = (_features(tree, trust_markup) for tree in _trees(sites, sources))
-        return pa.array(found, arrow_type)
-
-    return written(_keyed(pages).select("page", features("site", "html").alias("features")))
+def style_tree(pages: DataFrame) -> DataFrame:
+    """Each ``node`` on two or more ``pages``, with its ``content``, ``presentation`` and ``size``.
 
-
-def style_tree(features: DataFrame, min_pages: int = 3) -> DataFrame:
-    """Each ``node`` found on ``min_pages`` or more, with its ``presentation`` and ``content``.
-
-    Both run from 0, the same on all its pages, to 1, different on each. Copies of a page count
-    once. Rows are grouped by node and feature, never by site, so a large site is no hot key.
+    ``content`` is one less the mean entropy of its distinct words over its pages, ``presentation``
+    the entropy of its styles; both run from 0, the same on all pages, to 1. ``size`` is its mean
+    number of unlinked characters. Tasks merge their pages first, and send the counts in arrays that
+    are sharded by node and word, so neither a large site nor a common word is a hot key.
     """
-    uses = features.select("features").distinct().select(F.inline("features"))
-    spread = uses.groupBy("node", "feature", "chars").agg(F.count("*").alias("n"))
-    entropy = f"ln(least(n, {TEMPLATE_PAGES}))"
+    prepare_session(pages.sparkSession)
+    merge = partial(_merged_features, n_shards=shuffle_tasks(pages.sparkSession))
+    sharded = _located(pages).select("site", "html").mapInArrow(merge, _FEATURES)
+    uses = sharded.repartition("shard").selectExpr("shard", "inline(arrays_zip(node, feature, n))")
+    spread = uses.groupBy("shard", "node", "feature").agg(F.sum("n").alias("n"))
     nodes = spread.groupBy("node").agg(
-        F.expr("sum(n) FILTER (WHERE chars = 0) AS pages"),
-        F.expr("sum(n * ln(n)) FILTER (WHERE chars = 0) AS style_spread"),
-        F.expr(f"try_divide(sum(chars * n * {entropy}), sum(chars * n)) AS text_spread"),
+        F.expr("sum(n) FILTER (WHERE feature < 0) AS pages"),
+        F.expr("sum(n * ln(n)) FILTER (WHERE feature < 0) AS style_spread"),
+        F.expr("avg(ln(n)) FILTER (WHERE feature > 0) AS word_entropy"),
+        F.expr("sum(n) FILTER (WHERE feature = 0) AS chars"),
     )
-    return nodes.where(F.col("pages") >= max(2, min_pages)).selectExpr(
+    return nodes.where("pages > 1").selectExpr(
         "node",
+        "pages",
+        "round(nvl(1 - word_entropy / ln(pages), 0), 9) AS content",
         "round(1 - style_spread / pages / ln(pages), 9) AS presentation",
-        f"round(1 - nvl(text_spread, 0) / ln(least(pages, {TEMPLATE_PAGES})), 9) AS content",
+        "chars / pages AS size",
     )
 
 
 def main_text(
     pages: DataFrame,
     threshold: float = 0.5,
-    min_pages: int = 3,
     trust_markup: bool = True,
     broadcast_nodes: int = 300_000,
 ) -> DataFrame:
-    """``page_id``, ``url``, the ``text`` left by cutting branches under ``threshold``, ``n_chars``.
+    """``page_id``, ``url``, the ``text`` of each page's main branch, and its ``n_chars``.
 
-    Blocks are decoded, trimmed, single-spaced and joined by line feeds. A node on fewer than
-    ``min_pages`` pages counts as important, and a page's most informative node is never cut. Null
-    or empty HTML gives an empty text. Pages without a URL form one site.
+    A side branch is cut if it is less important than ``threshold`` times the page's most
+    informative node, which is the first of any that tie. Branches that tie for the article all
+    stay. With ``trust_markup``, tags and names such as ``nav``, ``class="ad"`` and ``article`` make
+    a branch count less or more; they never remove the body of the article.
 
-    A tree of at most ``broadcast_nodes`` is broadcast. Of a larger one, each page is joined with
-    its own nodes.
+    Blocks are decoded, trimmed, single-spaced and joined by line feeds. Null or empty HTML gives an
+    empty text. Pages without a URL form one site, and a repeated page counts again. A long or deep
+    page takes time and memory in proportion. A tree of at most ``broadcast_nodes`` is broadcast. Of
+    a larger one, each page is joined with its own nodes.
     """
-    features = page_features(pages, trust_markup)
-    rated = written(style_tree(features, min_pages))
+    rates = "array(pages, content, presentation, size) AS rates"
+    rated = written(style_tree(pages).selectExpr("node", rates))
     if rated.count() <= broadcast_nodes:
-        whole, known = rated.collect(), _keyed(pages).selectExpr("*", "BIGINT(NULL) AS own")
+        whole, known = dict(rated.collect()), _located(pages).selectExpr("*", "BIGINT(NULL) AS own")
     else:
-        whole, known = [], lookup(_keyed(pages), _own_nodes(features, rated), "page", "left")
-    shared = pages.sparkSession.sparkContext.broadcast({node: rates for node, *rates in whole})
+        whole, known = {}, _with_own_nodes(_located(pages), rated)
+    shared = pages.sparkSession.sparkContext.broadcast(whole)
 
     @F.arrow_udf("string")
     def extract(sites: pa.Array, sources: pa.Array, own: pa.Array) -> pa.Array:
         def texts() -> Iterator[str]:
-            for tree, entries in zip(_trees(sites, sources), own):
-                rates = dict(entries.as_py()) if entries.is_valid else shared.value
-                yield _pruned_text(tree, rates, threshold, trust_markup)
+            for (page, roots), entries in zip(_parsed(sites, sources), own):
+                tree = dict(entries.as_py()) if entries.is_valid else shared.value
+                found = [_blended(tree, *(root ^ n.path for root in roots)) for n in page.nodes]
+                yield MainBranch(page, found, threshold, trust_markup).text()
 
         return pa.array(texts(), pa.string(), size=len(sites))
 
@@ -103,62 +106,82 @@ def main_text(
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def _own_nodes(features: DataFrame, rated: DataFrame) -> DataFrame:
-    nodes = features.selectExpr("page", "explode(array_distinct(features.node)) AS node")
-    own = "map_from_entries(collect_set(struct(node, array(presentation, content)))) AS own"
-    return lookup(nodes, rated, "node").groupBy("page").agg(F.expr(own))
-
-
-def _keyed(pages: DataFrame) -> DataFrame:
-    located = pages.selectExpr("page_id", "url", f"{_SITE} AS site", "nvl(html, '') AS html")
-    return located.withColumn("page", F.xxhash64("site", "html"))
-
-
-def _trees(sites: pa.Array, sources: pa.Array) -> Iterator[PageTree]:
-    return (PageTree(source.as_py(), site.as_py()) for site, source in zip(sites, sources))
-
-
-def _in_furniture(tree: PageTree, trust_markup: bool) -> list[bool]:
-    inside = [False]
-    for node in tree.nodes[1:]:
-        inside.append(trust_markup and (node.is_furniture or inside[node.parent]))
-    return inside
-
-
-def _features(tree: PageTree, trust_markup: bool) -> list[tuple[int, int, int]]:
-    skipped = _in_furniture(tree, trust_markup)
-    styles = {node.key: node.style for node, skip in zip(tree.nodes, skipped) if not skip}
-    texts = {
-        (tree.nodes[block.node].key, xxh64_intdigest(block.text.encode()) >> 1, len(block.text))
-        for block in tree.blocks
-        if not skipped[block.node]
-    }
-    return [*((key, style, 0) for key, style in styles.items()), *sorted(texts)]
-
-
-def _pruned_text(
-    tree: PageTree, rates: Mapping[int, Sequence[float]], threshold: float, trust_markup: bool
-) -> str:
-    nodes, cut = tree.nodes, _in_furniture(tree, trust_markup)
-    presentation, content = zip(*(rates.get(node.key, (1.0, 1.0)) for node in nodes))
-    chars, informative = [0] * len(nodes), [0.0] * len(nodes)
-    for index, text, linked in tree.blocks:
-        if not cut[index]:
-            chars[index] += len(text)
-            informative[index] += len(text) * (1 - linked) * content[index]
-
-    def is_noise(index: int) -> bool:
-        varied = CONTENT_WEIGHT * informative[index] / max(chars[index], 1)
-        return varied + (1 - CONTENT_WEIGHT) * presentation[index] < threshold
-
-    best = max(informative)
-    holds_best = [0 < own == best for own in informative]
-    own_noise = [is_noise(index) and not holds_best[index] for index in range(len(nodes))]
-    for index in reversed(range(1, len(nodes))):
-        parent = nodes[index].parent
-        chars[parent] += chars[index]
-        informative[parent] += informative[index]
-        holds_best[parent] |= holds_best[index]
-    for index, node in enumerate(nodes):
-        cut[index] |= cut[node.parent] or (is_noise(index) and not holds_best[index])
-    return "\n".join(text for index, text, _ in tree.blocks if not (cut[index] or own_noise[index]))
+def tree_roots(page: PageTree, site: str) -> tuple[int, int]:
+    """What turns the paths of a page into the nodes of its site's tree, and of its pooled tree."""
+    outer = (n for n in page.nodes if not page.nodes[n.parent].parent and n.tag not in PARAGRAPHS)
+    layout = " ".join(["", *(str(node.path) for node in outer)])
+    return xxh64_intdigest(site.encode()) >> 1, xxh64_intdigest(layout.encode()) >> 1
+
+
+def _located(pages: DataFrame) -> DataFrame:
+    return pages.selectExpr("page_id", "url", f"{_SITE} AS site", "nvl(html, '') AS html")
+
+
+def _parsed(sites: pa.Array, sources: pa.Array) -> Iterator[tuple[PageTree, tuple[int, int]]]:
+    for site, source in zip(sites, sources):
+        page = PageTree(source.as_py())
+        yield page, tree_roots(page, site.as_py())
+
+
+def _blended(tree: Mapping[int, Sequence[float]], own: int, pooled: int) -> Rates | None:
+    """The mean of a node's rates in its two trees, weighted by the other pages behind each."""
+    (own_pages, *ours), (pool_pages, *theirs) = (tree.get(n, (1, 0, 0, 0)) for n in (own, pooled))
+    a, b = own_pages - 1, min(max(pool_pages - own_pages, 0), POOL_PAGES)
+    return Rates(*((a * x + b * y) / (a + b) for x, y in zip(ours, theirs))) if a + b else None
+
+
+def _with_own_nodes(located: DataFrame, rated: DataFrame) -> DataFrame:
+    @F.arrow_udf("ARRAY<BIGINT>")
+    def nodes_of(sites: pa.Array, sources: pa.Array) -> pa.Array:
+        parsed = _parsed(sites, sources)
+        found = ({root ^ n.path for n in page.nodes for root in roots} for page, roots in parsed)
+        return pa.array(map(list, found), pa.list_(pa.int64()))
+
+    keyed = located.withColumn("page", F.xxhash64("site", "html"))
+    nodes = keyed.select("page", F.explode(nodes_of("site", "html")).alias("node"))
+    own = F.expr("map_from_entries(collect_set(struct(node, rates))) AS own")
+    return lookup(keyed, lookup(nodes, rated, "node").groupBy("page").agg(own), "page", "left")
+
+
+def _merged_features(batches: Batches, n_shards: int) -> Batches:
+    held = []
+    for batch in batches:
+        held += _features(batch)
+        if sum(map(len, held)) >= _MERGED_AT_ONCE:
+            yield _by_shard(pa.concat_tables(held), n_shards)
+            held = []
+    if held:
+        yield _by_shard(pa.concat_tables(held), n_shards)
+
+
+def _features(batch: pa.RecordBatch) -> list[pa.Table]:
+    """The distinct words, the style and the size of every node of every page, for both trees."""
+    nodes, styles, sizes, texts = [], [], [], []
+    for page, roots in _parsed(batch["site"], batch["html"]):
+        blocks = defaultdict(list)
+        for block in page.blocks:
+            blocks[page.nodes[block.node].path].append(block)
+        for path, style in {node.path: node.style for node in page.nodes}.items():
+            nodes.append([root ^ path for root in roots])
+            styles.append(~(style >> 32))
+            sizes.append(round(sum(len(text) * (1 - linked) for _, text, linked in blocks[path])))
+            texts.append(" ".join(block.text for block in blocks[path]))
+    distinct, codes, lengths = split_words(pc.utf8_lower(pa.array(texts, pa.large_string())))
+    each = np.arange(len(nodes))
+    used = pc.unique(np.repeat(each, lengths) << 32 | codes).to_numpy()
+    words = (hashed(distinct) % (2**31 - 1) + 1).astype(np.int32)[used & 0xFFFFFFFF]
+    owners = np.concatenate([used >> 32, each, each])
+    features = np.concatenate([words, styles, np.zeros_like(each)]).astype(np.int32)
+    counts = np.concatenate([np.ones(len(used) + len(each), np.int64), sizes])
+    trees = np.array(nodes, np.int64).T
+    return [pa.table({"node": keys[owners], "feature": features, "n": counts}) for keys in trees]
+
+
+def _by_shard(uses: pa.Table, n_shards: int) -> pa.RecordBatch:
+    summed = uses.group_by(["node", "feature"], use_threads=False).aggregate([("n", "sum")])
+    nodes, features, counts = (summed[name].to_numpy() for name in ("node", "feature", "n_sum"))
+    shards = (((nodes ^ features).view(np.uint64) * _ODD_MULTIPLIER >> 32) % n_shards).astype("i4")
+    order = np.lexsort((nodes, shards))
+    numbers, lengths = np.unique(shards, return_counts=True)
+    lists = [to_lists(column[order], lengths) for column in (nodes, features, counts)]
+    return pa.record_batch([numbers, *lists], ["shard", "node", "feature", "n"])

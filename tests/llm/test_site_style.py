@@ -1,13 +1,17 @@
 """The sites and pages here are made up for the tests."""
 
 import html
+import math
 import re
+from collections import Counter, defaultdict
+from statistics import fmean
 
 import pytest
 
 from shelfproof.llm import queries
+from shelfproof.llm.corpus import read_corpus
 from shelfproof.llm.page_tree import PageTree
-from shelfproof.llm.site_style import main_text, page_features, style_tree
+from shelfproof.llm.site_style import main_text, style_tree, tree_roots
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import assert_rows, frame, stored
 
@@ -28,14 +32,94 @@ def pages(spark, rows):
     ids=["references", "hidden", "stray", "unclosed", "deep"],
 )
 def test_broken_markup_gives_its_blocks(source, blocks):
-    assert [block.text for block in PageTree(source, "site").blocks] == blocks
+    assert [block.text for block in PageTree(source).blocks] == blocks
+
+
+MENU = '<div class="m"><ul><li><a href="/">Home</a><li><a href="/{n}">Story {n}</a></ul></div>'
+FOOT = '<div class="f">All rights reserved by the owners of this site. Printed on request.</div>'
+STORY = "<h1>{title}</h1><p>{a}</p><p>{b}</p>"
+REPLIES = '<div class="c7"><div class="r"><p>{c}</p></div><div class="r"><p>{d} {c}</p></div></div>'
+# Layouts, each with the blocks of its article.
+LAYOUTS = [
+    (f'<div class="post comments-open">{STORY}</div>', "{title}|{a}|{b}"),
+    (
+        f'<div class="layout sidebar-left"><div class="w">About us</div><div>{STORY}</div></div>',
+        "{title}|{a}|{b}",
+    ),
+    (
+        f'<article>{STORY}<section id="related-work"><p>{{c}} {{a}} {{b}} {{d}}</p></section>'
+        '<h2 id="social-impact">Social impact</h2><p>{d}</p></article>',
+        "{title}|{a}|{b}|{c} {a} {b} {d}|Social impact|{d}",
+    ),
+    (
+        f"<article>{STORY}<table><tr><th>Year<th>Sum<tr><td>2020<td>{{n}}</table>"
+        '<h2 class="sub">Sources</h2><ul><li><a href="/x">Annual report</a></ul></article>',
+        "{title}|{a}|{b}|Year|Sum|2020|{n}|Sources|Annual report",
+    ),
+    (f"<article>{STORY}</article>{REPLIES}", "{title}|{a}|{b}"),
+    (f'<div class="k"><div class="e">{STORY}</div>{REPLIES}</div>', "{title}|{a}|{b}"),
+    (
+        '<div class="k"><div class="t"><h1>{title}</h1></div><div class="e"><p>{a}</p>'
+        '<div class="z">Sign up for our weekly letter today</div><p>{b}</p></div></div>',
+        "{title}|{a}|{b}",
+    ),
+    ('<div class="t"><h1>The site</h1></div><div class="e"><p>{a}<p>{b}</div>', "{a}|{b}"),
+    (f'<table><tr><td><a href="/">Up</a><td>{STORY}<td>Our partners</table>', "{title}|{a}|{b}"),
+    (STORY, "{title}|{a}|{b}"),
+]
+
+
+def sites(per_site: int) -> list[tuple]:
+    """The id, address, HTML and article of the pages of one site for each layout."""
+    rows = []
+    for site, (layout, article) in enumerate(LAYOUTS):
+        for n in range(per_site):
+            sizes = {"title": 6, "a": 60, "b": 40, "c": 30, "d": 30}
+            parts = {name: prose(f"{name} {n}", size) for name, size in sizes.items()} | {"n": n}
+            source, text = (MENU + layout + FOOT).format(**parts), article.format(**parts)
+            rows.append((len(rows), f"http://s{site}.example/{n}", source, text.replace("|", "\n")))
+    return rows
+
+
+def test_importance_equals_that_of_a_plain_tree_in_memory(spark):
+    rows = [row[:3] for row in sites(4) + sites(1)]
+    uses = defaultdict(list)
+    for _, url, source in rows:
+        page = PageTree(source)
+        for root in tree_roots(page, url.split("/")[2]):
+            for index, node in enumerate(page.nodes):
+                blocks = [block for block in page.blocks if block.node == index]
+                words = {word for block in blocks for word in block.text.lower().split()}
+                size = round(sum(len(block.text) * (1 - block.linked) for block in blocks))
+                uses[root ^ node.path].append((words, node.style, size))
+    found = {row.node: row[1:] for row in style_tree(pages(spark, rows).repartition(5)).collect()}
+    assert set(found) == set(uses)
+    for node, (words, styles, sizes) in ((node, zip(*seen)) for node, seen in uses.items()):
+        m, spread = len(styles), Counter(word for some in words for word in some)
+        content = 1 - fmean(math.log(n, m) for n in spread.values()) if spread else 0
+        presentation = -sum(n / m * math.log(n / m, m) for n in Counter(styles).values())
+        assert found[node] == pytest.approx((m, content, presentation, fmean(sizes)), abs=1e-8)
+
+
+def test_a_varied_layout_has_presentation_entropy(spark):
+    bodies = ["<p>aa</p>", "<p>aa</p>", "<h2>bb</h2>", "<h2>cc dd</h2>"]
+    rows = [(n, "http://a.example/", f"{n}<div>{body}</div>") for n, body in enumerate(bodies)]
+    tree = style_tree(pages(spark, rows)).select("presentation", "content").distinct()
+    assert_rows(tree, [(0.0, 1.0), (0.5, 0.875)])
 
 
-def test_importance_is_the_entropy_over_distinct_pages(spark):
-    bodies = ["<p>aa</p>", "<p>aa</p>", "<h2>bb</h2>", "<h2>cc</h2>"]
-    rows = [(n, "http://a.example/", f"{n}<div>{body}</div>") for n, body in enumerate(bodies)]
-    tree = style_tree(page_features(pages(spark, rows + rows[:1] * 5)))
-    assert_rows(tree.select("presentation", "content"), [(0.0, 1.0), (0.5, 0.75)])
+@pytest.mark.parametrize("trust_markup", [False, True])
+def test_the_article_stays_whole_whatever_its_parts_are_called(spark, trust_markup):
+    rows = sites(20)
+    found = main_text(pages(spark, [row[:3] for row in rows]), trust_markup=trust_markup)
+    assert_rows(found.select("page_id", "text"), [(key, text) for key, _, _, text in rows])
+
+
+def test_hosts_of_one_page_learn_from_others_with_their_layout(spark):
+    layout = f'<div class="x">{prose("terms", 300)}</div><div class="y">{{}}</div>'.format
+    rows = [(n, f"http://h{n}.example/", layout(prose(n, 20))) for n in range(12)]
+    found = main_text(pages(spark, rows), trust_markup=False).select("page_id", "text")
+    assert_rows(found, [(n, prose(n, 20)) for n in range(12)])
 
 
 @pytest.mark.parametrize("broadcast_nodes", [0, 100])
@@ -94,3 +178,5 @@ def test_real_pages_give_exactly_their_articles(spark, sample):
 
     wanted = [(row["page_id"], article(row["html"])) for row in stored(sample, "pages")]
     assert_rows(queries.page_main_text(spark, sample).select("page_id", "text"), wanted)
+    alone = main_text(read_corpus(spark, sample, "pages"), trust_markup=False)
+    assert len({*alone.select("page_id", "text").collect()} & {*wanted}) >= 0.99 * len(wanted)
