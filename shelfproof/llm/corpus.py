@@ -1,5 +1,6 @@
 """The corpus tables, and the DataFrame steps that several operators share."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,6 +20,9 @@ SCHEMAS = {
 # A batch on its way to Python is held outside the heap, twice by the JVM and again by the worker.
 # At Spark's default of 64 MB, that is most of what a task needs.
 TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4000k"}
+# Training stores the result of each step, so that step's shuffle files can go at once. Left alone,
+# they would pile up until the next garbage collection.
+TRAINING_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def prepare_session(spark: SparkSession) -> None:
@@ -64,17 +68,19 @@ def evaluated(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(*columns).selectExpr("inline(array(struct(*)))")
 
 
-def rank_cutoffs(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+def rank_cutoffs(rows: DataFrame, keys: Sequence[str], limit: float, share: float = 1) -> DataFrame:
     """Per group, the lowest ``cutoff`` that at most ``limit`` rows reach in their ``rank``.
 
-    ``weight`` is the number of the group's rows for each one that does. ``rank`` must take few
-    values: only its histogram is shuffled and sorted.
+    It is no lower than it takes for ``share`` of the rows to reach it. ``weight`` is the number of
+    the group's rows for each one that does. ``rank`` must take few values: only its histogram is
+    shuffled and sorted.
     """
     group = Window.partitionBy(*keys)
     sums = {"reached": group.orderBy(F.desc("rank")), "total": group}
     histogram = rows.groupBy(*keys, "rank").count()
     summed = histogram.withColumns({name: F.sum("count").over(w) for name, w in sums.items()})
-    within = summed.where(F.col("reached") <= limit).groupBy(*keys)
+    needed = F.col("reached") - F.col("count") < share * F.col("total")
+    within = summed.where((F.col("reached") <= limit) & needed).groupBy(*keys)
     return within.agg(F.expr("min(rank) AS cutoff"), F.expr("min(total / reached) AS weight"))
 
 
@@ -84,24 +90,39 @@ def top_ranked(rows: DataFrame, rank: str, limit: int) -> DataFrame:
     return rows.where(F.expr(rank) >= F.lit(cutoff))
 
 
+def drawn_by_label(rows: DataFrame, per_label: int | None, share: float = 1.0) -> DataFrame:
+    """At most ``per_label`` rows of each ``label``, and about ``share`` of them, with a ``weight``.
+
+    Rows are drawn by the hash of ``doc_id``, so the sample does not depend on the partitioning.
+    Those with a null id or label never are. ``per_label`` None sets no bound.
+    """
+    known = rows.dropna(subset=["doc_id", "label"])
+    if per_label is None and share == 1:
+        return known.withColumn("weight", F.lit(1.0))
+    # Sixteen ranks to each halving of the share of ids that reach them.
+    draw = "(shiftrightunsigned(xxhash64(doc_id), 11) + 1) / pow(2, 53)"
+    ranked = known.selectExpr("*", f"floor(-16 * log2({draw})) AS rank")
+    limit = math.inf if per_label is None else per_label
+    cutoffs = written(rank_cutoffs(ranked, ["label"], limit, share))
+    drawn = ranked.join(broadcast_if_small(cutoffs, cutoffs.count()), "label")
+    return drawn.where("rank >= cutoff").select(*rows.columns, "weight")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int | None) -> DataFrame:
     """``text``, ``label`` and sampling ``weight`` of at most ``per_label`` ids of each label.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either are no examples, and a
-    repeated row counts once. Ids are drawn by their hash, so the sample does not depend on the
-    partitioning. With ``per_label`` None, all labelled documents are taken. The result is stored.
+    repeated row counts once. Texts that share an id share its labels. With ``per_label`` None, all
+    labelled documents are taken. The result is stored.
     """
     prepare_session(docs.sparkSession)
-    known = labels.select(doc_id(), "label").dropna().distinct()
-    if per_label is None:
-        chosen = known.withColumn("weight", F.lit(1.0))
-    else:
-        # Sixteen ranks to each halving of the share of ids that reach them.
-        draw = "(shiftrightunsigned(xxhash64(doc_id), 11) + 1) / pow(2, 53)"
-        ranked = known.selectExpr("*", f"floor(-16 * log2({draw})) AS rank")
-        cutoffs = written(rank_cutoffs(ranked, ["label"], per_label))
-        drawn = ranked.join(broadcast_if_small(cutoffs, cutoffs.count()), "label")
-        chosen = drawn.where("rank >= cutoff")
-    chosen = written(chosen.select("doc_id", "label", "weight"))
+    chosen = written(drawn_by_label(labels.select(doc_id(), "label").distinct(), per_label))
     texts = docs.select(doc_id(), "text").join(broadcast_if_small(chosen, chosen.count()), "doc_id")
     return written(texts.select("text", "label", "weight"))
+
+
+def marked_as_seen(rows: DataFrame, sample: DataFrame) -> DataFrame:
+    """Replace ``text_hash`` by ``seen``: whether it is that of a ``text`` of the stored sample."""
+    hashes = sample.selectExpr("xxhash64(text) AS text_hash", "true AS seen").distinct()
+    marked = rows.join(broadcast_if_small(hashes, sample.count()), "text_hash", "left")
+    return marked.fillna({"seen": False}).drop("text_hash")

@@ -4,10 +4,15 @@ Each language has a Bloom filter of the n-grams typical of it. The filters share
 functions and are stored slot by slot, one bit per language, so the AND of an n-gram's slots is the
 mask of all languages that contain it. A text goes to the language whose bit is set in most of its
 masks, after taking off the hits that the fill of that language's filter would give by chance.
+
+How many n-grams of a valid text a filter knows depends on the script and the size of the sample:
+nearly all with an alphabet, few with thousands of characters. So the score that a text must reach
+is measured for each language, on labelled texts that the filters have not seen.
 """
 
+import json
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,14 +22,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfproof.llm.batches import Batches, byte_lengths, offsets, runs, sum_each, text_slices
-from shelfproof.llm.corpus import evaluated, labelled_sample, prepare_session
+from shelfproof.llm.corpus import doc_id, drawn_by_label, evaluated, marked_as_seen, prepare_session
 from shelfproof.operators.lineage import written
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 512
+ORDERS = (1, 2, 3, 5)
+PER_LANGUAGE = 2000
+# The filters are broadcast. They grow with the n-grams up to this size, and then get fuller.
+MAX_FILTER_BYTES = 1 << 24
+MAX_LANGUAGES = 1 << 13
 # An n-gram is typical of the languages that use it at least this often, relative to its keenest.
 MIN_RELATIVE_RATE = 0.25
-
+# A text must reach this share of the score that all but the lowest unseen texts of its language do.
+MARGIN = 0.8
+LOWEST_SHARE = 0.005
+# Texts under this share of their language's median score are taken to be wrongly labelled.
+MISLABELLED = 0.25
+# What a text must reach in a language that has no unseen text to measure on.
+UNMEASURED_SCORE = 0.1
+
+_TRAINING_SHARE = 0.8
+_SLOTS_PER_NGRAM = 8
 _PROBES = 2
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _SPACE = ord(" ")
@@ -56,7 +74,8 @@ class LanguageFilters:
         @F.arrow_udf("lang_pred STRING, score DOUBLE")
         def predict(texts: pa.Array) -> pa.Array:
             best, score = np.full(len(texts), len(chance)), np.zeros(len(texts))
-            for run in runs(byte_lengths(texts) + 64, _BYTES_AT_ONCE) if len(chance) else ():
+            costs = byte_lengths(texts) + 64 * len(self.slices)
+            for run in runs(costs, _BYTES_AT_ONCE) if len(chance) else ():
                 points, lengths, has_letter = _letter_points(texts[run])
                 seen = self._hit_rates(points, lengths)
                 shares = (seen - chance) / np.maximum(1 - chance, 1e-9)
@@ -86,63 +105,56 @@ class LanguageFilters:
 
 def fit_filters(
     docs: DataFrame,
-    per_language: int | None = 2000,
-    orders: Sequence[int] = (3, 5),
-    slot_bits: int = 20,
+    per_language: int | None = PER_LANGUAGE,
+    orders: Sequence[int] = ORDERS,
+    slot_bits: int | None = None,
 ) -> LanguageFilters:
-    """Learn from ``text`` and ``lang`` of at most ``per_language`` ids each; None takes all.
+    """Learn from ``text`` and ``lang`` of at most ``per_language`` rows each; None takes all.
 
-    Rows with a null id or language are no examples. Over ``MAX_LANGUAGES`` languages is an error.
+    Rows with a null id or language are no examples. Rows that share an id each teach their own
+    language. Unless ``slot_bits`` is given, the filters are sized for their n-grams. Over
+    ``MAX_LANGUAGES`` languages, more than have an ISO code, is an error.
     """
-    examples = labelled_sample(docs, docs.selectExpr("doc_id", "lang AS label"), per_language)
+    return _fitted(_examples(docs, per_language, 1), orders, slot_bits)
 
-    def count_ngrams(batches: Batches) -> Batches:
-        for batch in text_slices(batches, 2 << 20):
-            for label in pc.unique(batch["label"]):
-                texts = batch["text"].filter(pc.equal(batch["label"], label))
-                for hashes, _ in _ngram_hashes(*_letter_points(texts)[:2], orders):
-                    grams, counts = pc.value_counts(hashes).flatten()
-                    columns = [pa.repeat(label, len(grams)), grams, counts]
-                    yield pa.record_batch(columns, ["lang", "gram", "count"])
 
-    partial = examples.mapInArrow(count_ngrams, "lang STRING, gram BIGINT, count BIGINT")
-    counts = written(partial.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-    sizes = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    totals = dict(sizes.orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1))
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    slices = np.zeros((-(-len(totals) // 8), 1 << slot_bits), np.uint8)
-    if totals:
-        number = F.array_position(F.lit(list(totals)), F.col("lang")).cast("int") - 1
-        rate = F.col("count") / F.get(F.lit([float(n) for n in totals.values()]), number)
-        relative = rate / F.max(rate).over(Window.partitionBy("gram"))
-        rated = counts.select("gram", number.alias("number"), relative.alias("relative"))
-        last = (1 << slot_bits) - 1
-        slots = [f"shiftright(gram, {shift}) & {last}" for shift in _probe_shifts(slot_bits)]
-        bits = rated.where(F.col("relative") >= MIN_RELATIVE_RATE).selectExpr(
-            "number DIV 8 AS plane", "number % 8 AS bit", f"explode(array({', '.join(slots)})) slot"
-        )
-        eight_slots = F.expr("bit_or(shiftleft(1L, int(8 * (slot % 8) + bit)))")
-        words = bits.groupBy("plane", F.expr("slot DIV 8")).agg(eight_slots).toArrow()
-        planes, places, values = (column.to_numpy() for column in words.columns)
-        slices.view("<i8")[planes, places] = values
-    return LanguageFilters(list(totals), tuple(orders), slices)
+def fit_calibrated(
+    docs: DataFrame, per_language: int | None = PER_LANGUAGE, orders: Sequence[int] = ORDERS
+) -> tuple[LanguageFilters, dict[str, float]]:
+    """Filters, and the score that a text must reach in each of their languages.
+
+    At least a fifth of each language's rows is left out of training. All the labelled texts left
+    out that are rightly identified set its score, copies of training texts excepted. The fewer
+    there are, the wider the margin below them.
+    """
+    examples = _examples(docs, per_language, _TRAINING_SHARE)
+    filters = _fitted(examples, orders, None)
+    labelled = docs.select("lang", "text").dropna()
+    columns = ["lang", "xxhash64(text) AS text_hash", filters.identify("text").alias("found")]
+    scored = marked_as_seen(evaluated(labelled, *columns), examples)
+    right = scored.where("lang = found.lang_pred AND NOT seen")
+    histogram = right.groupBy("lang", F.round("found.score", 3).alias("score")).count()
+    median = F.expr("percentile(score, 0.5, count) OVER (PARTITION BY lang)")
+    valid = histogram.withColumn("median", median).where(f"score >= {MISLABELLED} * median")
+    lowest = f"{MARGIN} * sum(count) / (sum(count) + 1) * percentile(score, {LOWEST_SHARE}, count)"
+    measured = dict(valid.groupBy("lang").agg(F.expr(lowest)).collect())
+    return filters, dict.fromkeys(filters.languages, UNMEASURED_SCORE) | measured
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` of every whole text."""
+    """``doc_id``, ``lang_pred`` and ``score`` of every whole text.
+
+    A long text takes time in proportion, and about 60 bytes of memory per character.
+    """
     prepare_session(docs.sparkSession)
     found = docs.select("doc_id", filters.identify("text").alias("found"))
     return found.select("doc_id", "found.*")
 
 
 def keep_identified(
-    docs: DataFrame,
-    filters: LanguageFilters,
-    languages: Sequence[str] | None = None,
-    min_score: float = 0.3,
+    docs: DataFrame, filters: LanguageFilters, min_scores: Mapping[str, float]
 ) -> DataFrame:
-    """The unchanged rows that reach ``min_score`` in one of ``languages``, by default any learnt.
+    """The unchanged rows that are in a language of ``min_scores`` and exceed its score.
 
     Filters that have learnt no language cannot judge, and keep every text with a letter.
     """
@@ -150,8 +162,53 @@ def keep_identified(
         return docs.where(F.col("text").rlike(r"\p{L}"))
     prepare_session(docs.sparkSession)
     found = evaluated(docs, F.struct("*").alias("row"), filters.identify("text").alias("found"))
-    wanted = F.col("found.lang_pred").isin(*(filters.languages if languages is None else languages))
-    return found.where(wanted & (F.col("found.score") >= min_score)).select("row.*")
+    needed = F.from_json(F.lit(json.dumps(dict(min_scores))), "MAP<STRING, DOUBLE>")
+    return found.where(F.col("found.score") > needed[F.col("found.lang_pred")]).select("row.*")
+
+
+def _examples(docs: DataFrame, per_language: int | None, share: float) -> DataFrame:
+    prepare_session(docs.sparkSession)
+    labelled = docs.select(doc_id(), "text", F.col("lang").alias("label"))
+    return written(drawn_by_label(labelled, per_language, share).select("text", "label"))
+
+
+def _fitted(examples: DataFrame, orders: Sequence[int], slot_bits: int | None) -> LanguageFilters:
+    def count_ngrams(batches: Batches) -> Batches:
+        for batch in text_slices(batches, 2 << 20):
+            for label in pc.unique(batch["label"]):
+                texts = batch["text"].filter(pc.equal(batch["label"], label))
+                for hashes, _ in _ngram_hashes(*_letter_points(texts)[:2], orders):
+                    grams, counts = pc.value_counts(hashes).flatten()
+                    columns = [pa.repeat(label, len(grams)), grams, counts]
+                    yield pa.record_batch(columns, ["lang", "gram", "count"])
+
+    partial = examples.mapInArrow(count_ngrams, "lang STRING, gram BIGINT, count BIGINT")
+    counts = written(partial.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
+    sizes = counts.groupBy("lang").agg(F.sum("count").alias("total"), F.count("*").alias("grams"))
+    sizes = sizes.orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    if not sizes:
+        return LanguageFilters([], tuple(orders), np.zeros((0, 8), np.uint8))
+    n_planes = -(-len(sizes) // 8)
+    wanted = max(2 * _SLOTS_PER_NGRAM * max(size.grams for size in sizes), 1 << 16)
+    slot_bits = slot_bits or min(wanted, MAX_FILTER_BYTES // n_planes).bit_length() - 1
+    numbers = [size.asDict() | {"number": number} for number, size in enumerate(sizes)]
+    numbers = examples.sparkSession.createDataFrame(pa.Table.from_pylist(numbers))
+    rate = F.col("count") / F.col("total")
+    relative = rate / F.max(rate).over(Window.partitionBy("gram"))
+    rated = counts.join(F.broadcast(numbers), "lang").withColumn("relative", relative)
+    last = (1 << slot_bits) - 1
+    slots = [f"shiftright(gram, {shift}) & {last}" for shift in _probe_shifts(slot_bits)]
+    bits = rated.where(F.col("relative") >= MIN_RELATIVE_RATE).selectExpr(
+        "number DIV 8 AS plane", "number % 8 AS bit", f"explode(array({', '.join(slots)})) AS slot"
+    )
+    eight_slots = F.expr("bit_or(shiftleft(1L, int(8 * (slot % 8) + bit)))")
+    words = bits.groupBy("plane", F.expr("slot DIV 8")).agg(eight_slots).toArrow()
+    planes, places, values = (column.to_numpy() for column in words.columns)
+    slices = np.zeros((n_planes, 1 << slot_bits), np.uint8)
+    slices.view("<i8")[planes, places] = values
+    return LanguageFilters([size.lang for size in sizes], tuple(orders), slices)
 
 
 def _probe_shifts(slot_bits: int) -> list[int]:
@@ -187,6 +244,9 @@ def _ngram_hashes(points: np.ndarray, lengths: np.ndarray, orders: Sequence[int]
         following = points[order - 1 :]
         hashes[: len(following)] += following
         hashes *= _MULTIPLIER
-        if order in orders:
+        if order == 1 and order in orders:
+            letters = points != _SPACE
+            yield hashes[letters].view(np.int64), sum_each(letters, lengths, np.int64)
+        elif order in orders:
             yield hashes[whole].view(np.int64), np.maximum(lengths - order + 1, 0)
         whole[ends[lengths >= order] - order] = False

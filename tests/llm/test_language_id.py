@@ -1,10 +1,19 @@
 import random
+import re
+from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
 
 from shelfproof.llm import queries
-from shelfproof.llm.language_id import fit_filters, identify_languages, keep_identified
+from shelfproof.llm.language_id import (
+    ORDERS,
+    UNMEASURED_SCORE,
+    fit_calibrated,
+    fit_filters,
+    identify_languages,
+    keep_identified,
+)
 from tests.llm.support import ODD_ROWS, corpus, documents, in_order, prose
 from tests.support import assert_rows
 
@@ -43,7 +52,7 @@ def test_a_crowded_filter_does_not_win_by_false_positives(spark):
 
 
 def test_more_languages_than_one_byte_has_bits(spark):
-    rows = [(n, f"{chr(0x4E00 + n) * 6} " * 3, f"l{n}") for n in range(19)]
+    rows = [(n, f"{chr(0x4E00 + n) * 6} " * 3, f"l{n}") for n in range(700)]
     found = identify_languages(documents(spark, rows), fit_filters(documents(spark, rows), None))
     assert_rows(found, [(key, lang, 1.0) for key, _, lang in rows])
 
@@ -51,8 +60,58 @@ def test_more_languages_than_one_byte_has_bits(spark):
 def test_filtering_keeps_rows_unchanged(spark, filters):
     good = [*corpus(1), *ODD_ROWS[-6:]]
     docs = documents(spark, [*good, *ODD_ROWS[:3], (7, "ξένη γλώσσα εδώ", "north")])
-    assert_rows(keep_identified(docs, filters), documents(spark, good).collect())
-    assert_rows(keep_identified(docs, filters, ["east"]).select("doc_id"), [(2,)])
+    min_scores = dict.fromkeys(filters.languages, 0.3)
+    assert_rows(keep_identified(docs, filters, min_scores), documents(spark, good).collect())
+    assert_rows(keep_identified(docs, filters, {"east": 0.3}).select("doc_id"), [(2,)])
+
+
+def test_valid_texts_of_a_large_script_stay_and_unlearnt_languages_go(spark):
+    draw, script = random.Random(0), [chr(0x4E00 + n) for n in range(3500)]
+    large = [(1000 + n, "".join(draw.choices(script, k=150)), "large") for n in range(6000)]
+    valid = [*large, *corpus(30), (900, "ξένη γλώσσα εδώ", "lone")]
+    same_letters = str.maketrans("katimorupensld", "torkusamilopen")
+    unlearnt = [
+        (-n, text, lang)
+        for n, lang in enumerate([None, None, None, None, None, "large"], 1)
+        for text in (prose(n).translate(same_letters), "".join(draw.choices("אבגדהוזח ", k=200)))
+    ]
+    docs = documents(spark, valid + unlearnt[:-2])
+    filters, min_scores = fit_calibrated(docs)
+    assert min_scores["large"] < 0.3 < min_scores["north"]
+    assert min_scores["lone"] == UNMEASURED_SCORE
+    kept = keep_identified(documents(spark, valid + unlearnt), filters, min_scores)
+    assert_rows(kept.select("doc_id"), [(key,) for key, _, _ in valid])
+
+
+def plain_ngrams(text: str) -> list[str]:
+    letters = " ".join(["", *re.findall(r"[^\W\d_]+", text.lower()), ""])
+    grams = (letters[at : at + n] for n in ORDERS for at in range(len(letters) - n + 1))
+    return [gram for gram in grams if gram != " "]
+
+
+@pytest.mark.parametrize("slot_bits, tolerance", [(23, 1e-4), (12, 0.05)])
+def test_scores_are_the_shares_of_ngrams_in_plain_sets(spark, slot_bits, tolerance):
+    training, counts = corpus(3), defaultdict(Counter)
+    for _, text, lang in training:
+        counts[lang].update(plain_ngrams(text))
+    totals = {lang: grams.total() for lang, grams in counts.items()}
+
+    def is_typical(gram: str, lang: str) -> bool:
+        rates = {other: counts[other][gram] / total for other, total in totals.items()}
+        return 4 * rates[lang] >= max(rates.values()) > 0
+
+    rows = [(key, f"{text} {text[:300][::-1]}", lang) for key, text, lang in corpus(8)[9:]]
+    filters = fit_filters(documents(spark, training), None, slot_bits=slot_bits)
+    found = sorted(identify_languages(documents(spark, rows), filters).collect())
+    for row, (key, text, lang) in zip(found, rows, strict=True):
+        hits = [is_typical(gram, lang) for gram in plain_ngrams(text)]
+        assert row == (key, lang, pytest.approx(sum(hits) / len(hits), abs=tolerance))
+
+
+def test_rows_that_share_an_id_each_teach_their_own_language(spark):
+    rows = [(1, text, lang) for _, text, lang in corpus(2)]
+    found = identify_languages(documents(spark, rows), fit_filters(documents(spark, rows)))
+    assert_rows(found.select("lang_pred"), [(lang,) for _, _, lang in rows])
 
 
 def test_no_documents_and_no_languages(spark, filters):
