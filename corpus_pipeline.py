@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfproof.llm.corpus import read_corpus
 from shelfproof.llm.decontamination import decontaminate
-from shelfproof.llm.language_id import fit_filters, keep_identified
+from shelfproof.llm.language_id import fit_calibrated, keep_identified
 from shelfproof.llm.near_duplicates import drop_near_duplicates
 from shelfproof.llm.packing import cut_documents, pack
 from shelfproof.llm.quality_rules import keep_prose, language_references
@@ -20,9 +20,10 @@ from shelfproof.operators.lineage import written
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove texts in none of the corpus's languages, among them null and letterless ones.
 
+    A text must score nearly as well as the labelled ones of its language that were not learnt from.
     A row with a null ``lang`` is judged by its text. If no row has one, all with a letter stay.
     """
-    return keep_identified(docs, fit_filters(docs))
+    return keep_identified(docs, *fit_calibrated(docs))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
