@@ -41,9 +41,6 @@ Spelling = Callable[[pa.Array], pa.Array]
 # Used for an order whose counts of counts are too few to estimate its discounts from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 REPLICATED_NGRAMS = 1_500_000
-# Training stores the result of each step, so that step's shuffle files can go at once. Left alone,
-# they would pile up until the next garbage collection.
-TRAINING_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _BEGIN, _END = xxh64_intdigest(b" begin"), xxh64_intdigest(b" end")
 _FILTER_WORDS = 1 << 22
@@ -122,15 +119,14 @@ class KneserNey:
         spelling: Spelling,
         stems: Stems | None = None,
     ) -> "KneserNey":
-        """One model per entry of ``scales``, a SQL factor on each n-gram's discounted count.
+        """One model per entry of ``scales``, a SQL factor on each n-gram's count and discount.
 
-        What the discounts free for backing off is the same in all of them. Unigrams back off to
-        equal shares for each word and one unseen word. With ``stems``, each stem has an unseen word
-        too, and the shares of its words are scaled like the stem.
+        Unigrams back off to equal shares for each word and one unseen word. With ``stems``, each
+        stem has an unseen word too, and the shares of its words are scaled like the stem.
         """
         each = partial(_for_each, scales)
         grams = _discounted(tables[0], 1, scales)
-        sums = ["sum(discount) AS freed", *each("sum(own_{m} + discount) AS total_{m}")]
+        sums = each("sum(cut_{m}) AS freed_{m}") + each("sum(own_{m} + cut_{m}) AS total_{m}")
         root = grams.selectExpr("count(*) + 1 AS shares", *sums).first().asDict()
         root = {name: total or 1.0 for name, total in root.items()}
         shares, parts = dict.fromkeys(scales, root.pop("shares")), []
@@ -147,13 +143,13 @@ class KneserNey:
             level, grams = written(level), _discounted(table, order, scales)
             contexts = written(grams.groupBy("context").agg(*map(F.expr, sums)))
             parts.append(level.select("gram", "expected", *scales))
-            parts.append(contexts.selectExpr("context", "0D", *each("ln(freed / total_{m})")))
+            parts.append(contexts.selectExpr("context", "0D", *each("ln(freed_{m} / total_{m})")))
             lower = level.selectExpr("gram AS suffix", *each("p_{m} AS lower_{m}"))
             grams = lookup(lookup(grams, contexts, "context"), lower, "suffix")
             level = _interpolated(grams, scales)
         stacked = reduce(DataFrame.union, parts, level.select("gram", "expected", *scales))
         summed = stacked.groupBy("gram").agg(*(F.sum(c).alias(c) for c in ["expected", *scales]))
-        unseen = {m: math.log(root["freed"] / root[f"total_{m}"] / shares[m]) for m in scales}
+        unseen = {m: math.log(root[f"freed_{m}"] / root[f"total_{m}"] / shares[m]) for m in scales}
         return cls(written(summed), unseen, len(tables), spelling, stems and stems.stemming)
 
     def scorer(self, replicated: int = REPLICATED_NGRAMS) -> Callable[[DataFrame], DataFrame]:
@@ -222,7 +218,7 @@ def _for_each(scales: Mapping[str, str], template: str) -> list[str]:
 
 
 def _discounted(table: DataFrame, order: int, scales: Mapping[str, str]) -> DataFrame:
-    """Add the keys, and split each count into its ``discount`` and each model's ``own`` part."""
+    """Add the keys, and split each model's count into its ``own`` part and what is ``cut``."""
     one, two, more = discounts(table)
     discount = f"CASE count WHEN 1 THEN {one}D WHEN 2 THEN {two}D ELSE {more}D END"
     return table.withColumn("discount", F.expr(discount)).selectExpr(
@@ -232,6 +228,7 @@ def _discounted(table: DataFrame, order: int, scales: Mapping[str, str]) -> Data
         f"{_key(0, order - 1)} AS suffix",
         "count - discount AS expected",
         *_for_each(scales, "(count - discount) * ({scale}) AS own_{m}"),
+        *_for_each(scales, "discount * ({scale}) AS cut_{m}"),
     )
 
 
@@ -240,8 +237,8 @@ def _interpolated(grams: DataFrame, scales: Mapping[str, str]) -> DataFrame:
     return grams.selectExpr(
         "gram",
         "expected",
-        *_for_each(scales, "log1p(own_{m} / (freed * lower_{m})) AS {m}"),
-        *_for_each(scales, "(own_{m} + freed * lower_{m}) / total_{m} AS p_{m}"),
+        *_for_each(scales, "log1p(own_{m} / (freed_{m} * lower_{m})) AS {m}"),
+        *_for_each(scales, "(own_{m} + freed_{m} * lower_{m}) / total_{m} AS p_{m}"),
     )
 
 

@@ -5,14 +5,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfproof.llm.corpus import doc_id
-from shelfproof.llm.kneser_ney import (
-    REPLICATED_NGRAMS,
-    TRAINING_SETTINGS,
-    KneserNey,
-    count_tables,
-    ngrams,
-)
+from shelfproof.llm.corpus import TRAINING_SETTINGS, doc_id, marked_as_seen
+from shelfproof.llm.kneser_ney import REPLICATED_NGRAMS, KneserNey, count_tables, ngrams
 from shelfproof.operators.lineage import broadcast_if_small, written
 from shelfproof.session import with_defaults
 
@@ -29,28 +23,40 @@ def trusted_model(trusted: DataFrame, order: int = 3) -> KneserNey:
 
 
 def perplexity_filter(
-    docs: DataFrame, model: KneserNey, quantile: float = 0.9, replicated: int = REPLICATED_NGRAMS
+    docs: DataFrame,
+    model: KneserNey,
+    quantile: float = 0.9,
+    replicated: int = REPLICATED_NGRAMS,
+    trusted: DataFrame | None = None,
 ) -> DataFrame:
     """``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, its language's ``threshold``, ``kept``.
 
     The threshold is the ``quantile`` over all documents of the language, rounded up by at most 0.1%
     so that it comes from a histogram; documents that tie with it are kept. Null is a language of
     its own. A text without words is scored by its end token, sets no threshold and is not kept.
-    A model of no text gives every document the perplexity 1.
+    A model of no text gives every document the perplexity 1. A long text takes time and memory in
+    proportion to its words.
+
+    ``trusted`` is the stored table that the model learnt from. It knows those texts by heart, so
+    they set a threshold only in a language that has no others.
     """
-    scores = model.scorer(replicated)(docs.select(doc_id(), "lang", "text"))
+    texts = docs.select(doc_id(), "lang", "text", F.xxhash64("text").alias("text_hash"))
+    learnt = texts.limit(0) if trusted is None else trusted
+    scores = marked_as_seen(model.scorer(replicated)(texts), learnt)
     scores = written(
         scores.selectExpr(
             "doc_id",
             "lang",
             "n_tokens",
+            "seen",
             "exp(-log_probability / n_tokens) AS perplexity",
             f"ceil(-log_probability / n_tokens * {_STEPS_PER_NAT}) AS step",
         )
     )
     language = Window.partitionBy("lang")
     share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    histogram = scores.where("n_tokens > 1").groupBy("lang", "step").count()
+    histogram = scores.where("n_tokens > 1").groupBy("lang", "step", "seen").count()
+    histogram = histogram.withColumn("only", F.bool_and("seen").over(language)).where("seen = only")
     reached = histogram.withColumn("share", share).where(F.col("share") >= quantile)
     limits = written(reached.groupBy("lang").agg(F.min("step")).toDF("language", "last_step"))
     limits = broadcast_if_small(limits, limits.count())

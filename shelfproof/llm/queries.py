@@ -38,7 +38,7 @@ def perplexity_quality(
     docs = read_corpus(spark, sf_dir)
     labels = read_corpus(spark, sf_dir, "labels").selectExpr("doc_id", "quality AS label")
     trusted = labelled_sample(docs, labels.where("label = 1"), trusted_documents)
-    return perplexity_filter(docs, trusted_model(trusted))
+    return perplexity_filter(docs, trusted_model(trusted), trusted=trusted)
 
 
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,6 +16,15 @@ def trigrams(text):
     return list(zip(tokens, tokens[1:], tokens[2:]))
 
 
+def textbook_discounts(counts) -> list[float]:
+    """What is taken from a count of none, one, two, and three or more."""
+    n, found = Counter(counts.values()), [0]
+    if all(n[k] for k in (1, 2, 3, 4)):
+        ratio = n[1] / (n[1] + 2 * n[2])
+        found = [k - (k + 1) * ratio * n[k + 1] / n[k] for k in (1, 2, 3)]
+    return [0, *(found if min(found) > 0 else FALLBACK_DISCOUNTS)]
+
+
 class TextbookModel:
     """Interpolated modified Kneser-Ney by its recursive definition."""
 
@@ -25,11 +34,7 @@ class TextbookModel:
         for order in (3, 2, 1):
             for gram, count in counts.items():
                 self.after[gram[:-1]][gram[-1]] = count
-            n, found = Counter(counts.values()), [0]
-            if all(n[k] for k in (1, 2, 3, 4)):
-                ratio = n[1] / (n[1] + 2 * n[2])
-                found = [k - (k + 1) * ratio * n[k + 1] / n[k] for k in (1, 2, 3)]
-            self.discounts[order] = [0, *(found if min(found) > 0 else FALLBACK_DISCOUNTS)]
+            self.discounts[order] = textbook_discounts(counts)
             counts = Counter(gram[1:] for gram in counts)
         self.sums = {
             context: (sum(seen.values()), sum(self.discount(context, c) for c in seen.values()))
@@ -80,6 +85,16 @@ def test_perplexities_and_thresholds_are_exact_whatever_is_broadcast(spark, mode
         assert row.kept == (row.n_tokens > 1 and row.perplexity <= row.threshold)
 
 
+def test_training_text_sets_no_threshold_unless_its_language_has_no_other(spark, model):
+    rows = corpus(20) + [row for row in corpus(24)[60:] if row[2] != "east"]
+    docs, trusted = documents(spark, rows), documents(spark, TRUSTED)
+    found = perplexity_filter(docs, model, 0.75, trusted=trusted).collect()
+    for row in found:
+        peers = [r for r in found if r.lang == row.lang and (r.doc_id >= 60 or r.lang == "east")]
+        quantile = sorted(r.perplexity for r in peers)[math.ceil(0.75 * len(peers)) - 1]
+        assert quantile <= row.threshold <= quantile * 1.0011
+
+
 def test_no_documents_and_no_trusted_text(spark, model):
     assert perplexity_filter(documents(spark, []), model).isEmpty()
     rows = [(1, "a", "north"), (2, "a", "north"), (3, None, "south")]

@@ -2,6 +2,9 @@
 
 import math
 import random
+import zlib
+from collections import Counter, defaultdict
+from functools import cache
 
 import pandas as pd
 import pytest
@@ -9,6 +12,7 @@ import pytest
 from shelfproof.llm import queries
 from shelfproof.llm.toxicity import ToxicityClassifier, class_models
 from tests.llm.support import ODD_ROWS, corpus, documents, prose, with_clashing_columns
+from tests.llm.test_perplexity import textbook_discounts, trigrams
 from tests.support import frame
 
 INSULTS = ["grubwit", "grubnose", "grubface", "snorkhead"]
@@ -31,7 +35,7 @@ ROWS = [(key, insulting(text) if key % 7 == 0 else text, lang) for key, text, la
 @pytest.fixture(scope="module")
 def classifier(spark):
     marks = [(key, int(key % 7 == 0)) for key in range(200)]
-    odd = [(0, 1), (None, 1), (201, None), (-5, 1), (9001, 0), (9010, 0)]
+    odd = [(0, 1), (7, 0), (None, 1), (201, None), (-5, 1), (9001, 0), (9010, 0)]
     docs = documents(spark, ROWS + ODD_ROWS)
     return ToxicityClassifier.fit(docs, labels(spark, marks + odd), per_class=100)
 
@@ -62,7 +66,92 @@ def test_each_class_model_is_a_distribution_over_texts(spark):
         assert 0.97 < (found.alike * found[name].map(math.exp)).sum() <= 1
 
 
-@pytest.mark.parametrize("marks, predicted", [([], 0), ([(0, 1), (1, 1)], 1)])
+class TextbookModels:
+    """Both bigram models by their recursive definition, on expressions from stem to word before."""
+
+    def __init__(self, examples, stem_letters):
+        self.stem_letters, events = stem_letters, {}
+        for text, label in sorted(examples, key=lambda example: zlib.crc32(example[0].encode())):
+            for gram in trigrams(text):
+                events.setdefault((gram, label), text)
+        self.uses, self.longer = defaultdict(Counter), defaultdict(set)
+        for (gram, label), text in events.items():
+            pair = self.expression(*gram[1:])
+            for length in range(len(pair) + 1):
+                self.uses[pair[:length]][label, text] += 1
+            for length in range(len(pair)):
+                self.longer[pair[:length]].add(pair[: length + 1])
+        pairs = {x: uses.total() for x, uses in self.uses.items() if x not in self.longer}
+        self.counts = {"pairs": pairs, "words": {x[:-1]: len(self.longer[x[:-1]]) for x in pairs}}
+        self.discounts = {name: textbook_discounts(some) for name, some in self.counts.items()}
+
+    def expression(self, before, word):
+        stem = word if word == "</s>" else word[: self.stem_letters]
+        return (stem, word, before) if self.stem_letters else (word, before)
+
+    @cache
+    def odds(self, expression):
+        uses = self.uses[expression]
+        own = {c: sum(n for (label, _), n in uses.items() if label == c) for c in (True, False)}
+        if not expression:
+            return (own[True] + 0.5) / (own[False] + 0.5)
+        ratio = {True: (lower := self.odds(expression[:-1])), False: 1 / lower}
+        burst, cut = sum(n * n for n in uses.values()) / uses.total(), {}
+        for c, r in ratio.items():
+            deviation = math.sqrt(burst * r * (1 + r) * (own[not c] + 1))
+            cut[c] = min(own[c], r * own[not c] + 4 * deviation + 1)
+        smooth = {c: own[c] - cut[c] + sum(cut.values()) * r / (1 + r) for c, r in ratio.items()}
+        return smooth[True] / smooth[False]
+
+    def share(self, toxic, expression):
+        return (self.odds(expression) if toxic else 1) / (1 + self.odds(expression))
+
+    @cache
+    def table(self, toxic, name, before=None):
+        """The class's count and discount of every word, or of every pair after one word."""
+        return {
+            x: (n * self.share(toxic, x), self.discounts[name][min(n, 3)] * self.share(toxic, x))
+            for x, n in self.counts[name].items()
+            if before in (None, x[-1])
+        }
+
+    def probability(self, toxic, before, word):
+        pair, lower = self.expression(before, word), 1 / (len(self.counts["words"]) + 1)
+        if self.stem_letters:
+            stems = {stem: len(self.longer[stem]) + 1 for stem in self.longer[()]} | {(): 1}
+            lower = self.share(toxic, pair[:1] if pair[:1] in stems else ())
+            lower /= sum(self.share(toxic, stem) * words for stem, words in stems.items())
+        for x, table in [(pair[:-1], ("words",)), (pair, ("pairs", before))]:
+            if seen := self.table(toxic, *table):
+                count, discount = seen.get(x, (0, 0))
+                total, freed = map(sum, zip(*seen.values()))
+                lower = (count - discount + freed * lower) / total
+        return lower
+
+    def log_likelihood(self, toxic, text):
+        return sum(math.log(self.probability(toxic, *gram[1:])) for gram in trigrams(text))
+
+
+@pytest.mark.parametrize("stem_letters", [4, None])
+def test_both_likelihoods_equal_the_textbook_recursion(spark, stem_letters):
+    examples = [(text.replace(".", ""), key % 7 == 0) for key, text, _ in ROWS[:90] + ROWS[:3]]
+    texts = ["", "grubbiest", "xylophone", *(text.replace(".", "") for _, text, _ in ROWS[88:93])]
+    models = class_models(frame(spark, "text STRING, label BOOLEAN", examples), 2, stem_letters)
+    found = models.scorer(500)(frame(spark, "text STRING, own STRING", zip(texts, texts))).collect()
+    textbook = TextbookModels(examples, stem_letters)
+    for row in found:
+        wanted = [textbook.log_likelihood(toxic, row.own) for toxic in (True, False)]
+        assert [row.toxic, row.ordinary] == pytest.approx(wanted)
+    margins = {row.own: row.toxic - row.ordinary for row in found}
+    assert (margins["grubbiest"] > margins["xylophone"] + 1e-9) == bool(stem_letters)
+
+
+def test_a_frequent_word_keeps_most_of_a_modest_difference():
+    examples = [(f"a{n} often b{n} {'often' if n % 2 else 'c'}", n % 2) for n in range(12_000)]
+    assert 1.7 < TextbookModels(examples, None).odds(("often",)) < 2
+
+
+@pytest.mark.parametrize("marks, predicted", [([], 0), ([(0, 1), (1, 1), (1, 0)], 1)])
 def test_a_missing_class_is_never_predicted(spark, marks, predicted):
     docs = documents(spark, ROWS[:4])
     found = ToxicityClassifier.fit(docs, labels(spark, marks), None).score(docs).collect()
