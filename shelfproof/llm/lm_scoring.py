@@ -1,14 +1,16 @@
 """Score documents with a hidden Markov language model trained on the corpus by Baum-Welch.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. States
-emit symbols. A frequent token is a symbol of its own. The others share a symbol by their first
-letters and divide its probability by their counts, with a share left for unseen tokens. The model
-is thus small enough to broadcast while every token, however rare, is scored by its exact count.
+emit symbols. Every token seen often enough is a symbol of its own, however many such tokens there
+are. The others share one symbol and divide its probability by their counts, with a share left for
+unseen tokens. The emission table stays sharded. Only the rows of the most frequent tokens are
+broadcast, which takes the hot keys out of the join that brings each document its other rows.
 """
 
 import math
-import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from shelfproof.llm.batches import (
     Words,
     append_each,
     from_binaries,
+    offsets,
     runs,
     split_words,
     sum_each,
@@ -28,15 +31,14 @@ from shelfproof.llm.batches import (
     to_binaries,
     to_lists,
 )
-from shelfproof.llm.corpus import doc_id, prepare_session, top_ranked
+from shelfproof.llm.corpus import TRAINING_SETTINGS, doc_id, prepare_session, top_ranked
 from shelfproof.llm.hmm import Hmm
 from shelfproof.operators.joins import lookup
 from shelfproof.operators.lineage import written
+from shelfproof.session import with_defaults
 
 PSEUDO_COUNT = 0.1
-SYMBOLS = 1 << 16
-SHARED_SYMBOLS = 1024
-OWN_SYMBOL_COUNT = 5
+SHARED_SYMBOL = 0
 
 _END = ""
 _TOKENS_AT_ONCE = 1 << 19
@@ -45,19 +47,44 @@ _SEED_DOCS = 256
 _SEED_SYMBOLS = 256
 
 
+class Encoded(NamedTuple):
+    """The stored ``symbols`` of each document's ``row``, and what its ``rare`` tokens add.
+
+    Those are the tokens that are not broadcast. In ``symbols`` they have the shared one, and
+    ``asks`` lists the ``place`` and ``symbol`` of those that have their own.
+    """
+
+    rows: DataFrame
+    rare: DataFrame
+
+
+class Model(NamedTuple):
+    """A model with the emissions of the broadcast symbols, and the ``tail`` of the others, if any.
+
+    That is a table of each ``symbol``, its smoothed count ``mass`` and its ``emission`` per state.
+    """
+
+    head: Hmm
+    tail: DataFrame | None
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """The training count of every token, with the most frequent ones also held for broadcast."""
+    """The training ``counts`` of all tokens, with the ``frequent`` ones also held for broadcast.
+
+    ``symbol_mass`` is the smoothed count of the shared symbol and of each frequent token's own.
+    """
 
     counts: DataFrame
     frequent: pa.Table
     symbol_mass: np.ndarray
+    tail_mass: float
     n_tokens: int
     n_distinct: int
 
     @classmethod
-    def count(cls, docs: DataFrame, replicated: int) -> "Vocabulary":
-        """Count all tokens of ``docs``, and fetch at most ``replicated`` of them."""
+    def count(cls, docs: DataFrame, replicated: int, min_count: int) -> "Vocabulary":
+        """Count all tokens of ``docs``, and fetch at most ``replicated`` of them, or 256."""
 
         def count_slices(batches: Batches) -> Batches:
             for batch in text_slices(batches):
@@ -66,26 +93,31 @@ class Vocabulary:
                 yield pa.record_batch({"token": tokens.distinct, "count": seen}).filter(seen > 0)
 
         partial = docs.select("text").mapInArrow(count_slices, "token STRING, count BIGINT")
-        counts = written(partial.groupBy("token").agg(F.sum("count").alias("count")))
-        frequent = top_ranked(counts, "floor(16 * log2(count))", replicated).toArrow()
-        frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
-        own = frequent.filter(pc.field("count") >= OWN_SYMBOL_COUNT)[: SYMBOLS - SHARED_SYMBOLS]
-        own_mass = own["count"].to_numpy() + PSEUDO_COUNT
-        by_start = counts.groupBy(F.crc32(F.left("token", F.lit(3))) % SHARED_SYMBOLS)
-        totals = np.zeros((2, SHARED_SYMBOLS), np.int64)
-        for symbol, *sizes in by_start.agg(F.sum("count"), F.count("*")).collect():
-            totals[:, symbol] = sizes
-        shared_mass = totals[0] + PSEUDO_COUNT * (totals[1] + 1)
-        np.subtract.at(shared_mass, _shared_symbols(own["token"].combine_chunks()), own_mass)
-        return cls(counts, frequent, np.append(shared_mass, own_mass), *totals.sum(axis=1).tolist())
-
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """Replace ``text`` by its ``symbols``, and store the rows under a unique ``row``.
-
-        ``log_counts`` sums over the frequent tokens. The ``rare`` ones are left for a join.
-        """
+        counts = partial.groupBy("token").agg(F.sum("count").alias("count"))
+        counts = written(counts.withColumn("number", F.monotonically_increasing_id()))
+        counts = counts.withColumn("rank", F.floor(16 * F.log2("count")))
+        frequent = top_ranked(counts.drop("number"), "rank", max(replicated, _SEED_SYMBOLS))
+        frequent = frequent.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+        own = frequent.filter(pc.field("count") >= min_count)["count"].to_numpy() + PSEUDO_COUNT
+        lowest = frequent["rank"][-1].as_py() if len(frequent) else math.inf
+        is_shared = F.col("count") < min_count
+        in_tail = ~is_shared & (F.col("rank") < lowest)
+        mass = F.col("count") + PSEUDO_COUNT
+        sums = [F.sum(F.when(kind, mass)) for kind in (is_shared, in_tail)]
+        shared, *totals = (n or 0 for n in counts.agg(*sums, F.sum("count"), F.count("*")).first())
+        symbol = F.when(in_tail, F.col("number") + len(own) + 1).alias("symbol")
+        symbol_mass = np.append(shared + PSEUDO_COUNT, own)
+        return cls(counts.select("token", "count", symbol), frequent, symbol_mass, *totals)
+
+    @property
+    def total_mass(self) -> float:
+        """The smoothed count of all tokens and one unseen one."""
+        return self.n_tokens + PSEUDO_COUNT * (self.n_distinct + 1)
+
+    def encode(self, docs: DataFrame) -> Encoded:
+        """Replace ``text`` by its symbols. ``log_counts`` sums over the frequent tokens."""
         shared = docs.sparkSession.sparkContext.broadcast(self.frequent.combine_chunks())
-        n_own = len(self.symbol_mass) - SHARED_SYMBOLS
+        n_own = len(self.symbol_mass) - 1
 
         def encode_slices(batches: Batches) -> Batches:
             frequent = shared.value
@@ -93,22 +125,35 @@ class Vocabulary:
             for batch in text_slices(batches):
                 distinct, codes, lengths = _tokens(batch["text"])
                 rank = pc.index_in(distinct, frequent["token"]).fill_null(len(frequent)).to_numpy()
-                symbols = np.where(rank < n_own, SHARED_SYMBOLS + rank, _shared_symbols(distinct))
+                symbols = np.where(rank < n_own, rank + 1, SHARED_SYMBOL).astype(np.uint32)
                 rare = (rank == len(frequent))[codes]
-                columns = {
-                    "doc_id": batch["doc_id"],
-                    "held_out": batch["held_out"],
+                n_rare = sum_each(rare, lengths, np.int64)
+                places = np.flatnonzero(rare) - np.repeat(offsets(lengths)[:-1], n_rare)
+                columns = {name: batch[name] for name in ("doc_id", "held_out", "draw")} | {
                     "n_tokens": lengths,
-                    "symbols": to_binaries(symbols.astype(np.uint16)[codes], lengths),
+                    "symbols": to_binaries(symbols[codes], lengths),
                     "log_counts": sum_each(log_counts[rank][codes], lengths),
-                    "rare": to_lists(distinct.take(codes[rare]), sum_each(rare, lengths, np.int64)),
+                    "token": to_lists(distinct.take(codes[rare]), n_rare),
+                    "place": to_lists(places.astype(np.int32), n_rare),
                 }
                 yield pa.record_batch(columns)
 
-        schema = """doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, symbols BINARY,
-            log_counts DOUBLE, rare ARRAY<STRING>"""
-        encoded = docs.mapInArrow(encode_slices, schema)
-        return written(encoded.withColumn("row", F.monotonically_increasing_id()))
+        schema = """doc_id BIGINT, held_out BOOLEAN, draw BIGINT, n_tokens BIGINT, symbols BINARY,
+            log_counts DOUBLE, token ARRAY<STRING>, place ARRAY<INT>"""
+        drawn = docs.withColumn("draw", F.xxhash64("doc_id", "text"))
+        rows = drawn.mapInArrow(encode_slices, schema)
+        rows = written(rows.withColumn("row", F.monotonically_increasing_id()))
+        uses = rows.selectExpr("row", "inline(arrays_zip(token, place))")
+        rare = (
+            lookup(uses, self.counts, "token", "left")
+            .groupBy("row")
+            .agg(
+                F.expr(f"sum(log10(nvl(count, 0) + {PSEUDO_COUNT}D)) AS rare_log_counts"),
+                F.expr("count_if(count IS NULL) AS n_unknown"),
+                F.expr("collect_list(IF(symbol IS NULL, NULL, struct(place, symbol))) AS asks"),
+            )
+        )
+        return Encoded(rows.drop("token", "place"), written(rare))
 
 
 def hmm_scores(
@@ -117,108 +162,147 @@ def hmm_scores(
     states: int = 8,
     iterations: int = 3,
     replicated: int = 300_000,
+    min_count: int = 16,
 ) -> DataFrame:
     """Train on all documents but those ``held_out``, and score every whole text.
 
     Gives ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``,
     the log10 probability ``base_score`` under an add-0.1 unigram model, and ``score`` under the
-    hidden Markov model. ``replicated`` bounds the broadcast counts; the rest are joined.
+    hidden Markov model. A token seen ``min_count`` times gets emissions of its own. The default is
+    two sightings for each of the states, and with 1 every token has them. ``replicated`` bounds the
+    tokens that are broadcast, and changes nothing but rounding.
 
     A null or empty text is its end token alone. Repeated rows count again, in training too. With
-    nothing to train on, all symbols are equally likely.
+    nothing to train on, every token is the unseen one and the score is 0. Texts advance through the
+    recursions side by side, so one far longer than the others takes about 5 µs a token in each.
     """
     prepare_session(docs.sparkSession)
     rows = docs.select(doc_id(), held_out.eqNullSafe(True).alias("held_out"), "text")
-    vocabulary = Vocabulary.count(rows.where("NOT held_out"), replicated)
-    encoded = vocabulary.encode(rows)
-    model = baum_welch(encoded.where("NOT held_out"), vocabulary.symbol_mass, states, iterations)
+    with with_defaults(docs.sparkSession, TRAINING_SETTINGS):
+        vocabulary = Vocabulary.count(rows.where("NOT held_out"), replicated, min_count)
+        encoded = vocabulary.encode(rows)
+        training = encoded._replace(rows=encoded.rows.where("NOT held_out"))
+        model = baum_welch(training, vocabulary, states, iterations)
     return score(encoded, vocabulary, model)
 
 
-def baum_welch(encoded: DataFrame, symbol_mass: np.ndarray, states: int, iterations: int) -> Hmm:
+def baum_welch(encoded: Encoded, vocabulary: Vocabulary, states: int, iterations: int) -> Model:
     """Re-estimate the model from the expected counts of all sequences, summed over partitions."""
-    unigram = symbol_mass / symbol_mass.sum()
-    model = _first_guess(encoded, unigram, states)
+    model = _first_guess(encoded.rows, vocabulary, states)
+    prior = _PRIOR_TOKENS / vocabulary.total_mass
     for _ in range(iterations):
-        counts = expected_counts(encoded, model)
-        emission = counts.emission + _PRIOR_TOKENS * unigram[:, None]
-        model = _normalised(Hmm(counts.start + 1, counts.transition + PSEUDO_COUNT, emission))
+        (start, moves, emitted), tail = expected_counts(encoded, model)
+        emitted = emitted + prior * vocabulary.symbol_mass[:, None]
+        if tail is not None:
+            smoothed = F.transform("emission", lambda count: count + prior * F.col("mass"))
+            tail = tail.withColumn("emission", smoothed)
+        model = _normalised(Model(Hmm(start + 1, moves + PSEUDO_COUNT, emitted), tail))
     return model
 
 
-def expected_counts(encoded: DataFrame, model: Hmm) -> Hmm:
-    """One expectation step. Each task sends one row per state and symbol, whatever it has read."""
-    single = tuple(part.astype(np.float32) for part in model)
-    shared = encoded.sparkSession.sparkContext.broadcast(single)
-    shape = np.vstack(model).shape
-    states = [f"state_{number}" for number in range(shape[1])]
+def expected_counts(encoded: Encoded, model: Model) -> Model:
+    """One expectation step. A task sends one row per state and symbol, whatever it has read."""
+    single = tuple(part.astype(np.float32) for part in model.head)
+    shared = encoded.rows.sparkSession.sparkContext.broadcast(single)
+    n_head, n_states = model.head.emission.shape
+    states = [f"state_{number}" for number in range(n_states)]
+
+    def table(symbols: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        columns = np.ascontiguousarray(counts.T, np.float32)
+        return pa.record_batch([symbols, *columns], ["symbol", *states])
 
     def count_partition(batches: Batches) -> Batches:
-        current, totals = Hmm(*shared.value), np.zeros(shape)
-        for batch in _by_length(batches):
-            sequences = from_binaries(batch["symbols"], np.uint16)
-            totals += np.vstack(current.expected_counts(*sequences))
+        """The starts and the moves out of each state go under the symbols below 0."""
+        totals = np.zeros((1 + n_states + n_head, n_states))
+        for _, own, sequences, joined in _local_models(batches, Hmm(*shared.value)):
+            counts = np.vstack(own.expected_counts(*sequences))
+            totals += counts[: len(totals)]
+            yield table(joined, counts[len(totals) :])
         lines = np.flatnonzero(totals.any(axis=1))
-        columns = np.ascontiguousarray(totals[lines].T, np.float32)
-        yield pa.record_batch([lines, *columns], ["line", *states])
+        yield table(lines - 1 - n_states, totals[lines])
 
-    schema = ", ".join(["line BIGINT", *(f"{state} FLOAT" for state in states)])
-    partial = encoded.select("n_tokens", "symbols").mapInArrow(count_partition, schema)
-    lines, *sums = partial.groupBy("line").sum(*states).toArrow().columns
+    schema = ", ".join(["symbol BIGINT", *(f"{state} FLOAT" for state in states)])
+    sequences = _with_emissions(encoded, model.tail).select("n_tokens", "symbols", "joined")
+    partial = sequences.mapInArrow(count_partition, schema)
+    totals = (F.sum(state).cast("float").alias(state) for state in states)
+    summed = written(partial.groupBy("symbol").agg(*totals))
     shared.unpersist()
-    counts = np.zeros(shape)
-    counts[lines.to_numpy()] = np.column_stack([column.to_numpy() for column in sums])
-    return Hmm(counts[0], counts[1 : 1 + len(states)], counts[1 + len(states) :])
-
-
-def score(encoded: DataFrame, vocabulary: Vocabulary, model: Hmm) -> DataFrame:
+    symbols, *sums = summed.where(F.col("symbol") < n_head).toArrow().columns
+    counts = np.zeros((1 + n_states + n_head, n_states))
+    counts[symbols.to_numpy() + 1 + n_states] = np.column_stack([c.to_numpy() for c in sums])
+    # Each sighting of a symbol is spread over the states, so together they give its count.
+    mass = f"round({' + '.join(states)}) + {PSEUDO_COUNT}D AS mass"
+    tail = summed.where(F.col("symbol") >= n_head)
+    tail = tail.selectExpr("symbol", mass, f"array({', '.join(states)}) AS emission")
+    head = Hmm(counts[0], counts[1 : 1 + n_states], counts[1 + n_states :])
+    return Model(head, None if model.tail is None else tail)
+
+
+def score(encoded: Encoded, vocabulary: Vocabulary, model: Model) -> DataFrame:
     """The result of ``hmm_scores`` for rows that ``vocabulary`` has encoded."""
     # Dividing by a symbol's mass leaves each token to be multiplied by its own count.
-    per_count = model._replace(emission=model.emission / vocabulary.symbol_mass[:, None])
-    shared = encoded.sparkSession.sparkContext.broadcast(tuple(per_count))
+    head, tail = model
+    head = head._replace(emission=head.emission / vocabulary.symbol_mass[:, None])
+    if tail is not None:
+        tail = tail.withColumn("emission", F.expr("transform(emission, chance -> chance / mass)"))
+    shared = encoded.rows.sparkSession.sparkContext.broadcast(tuple(head))
+    carried = encoded.rows.drop("symbols", "draw")
+    names = carried.columns
 
     def forward(batches: Batches) -> Batches:
-        for batch in _by_length(batches):
-            sequences = from_binaries(batch["symbols"], np.uint16)
-            found = Hmm(*shared.value).log10_likelihoods(*sequences)
-            yield batch.drop_columns("symbols").append_column("log_paths", pa.array(found))
-
-    schema = f"{encoded.drop('rare', 'symbols').schema.toDDL()}, log_paths DOUBLE"
-    scored = encoded.drop("rare").mapInArrow(forward, schema)
-    rare = encoded.select("row", F.explode("rare").alias("token"))
-    rare_sums = (
-        lookup(rare, vocabulary.counts, "token", "left")
-        .groupBy("row")
-        .agg(
-            F.expr(f"sum(log10(nvl(count, 0) + {PSEUDO_COUNT}D)) AS rare_log_counts"),
-            F.expr("count_if(count IS NULL) AS n_unknown"),
-        )
-    )
+        for batch, own, sequences, _ in _local_models(batches, Hmm(*shared.value)):
+            found = pa.array(own.log10_likelihoods(*sequences))
+            yield batch.select(names).append_column("log_paths", found)
+
+    schema = f"{carried.schema.toDDL()}, log_paths DOUBLE"
+    scored = _with_emissions(encoded, tail).mapInArrow(forward, schema)
     log_counts = "log_counts + nvl(rare_log_counts, 0)"
-    log_total = math.log10(vocabulary.n_tokens + PSEUDO_COUNT * (vocabulary.n_distinct + 1))
-    return scored.join(rare_sums, "row", "left").selectExpr(
+    return scored.join(encoded.rare.drop("asks"), "row", "left").selectExpr(
         "doc_id",
         "held_out",
         "n_tokens",
         "n_tokens - nvl(n_unknown, 0) AS n_known",
         f"{vocabulary.n_tokens}L AS train_tokens",
-        f"{log_counts} - n_tokens * {log_total}D AS base_score",
+        f"{log_counts} - n_tokens * {math.log10(vocabulary.total_mass)}D AS base_score",
         f"{log_counts} + log_paths AS score",
     )
 
 
+def _with_emissions(encoded: Encoded, tail: DataFrame | None) -> DataFrame:
+    """The rows, each with the ``joined`` emission of every token of it that is in the tail."""
+    if tail is None:
+        entry = "STRUCT<place: INT, symbol: BIGINT, emission: ARRAY<FLOAT>>"
+        return encoded.rows.withColumn("joined", F.lit(None).cast(f"ARRAY<{entry}>"))
+    asks = encoded.rare.select("row", F.inline("asks"))
+    emissions = tail.select("symbol", F.col("emission").cast("ARRAY<FLOAT>"))
+    listed = F.collect_list(F.struct("place", "symbol", "emission")).alias("joined")
+    # Lists take far more room than Spark estimates, so they must not be broadcast.
+    answers = lookup(asks, emissions, "symbol").repartition("row").groupBy("row").agg(listed)
+    return encoded.rows.join(answers.hint("merge"), "row", "left")
+
+
+def _local_models(batches: Batches, head: Hmm) -> Iterator[tuple]:
+    """Groups of rows, with a model and sequences in which each joined token is a further symbol.
+
+    The last item is the true symbol of each of those.
+    """
+    for batch in _by_length(batches):
+        symbols, lengths = from_binaries(batch["symbols"], np.uint32)
+        places, joined, emissions = batch["joined"].flatten().flatten()
+        starts = offsets(lengths)[pc.list_parent_indices(batch["joined"]).to_numpy()]
+        symbols = symbols.copy()
+        symbols[starts + places.to_numpy()] = len(head.emission) + np.arange(len(joined))
+        added = emissions.flatten().to_numpy().reshape(-1, len(head.start))
+        own = head._replace(emission=np.vstack([head.emission, added]))
+        yield batch, own, (symbols, lengths), joined.to_numpy()
+
+
 def _tokens(texts: pa.Array) -> Words:
     distinct, codes, lengths = split_words(pc.ascii_lower(texts))
     with_end = pa.concat_arrays([distinct, pa.array([_END], distinct.type)])
     return Words(with_end, *append_each(codes, lengths, len(distinct)))
 
 
-def _shared_symbols(tokens: pa.Array) -> np.ndarray:
-    starts = pc.utf8_slice_codeunits(tokens, 0, 3).cast(pa.binary()).dictionary_encode()
-    symbols = np.fromiter(map(zlib.crc32, starts.dictionary.to_pylist()), np.int64)
-    return symbols[starts.indices.to_numpy()] % SHARED_SYMBOLS
-
-
 def _by_length(batches: Batches) -> Batches:
     """Groups of sequences of like length, so that few steps are left with few sequences."""
     for batch in batches:
@@ -226,33 +310,44 @@ def _by_length(batches: Batches) -> Batches:
         yield from (ordered[run] for run in runs(ordered["n_tokens"].to_numpy(), _TOKENS_AT_ONCE))
 
 
-def _normalised(counts: Hmm) -> Hmm:
-    start, transition, emission = counts
+def _normalised(counts: Model) -> Model:
+    (start, transition, emission), tail = counts
+    totals = emission.sum(axis=0)
+    if tail is not None:
+        states = [F.col("emission")[state] for state in range(len(start))]
+        totals = totals + tail.agg(*map(F.sum, states)).first()
+        shares = (state / total for state, total in zip(states, totals.tolist()))
+        tail = tail.withColumn("emission", F.array(*shares))
     rows = transition / transition.sum(axis=1, keepdims=True)
-    return Hmm(start / start.sum(), rows, emission / emission.sum(axis=0))
+    return Model(Hmm(start / start.sum(), rows, emission / totals), tail)
 
 
-def _first_guess(encoded: DataFrame, unigram: np.ndarray, states: int) -> Hmm:
+def _first_guess(rows: DataFrame, vocabulary: Vocabulary, states: int) -> Model:
     """Persistent states, each leaning to one cluster of a few documents' commonest symbols.
 
     This only breaks the symmetry, which Baum-Welch would need many passes for from a random start.
     """
-    common = slice(SHARED_SYMBOLS, min(len(unigram), SHARED_SYMBOLS + _SEED_SYMBOLS))
+    ranks, mass = vocabulary.frequent["rank"].to_numpy(), vocabulary.symbol_mass
+    n_common = np.sum(ranks > ranks[_SEED_SYMBOLS]) if len(ranks) > _SEED_SYMBOLS else len(ranks)
+    common = slice(1, min(len(mass), 1 + n_common))
 
     def profile(batches: Batches) -> Batches:
         for raw in (value.as_py() for batch in batches for value in batch["symbols"]):
-            seen = np.bincount(np.frombuffer(raw, np.uint16), minlength=common.stop)
+            seen = np.bincount(np.frombuffer(raw, np.uint32), minlength=common.stop)
             yield pa.record_batch({"shares": pa.array([seen[common] / seen.sum()])})
 
-    hashed = encoded.where("n_tokens >= 50").selectExpr("symbols", "xxhash64(doc_id, symbols) draw")
-    few = hashed.where(F.col("draw") % max(1, hashed.count() // (2 * _SEED_DOCS)) == 0)
+    long = rows.where("n_tokens >= 50").select("symbols", "draw")
+    few = long.where(F.col("draw") % max(1, long.count() // (2 * _SEED_DOCS)) == 0)
     seeds = few.orderBy("draw").limit(_SEED_DOCS).mapInArrow(profile, "shares ARRAY<DOUBLE>")
-    random = np.random.default_rng(0)
-    emission = unigram[:, None] * random.uniform(0.9, 1.1, (len(unigram), states))
+    random, emission = np.random.default_rng(0), np.tile(mass[:, None], states)
+    emission[common] *= random.uniform(0.9, 1.1, emission[common].shape)
     if shares := sorted(row.shares for row in seeds.collect()):
         centres = _cluster_centres(np.sqrt(shares), states, random)
-        emission[common] = 0.1 * emission[common] + centres.T**2
-    return _normalised(Hmm(np.ones(states), np.eye(states) + 0.01 / states, emission))
+        emission[common] = 0.1 * emission[common] + vocabulary.total_mass * centres.T**2
+    tail = vocabulary.counts.dropna().selectExpr("symbol", f"count + {PSEUDO_COUNT}D AS mass")
+    tail = tail.withColumn("emission", F.array_repeat("mass", states))
+    head = Hmm(np.ones(states), np.eye(states) + 0.01 / states, emission)
+    return _normalised(Model(head, tail if vocabulary.tail_mass else None))
 
 
 def _cluster_centres(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:

@@ -41,7 +41,7 @@ def test_the_recursions_equal_the_sum_over_all_paths():
     assert np.vstack(model.expected_counts(*flat)) == pytest.approx(np.vstack(counts))
 
 
-def test_counts_and_base_scores_are_exact_whatever_is_broadcast(spark):
+def test_counts_are_exact_and_scores_equal_whatever_is_broadcast(spark):
     rows = corpus(15) + ODD_ROWS
     tokens = [[*lower_words(text), None] for _, text, _ in rows]
     held = [key is not None and zlib.crc32(str(key).encode()) % 10 == 0 for key, _, _ in rows]
@@ -52,29 +52,52 @@ def test_counts_and_base_scores_are_exact_whatever_is_broadcast(spark):
         + (sum(math.log10((counts[token] + 0.1) / total) for token in some),)
         for row, some, out in zip(rows, tokens, held)
     ]
-    found = hmm_scores(documents(spark, rows), held_out(10), 3, 1, replicated=50).collect()
-    for got, expected in zip(in_order(found), in_order(wanted), strict=True):
+    joined, broadcast = (
+        hmm_scores(documents(spark, rows), held_out(10), 3, 2, replicated, min_count=2).collect()
+        for replicated in (0, 10_000)
+    )
+    for got, other, expected in zip(*map(in_order, (joined, broadcast, wanted)), strict=True):
         assert got[:6] == pytest.approx(expected) and -math.inf < got[6] < 0
+        assert got == pytest.approx(other, rel=1e-6)
 
 
-def test_scores_are_the_likelihood_under_counts_summed_over_partitions(spark):
-    rows = corpus(6, 30)
+def whole(model) -> tuple[Hmm, dict[int, int]]:
+    """The model in one piece, and the row that each symbol of its tail has there."""
+    tail = sorted(model.tail.collect())
+    emission = np.vstack([model.head.emission, *(row.emission for row in tail)])
+    lines = {row.symbol: line for line, row in enumerate(tail, len(model.head.emission))}
+    return model.head._replace(emission=emission), lines
+
+
+@pytest.mark.parametrize("min_count", [1, 2])
+def test_scores_are_the_likelihood_under_counts_summed_over_partitions(spark, min_count):
+    rows = corpus(12)
     docs = documents(spark, rows).selectExpr("doc_id", "doc_id < 3 AS held_out", "text")
-    vocabulary = Vocabulary.count(docs.where("NOT held_out"), replicated=20)
+    vocabulary = Vocabulary.count(docs.where("NOT held_out"), 0, min_count)
     encoded = vocabulary.encode(docs.repartition(5))
-    model = baum_welch(encoded, vocabulary.symbol_mass, states=3, iterations=1)
-    symbols = {row.doc_id: np.frombuffer(row.symbols, np.uint16) for row in encoded.collect()}
-    alone = model.expected_counts(np.concatenate(list(symbols.values())), np.full(len(rows), 31))
-    assert np.allclose(np.vstack(expected_counts(encoded, model)), np.vstack(alone), atol=1e-3)
+    training = encoded._replace(rows=encoded.rows.where("NOT held_out"))
+    sharded = baum_welch(training, vocabulary, states=3, iterations=1)
+    (model, lines), table = whole(sharded), vocabulary.counts.collect()
+    counts = Counter({row.token: row["count"] for row in table})
+    own = {token: rank + 1 for rank, token in enumerate(vocabulary.frequent["token"].to_pylist())}
+    own |= {row.token: lines[row.symbol] for row in table if row.symbol}
+    assert len(lines) > 50 and set(own) == {token for token, n in counts.items() if n >= min_count}
+    assert model.emission.sum(axis=0) == pytest.approx(1)
+
+    tokens = [[*lower_words(text), ""] for _, text, _ in rows]
+    symbols = np.array([[own.get(token, 0) for token in some] for some in tokens[3:]])
+    alone = model.expected_counts(symbols.ravel(), np.full(*symbols.shape))
+    summed, _ = whole(expected_counts(training, sharded))
+    assert np.allclose(np.vstack(summed), np.vstack(alone), atol=1e-3)
 
-    counts = dict(vocabulary.counts.collect())
-    for row in score(encoded, vocabulary, model).collect():
-        reach = model.start
-        for token, symbol in zip([*lower_words(rows[row.doc_id][1]), ""], symbols[row.doc_id]):
-            share = (counts.get(token, 0) + 0.1) / vocabulary.symbol_mass[symbol]
-            assert share <= 1 + 1e-9
-            reach = (reach * model.emission[symbol] * share) @ model.transition
-        assert row.score == pytest.approx(math.log10(reach.sum()))
+    shared_mass = 0.1 + sum(n + 0.1 for token, n in counts.items() if token not in own)
+    for row in score(encoded, vocabulary, sharded).collect():
+        reach, total = model.start, 0
+        for token in tokens[row.doc_id]:
+            share = 1 if token in own else (counts[token] + 0.1) / shared_mass
+            reach = (reach * model.emission[own.get(token, 0)] * share) @ model.transition
+            reach, total = reach / reach.sum(), total + math.log10(reach.sum())
+        assert row.score == pytest.approx(total)
 
 
 def test_held_out_text_is_likelier_than_under_the_unigram_model(spark, sample):
@@ -86,5 +109,5 @@ def test_held_out_text_is_likelier_than_under_the_unigram_model(spark, sample):
 def test_nothing_to_train_on_and_nothing_to_score(spark):
     (row,) = hmm_scores(documents(spark, [(1, "a b", None)]), F.lit(True), iterations=1).collect()
     assert row[:6] == (1, True, 3, 0, 0, pytest.approx(0))
-    assert row.score == pytest.approx(-3 * math.log10(1024))
+    assert row.score == pytest.approx(0)
     assert hmm_scores(documents(spark, []), held_out(10), iterations=1).isEmpty()
