@@ -23,7 +23,6 @@ MAX_SAMPLE = 2_000_000
 _SMALLEST_SHARD = 512
 _SAMPLED_PER_SHARD = 32
 _HASHED_AT_ONCE = 65_535
-_ROUTED_AT_ONCE = 1 << 20
 
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
@@ -31,7 +30,7 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
 
     A-Z are lower-cased and the words, split at ASCII white space, form space-joined shingles. A bit
     is set if it is in over half of their XXH64 hashes. A text of fewer words is one shingle, and a
-    null text or one without words has the fingerprint 0.
+    null text or one without words has the fingerprint 0. A long one is held as a list of its words.
     """
 
     @F.arrow_udf("bigint")
@@ -67,25 +66,16 @@ def hamming_links(points: DataFrame, radius: int, shard_size: int = SHARD_SIZE)
     one_in = max(1, shard_size // _SAMPLED_PER_SHARD, -(-total // MAX_SAMPLE))
     drawn = points.where(F.xxhash64("fingerprint") % one_in == 0).limit(MAX_SAMPLE).toArrow()
     sample = np.sort(_unsigned(drawn["fingerprint"]))
-    trees = [ShardTree(sample, half, radius, max(1, shard_size // one_in)) for half in HALVES]
-
-    def to_shards(held: list[np.ndarray]) -> Batches:
-        values = np.concatenate(held)
-        for number, tree in enumerate(trees):
-            for shard, members in tree.route(values):
-                if len(members):
-                    shards = np.full(len(members), shard * len(trees) + number)
-                    yield pa.record_batch({"shard": shards, "fingerprint": members.view(np.int64)})
+    leaf_size = max(1, shard_size // one_in)
+    fitted = [tuple(ShardTree.fit(sample, half, radius, leaf_size)) for half in HALVES]
+    trees = points.sparkSession.sparkContext.broadcast(fitted)
 
     def route(batches: Batches) -> Batches:
-        held = []
         for batch in batches:
-            held.append(_unsigned(batch["fingerprint"]))
-            if sum(map(len, held)) >= _ROUTED_AT_ONCE:
-                yield from to_shards(held)
-                held = []
-        if held:
-            yield from to_shards(held)
+            for number, tree in enumerate(trees.value):
+                leaves, members = ShardTree(*tree).route(_unsigned(batch["fingerprint"]))
+                shards = leaves.astype(np.int64) * len(HALVES) + number
+                yield pa.record_batch({"shard": shards, "fingerprint": members.view(np.int64)})
 
     def search(shard: pa.Table) -> pa.Table:
         members = np.sort(_unsigned(shard["fingerprint"]))

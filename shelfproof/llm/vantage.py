@@ -10,6 +10,7 @@ almost a third of them. But a pair within three bits is within one bit on one ha
 fingerprint. One tree per half therefore finds every pair, with a much thinner overlap.
 """
 
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,10 +23,14 @@ _ALL_BITS = 0xFFFFFFFFFFFFFFFF
 _TRIED_VANTAGES = 4
 _TRIED_POINTS = 512
 _COMPARED_AT_ONCE = 1 << 20
+_SPLIT_TYPES = (np.uint64, np.uint64, np.uint8, np.uint8)
 
 
 class Split(NamedTuple):
-    """A boundary at distance ``median`` from ``vantage``, measured on the bits of ``mask``."""
+    """A boundary at distance ``median`` from ``vantage``, measured on the bits of ``mask``.
+
+    With arrays for fields, it is one boundary for each point.
+    """
 
     vantage: int
     mask: int
@@ -55,29 +60,42 @@ def choose_split(points: np.ndarray, half: int, radius: int) -> Split | None:
     return best
 
 
-class ShardTree:
-    """The upper levels of a tree, fitted on a sample. Each leaf is one shard of the search."""
+class ShardTree(NamedTuple):
+    """The upper levels of a tree in flat arrays, 22 bytes a node. Each leaf is one shard.
 
-    def __init__(self, sample: np.ndarray, half: int, radius: int, leaf_size: int):
-        self._nodes: dict[int, tuple[Split, int]] = {}
-        waiting = [(0, sample)]
-        while waiting:
-            node, points = waiting.pop()
-            if len(points) > leaf_size and (split := choose_split(points, half, radius)):
-                first_child = 2 * len(self._nodes) + 1
-                self._nodes[node] = split, first_child
-                waiting += enumerate((points[side] for side in split.sides(points)), first_child)
-
-    def route(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each shard with those of the ``points`` that belong to it. Shards overlap."""
-        waiting = [(0, points)]
+    ``inner`` is the number of a node's inner child, which its outer one follows, and 0 for a leaf.
+    """
+
+    inner: np.ndarray
+    splits: tuple[np.ndarray, ...]
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, half: int, radius: int, leaf_size: int) -> "ShardTree":
+        """Split breadth first until at most ``leaf_size`` points of the sample are together."""
+        inner, splits, waiting = [], [], deque([sample])
         while waiting:
-            node, points = waiting.pop()
-            if node not in self._nodes:
-                yield node, points
-            elif len(points):
-                split, first_child = self._nodes[node]
-                waiting += enumerate((points[side] for side in split.sides(points)), first_child)
+            points = waiting.popleft()
+            split = choose_split(points, half, radius) if len(points) > leaf_size else None
+            inner.append(len(inner) + len(waiting) + 1 if split else 0)
+            splits.append(split or Split(0, 0, 0, 0))
+            waiting += [points[side] for side in split.sides(points)] if split else []
+        return cls(np.array(inner, np.int32), tuple(map(np.array, zip(*splits), _SPLIT_TYPES)))
+
+    def route(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Shards, and beside each a point that belongs to it. Shards overlap.
+
+        All points descend a level at a time, so the steps taken do not grow with the tree's width.
+        """
+        nodes, found = np.zeros(len(points), np.int32), []
+        while True:
+            going_on = (children := self.inner.take(nodes)) > 0
+            found.append((nodes[~going_on], points[~going_on]))
+            if not going_on.any():
+                return tuple(map(np.concatenate, zip(*found)))
+            sides = Split(*(field.take(nodes) for field in self.splits)).sides(points)
+            inside, outside = (np.flatnonzero(side & going_on) for side in sides)
+            nodes = np.concatenate([children[inside], children[outside] + 1])
+            points = np.concatenate([points[inside], points[outside]])
 
 
 def close_pairs(points: np.ndarray, half: int, radius: int) -> Iterator[tuple]:

@@ -45,13 +45,25 @@ def clustered_points() -> np.ndarray:
 def test_overlapping_shards_hold_exactly_the_close_pairs(radius):
     points, found, largest = clustered_points(), set(), 0
     for half in HALVES:
-        for _, members in ShardTree(points[::9], half, radius, 100).route(points):
+        shards, routed = ShardTree.fit(points[::9], half, radius, 100).route(points)
+        for members in (routed[shards == shard] for shard in np.unique(shards)):
             largest = max(largest, len(members))
             for a, b in close_pairs(members, half, radius):
                 found |= set(zip(members[a].tolist(), members[b].tolist()))
     assert found == all_close_pairs(points, radius) and largest < len(points) / 3
 
 
+def test_a_tree_of_thousands_of_shards_is_small_and_keeps_close_pairs_together():
+    draw = np.random.default_rng(0)
+    tree = ShardTree.fit(draw.integers(0, 2**64, 20_000, np.uint64), HALVES[0], 3, 32)
+    assert len(tree.inner) > 3000
+    assert sum(field.nbytes for field in (tree.inner, *tree.splits)) == 22 * len(tree.inner)
+    points = draw.integers(0, 2**64, 20_000, np.uint64)
+    near = points ^ (np.uint64(1) << draw.integers(0, 32, len(points), np.uint64))
+    a, b = ({*zip(shards, routed >> 32)} for shards, routed in map(tree.route, (points, near)))
+    assert {upper for _, upper in a & b} == set(points >> 32) and len(a) < 5 * len(points)
+
+
 def test_links_connect_what_the_pairs_do_without_listing_them(spark):
     points = clustered_points().view(np.int64)
     table = frame(spark, "fingerprint BIGINT", [(value,) for value in points.tolist()])
