@@ -1,20 +1,21 @@
 """Find benchmark items inside documents by the SimHash of item-sized windows, in Spark SQL alone.
 
-Each item gets a window nearly as long as itself. Documents are fingerprinted in windows of those
-sizes at every few words, and items at every word, so wherever a copy of an item starts, one window
-of the document lines up with one of the item. Equal Hamming blocks bring together all such windows
-within the radius. The item-sized span around a match is then compared with the item exactly.
+Documents are fingerprinted at every word, in windows of the sizes that the items call for. An item
+is indexed by windows of its own size, and by windows that fit into the stretch which any similar
+enough copy must leave intact. Both depend on its own length alone. Hamming blocks bring together
+all windows within the radius, and the spans around a match are compared with the item exactly.
+
+The index is a table of any size. Only a Bloom filter of its keys is broadcast, and the few windows
+that pass that are joined with it, so documents are fingerprinted once whatever the benchmark.
 """
 
-import math
-from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfproof.llm.corpus import doc_key, evaluated, filter_by_keys, prepare_session
+from shelfproof.llm.screening import screened
 from shelfproof.llm.window_simhash import hamming_blocks, window_fingerprints
 from shelfproof.operators.joins import lookup
 from shelfproof.operators.lineage import written
@@ -23,24 +24,20 @@ from shelfproof.operators.lineage import written
 _WORDS = r"""transform(
     array_remove(split(upper(nvl(text, '')), r'[^A-Z\p{L}\p{M}\p{N}]+'), ''), word -> xxhash64(word)
 ) AS words"""
-# Items share a window size while it covers at least this much of the largest they could have.
-_SHARED_SIZE = 0.8
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a copy of an item, and how it is searched for.
 
-    An item longer than ``longest_window`` is found by any of its windows of that size. The index
-    is broadcast in parts of about ``index_rows``, with one pass over the documents for each.
+    Every window size costs a fingerprint per word of the corpus. So sizes are rounded down to their
+    first ``size_bits`` binary digits: with 2, to 12, 16, 24, 32 and so on. None keeps them exact.
     """
 
-    radius: int = 5
+    radius: int = 3
     shingle_words: int = 5
     min_similarity: float = 0.8
-    stride: int = 4
-    longest_window: int = 63
-    index_rows: int = 2_000_000
+    size_bits: int | None = 2
 
 
 def benchmark_spans(
@@ -52,17 +49,19 @@ def benchmark_spans(
     Jaccard index of the span's and the item's shingles, repeats included; a shingle weighs less the
     more items have it, and a shorter item is one shingle. Of spans that mostly overlap, the most
     similar are given. Null texts and texts without words match nothing. Items with the same words
-    each get a row, and repeated rows give one.
+    each get a row, and repeated rows give one. A long text takes time in proportion, and about 100
+    bytes of memory per word.
     """
     prepare_session(docs.sparkSession)
     named = evaluated(benchmark, "item_id", _WORDS).where("size(words) > 0")
-    named = written(named.withColumn("item", F.xxhash64("words")))
-    items = written(named.select("item", "words").distinct())
-    candidates = _candidates(evaluated(docs, doc_key().alias("key"), _WORDS), items, matching)
+    by_words = named.repartition("words").groupBy(F.xxhash64("words").alias("item"), "words")
+    items = written(by_words.agg(F.collect_set(F.struct("item_id")).alias("ids")))
+    texts = docs.select(doc_key().alias("key"), "text")
+    candidates = written(_spans(texts, _alignments(texts, items, matching), items, matching))
     spans = candidates.select("pair", "item", "words").distinct()
-    similar = _similarities(spans, items, matching.shingle_words)
+    similar = _similarities(spans, items.drop("ids"), matching.shingle_words)
     verified = similar.where(F.col("similarity") >= matching.min_similarity)
-    ids = named.selectExpr("item", "item_id", "size(words) AS length")
+    ids = items.selectExpr("item", "inline(ids)", "size(words) AS length")
     nearby = "ORDER BY start / length RANGE BETWEEN 0.5D PRECEDING AND 0.5D FOLLOWING"
     best = (
         lookup(candidates, verified, "pair")
@@ -107,54 +106,97 @@ def decontaminate(
     return filter_by_keys(docs, benchmark_spans(docs, benchmark, matching), "left_anti")
 
 
-def window_sizes(item_lengths: Iterable[int], matching: Matching) -> tuple[list[int], int]:
-    """The window sizes for items of these lengths, and a stride that the shortest allows."""
-    lengths = sorted(item_lengths) or [matching.longest_window]
-    stride, sizes = max(1, min(matching.stride, lengths[0] // 3)), []
-    for length in lengths:
-        largest = min(length - stride + 1, matching.longest_window)
-        if not sizes or sizes[-1] < _SHARED_SIZE * largest:
-            sizes.append(largest)
-    return sizes, stride
-
-
-def _candidates(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """The ``words`` from each ``start`` of a document that lines up with a close ``item``."""
-    lengths = items.selectExpr(f"least(size(words), {matching.longest_window + matching.stride})")
-    sizes, stride = window_sizes((row[0] for row in lengths.distinct().collect()), matching)
-    fitting = F.filter(F.lit(sizes), lambda size: size <= F.size("words") - stride + 1)
-    of_items = window_fingerprints(items, sizes, 1).where(F.col("size") == F.array_max(fitting))
-    index = written(
-        hamming_blocks(of_items, matching.radius).selectExpr(
-            "block", "item", "size(words) AS length", "start AS lead", "fingerprint AS wanted"
-        )
+def planned_windows(items: DataFrame, matching: Matching) -> DataFrame:
+    """From each ``length``, the window sizes ``full`` and ``short`` and the latter's ``spacing``.
+
+    With equal weights, a copy of the least similarity has at most ``edits`` breaks, each of which
+    loses and adds shingles. It then has a stretch of ``intact`` words, and every such stretch holds
+    a short window that starts one before a multiple of the spacing.
+    """
+    least, overlap = f"{matching.min_similarity}D", matching.shingle_words - 1
+    shingles, lost = f"greatest(length - {overlap}, 1)", max(overlap, 1)
+    edits = f"floor({shingles} * (1 - {least}) / (1 + {least}) / {lost} + 1e-9)"
+    kept = f"ceil({least} * ({shingles} + edits * {lost}) / (edits + 1) - 1e-9)"
+
+    def rounded(size: str) -> str:
+        dropped = f"greatest(length(bin({size})) - {matching.size_bits or 64}, 0)"
+        return f"int(shiftleft(shiftright({size}, {dropped}), {dropped}))"
+
+    return (
+        items.withColumn("edits", F.expr(edits))
+        .withColumn("intact", F.expr(f"greatest(least(length, {kept} + {overlap}), 1)"))
+        # A little slack saves indexing a window at every word.
+        .withColumn("short", F.expr("greatest(intact - least(length DIV 16, 4), 1)"))
+        .withColumns({"short": F.expr(rounded("short")), "full": F.expr(rounded("length"))})
+        .withColumn("spacing", F.expr("intact - short + 1"))
     )
-    n_parts = max(1, math.ceil(index.count() / matching.index_rows))
-    probes = hamming_blocks(window_fingerprints(docs, sizes, stride), matching.radius)
 
-    def matches(part: int) -> DataFrame:
-        some = index.where(F.pmod(F.xxhash64("block", "item", "lead"), F.lit(n_parts)) == part)
-        close = probes.join(F.broadcast(some), "block").where(
-            f"bit_count(fingerprint ^ wanted) <= {matching.radius}"
-        )
-        first = "greatest(start - lead, 0)"
-        span = f"slice(words, {first} + 1, length + least(start - lead, 0))"
-        spans = close.selectExpr("key", "item", f"{first} AS start", f"{span} AS words")
-        return written(spans.distinct())
 
-    found = reduce(DataFrame.union, map(matches, range(n_parts)))
-    return found.withColumn("pair", F.xxhash64("item", "words"))
+def _alignments(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Where each ``item`` would ``start`` in a document that has a window close to one of its."""
+    planned = planned_windows(items.selectExpr("item", "words", "size(words) AS length"), matching)
+    sizes = planned.selectExpr("explode(array(short, full))").distinct().collect()
+    sizes = sorted(size for (size,) in sizes) or [1]
+    at_an_end = "size = full AND start IN (0, length - full)"
+    chosen = f"({at_an_end}) OR (size = short AND (start + 1) % spacing = 0)"
+    indexed = window_fingerprints(evaluated(planned, "*"), sizes).where(chosen)
+    indexed = written(indexed.selectExpr("item", "start AS lead", "size", "fingerprint"))
+    index = hamming_blocks(indexed, matching.radius, with_neighbours=True)
+    windows = window_fingerprints(evaluated(texts, "key", _WORDS), sizes)
+    probes = screened(hamming_blocks(windows, matching.radius), index, "block", index.count())
+    probes = written(probes.selectExpr("key", "start", "fingerprint AS found", "block"))
+    probed = written(screened(index, probes, "block", probes.count()))
+    distance = F.expr("bit_count(found ^ fingerprint)")
+    close = probes.join(probed, "block").where(distance <= matching.radius)
+    return written(close.selectExpr("key", "item", "start - lead AS start").distinct())
+
+
+def _spans(
+    texts: DataFrame, alignments: DataFrame, items: DataFrame, matching: Matching
+) -> DataFrame:
+    """The ``words`` of the spans worth comparing with an ``item``, and each one's ``start``.
+
+    Those are the aligned span and the ones near it that open and close with a run of the item's
+    shingles, since any other loses nothing by being trimmed.
+    """
+    size = matching.shingle_words
+    hit = screened(texts, alignments, "xxhash64(key)", alignments.count())
+    wanted = items.selectExpr("item", "size(words) AS length", f"{_shingles(size)} AS wanted")
+    placed = lookup(alignments, wanted, "item").join(evaluated(hit, "key", _WORDS), "key")
+    margin = f"int(ceil(length * {1 / max(matching.min_similarity, 0.5) - 1}D))"
+    low, kept = f"greatest(start - {margin}, 0)", ["key", "item", "start", "length", "wanted"]
+    around = f"slice(words, {low} + 1, start + length + {margin} - {low}) AS words"
+    regions = evaluated(placed, *kept, f"{low} AS low", around)
+    shared = f"transform({_shingles(size)}, (s, at) -> IF(array_contains(wanted, s), at, NULL))"
+    regions = evaluated(regions, "*", f"array_compact({shared}) AS shared")
+    regions = evaluated(
+        regions,
+        "*",
+        "filter(shared, (at, n) -> NOT get(shared, n - 1) <=> at - 1) AS opens",
+        "filter(shared, (at, n) -> NOT get(shared, n + 1) <=> at + 1) AS closes",
+    )
+    bounds = f"""array_append(
+        flatten(transform(opens, a -> transform(
+            filter(closes, b -> 2 * (b - a + 1) >= size(wanted)), b -> array(a, b + {size})))),
+        array(greatest(start, 0) - low, start + length - low))"""
+    spans = regions.selectExpr("*", f"explode({bounds}) AS at").selectExpr(
+        "key", "item", "low + at[0] AS start", "slice(words, at[0] + 1, at[1] - at[0]) AS words"
+    )
+    return spans.distinct().withColumn("pair", F.xxhash64("item", "words"))
+
+
+def _shingles(shingle_words: int) -> str:
+    """The hashes of the shingles of ``words``; fewer words are one shingle."""
+    shingle = ", ".join(f"get(words, i + {place})" for place in range(shingle_words))
+    starts = f"sequence(0, greatest(size(words) - {shingle_words}, 0))"
+    return f"transform({starts}, i -> xxhash64({shingle}))"
 
 
 def _similarities(spans: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
     """The ``similarity`` of each ``pair`` of a span and an item."""
-    n_items = items.count()
-    shingle = ", ".join(f"get(words, i + {place})" for place in range(shingle_words))
-    starts = f"sequence(0, greatest(size(words) - {shingle_words}, 0))"
-    shingles = f"explode(transform({starts}, i -> xxhash64({shingle}))) AS shingle"
-    of_items = items.selectExpr("item", shingles)
-    rarity = F.expr(f"log1p({n_items} / count(DISTINCT item)) AS weight")
-    weights = of_items.groupBy("shingle").agg(rarity)
+    shingles = f"explode({_shingles(shingle_words)}) AS shingle"
+    rarity = F.expr("1 / (1 + ln(count(DISTINCT item))) AS weight")
+    weights = items.selectExpr("item", shingles).groupBy("shingle").agg(rarity).where("weight < 1")
     pairs = lookup(spans, items.toDF("item", "item_words"), "item")
     sides = pairs.selectExpr("pair", "stack(2, true, words, false, item_words) AS (in_span, words)")
     counted = (
@@ -162,6 +204,6 @@ def _similarities(spans: DataFrame, items: DataFrame, shingle_words: int) -> Dat
         .groupBy("pair", "shingle")
         .agg(F.expr("count_if(in_span) AS a"), F.expr("count_if(NOT in_span) AS b"))
     )
-    weighted = lookup(counted, weights, "shingle", "left").fillna({"weight": math.log1p(n_items)})
+    weighted = lookup(counted, weights, "shingle", "left").fillna({"weight": 1.0})
     jaccard = "round(sum(weight * least(a, b)) / sum(weight * greatest(a, b)), 9) AS similarity"
     return weighted.groupBy("pair").agg(F.expr(jaccard))

@@ -1,85 +1,171 @@
-"""SimHash fingerprints of sliding word windows, in Spark SQL alone.
+"""SimHash fingerprints of the word windows at every offset of a text, in Spark SQL alone.
 
 A fingerprint bit is the majority of that bit over the window's word hashes. All 64 tallies are kept
-at once in bit planes, plane k holding bit k of each, and are added to with carry-save adders. A
-word costs about five integer operations, and windows that start together share their tallies.
+at once in bit planes, plane k holding bit k of each, so that one integer operation serves them all.
+
+At every eighth word, the tallies of a window are the sum of those of two shorter ones. From there
+they roll: the word that enters is counted up, the one that leaves is counted down. A window thus
+costs about fifteen operations, whatever its size.
 """
 
-from collections.abc import Sequence
-from itertools import count
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import cache
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame
 
 from shelfproof.llm.corpus import evaluated
 
-# More words to a step would generate a method too long for the JVM to compile.
-_WORDS_PER_STEP = 12
+_TILE = 8
+# Rolling through a tile moves a tally by less than 8, which these planes can follow.
+_ROLLED_PLANES = 4
 
 
-def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
-    """Repeat each row for every window of its hashed ``words``, adding three columns.
+class _Circuit:
+    """Named SQL expressions over each other. One select adds all those of the same depth."""
 
-    They are the window's ``start``, a multiple of ``stride``, its ``size`` and its ``fingerprint``.
-    """
-    carried = [*rows.columns, "start"]
-    starts = f"sequence(0, size(words) - {min(sizes)}, {stride})"
-    rows = rows.selectExpr("*", f"explode(IF(size(words) < {min(sizes)}, array(), {starts})) start")
-    planes, done, added = [], [], 0
-    for size in sorted(sizes):
-        while added < size:
-            places = range(added, min(size, added + _WORDS_PER_STEP))
-            words = [f"nvl(get(words, start + {place}), 0L) AS word_{place}" for place in places]
-            tally = [[plane] for plane in planes] + [[] for _ in range(places.stop.bit_length())]
-            tally[0] += [f"word_{place}" for place in places]
-            rows, planes = _added(rows.selectExpr("*", *words), tally[: places.stop.bit_length()])
-            added = places.stop
-            majority = [f"{_at_least(planes, size // 2 + 1)} AS of_{size}"] * (added == size)
-            renamed = [f"{plane} AS plane_{number}" for number, plane in enumerate(planes)]
-            rows = evaluated(rows, *carried, *done, *majority, *renamed)
-            planes = [f"plane_{number}" for number in range(len(planes))]
-        done.append(f"of_{size}")
-    each = ", ".join(f"struct({size} AS size, of_{size} AS fingerprint)" for size in sizes)
-    return rows.selectExpr(*carried, f"inline(array({each}))").where("start + size <= size(words)")
-
-
-def hamming_blocks(windows: DataFrame, radius: int) -> DataFrame:
-    """Repeat each window for the ``radius + 1`` blocks of its bits, keyed by ``block``.
-
-    Two fingerprints that differ in at most ``radius`` bits agree on a whole block.
-    """
-    edges = [64 * number // (radius + 1) for number in range(radius + 2)]
-    keys = [
-        f"xxhash64(shiftright(shiftleft(fingerprint, {low}), {64 - high + low}), 64 * size + {low})"
-        for low, high in zip(edges, edges[1:])
-    ]
-    return windows.selectExpr("*", f"explode(array({', '.join(keys)})) AS block")
+    def __init__(self):
+        self._depths: dict[str, int] = {}
+        self._gates: dict[str, tuple[str, Sequence[str]]] = {}
+
+    def wire(self, template: str, *inputs: str) -> str:
+        """The name of a new column: ``template`` formatted with the columns ``inputs``."""
+        name = f"wire_{len(self._depths)}"
+        self._depths[name] = 1 + max((self._depths.get(wire, 0) for wire in inputs), default=0)
+        self._gates[name] = f"{template.format(*inputs)} AS {name}", inputs
+        return name
 
+    def added_to(self, rows: DataFrame, outputs: Iterable[str]) -> DataFrame:
+        """``rows`` with the ``outputs``. No other wire is carried further than it is needed."""
+        live, layers, columns = self._gates.keys() & outputs, [], rows.columns
+        while live:
+            deepest = max(map(self._depths.get, live))
+            made = sorted(wire for wire in live if self._depths[wire] == deepest)
+            live -= set(made)
+            layers.append([*sorted(live), *(self._gates[wire][0] for wire in made)])
+            live |= self._gates.keys() & (used for wire in made for used in self._gates[wire][1])
+        for layer in reversed(layers):
+            rows = rows.selectExpr(*columns, *layer)
+        return rows
 
-def _added(rows: DataFrame, tally: list[list[str]]) -> tuple[DataFrame, list[str]]:
-    """Sum the columns of ``tally[k]``, each worth 2**k, into one column per plane.
 
-    The sum must fit in those planes. Each select is one layer of adders.
+def window_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Replace the hashed ``words`` of each row by a row for every window of one of the ``sizes``.
+
+    That has the window's ``start``, its ``size`` and its ``fingerprint``. A tied bit is 0.
+    """
+    carried = rows.drop("words").columns
+    rows, tallies = _tile_tallies(rows.where(f"size(words) >= {min(sizes)}"), sizes)
+    n_planes = max(_ROLLED_PLANES, max(sizes).bit_length())
+    each = (f"struct({n} AS size, array({', '.join(tallies[n])}) AS planes)" for n in sizes)
+    tiles = rows.selectExpr(*carried, "words", f"inline(array({', '.join(each)}))").selectExpr(
+        "*", f"explode(IF(size > size(words), NULL, sequence(0, size(words) - size, {_TILE}))) tile"
+    )
+    tiles, low, majority, near = _margins(tiles, n_planes)
+    state = {f"low_{k}": plane for k, plane in enumerate(low)} | {"top": majority, "near": near}
+    named = (f"{value} AS {name}" for name, value in state.items())
+    # This also keeps each of the generated methods short enough for the JVM to compile.
+    tiles = evaluated(tiles, *carried, "words", "size", "tile", *named)
+    tiles, fingerprints = _rolled(tiles, *state)
+    windows = tiles.selectExpr("*", f"posexplode(array({', '.join(fingerprints)})) AS (step, bits)")
+    whole = windows.where("tile + step + size <= size(words)")
+    return whole.selectExpr(*carried, "tile + step AS start", "size", "bits AS fingerprint")
+
+
+def hamming_blocks(windows: DataFrame, radius: int, with_neighbours: bool = False) -> DataFrame:
+    """Repeat each window for the blocks of its fingerprint, keyed by ``block``.
+
+    Two fingerprints within ``radius`` differ in at most one bit of some block (Norouzi et al.,
+    2012), so they share a key if one side lists each block ``with_neighbours`` one bit away. Blocks
+    can thus be twice as wide as if they had to agree: 32 bits up to a radius of 3.
+    """
+    n_blocks = max(2, radius // 2 + 1)
+    blocks = list(pairwise(64 * number // n_blocks for number in range(n_blocks + 1)))
+
+    def key(bits: str, low: int | str, high: int | str) -> str:
+        block = f"shiftrightunsigned(shiftleft({bits}, 64 - {high}), 64 - {high} + {low})"
+        return f"xxhash64({block} | shiftleft(64L * size + {low}, 32))"
+
+    if not with_neighbours or radius < n_blocks:
+        keys = ", ".join(key("fingerprint", *edges) for edges in blocks)
+        return windows.selectExpr("*", f"explode(array({keys})) AS block")
+    flips = ", ".join(
+        f"struct({low} AS low, {high} AS high, shiftleft({int(bit < high)}L, {bit}) AS flip)"
+        for low, high in blocks
+        for bit in range(low, high + 1)
+    )
+    flipped = windows.selectExpr("*", f"inline(array({flips}))")
+    return flipped.selectExpr(*windows.columns, f"{key('fingerprint ^ flip', 'low', 'high')} block")
+
+
+def _tile_tallies(rows: DataFrame, sizes: Sequence[int]) -> tuple[DataFrame, dict[int, list[str]]]:
+    """The planes of each size, as arrays over the windows that start at every eighth word."""
+    circuit = _Circuit()
+    starts = circuit.wire(f"sequence(0, size(words) - 1, {_TILE})")
+
+    def gate(a: str, operator: str, b: str) -> str:
+        return f"zip_with({a}, {b}, (x, y) -> x {operator} y)"
+
+    def adder(a: str, b: str, c: str | None = None) -> tuple[str, str]:
+        either, both = circuit.wire(gate("{0}", "^", "{1}"), a, b), gate("{0}", "&", "{1}")
+        if c is None:
+            return either, circuit.wire(both, a, b)
+        carry = circuit.wire(gate(both, "|", gate("{2}", "&", "{3}")), a, b, either, c)
+        return circuit.wire(gate("{0}", "^", "{1}"), either, c), carry
+
+    @cache
+    def word(place: int) -> str:
+        return circuit.wire(f"transform({{0}}, start -> get(words, start + {place}))", starts)
+
+    @cache
+    def tally(size: int) -> list[str]:
+        if size == 1:
+            return [word(0)]
+        first = 1 << (size - 1).bit_length() - 1
+        addends = defaultdict(list, {k: [plane] for k, plane in enumerate(tally(first))})
+        if size <= _TILE:
+            addends[0][:0] = map(word, range(first, size))
+        else:
+            later = f"slice({{0}}, {first // _TILE + 1}, size({{0}}))"
+            for k, plane in enumerate(tally(size - first)):
+                addends[k].append(circuit.wire(later, plane))
+        for k in range(size.bit_length()):
+            while len(addends[k]) > 1:
+                total, carry = adder(*addends[k][:3])
+                addends[k] = [*addends[k][3:], total]
+                addends[k + 1].append(carry)
+        return [addends[k][0] for k in range(size.bit_length())]
+
+    tallies = {size: tally(size) for size in sizes}
+    return circuit.added_to(rows, chain(*tallies.values())), tallies
+
+
+def _margins(tiles: DataFrame, n_planes: int) -> tuple[DataFrame, list[str], str, str]:
+    """Take the least majority from each tally, in two's complement.
+
+    Gives the low planes of what is left, the bits that have a majority, and those within 8 of one.
     """
-    names = (f"wire_{number}" for number in count())
-    while any(len(wires) > 1 for wires in tally):
-        layer, after, settled = [], [[] for _ in tally], True
-        for plane, wires in enumerate(tally):
-            complete, settled = settled, settled and len(wires) < 2
-            complete = complete and len(wires) == 2
-            while len(wires) >= 3 or (complete and wires):
-                (a, b, *c), wires = wires[:3], wires[3:]
-                carry = f"({a} & {b}) | ({c[0]} & ({a} | {b}))" if c else f"{a} & {b}"
-                for target, value in zip(after[plane:], (" ^ ".join([a, b, *c]), carry)):
-                    target.append(next(names))
-                    layer.append(f"{value} AS {target[-1]}")
-            after[plane] += wires
-        rows, tally = rows.selectExpr("*", *layer), after
-    return rows, [wires[0] for wires in tally]
-
-
-def _at_least(planes: Sequence[str], threshold: int) -> str:
-    """The bits whose tally reaches ``threshold``."""
-    reached = "-1L"
-    for number, plane in enumerate(planes):
-        reached = f"({plane} {'&' if threshold >> number & 1 else '|'} {reached})"
-    return reached
+    circuit, carry, left = _Circuit(), "0L", []
+    for k in range(n_planes):
+        plane = circuit.wire(f"nvl(get(get(planes, {k}), int(tile DIV {_TILE})), 0L)")
+        bit = circuit.wire(f"shiftright(shiftleft(~bigint(size >> 1), {63 - k}), 63)")
+        left.append(circuit.wire("{0} ^ {1} ^ {2}", plane, bit, carry))
+        carry = circuit.wire("({0} & {1}) | ({2} & ({0} | {1}))", plane, bit, carry)
+    near = " & ".join(f"({plane} ^ {carry})" for plane in left[_ROLLED_PLANES - 1 :])
+    return circuit.added_to(tiles, [*left, carry]), left[:_ROLLED_PLANES], carry, near
+
+
+def _rolled(tiles: DataFrame, *state: str) -> tuple[DataFrame, list[str]]:
+    """The fingerprints at each offset of a tile. A bit flips when its low planes wrap around."""
+    *planes, top, near = state
+    circuit, fingerprints = _Circuit(), [top]
+    for step in range(_TILE - 1):
+        leaving = circuit.wire(f"nvl(get(words, tile + {step}), 0L)")
+        entering = circuit.wire(f"nvl(get(words, tile + size + {step}), 0L)")
+        carry = circuit.wire("{0} & ({1} ^ {2})", near, leaving, entering)
+        for k, plane in enumerate(planes):
+            planes[k] = circuit.wire("{0} ^ {1}", plane, carry)
+            carry = circuit.wire("{0} & ({1} ^ {2})", carry, plane, leaving)
+        fingerprints.append(circuit.wire("{0} ^ {1}", fingerprints[-1], carry))
+    return circuit.added_to(tiles, fingerprints), fingerprints

@@ -3,7 +3,7 @@
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -13,8 +13,9 @@ from shelfproof.llm.decontamination import (
     benchmark_spans,
     contamination,
     decontaminate,
-    window_sizes,
+    planned_windows,
 )
+from shelfproof.llm.screening import screened
 from shelfproof.llm.window_simhash import hamming_blocks, window_fingerprints
 from tests.llm.support import ODD_ROWS, corpus, documents, prose, with_clashing_columns
 from tests.support import assert_rows, frame, stored
@@ -32,9 +33,59 @@ def signed(value: int) -> int:
     return value - (value >> 63 << 64)
 
 
+def shingles(text: str) -> list[tuple]:
+    words = terms(text)
+    return list(zip(*(words[skip:] for skip in range(5))))
+
+
+def all_spans_search(texts: dict, items: dict) -> dict[tuple, float]:
+    """The greatest similarity of any span of each text to each item, where that is at least 0.8."""
+    counts, users, best = {n: Counter(shingles(t)) for n, t in items.items()}, defaultdict(set), {}
+    for item, own in counts.items():
+        for shingle in own:
+            users[shingle].add(item)
+    weights = defaultdict(lambda: 1, {s: 1 / (1 + math.log(len(u))) for s, u in users.items()})
+    for key, found in ((key, shingles(text)) for key, text in texts.items()):
+        for item in {item for shingle in found for item in users.get(shingle, ())}:
+            total = sum(n * weights[shingle] for shingle, n in counts[item].items())
+            for start in range(len(found)):
+                left, shared, extra = counts[item].copy(), 0, 0
+                for shingle in found[start : start + 2 * counts[item].total()]:
+                    left[shingle] -= 1
+                    shared += weights[shingle] * (left[shingle] >= 0)
+                    extra += weights[shingle] * (left[shingle] < 0)
+                    if (similarity := round(shared / (total + extra), 9)) >= 0.8:
+                        best[key, item] = max(similarity, best.get((key, item), 0))
+                    if extra > total / 4 + 1:
+                        break
+    return best
+
+
+def edited_copies(n_items: int, per_item: int) -> tuple[dict, dict]:
+    """Texts that hold an item with words changed, added, removed or cut off, and the items."""
+    draw, texts = random.Random(0), {}
+    items = {n: prose(f"item {n}", draw.randrange(14, 130), "south") for n in range(n_items)}
+    for words in (text.split() for text in items.values() for _ in range(per_item)):
+        for _ in range(1 + draw.randrange(1 + len(words) // 45)):
+            at, some = draw.randrange(len(words)), draw.randrange(1, 4)
+            places = [(at, at + some), (at, at), (0, some), (len(words) - some, len(words))]
+            words[slice(*draw.choice(places))] = prose(draw.random(), draw.randrange(3)).split()
+        lead, rest = (prose(draw.random(), draw.randrange(20), "south") for _ in range(2))
+        texts[len(texts)] = " ".join([lead, *words, rest])
+    return texts, items
+
+
+def best_matches(spark, texts: dict, items: dict, matching=Matching()) -> dict[tuple, float]:
+    docs = documents(spark, [(*row, None) for row in texts.items()])
+    found = benchmark_spans(docs, benchmark(spark, items.items()), matching)
+    best = found.groupBy("key.doc_id", "item_id").max("similarity")
+    return {(key, item): similarity for key, item, similarity in best.collect()}
+
+
 def test_window_fingerprints_are_bitwise_majorities(spark):
-    draw, sizes = random.Random(0), [1, 2, 7, 8, 30]
-    texts = [[signed(draw.getrandbits(64)) for _ in range(n)] for n in (0, 1, 8, 45)] + [[-1] * 31]
+    draw, sizes = random.Random(0), [1, 2, 7, 8, 30, 96]
+    texts = [[signed(draw.getrandbits(64)) for _ in range(n)] for n in (0, 1, 8, 45, 200)]
+    texts += [[-1] * 101 + [0] * 99 + [-1] * 60]
 
     def majority(words):
         votes = (sum(word >> bit & 1 for word in words) for bit in range(64))
@@ -42,12 +93,12 @@ def test_window_fingerprints_are_bitwise_majorities(spark):
 
     rows = spark.createDataFrame(list(enumerate(texts)), "id INT, words ARRAY<BIGINT>")
     assert_rows(
-        window_fingerprints(rows, sizes, stride=3).drop("words"),
+        window_fingerprints(rows, sizes),
         [
             (number, start, size, majority(words[start : start + size]))
             for number, words in enumerate(texts)
             for size in sizes
-            for start in range(0, len(words) - size + 1, 3)
+            for start in range(len(words) - size + 1)
         ],
     )
 
@@ -58,18 +109,37 @@ def test_fingerprints_within_the_radius_share_a_block(spark, radius):
     flips = [0, *(sum(1 << bit for bit in draw.sample(range(64), radius)) for _ in range(3000))]
     rows = [(number, 9, signed(original ^ bits)) for number, bits in enumerate([*flips, 2**64 - 1])]
     windows = frame(spark, "id BIGINT, size BIGINT, fingerprint BIGINT", rows)
-    blocks = hamming_blocks(windows, radius)
-    met = blocks.join(blocks.where("id = 0"), "block", "left_semi").select("id").distinct()
+    index = hamming_blocks(windows.where("id = 0"), radius, with_neighbours=True)
+    met = hamming_blocks(windows, radius).join(index, "block", "left_semi").select("id").distinct()
     assert_rows(met, [(number,) for number in range(len(flips))])
 
 
-@pytest.mark.parametrize("shortest", [1, 5, 14, 200])
-def test_every_item_has_a_window_that_fits_at_any_alignment(shortest):
-    lengths = range(shortest, shortest + 80)
-    sizes, stride = window_sizes(lengths, Matching())
-    for length in lengths:
-        room = length - stride + 1
-        assert max(size for size in sizes if size <= room) >= 0.8 * min(room, 63)
+def test_unrelated_windows_hardly_ever_meet_a_large_index(spark):
+    def windows(first: int, count: int):
+        ids = spark.range(first, first + count)
+        return ids.selectExpr("16 AS size", "xxhash64(id) AS fingerprint")
+
+    index = hamming_blocks(windows(-20_000, 20_000), 3, with_neighbours=True)
+    passing = screened(hamming_blocks(windows(-50, 100_050), 3), index, "block", index.count())
+    assert 2 * 50 <= passing.count() < 2 * 50 + 100
+
+
+def test_every_intact_stretch_of_an_item_holds_an_indexed_window(spark):
+    lengths = spark.range(1, 400).selectExpr("int(id) AS length")
+    for row in planned_windows(lengths, Matching()).collect():
+        assert 2 / 3 * row.length < row.full <= row.length
+        for first in range(row.length - row.intact + 1):
+            starts = range(first, first + row.intact - row.short + 1)
+            assert any((start + 1) % row.spacing == 0 for start in starts)
+    assert planned_windows(lengths, Matching(size_bits=None)).where("full != length").isEmpty()
+
+
+def test_edited_copies_equal_an_all_spans_search_and_other_items_change_nothing(spark):
+    texts, items = edited_copies(40, 10)
+    wanted = all_spans_search(texts, items)
+    assert 200 < len(wanted) < len(texts) and best_matches(spark, texts, items) == wanted
+    unrelated = {-1: "five words of another kind", -2: prose("other", 700, "east")}
+    assert best_matches(spark, texts, items | unrelated) == wanted
 
 
 def test_copies_are_found_at_any_place_with_their_exact_similarity(spark):
@@ -86,17 +156,10 @@ def test_copies_are_found_at_any_place_with_their_exact_similarity(spark):
     rows.append((100, " ".join([prose(1, 30), *edited, prose(2, 30)]), None))
     rows += [(101, " ".join(edited[:90]), None), (102, scrambled, None)]
 
-    def shingles(text):
-        return Counter(zip(*(terms(text)[skip:] for skip in range(5))))
-
-    def weight(counts):
-        users = Counter(shingle for text in items.values() for shingle in shingles(text))
-        return sum(n * math.log1p(len(items) / (users[s] or 1)) for s, n in counts.items())
-
-    a, b = shingles(items[150]), shingles(" ".join(edited))
-    wanted.append((100, 150, 30, 150, round(weight(a & b) / weight(a | b), 9)))
-    in_two_parts = Matching(index_rows=500)
-    found = benchmark_spans(documents(spark, rows), benchmark(spark, items.items()), in_two_parts)
+    (similarity,) = all_spans_search({100: rows[-3][1]}, items).values()
+    wanted.append((100, 150, 41, 139, similarity))
+    exact_sizes = Matching(size_bits=None)
+    found = benchmark_spans(documents(spark, rows), benchmark(spark, items.items()), exact_sizes)
     assert_rows(found.selectExpr("key.doc_id", "* EXCEPT (key)"), wanted)
 
 
