@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfproof.operators.joins import lookup
-from shelfproof.operators.lineage import written
+from shelfproof.operators.lineage import reused
 from shelfproof.operators.suppression import ENTRY_KEY
 from shelfproof.plans.audit import Audit
 from shelfproof.plans.rules import BIB_ROLES, COPY_ROLES
-from shelfproof.session import scratch_folder
+from shelfproof.session import concurrently, scratch_folder
 from shelfproof.sources.keyed_table import KeyedTable
 
 
@@ -18,8 +18,11 @@ class KeyedLookups:
     def __init__(self, audit: Audit):
         users = audit.catalog.table("usr")
         dismissals = audit.ignore.select(*ENTRY_KEY).dropna().distinct()
-        self._users = _stored(users, users.count(), "id")
-        self._dismissals = _stored(dismissals, audit.ignore.count(), *ENTRY_KEY)
+        loads = [
+            lambda: _stored(users, users.count(), "id"),
+            lambda: _stored(dismissals, audit.ignore.count(), *ENTRY_KEY),
+        ]
+        self._users, self._dismissals = concurrently(users.sparkSession, lambda load: load(), loads)
 
     def narrowed(self, audit: Audit, copies: DataFrame, shelves: DataFrame) -> Audit:
         """``audit`` for the stored ``copies`` alone, given their stored ``shelves``."""
@@ -38,8 +41,12 @@ class BatchAudit:
     """An audit whose work on bibs and call numbers is done once and stored by call number."""
 
     def __init__(self, audit: Audit):
-        self._audit, self._lookups = audit, KeyedLookups(audit)
-        self._shelves = _stored(audit.shelves, audit.catalog.call_numbers.count(), "call_number")
+        self._audit, catalog = audit, audit.catalog
+        loads = [
+            lambda: KeyedLookups(audit),
+            lambda: _stored(audit.shelves, catalog.call_numbers.count(), "call_number"),
+        ]
+        self._lookups, self._shelves = concurrently(catalog.spark, lambda load: load(), loads)
 
     def whole(self) -> Audit:
         """The audit of any copies."""
@@ -47,7 +54,7 @@ class BatchAudit:
 
     def shelves(self, call_numbers: DataFrame) -> DataFrame:
         """The shelf of each ``call_number`` that has one, stored."""
-        return written(self._shelves.matching(call_numbers.select("call_number")))
+        return reused(self._shelves.matching(call_numbers.select("call_number")))
 
     def of(self, copies: DataFrame, shelves: DataFrame) -> Audit:
         """The audit of the stored ``copies`` alone, given their ``shelves``."""

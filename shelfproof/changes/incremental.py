@@ -66,13 +66,13 @@ class IncrementalFindings:
 
     def applied_batches(self) -> list[str]:
         """The labels of the batches that are fully applied."""
-        return [label for label in self._copies.labels() if label != "export"]
+        return [label for label in self._stock.labels() if label != "export"]
 
     def apply(self, label: str, edits: DataFrame) -> None:
         """Insert, update and delete the findings that a batch of edits changes.
 
         The edits that take effect are recorded first, and each table then commits them under the
-        label, the copy table last. A batch that a stop left unfinished is completed first.
+        label, the stock table last. A batch that a stop left unfinished is completed first.
         """
         recorded = self._winners.names()
         if recorded:
@@ -83,7 +83,8 @@ class IncrementalFindings:
             self._finish(name)
 
     def _finish(self, name: str) -> None:
-        if (label := name.partition("-")[2]) in self._copies.labels():
+        """Only the stock must be read as it was before, so the other tables merge side by side."""
+        if (label := name.partition("-")[2]) in self._stock.labels():
             return
         winners = self._winners.read(_WINNER_SCHEMA, [name])
         beaten = winners.selectExpr(
@@ -91,19 +92,33 @@ class IncrementalFindings:
         )
         shelves = self._audits.shelves(beaten.union(winners.select(*beaten.columns)))
         watched = shelves.where(self._watched)
-        stock = self._stock_after(winners, beaten, watched)
+        joined, left = (lookup(rows, watched, "call_number") for rows in (winners, beaten))
+        steps = [
+            lambda: self._audit_again(label, winners, beaten, shelves),
+            lambda: self._members.merge(label, joined, left),
+            lambda: self._copies.merge(label, winners),
+        ]
+        stock, *_ = concurrently(winners.sparkSession, lambda step: step(), steps)
+        self._stock.merge(label, stock.where("stock != before"))
+
+    def _audit_again(
+        self, label: str, winners: DataFrame, beaten: DataFrame, shelves: DataFrame
+    ) -> DataFrame:
+        """Merge the findings of all the copies that the batch affects, and give the new stock."""
+        stock = self._stock_after(winners, beaten, shelves.where(self._watched))
         affected, turned = winners, stock.where("(stock > 0) != (before > 0)").select("bib_id")
         if not turned.isEmpty():
-            neighbours = written(self._members.matching(turned)).select("copy_id")
+            neighbours = self._members.matching(turned).select("copy_id")
             affected = written(overlaid(self._copies.matching(neighbours), winners))
             shelves = self._audits.shelves(affected)
+        reads = [
+            lambda: self._audits.of(affected, shelves),
+            lambda: self._findings.matching(affected.select("copy_id")),
+        ]
+        audit, stale = concurrently(winners.sparkSession, lambda read: read(), reads)
         held = stock.where("stock > 0").select("bib_id")
-        found = self._audits.of(affected, shelves).findings(affected, held)
-        self._findings.merge(label, found, self._findings.matching(affected.select("copy_id")))
-        joined, left = (lookup(rows, watched, "call_number") for rows in (winners, beaten))
-        merges = [(self._members, joined, left), (self._stock, stock.where("stock != before"))]
-        concurrently(winners.sparkSession, lambda step: step[0].merge(label, *step[1:]), merges)
-        self._copies.merge(label, winners)
+        self._findings.merge(label, audit.findings(affected, held), stale)
+        return stock
 
     def _stock_after(self, winners: DataFrame, beaten: DataFrame, watched: DataFrame) -> DataFrame:
         """The ``stock`` of each bib of the ``watched`` shelves after the batch and ``before``."""

@@ -21,7 +21,7 @@ from shelfproof.session import session_builder
 from shelfproof.sources.database import Database, extract_catalog
 from shelfproof.sources.snapshot import SnapshotStore
 from shelfproof.sources.tables import SCHEMAS
-from shelfproof.streaming import dismissals, edits
+from shelfproof.streaming import dismissals, edits, worklists
 from shelfproof.streaming.job import read_feed
 
 PASSWORD_VARIABLE = "SHELFPROOF_DB_PASSWORD"
@@ -40,7 +40,7 @@ FOLDERS = {
 # Each stream job with the folders that it reads.
 STREAM_JOBS = {
     "ingest": (dismissals.SubmissionIngest, ["submissions", "ignore"]),
-    "worklists": (dismissals.LiveWorklists, ["submissions", "catalog", "ignore"]),
+    "worklists": (worklists.LiveWorklists, ["submissions", "catalog", "ignore"]),
     "activity": (dismissals.DismissalActivity, ["submissions"]),
     "edits-after-dismissal": (dismissals.EditsAfterDismissal, ["submissions", "copy_edits"]),
     "copy-states": (edits.CopyStates, ["copy_edits"]),

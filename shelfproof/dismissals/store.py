@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfproof.dismissals.scripts import read_scripts, script_entries, split_statements
 from shelfproof.dismissals.submissions import accepted_entries, rejected_posts
 from shelfproof.operators.joins import unseen
-from shelfproof.operators.lineage import checkpoint
+from shelfproof.operators.lineage import checkpoint, reused
 from shelfproof.operators.suppression import ENTRY_KEY
 from shelfproof.sources.folders import BatchFolder, timestamped
 from shelfproof.sources.tables import SCHEMAS
@@ -74,7 +74,7 @@ class IgnoreStore:
         """Clean the form posts that the store has not seen, and append an entry per ticked copy."""
         seen = self.submitted().where("position = 1").select("submission_id")
         seen = seen.union(self.rejected_submissions().select("submission_id"))
-        new = checkpoint(unseen(posts, seen, "submission_id").distinct())
+        new = reused(unseen(posts, seen, "submission_id").distinct())
         _append_any(self._rejected, "rejected", rejected_posts(new))
         _append_any(self._entries, "submitted", accepted_entries(new).select(*SUBMITTED_COLUMNS))
 

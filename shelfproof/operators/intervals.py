@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfproof.operators.joins import lookup
-from shelfproof.operators.lineage import written
+from shelfproof.operators.lineage import reused
 from shelfproof.operators.ordering import running_count, scan_groups
 
 _NUMBERS_AT_ONCE = 10_000
@@ -25,7 +25,7 @@ def events_within(
     timed = events.selectExpr(*keys, f"{time} AS at", f"struct(* EXCEPT ({', '.join(keys)})) event")
     line = ends.unionByName(timed, allowMissingColumns=True)
     order = ["at", F.expr("event IS NULL")]
-    line = written(scan_groups(line, keys, order, number=running_count("event IS NOT NULL")))
+    line = reused(scan_groups(line, keys, order, number=running_count("event IS NOT NULL")))
     numbers = f"sequence(first, least(first + {_NUMBERS_AT_ONCE - 1}, high))"
     held = (
         line.where("event IS NULL")

@@ -1,12 +1,20 @@
 """Intermediate results kept in the shared folder, where they survive the loss of any executor."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfproof.session import scratch_folder, shared_folder
+from shelfproof.session import scratch_folder, shared_folder, with_defaults
 
 BROADCAST_ROW_LIMIT = 1_000_000
 
+# Lets adaptive execution merge the small partitions of a cached result.
+_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_cached_in_batch: ContextVar[list[DataFrame] | None] = ContextVar("cached_in_batch", default=None)
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, so that later steps read the result."""
@@ -26,6 +34,30 @@ def written(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def one_batch() -> Iterator[None]:
+    """A block that an endless job runs again and again, so it must leave no results behind."""
+    token = _cached_in_batch.set(cached := [])
+    try:
+        yield
+    finally:
+        _cached_in_batch.reset(token)
+        for rows in reversed(cached):
+            rows.unpersist()
+
+
+def reused(rows: DataFrame) -> DataFrame:
+    """Like ``written``, but within ``one_batch`` only cached until the block ends.
+
+    What a lost executor held of it is then computed again from the files that it came from.
+    """
+    if (cached := _cached_in_batch.get()) is None:
+        return written(rows)
+    with with_defaults(rows.sparkSession, _CACHE_SETTINGS):
+        cached.append(rows.persist())
+    return rows
+
+
 def broadcast_if_small(ids: DataFrame, at_most: int) -> DataFrame:
     """Mark narrow rows for broadcast if ``at_most``, a counted bound on their number, allows it."""
     return F.broadcast(ids) if at_most <= BROADCAST_ROW_LIMIT else ids

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfproof.operators.lineage import written
+from shelfproof.operators.lineage import reused, written
 from shelfproof.session import shuffle_tasks
 
 # A group is hot if it exceeds one task's fair share of the rows and this session setting.
@@ -95,7 +95,7 @@ def scan_groups(
     ``sliced`` says whether some group is hot. Left open, the rows are stored and counted.
     """
     if sliced is None:
-        rows = written(rows)
+        rows = reused(rows)
         sliced = has_hot_group(rows, keys)
     if sliced:
         return _scan_slices(rows, list(keys), order, scans)

@@ -1,9 +1,11 @@
 """A Parquet table that takes upserts and deletes, and is read by key without a full scan."""
 
 import json
-from collections import Counter
-from collections.abc import Collection, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +17,15 @@ from shelfproof.sources.folders import BatchFolder, Folder
 # How many rows a part of a table is meant to hold, as a session setting.
 PART_ROWS_SETTING = "spark.shelfproof.partRows"
 PART_ROWS = 500_000
+# A part's files are sorted into this many slots, each about one Parquet page long.
+SLOTS = 1024
+
+# Parquet skips pages for a list of equalities, but it has to be short.
+_SLOTS_PER_SCAN = 32
+_MAX_SCANS = 2 * SLOTS // _SLOTS_PER_SCAN
+# With more of its slots wanted, about half of a part's pages are, and it is read straight through.
+_MAX_WANTED_SLOTS = SLOTS // 4
+_MIN_PAGE_ROWS = 16
 
 
 @dataclass(frozen=True)
@@ -34,6 +45,9 @@ class KeyedTable:
     new full copy of each part that has gathered ``max_changes`` batches. Only when the table may
     have doubled is it all rewritten, into more parts.
 
+    The same hash orders the rows within a file by slot. A read by key hands the slots of its keys
+    to the scan, which skips the pages of all the others.
+
     Every commit is atomic and carries a label. One whose label is already there is skipped and
     returns False, which makes a replayed batch harmless. Keys must not be null.
     """
@@ -48,7 +62,7 @@ class KeyedTable:
         max_changes: int = 16,
     ):
         self._batches = BatchFolder(spark, path)
-        self._stored_schema = f"{schema}, _serial BIGINT, _gone BOOLEAN"
+        self._stored_schema = f"{schema}, _serial BIGINT, _gone BOOLEAN, _slot BIGINT"
         self._located_by = list(located_by or keys)
         self._max_changes = max_changes
         self._part_rows = int(spark.conf.get(PART_ROWS_SETTING, str(PART_ROWS)))
@@ -70,14 +84,18 @@ class KeyedTable:
         return untouched.union(self._newest(changes))
 
     def matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with some row of ``wanted``, read from their parts alone.
+        """The rows that agree with some row of ``wanted``, read from their slots alone.
 
         ``wanted`` has key columns, among them all of ``located_by``. It is read twice.
         """
         layout = self._layout()
-        sizes = dict(wanted.groupBy(self._part(layout.parts)).count().collect())
-        stored = self._stored(layout.full, sizes).union(self._stored(layout.changes, sizes))
-        listed = broadcast_if_small(wanted, sum(sizes.values()))
+        slots = F.collect_set(self._slot())
+        few_slots = F.when(F.size(slots) <= _MAX_WANTED_SLOTS, slots)
+        asked = wanted.groupBy(self._part(layout.parts)).agg(few_slots, F.count("*")).collect()
+        folders, scans = layout.full | layout.changes, _scans({row[0]: row[1] for row in asked})
+        found = [self._stored(folders, parts).where(condition) for parts, condition in scans]
+        stored = reduce(DataFrame.union, found) if found else self._stored(folders, ())
+        listed = broadcast_if_small(wanted, sum(row[2] for row in asked))
         rows = stored.join(listed, wanted.columns, "left_semi")
         return self._newest(rows) if layout.changes else rows.select(*self.columns)
 
@@ -121,6 +139,9 @@ class KeyedTable:
     def _part(self, parts: int):
         return F.pmod(F.xxhash64(*self._located_by), F.lit(parts)).alias("part")
 
+    def _slot(self):
+        return F.pmod(F.shiftright(F.xxhash64(*self._located_by), 40), F.lit(SLOTS)).alias("_slot")
+
     def _layout(self) -> _Layout:
         if not (names := self._batches.names()):
             return _Layout()
@@ -146,8 +167,7 @@ class KeyedTable:
             for kind, rows in {"full": full, "changes": changes}.items():
                 if rows is None:
                     continue
-                located = rows.select("*", self._part(kept.parts)).hint("rebalance", "part")
-                located.write.partitionBy("part").parquet(f"{path}/{kind}")
+                self._write(rows, kept.parts, f"{path}/{kind}")
                 if made := Folder(spark, f"{path}/{kind}").names():
                     layout[kind][f"{name}/{kind}"] = [int(n.removeprefix("part=")) for n in made]
             if changes is not None:
@@ -155,6 +175,46 @@ class KeyedTable:
                 layout["rows_written"] += added.count()
             Folder(spark, path).write_text("_layout.json", json.dumps(layout))
 
+    def _write(self, rows: DataFrame, parts: int, path: str) -> None:
+        """Without dictionaries, which would have to be read whole for any one page."""
+        located = rows.select("*", self._part(parts), self._slot()).hint("rebalance", "part")
+        options = {
+            "parquet.page.row.count.limit": max(self._part_rows // SLOTS, _MIN_PAGE_ROWS),
+            "parquet.enable.dictionary": False,
+        }
+        writer = located.sortWithinPartitions("part", "_slot").write.options(**options)
+        writer.partitionBy("part").parquet(path)
+
+
+def _scans(wanted: Mapping[int, Sequence[int] | None]) -> Iterator[tuple[set[int], str]]:
+    """A few scans, as parts and a condition, that cover each part's ``wanted`` slots exactly once.
+
+    None stands for all of a part's slots. A scan reads each of its slots from each of its parts, so
+    the parts are divided among more scans for as long as that saves more than the scans cost.
+    """
+    if whole := {part for part, slots in wanted.items() if slots is None}:
+        yield whole, "true"
+    sparse = sorted(wanted.keys() - whole)
+
+    def divided(groups: int) -> list[tuple[set[int], Sequence[int]]]:
+        scans = []
+        for group in range(groups):
+            parts_of = defaultdict(set)
+            for part in sparse[group::groups]:
+                for slot in wanted[part]:
+                    parts_of[slot].add(part)
+            for slots in batched(sorted(parts_of), _SLOTS_PER_SCAN):
+                scans.append((set().union(*map(parts_of.get, slots)), slots))
+        return scans
+
+    def cost(scans: list[tuple]) -> int:
+        return sum(len(parts) * len(slots) + _SLOTS_PER_SCAN for parts, slots in scans)
+
+    choices = (scans for scans in map(divided, (1, 4, 16)) if len(scans) <= _MAX_SCANS)
+    for parts, slots in min(choices, key=cost):
+        # Files from before there were slots have none.
+        yield parts, " OR ".join(["_slot IS NULL", *(f"_slot = {slot}L" for slot in slots)])
+
 
 def _without(folders: dict[str, list[int]], dropped: set[int]) -> dict[str, list[int]]:
     return {name: left for name, parts in folders.items() if (left := sorted({*parts} - dropped))}

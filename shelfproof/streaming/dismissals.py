@@ -8,9 +8,7 @@ from shelfproof.dismissals.store import IgnoreStore
 from shelfproof.dismissals.submissions import accepted_entries
 from shelfproof.functions.times import slot_of
 from shelfproof.operators.intervals import events_within
-from shelfproof.operators.lineage import written
-from shelfproof.operators.suppression import FINDING_KEY
-from shelfproof.plans.audit import DEFAULT_CAP, WORKLIST_KEY, Audit
+from shelfproof.operators.lineage import reused
 from shelfproof.sources.folders import BatchFolder
 from shelfproof.streaming.job import StreamJob, committed_by
 
@@ -26,60 +24,12 @@ class SubmissionIngest(StreamJob):
         return self._store.submitted()
 
     def _writer(self, posts: DataFrame) -> DataStreamWriter:
-        return posts.writeStream.foreachBatch(lambda batch, _: self._store.ingest(batch))
+        return committed_by(posts, self._take_in)
 
-
-class LiveWorklists(StreamJob):
-    """Keeps each system's first findings per report current while dismissals close others.
-
-    Open findings are stored twice: by copy, to find those that a batch closes, and by worklist, to
-    find the next ones where a shown finding goes. Other worklists only count down.
-    """
-
-    _FINDING = "report_name STRING, system_id BIGINT, copy_id BIGINT, bib_id BIGINT"
-
-    def __init__(self, audit: Audit, folder: str, cap: int = DEFAULT_CAP):
-        super().__init__(audit.catalog.spark, folder)
-        self._audit = audit
-        self._cap = cap
-        by_worklist = [*WORKLIST_KEY, "copy_id"], WORKLIST_KEY
-        self._open = self._table("open", self._FINDING, FINDING_KEY, ["copy_id"])
-        dated = f"{self._FINDING}, edit_date TIMESTAMP_NTZ"
-        self._backlog = self._table("backlog", dated, *by_worklist)
-        ranked = f"{self._FINDING}, row_no BIGINT, remaining BIGINT"
-        self._worklists = self._table("worklists", ranked, *by_worklist)
-
-    def result(self) -> DataFrame:
-        worklists = self._worklists.read()
-        return worklists.select(*WORKLIST_KEY, "row_no", "copy_id", "bib_id", "remaining")
-
-    def _writer(self, posts: DataFrame) -> DataStreamWriter:
-        if not self._worklists.labels():
-            findings = written(self._audit.open_findings().select(*self._backlog.columns))
-            for table in (self._open, self._backlog):
-                table.replace("start", findings, size=findings.count())
-            sizes = findings.groupBy(*WORKLIST_KEY).agg(F.count("*").alias("remaining"))
-            heads = self._audit.capped(findings, self._cap)
-            self._worklists.replace("start", heads.join(sizes, WORKLIST_KEY))
-        return committed_by(accepted_entries(posts).select(*FINDING_KEY), self._close)
-
-    def _close(self, label: str, entries: DataFrame) -> bool:
-        """The table by copy is committed last, so a replayed batch closes the same findings."""
-        closed = written(self._open.matching(entries))
-        shown = written(self._worklists.matching(closed.select(*WORKLIST_KEY)))
-        gone = written(shown.join(closed, FINDING_KEY, "left_semi"))
-        waiting = self._backlog.matching(gone.select(*WORKLIST_KEY))
-        ranked = self._audit.capped(waiting.join(closed, FINDING_KEY, "left_anti"), self._cap)
-        unmoved = shown.join(gone, WORKLIST_KEY, "left_anti").drop("remaining")
-        sizes = (
-            shown.where("row_no = 1")
-            .join(closed.groupBy(*WORKLIST_KEY).count(), WORKLIST_KEY)
-            .selectExpr(*WORKLIST_KEY, "remaining - count AS remaining")
-        )
-        heads = unmoved.unionByName(ranked.drop("edit_date")).join(sizes, WORKLIST_KEY)
-        self._worklists.merge(label, heads, deletes=gone)
-        self._backlog.merge(label, waiting.limit(0), deletes=closed)
-        return self._open.merge(label, closed.limit(0), deletes=closed)
+    def _take_in(self, label: str, posts: DataFrame) -> bool:
+        """The store knows a replayed post by its id, so it has no use for the label."""
+        self._store.ingest(posts)
+        return True
 
 
 class DismissalActivity(StreamJob):
@@ -160,7 +110,7 @@ class EditsAfterDismissal(StreamJob):
 
     def _take_in(self, label: str, events: DataFrame) -> bool:
         """The log is committed last, so a replayed batch meets the same earlier events."""
-        new = written(events)
+        new = reused(events)
         nearby = new.selectExpr("copy_id", "explode(array(slot, slot + IF(is_edit, -1, 1))) slot")
         earlier = self._log.matching(nearby)
         # New dismissals meet all edits on side 0, and earlier ones meet the new edits on side 1.

@@ -10,7 +10,7 @@ from shelfproof.changes.batch_audit import BatchAudit, StockTable
 from shelfproof.changes.copy_table import latest_version
 from shelfproof.functions.times import slot_of
 from shelfproof.operators.joins import lookup, unseen
-from shelfproof.operators.lineage import written
+from shelfproof.operators.lineage import reused
 from shelfproof.plans.audit import Audit
 from shelfproof.session import scratch_folder
 from shelfproof.sources.folders import BatchFolder
@@ -71,7 +71,7 @@ class EditAlerts(StreamJob):
 
     def _alert(self, audits: BatchAudit, stock: StockTable, label: str, edits: DataFrame) -> bool:
         stored = self.result()
-        new = written(unseen(edits, stored, "edit_id"))
+        new = reused(unseen(edits, stored, "edit_id"))
         audit = audits.of(new, audits.shelves(new))
         held = stock.matching(audit.interdependent_shelves().select("bib_id")).select("bib_id")
         alerts = audit.open_findings(new, held)
@@ -117,8 +117,8 @@ class EditSessions(StreamJob):
 
     def _take_in(self, label: str, edits: DataFrame) -> bool:
         """The log is committed last, so a replayed batch is counted with the same earlier edits."""
-        new = written(edits)
-        spans = written(self._growing_spans(new))
+        new = reused(edits)
+        spans = reused(self._growing_spans(new))
         reopened = self._by_day(spans.where("NOT is_new"), "span_start", "span_end")
         logged = self._log.matching(reopened.select("day", "editor")).union(new)
         first, last = (slot_of(time, self._gap) for time in ("span_start", "span_end"))

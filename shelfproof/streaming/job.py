@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfproof.operators.lineage import one_batch
 from shelfproof.session import expect_hot_keys, with_defaults
 from shelfproof.sources.keyed_table import KeyedTable
 from shelfproof.sources.tables import SCHEMAS
@@ -74,7 +75,8 @@ def committed_by(stream: DataFrame, commit: Callable[[str, DataFrame], bool]) ->
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if not commit(f"batch_{batch_id:010d}", batch):
-            batch.write.format("noop").mode("append").save()
+        with one_batch():
+            if not commit(f"batch_{batch_id:010d}", batch):
+                batch.write.format("noop").mode("append").save()
 
     return stream.writeStream.foreachBatch(process)

@@ -6,14 +6,10 @@ from shelfproof.dismissals.store import IgnoreStore
 from shelfproof.plans.audit import Audit
 from shelfproof.session import scratch_folder
 from shelfproof.sources.tables import table_path
-from shelfproof.streaming.dismissals import (
-    DismissalActivity,
-    EditsAfterDismissal,
-    LiveWorklists,
-    SubmissionIngest,
-)
+from shelfproof.streaming.dismissals import DismissalActivity, EditsAfterDismissal, SubmissionIngest
 from shelfproof.streaming.edits import CopyStates, EditAlerts, EditSessions
 from shelfproof.streaming.job import read_feed
+from shelfproof.streaming.worklists import LiveWorklists
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

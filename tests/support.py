@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfproof.sources.folders import BatchFolder
+from shelfproof.sources.keyed_table import KeyedTable
 from shelfproof.sources.tables import SCHEMAS, table_path
 from shelfproof.statements import statement
 
@@ -200,6 +201,35 @@ def rows_opened():
         yield sizes
 
 
+@contextmanager
+def keyed_reads():
+    """Note the result of every read by key that the block makes."""
+    matching, results = KeyedTable.matching, []
+
+    def noting(table, wanted):
+        results.append(rows := matching(table, wanted))
+        return rows
+
+    with patch.object(KeyedTable, "matching", noting):
+        yield results
+
+
+def rows_decoded(result) -> int:
+    """How many rows Parquet hands to Spark from stored tables while ``result`` is computed."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        execution = result.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+    leaves = execution.executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    of_tables = (
+        scan
+        for scan in scans
+        if scan.nodeName().startswith("Scan parquet")
+        if "/part=" in scan.relation().location().rootPaths().toString()
+    )
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in of_tables)
+
+
 def lowest_connected(edges) -> dict[int, int]:
     """Each node that has a neighbour, with the lowest node it is connected to."""
     neighbours = defaultdict(set)

@@ -15,6 +15,8 @@ from tests.support import (
     assert_rows,
     assert_same,
     expected,
+    keyed_reads,
+    rows_decoded,
     rows_opened,
     settings,
     stop_at_commit,
@@ -109,6 +111,16 @@ def test_one_edit_reads_a_small_share_of_the_stored_tables(spark, sample, tmp_pa
     assert len(list(tmp_path.glob("copies/*-one/*/part=*"))) == 1
 
 
+def test_edits_in_every_part_still_decode_a_small_share_of_it(spark, sample, tmp_path):
+    with settings(spark, {PART_ROWS_SETTING: "8000"}):
+        findings = IncrementalFindings(Audit.from_folder(spark, sample), tmp_path)
+    edits = read_table(spark, sample, "copy_edits").orderBy("edit_id", ascending=False).limit(20)
+    with keyed_reads() as reads:
+        findings.apply("some", edits)
+    assert len(list(tmp_path.glob("copies/*-some/*/part=*"))) == 3
+    assert 0 < sum(map(rows_decoded, reads)) < read_table(spark, sample, "item_copy").count() / 4
+
+
 def test_episodes_name_who_opened_and_closed_them(spark, tmp_path):
     tables = Consortium()
     copy = tables.copy()

@@ -17,6 +17,7 @@ from tests.support import (
     assert_same,
     expected,
     frame,
+    rows_decoded,
     settings,
     stored,
 )
@@ -71,6 +72,18 @@ def test_a_small_batch_reads_and_rewrites_only_its_own_part(spark, tmp_path):
     assert table.read().where("value = 'old'").count() == 999
 
 
+@pytest.mark.parametrize("n_keys, share", [(30, 0.06), (300, 0.25), (20_000, 1.01)])
+def test_a_batch_with_more_keys_than_parts_skips_most_of_each(spark, tmp_path, n_keys, share):
+    with settings(spark, {PART_ROWS_SETTING: "20000"}):
+        table = KeyedTable(spark, tmp_path, PAIRS, ["id"])
+    table.replace("start", spark.range(190_000).selectExpr("id", "'old' AS value"), 190_000)
+    table.merge("later", frame(spark, PAIRS, [(7, "new")]), frame(spark, "id BIGINT", [(0,)]))
+    found = table.matching(spark.range(0, 7 * n_keys, 7))
+    assert_rows(found, [(7, "new"), *((key, "old") for key in range(14, 7 * n_keys, 7))])
+    assert len({Path(file).parent.name for file in found.inputFiles()}) >= 9
+    assert n_keys <= rows_decoded(found) < share * 190_000
+
+
 def test_a_growing_table_gets_more_parts(spark, tmp_path):
     with settings(spark, {PART_ROWS_SETTING: "100"}):
         table = KeyedTable(spark, tmp_path, "id BIGINT", ["id"])

@@ -2,22 +2,20 @@
 
 from datetime import datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from shelfproof import Audit
 from shelfproof.dismissals.store import IgnoreStore
+from shelfproof.session import shared_folder
 from shelfproof.sources.keyed_table import PART_ROWS_SETTING, KeyedTable
 from shelfproof.sources.tables import SCHEMAS
-from shelfproof.streaming.dismissals import (
-    DismissalActivity,
-    EditsAfterDismissal,
-    LiveWorklists,
-    SubmissionIngest,
-)
+from shelfproof.streaming.dismissals import DismissalActivity, EditsAfterDismissal, SubmissionIngest
 from shelfproof.streaming.edits import CopyStates, EditAlerts, EditSessions
 from shelfproof.streaming.job import read_feed
+from shelfproof.streaming.worklists import SLICE_ROWS, LiveWorklists
 from tests.support import (
     NORTH,
     SOUTH,
@@ -70,6 +68,12 @@ def deliver(spark, folder, table, *files):
     return read_feed(spark, inbox, table, files_per_batch=1)
 
 
+def left_behind(spark) -> set:
+    """The tables in the shared folder, and the cached results."""
+    tables = Path(shared_folder(spark).removeprefix("file:")).iterdir()
+    return {*tables, *spark.sparkContext._jsc.getPersistentRDDs()}
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_stops_and_compactions_lose_and_repeat_nothing(spark, tangled, tmp_path, monkeypatch, name):
     make, tables = JOBS[name]
@@ -93,7 +97,7 @@ def test_stops_and_compactions_lose_and_repeat_nothing(spark, tangled, tmp_path,
 @pytest.mark.parametrize(
     "name", ["worklist", "edits_after_dismissal", "edit_alerts", "edit_sessions"]
 )
-def test_one_late_row_does_not_read_the_whole_history(spark, tmp_path, name):
+def test_one_late_row_reads_little_and_leaves_nothing_behind(spark, tmp_path, name):
     make, feeds = JOBS[f"{name}_stream"]
     tables = Consortium()
     for week in range(300):
@@ -108,12 +112,13 @@ def test_one_late_row_does_not_read_the_whole_history(spark, tmp_path, name):
         running = job.start(*streams, every="1 second")
         try:
             running.processAllAvailable()
+            before = left_behind(spark)
             with rows_opened() as opened:
                 deliver(spark, tmp_path, feeds[-1], [late[feeds[-1]]])
                 running.processAllAvailable()
         finally:
             running.stop()
-    assert 0 < sum(opened.values()) < 100
+    assert 0 < sum(opened.values()) < 100 and left_behind(spark) <= before
 
 
 def test_a_late_edit_joins_two_sessions(spark, tmp_path):
@@ -134,3 +139,22 @@ def test_a_dismissal_moves_the_next_finding_up_and_an_empty_worklist_goes(spark,
     post = (1, NOON, "music_mismatch", "999", [str(first), str(southern)])
     worklists = job.catch_up(deliver(spark, tmp_path, POSTS, [post]))
     assert_rows(worklists.drop("report_name", "bib_id"), [(NORTH, 1, second, 2)])
+
+
+def test_a_promotion_reads_one_slice_and_looks_further_only_past_closed_findings(spark, tmp_path):
+    tables = Consortium()
+    copies = [tables.copy("MUSIC") for _ in range(12 * SLICE_ROWS)]
+    with settings(spark, {PART_ROWS_SETTING: "100"}):
+        job = LiveWorklists(Audit.from_folder(spark, tables.write(tmp_path)), tmp_path / "job", 2)
+
+    def after_dismissing(number, closed):
+        post = (number, NOON, "music_mismatch", "10", list(map(str, closed)))
+        shown = job.catch_up(deliver(spark, tmp_path, POSTS, [post]))
+        return shown.select("row_no", "copy_id", "remaining")
+
+    with rows_opened() as opened:
+        shown, left = after_dismissing(1, copies[:1]), len(copies) - 1
+    assert_rows(shown, [(1, copies[1], left), (2, copies[2], left)])
+    assert 0 < sum(rows for file, rows in opened.items() if "by_slice" in file) <= 2 * SLICE_ROWS
+    shown, left = after_dismissing(2, copies[2:700]), left - 698
+    assert_rows(shown, [(1, copies[1], left), (2, copies[700], left)])
