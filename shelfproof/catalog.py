@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfproof.operators import hierarchy
 from shelfproof.operators.joins import lookup
 from shelfproof.session import expect_hot_keys
-from shelfproof.sources.folders import Folder
+from shelfproof.sources.folders import stored_tables
 from shelfproof.sources.tables import CATALOG_SCHEMAS, read_table, table_path
 
 
@@ -48,11 +48,9 @@ class Catalog:
         """Those of the lower-case ``names`` that the source has, undeclared columns included."""
         if self.folder is None:
             return {name: self.table(name) for name in CATALOG_SCHEMAS if name in names}
-        entries = Folder(self.spark, self.folder).names()
-        stored = [entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet")]
         return {
             name.lower(): self.spark.read.parquet(table_path(self.folder, name))
-            for name in stored
+            for name in stored_tables(self.spark, self.folder)
             if name.lower() in names
         }
 

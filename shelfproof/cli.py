@@ -14,11 +14,11 @@ from shelfproof.plans.audit import DEFAULT_CAP, Audit
 from shelfproof.plans.custom import load_reports
 from shelfproof.publish.links import LinkPaths
 from shelfproof.publish.outputs import FORMATS
-from shelfproof.publish.run import export_findings, run_audit
+from shelfproof.publish.run import export_findings, run_audit, run_own_reports
 from shelfproof.publish.site import SiteOptions
 from shelfproof.queries import named_queries
 from shelfproof.session import session_builder
-from shelfproof.sources.database import Database, extract_catalog
+from shelfproof.sources.database import SOURCE_TABLES, Database, extract_catalog
 from shelfproof.sources.snapshot import SnapshotStore
 from shelfproof.sources.tables import SCHEMAS
 from shelfproof.streaming import dismissals, edits, worklists
@@ -26,12 +26,13 @@ from shelfproof.streaming.job import read_feed
 
 PASSWORD_VARIABLE = "SHELFPROOF_DB_PASSWORD"
 FOLDERS = {
-    "catalog": "folder of the seven catalog tables",
+    "catalog": "folder of the seven catalog tables, and any others that SQL reports read",
     "ignore": "folder of the ignore store",
     "output": "folder to publish to",
     "snapshots": "folder that holds the snapshots",
     "submissions": "folder of form posts, as Parquet files",
     "copy_edits": "folder of copy edits, as Parquet files",
+    "reports": "local folder of reports, one SQL file each",
     "scripts": "folder of insert scripts",
     "state": "folder for the job's checkpoint and tables",
     "tables": "folder of the catalog tables, the ignore list and the feeds",
@@ -59,8 +60,14 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> None:
         sql_reports=load_reports(args.reports) if args.reports else (),
         site=SiteOptions(LinkPaths(args.bib_url, args.copy_url, args.patron_url), args.form_action),
     )
-    counts = spark.read.parquet(f"{args.output}/row_counts").orderBy("report_name")
-    counts.show(counts.count(), truncate=False)
+    _show_row_counts(spark, args.output)
+
+
+def own_reports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Snapshot every table of a folder, run SQL reports on it, and write all their findings."""
+    folders = args.catalog, args.reports, args.ignore, args.output
+    run_own_reports(spark, *folders, args.cap, args.snapshots, args.root_id)
+    _show_row_counts(spark, args.output)
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,14 +104,16 @@ def import_scripts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate a folder of catalog tables, store it as a snapshot and print that one's folder."""
-    print(SnapshotStore(spark, args.snapshots).take_from_folder(args.catalog))
+    store = SnapshotStore(spark, args.snapshots)
+    print(store.take_from_folder(args.catalog, whole=not args.catalog_only))
 
 
 def extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Pull the catalog from its database into a snapshot and print that one's folder."""
     login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     options = {name: value for name, value in login.items() if value is not None}
-    database = Database(args.url, options, readers_per_table=args.readers)
+    tables = SOURCE_TABLES | dict(args.table)
+    database = Database(args.url, options, tables, args.readers, args.all_columns)
     print(extract_catalog(spark, database, SnapshotStore(spark, args.snapshots)))
 
 
@@ -118,6 +127,11 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> Audit:
     return Audit(catalog, IgnoreStore(spark, args.ignore).load())
 
 
+def _show_row_counts(spark: SparkSession, output: str) -> None:
+    counts = spark.read.parquet(f"{output}/row_counts").orderBy("report_name")
+    counts.show(counts.count(), truncate=False)
+
+
 def _deliver(result: DataFrame, folder: str | None) -> None:
     if folder:
         result.write.parquet(folder)
@@ -160,6 +174,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--patron-url", default=LinkPaths.patron, help="a user's link after https://<system>.")
     option("--form-action", default=SiteOptions.form_action, help="where dismissals are posted")
 
+    option = command(own_reports, "catalog", "reports", "ignore", "output")
+    option("--cap", type=int, help="findings per report and system; by default all")
+    option("--snapshots", help="folder to keep the snapshot in; by default the shared one")
+
     option = command(export, "catalog", "ignore", "output")
     option("--formats", nargs="+", choices=FORMATS, default=["csv", "json"])
 
@@ -168,12 +186,15 @@ def _parser() -> argparse.ArgumentParser:
     option = command(import_scripts, "scripts", "ignore")
     option("--rename", nargs=2, metavar=("OLD", "NEW"), action="append", default=[])
 
-    command(snapshot, "catalog", "snapshots")
+    option = command(snapshot, "catalog", "snapshots")
+    option("--catalog-only", action="store_true", help="only what the standard reports read")
 
     option = command(extract, "snapshots")
     option("--url", required=True, help="JDBC URL of the database")
     option("--user", help=f"database user; the password is read from ${PASSWORD_VARIABLE}")
     option("--readers", type=int, default=Database.readers_per_table, help="connections per table")
+    option("--table", nargs=2, metavar=("NAME", "IN_DATABASE"), action="append", default=[])
+    option("--all-columns", action="store_true", help="also those the standard reports do not read")
 
     option = command(query, "tables")
     option("name", choices=named_queries(), metavar="NAME", help="see the command 'list'")

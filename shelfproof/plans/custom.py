@@ -1,28 +1,31 @@
 """Reports that users write in Spark SQL and drop into a folder.
 
-A report is one query. It can read every table and column of the source, ``ignore_list``, the flat
-``holdings``, and ``unit_ancestors`` (``unit_id``, ``depth``, ``ancestor_id``). It returns
-``copy_id`` or, if it is on bibs, just ``bib_id``; either ``circ_lib`` or a ``system_id`` of its
-own; and whatever else it wants shown. Its name and the cap are bound as values, to ``:report_name``
-and ``:cap`` or to two ``?`` in that order. The split by system, suppression and the cap are then
-applied for it.
+A report is a query, which other statements may precede that prepare results for it: ``CREATE TEMP
+VIEW`` or ``TABLE name AS ...``, and ``DROP``. Only the report itself sees those. It can read every
+table and column of the source, ``ignore_list``, the flat ``holdings``, ``unit_systems``
+(``circ_lib``, ``system_id``) and ``unit_ancestors`` (``unit_id``, ``depth``, ``ancestor_id``).
+
+It returns ``copy_id`` or, if it is on bibs, just ``bib_id``; either ``circ_lib`` or a ``system_id``
+of its own; and whatever else it wants shown. Its name and the cap are bound as values, to
+``:report_name`` and ``:cap`` or to two ``?`` in that order. The split by system, suppression and
+the cap are then applied for it.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from pathlib import Path
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfproof.catalog import Catalog
 from shelfproof.functions.text import quoted
 from shelfproof.operators.hierarchy import unit_ancestors
 from shelfproof.operators.holdings import flat_holdings
-from shelfproof.operators.ordering import first_per_group
+from shelfproof.operators.lineage import checkpoint
+from shelfproof.operators.ordering import first_per_group, row_number, scan_groups
 from shelfproof.operators.suppression import drop_suppressed
 from shelfproof.plans.audit import WORKLIST_KEY
 
@@ -31,12 +34,19 @@ EXAMPLE_REPORTS = Path(__file__).with_name("example_reports")
 NO_CAP = 2**31 - 1
 
 _SUPPLIED = ("report_name", "system_name", "system_shortname", "row_no")
-# Comments, then the other tokens of a query as far as quoting goes.
+# Comments other than hints, then the other tokens of a query as far as quoting goes.
 _TOKENS = re.compile(
-    r"""--[^\n]*|/\*.*?\*/
+    r"""--[^\n]*|/\*(?!\+).*?\*/
     |(\br'[^']*'|\br"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|\S)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_NAME = r"(?P<name>\w+|`[^`]+`)"
+_CREATE = re.compile(
+    rf"""CREATE\s+(?P<replace>OR\s+REPLACE\s+)?TEMP(?:ORARY)?\s+(?:VIEW|(?P<table>TABLE))\s+{_NAME}
+    \s*(?P<columns>\([^()]*\))?\s*\bAS\b(?P<query>.*)""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_DROP = re.compile(rf"DROP\s+(?:VIEW|TABLE)\s+(?P<lenient>IF\s+EXISTS\s+)?{_NAME}", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -58,30 +68,32 @@ class SqlReport:
         rows = rows.where("system_id IS NOT NULL").withColumn("report_name", F.lit(self.name))
         on_copies = "copy_id" in rows.columns
         rows = (drop_suppressed(rows, ignore) if on_copies else rows).select(*WORKLIST_KEY, *own)
-        if cap is None:
-            return rows
-        # The whole row breaks ties, in case the report lists an id more than once.
-        order = ["copy_id" if on_copies else "bib_id", *own]
-        return first_per_group(rows, WORKLIST_KEY, order, cap, "row_no")
+        return rows if cap is None else numbered(rows, cap)
 
     def _query(self, catalog: Catalog, ignore: DataFrame, cap: int) -> DataFrame:
-        """The report as a subquery, so that it can only read and leaves no views behind."""
+        """Each statement runs as a subquery, so that it can only read and leaves no view behind."""
         mentioned = set(re.findall(r"\w+", self.sql.lower()))
         tables = catalog.source_tables(mentioned) | {"ignore_list": ignore}
-        if "holdings" in mentioned:
-            tables["holdings"] = flat_holdings(catalog)
-        if "unit_ancestors" in mentioned:
-            tables["unit_ancestors"] = unit_ancestors(catalog.table("org_unit"), catalog.root_id)
-        named = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{table_{name}}})" for name in tables)
-        bound = {f"table_{name}": rows for name, rows in tables.items()}
-        body = _without_final_semicolon(self.sql).replace("{", "{{").replace("}", "}}")
-        query = f"WITH {named} SELECT * FROM (\n{body}\n)"
-        try:
-            rows = catalog.spark.sql(query, {"report_name": self.name, "cap": cap}, **bound)
-        except AnalysisException as error:
-            if error.getCondition() != "UNBOUND_SQL_PARAMETER" or "?" not in self.sql:
-                raise
-            rows = catalog.spark.sql(query, [self.name, cap], **bound)
+        derived = {
+            "holdings": lambda: flat_holdings(catalog),
+            "unit_ancestors": lambda: unit_ancestors(catalog.table("org_unit"), catalog.root_id),
+            "unit_systems": lambda: catalog.with_system(catalog.libraries.select("circ_lib")),
+        }
+        tables |= {name: make() for name, make in derived.items() if name in mentioned}
+        *preparations, last = _statements(self.sql) or [""]
+        values, prepared = {"report_name": self.name, "cap": cap}, {}
+        for statement in preparations:
+            found = _CREATE.fullmatch(statement) or _DROP.fullmatch(statement)
+            name = found and found["name"].strip("`").lower()
+            if found and found.re is _CREATE and (found["replace"] or name not in prepared):
+                query = f"SELECT * FROM (\n{found['query']}\n) AS prepared {found['columns'] or ''}"
+                rows = _selected(catalog.spark, query, tables | prepared, values)
+                prepared[name] = checkpoint(rows) if found["table"] else rows
+            elif found and found.re is _DROP and (found["lenient"] or name in prepared):
+                prepared.pop(name, None)
+            else:
+                raise ValueError(f"report {self.name} cannot run {statement[:60]!r}")
+        rows = _selected(catalog.spark, last, tables | prepared, values)
         columns = [column.lower() for column in rows.columns]
         choices = {"copy_id", "bib_id"}, {"circ_lib", "system_id"}
         if any(choice.isdisjoint(columns) for choice in choices):
@@ -92,9 +104,41 @@ class SqlReport:
         return rows.toDF(*columns).drop(*_SUPPLIED)
 
 
-def _without_final_semicolon(sql: str) -> str:
-    tokens = [token for token in _TOKENS.finditer(sql) if token[1]]
-    return sql[: tokens[-1].start()] if tokens and tokens[-1][1] == ";" else sql
+def numbered(findings: DataFrame, cap: int | None) -> DataFrame:
+    """One report's findings with ``row_no``, by rising id in each system, up to ``cap`` if any."""
+    # Plain names stand in for the user's, and the whole row breaks ties between equal ids.
+    names = [c if c in WORKLIST_KEY else f"c{n}" for n, c in enumerate(findings.columns)]
+    key = findings.columns.index("copy_id" if "copy_id" in findings.columns else "bib_id")
+    blank = [c for c, (_, kind) in zip(names, findings.dtypes) if kind == "void"]
+    rows, order = findings.toDF(*names), [names[key], *names]
+    if cap is None:
+        storable = rows.withColumns({name: F.lit(None).cast("string") for name in blank})
+        rows = scan_groups(storable, WORKLIST_KEY, order, row_no=row_number())
+    else:
+        rows = first_per_group(rows, WORKLIST_KEY, order, cap, "row_no")
+    return rows.toDF(*findings.columns, "row_no")
+
+
+def _statements(script: str) -> list[str]:
+    """The statements of a script, without comments and with names in place of its two ``?``."""
+    names, statements, at = iter([":report_name", ":cap"]), [""], 0
+    for token in _TOKENS.finditer(script):
+        statements[-1] += script[at : token.start()]
+        if token[1] == ";":
+            statements.append("")
+        else:
+            statements[-1] += f" {next(names, '?')} " if token[1] == "?" else token[1] or " "
+        at = token.end()
+    return [statement.strip() for statement in statements if statement.strip()]
+
+
+def _selected(
+    spark: SparkSession, query: str, tables: Mapping[str, DataFrame], values: dict
+) -> DataFrame:
+    named = (f"{quoted(name)} AS (SELECT * FROM {{t{n}}})" for n, name in enumerate(tables))
+    bound = {f"t{n}": rows for n, rows in enumerate(tables.values())}
+    body = query.replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {', '.join(named)} SELECT * FROM (\n{body}\n)", values, **bound)
 
 
 def load_reports(folder: str | Path) -> list[SqlReport]:

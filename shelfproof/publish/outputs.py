@@ -27,19 +27,21 @@ _OPTIONS = {
 FORMATS = tuple(_OPTIONS)
 
 
-def write_findings(findings: DataFrame, folder: str, file_format: str = "parquet") -> None:
+def write_findings(
+    findings: DataFrame, folder: str, file_format: str = "parquet", capped: bool | None = None
+) -> None:
     """Replace ``folder`` with the findings, so that a pair without any has no folder.
 
-    Capped findings, those with a ``row_no``, make one file per pair, in that order. Others are
-    range-partitioned, so a large system is written by many tasks and its files are in ``copy_id``
-    order by name. That reads ``findings`` twice; checkpoint them if they are costly.
+    A pair's rows are in order of ``row_no`` or else of their ids. ``capped`` findings, by default
+    those with a ``row_no``, make one file per pair. Others are range-partitioned, so a large system
+    is written by many tasks and its files are in order by name. That reads ``findings`` twice;
+    checkpoint them if they are costly.
     """
     spark = findings.sparkSession
-    if "row_no" in findings.columns:
-        keys = [*LAYOUT, "row_no"]
+    keys = LAYOUT + [name for name in ("row_no", "copy_id", "bib_id") if name in findings.columns]
+    if "row_no" in keys if capped is None else capped:
         spread = findings.repartition(spark.sparkContext.defaultParallelism, *LAYOUT)
     else:
-        keys = [*LAYOUT, "copy_id"]
         spread = findings.repartitionByRange(shuffle_tasks(spark), *keys)
     writer = spread.sortWithinPartitions(*keys).write.format(file_format).partitionBy(*LAYOUT)
     OutputFolder(spark, folder).replace(writer.options(**_OPTIONS[file_format]))

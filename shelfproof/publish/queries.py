@@ -13,7 +13,7 @@ from shelfproof.plans.custom import EXAMPLE_REPORTS, combine_reports, load_repor
 from shelfproof.plans.details import shown_columns, with_details
 from shelfproof.publish.links import LinkPaths, links_of
 from shelfproof.publish.outputs import read_findings, write_findings
-from shelfproof.publish.run import export_findings, run_audit, worklists
+from shelfproof.publish.run import export_findings, run_audit, run_own_reports, worklists
 from shelfproof.publish.site import Site
 from shelfproof.session import scratch_folder
 from shelfproof.sources.tables import read_table, table_path
@@ -113,6 +113,13 @@ def custom_reports_any_table(
     return stored.select(*WORKLIST_KEY, "copy_id", "circ_lib", *own)
 
 
+def custom_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot every table, run the two example scripts on it, and store all their findings."""
+    ignore, output = table_path(data_dir, "ignore_list"), scratch_folder(spark, "audit")
+    stored = run_own_reports(spark, data_dir, EXAMPLE_REPORTS / "scripts", ignore, output)
+    return stored.select(*WORKLIST_KEY, "row_no", "copy_id", "checks", "bib_id", "copies")
+
+
 def _stored_reports(spark: SparkSession, data_dir: str, reports: str, cap: int | None) -> DataFrame:
     audit, folder = Audit.from_folder(spark, data_dir), scratch_folder(spark, "custom-reports")
     results = [report.run(audit.catalog, audit.ignore, cap) for report in load_reports(reports)]

@@ -3,24 +3,26 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfproof.catalog import Catalog
 from shelfproof.dismissals.store import IgnoreStore
 from shelfproof.functions.text import array_of
+from shelfproof.operators.hierarchy import ROOT_UNIT
 from shelfproof.operators.lineage import checkpoint, written
 from shelfproof.plans.audit import DEFAULT_CAP, Audit
-from shelfproof.plans.custom import SqlReport, combine_reports
+from shelfproof.plans.custom import SqlReport, combine_reports, load_reports, numbered
 from shelfproof.plans.rules import STANDARD_RULES, Rule
 from shelfproof.publish.outputs import read_findings, write_findings
 from shelfproof.publish.site import Site, SiteOptions
-from shelfproof.session import concurrently
+from shelfproof.session import concurrently, scratch_folder
 from shelfproof.sources.folders import OutputFolder
+from shelfproof.sources.snapshot import SnapshotStore
 
 
 @dataclass(frozen=True)
 class Worklists:
-    """The capped findings of a run, checkpointed, and each report's columns in order."""
+    """The numbered findings of a run, checkpointed, and each report's columns in order."""
 
     rows: DataFrame
     columns: dict[str, Sequence[str]]
@@ -82,6 +84,40 @@ def run_audit(
     return read_findings(spark, f"{output_folder}/findings", stored.schema)
 
 
+def run_own_reports(
+    spark: SparkSession,
+    source: str,
+    reports_folder: str,
+    ignore_folder: str,
+    output_folder: str,
+    cap: int | None = None,
+    snapshots: str | None = None,
+    root_id: int = ROOT_UNIT,
+) -> DataFrame:
+    """Run a folder of SQL reports on a snapshot of all of ``source``, and return what was stored.
+
+    Two datasets under ``output_folder`` are replaced, once all findings are computed: ``findings``,
+    a table per system and report in order of ``row_no``, and ``row_counts``. The snapshot goes to
+    the folder ``snapshots``, by default one in the shared folder.
+    """
+    if not (reports := load_reports(reports_folder)):
+        raise FileNotFoundError(f"no SQL files in {reports_folder}")
+    store = SnapshotStore(spark, snapshots or scratch_folder(spark, "snapshots"))
+    catalog = Catalog.from_folder(spark, store.take_from_folder(source, whole=True), root_id)
+    ignore = IgnoreStore(spark, ignore_folder).load()
+
+    def findings_of(report: SqlReport) -> DataFrame:
+        rows = report.run(catalog, ignore, cap)
+        return numbered(rows, None) if cap is None else rows
+
+    results = concurrently(spark, findings_of, reports)
+    columns = {report.name: rows.columns for report, rows in zip(reports, results)}
+    found = Worklists(checkpoint(combine_reports(results)), columns)
+    write_findings(found.rows, f"{output_folder}/findings", capped=cap is not None)
+    OutputFolder(spark, f"{output_folder}/row_counts").replace_table(found.row_counts())
+    return read_findings(spark, f"{output_folder}/findings", found.rows.schema)
+
+
 def export_findings(
     audit: Audit, folder: str, formats: Sequence[str] = ("csv", "json")
 ) -> dict[str, DataFrame]:

@@ -155,6 +155,12 @@ class OutputFolder(Folder):
             list(pool.map(place, keys))
 
 
+def stored_tables(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the ``NAME.parquet`` tables in a folder."""
+    entries = Folder(spark, folder).names()
+    return [entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet")]
+
+
 def timestamped(kind: str) -> str:
     """A new batch name. Such names sort in the order in which they were made."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{kind}"

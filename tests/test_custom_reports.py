@@ -3,11 +3,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfproof import Audit
+from shelfproof.cli import main
+from shelfproof.operators.ordering import HOT_GROUP_ROWS_SETTING
 from shelfproof.plans.custom import SqlReport, load_reports
 from shelfproof.plans.queries import sql_report
 from shelfproof.publish.run import run_audit
 from shelfproof.sources.tables import table_path
-from tests.support import NORTH, NORTH_BRANCH, SOUTH, Consortium, assert_rows
+from tests.support import NORTH, NORTH_BRANCH, SOUTH, Consortium, assert_rows, settings
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +46,47 @@ def test_the_cap_can_be_a_limit_and_comments_can_follow_the_end(spark, audit, ca
     assert_rows(rows.select("copy_id", "note"), [(copy, "; --\\") for copy in copies])
 
 
+def test_a_script_prepares_results_that_only_it_sees(spark, audit):
+    sql = """DROP TABLE IF EXISTS picked; -- from an earlier run; harmless
+        CREATE TEMP TABLE Picked (copy_id, circ_lib, asked) AS
+            SELECT /*+ COALESCE(1) */ id, circ_lib, ? || ';?' FROM item_copy;;
+        create temporary view item_copy as SELECT * FROM picked WHERE copy_id > 1;
+        CREATE OR REPLACE TEMP VIEW `picked` AS (SELECT * FROM item_copy ORDER BY copy_id LIMIT ?);
+        DROP VIEW item_copy;
+        SELECT *, (SELECT count(*) FROM item_copy) AS among FROM picked;"""
+    rows = SqlReport("steps", sql).run(audit.catalog, audit.ignore, cap=1)
+    assert_rows(rows, [("steps", NORTH, 2, NORTH_BRANCH, "steps;?", 3, 1)])
+    assert not spark.catalog.tableExists("picked")
+
+
+def test_a_folder_runs_uncapped_on_a_whole_snapshot_and_replaces_its_output(spark, tmp_path):
+    tables, reports, output = Consortium(), tmp_path / "reports", tmp_path / "out"
+    copies = [tables.copy() for _ in range(40)]
+    source = tables.write(tmp_path / "source")
+    pq.write_table(pa.table({"id": copies[5:], "a.b": [None] * 35}), table_path(source, "loans"))
+    reports.mkdir()
+    lent = "SELECT id AS copy_id, circ_lib, NULL AS `a.b` FROM item_copy JOIN loans USING (id)"
+    (reports / "lent.sql").write_text(lent)
+    (reports / "titles.sql").write_text("SELECT bib_id, circ_lib FROM holdings")
+    folders = dict(catalog=source, reports=reports, ignore=tmp_path / "none", output=output)
+    command = ["own-reports", *(f"--{name}={folder}" for name, folder in folders.items())]
+
+    def in_file_order(report: str, column: str) -> list:
+        files = sorted(output.glob(f"findings/system_id={NORTH}/report_name={report}/*.parquet"))
+        return [row[column] for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+
+    with settings(spark, {HOT_GROUP_ROWS_SETTING: "0"}):
+        main([*command, f"--snapshots={tmp_path}/snapshots"])
+    assert in_file_order("lent", "copy_id") == copies[5:]
+    assert in_file_order("titles", "row_no") == list(range(1, 41))
+    assert len(list(tmp_path.glob("snapshots/*/loans.parquet"))) == 1
+
+    (reports / "lent.sql").write_text(f"{lent} WHERE false")
+    main([*command, "--cap=3"])
+    assert not in_file_order("lent", "copy_id") and in_file_order("titles", "row_no") == [1, 2, 3]
+    assert_rows(spark.read.parquet(f"{output}/row_counts"), [("lent", 0), ("titles", 3)])
+
+
 def test_a_report_reads_undeclared_tables_and_columns(spark, tmp_path):
     tables = Consortium()
     copy = tables.copy()
@@ -74,6 +117,9 @@ def test_a_report_on_bibs_is_published_with_links_and_without_a_form(audit, tmp_
         ("SELECT id AS copy_id FROM item_copy", "circ_lib or system_id"),
         ("SELECT id AS copy_id, circ_lib, 1 AS a, 2 AS A FROM item_copy", "same name"),
         ("DROP TABLE item_copy", "PARSE_SYNTAX_ERROR"),
+        ("DROP TABLE item_copy; SELECT 1", "cannot run"),
+        ("INSERT INTO usr VALUES (9, ''); SELECT 1", "cannot run"),
+        ("CREATE TEMP VIEW a AS SELECT 1; CREATE TEMP VIEW a AS SELECT 2; SELECT 3", "cannot run"),
     ],
 )
 def test_an_unusable_report_is_refused(audit, sql, complaint):
