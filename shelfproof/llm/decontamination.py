@@ -4,6 +4,7 @@ Documents are fingerprinted at every word, in windows of the sizes that the item
 is indexed by windows of its own size, and by windows that fit into the stretch which any similar
 enough copy must leave intact. Both depend on its own length alone. Hamming blocks bring together
 all windows within the radius, and the spans around a match are compared with the item exactly.
+Fingerprints are taken over word pairs: a few common words would make unrelated windows look alike.
 
 The index is a table of any size. Only a Bloom filter of its keys is broadcast, and the few windows
 that pass that are joined with it, so documents are fingerprinted once whatever the benchmark.
@@ -24,6 +25,7 @@ from shelfproof.operators.lineage import written
 _WORDS = r"""transform(
     array_remove(split(upper(nvl(text, '')), r'[^A-Z\p{L}\p{M}\p{N}]+'), ''), word -> xxhash64(word)
 ) AS words"""
+_PAIRS = "transform(slice(words, 2, size(words)), (word, i) -> xxhash64(words[i], word))"
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,8 @@ def benchmark_spans(
     """
     prepare_session(docs.sparkSession)
     named = evaluated(benchmark, "item_id", _WORDS).where("size(words) > 0")
-    by_words = named.repartition("words").groupBy(F.xxhash64("words").alias("item"), "words")
+    spread = named.repartition(docs.sparkSession.sparkContext.defaultParallelism, "words")
+    by_words = spread.groupBy(F.xxhash64("words").alias("item"), "words")
     items = written(by_words.agg(F.collect_set(F.struct("item_id")).alias("ids")))
     texts = docs.select(doc_key().alias("key"), "text")
     candidates = written(_spans(texts, _alignments(texts, items, matching), items, matching))
@@ -109,9 +112,10 @@ def decontaminate(
 def planned_windows(items: DataFrame, matching: Matching) -> DataFrame:
     """From each ``length``, the window sizes ``full`` and ``short`` and the latter's ``spacing``.
 
-    With equal weights, a copy of the least similarity has at most ``edits`` breaks, each of which
-    loses and adds shingles. It then has a stretch of ``intact`` words, and every such stretch holds
-    a short window that starts one before a multiple of the spacing.
+    Sizes count word ``pairs``, a lone word being one. With equal weights, a copy of the least
+    similarity has at most ``edits`` breaks, each of which loses and adds shingles. It then has a
+    stretch of ``intact`` pairs, and every such stretch holds a short window that starts one before
+    a multiple of the spacing.
     """
     least, overlap = f"{matching.min_similarity}D", matching.shingle_words - 1
     shingles, lost = f"greatest(length - {overlap}, 1)", max(overlap, 1)
@@ -123,11 +127,11 @@ def planned_windows(items: DataFrame, matching: Matching) -> DataFrame:
         return f"int(shiftleft(shiftright({size}, {dropped}), {dropped}))"
 
     return (
-        items.withColumn("edits", F.expr(edits))
-        .withColumn("intact", F.expr(f"greatest(least(length, {kept} + {overlap}), 1)"))
+        items.withColumns({"edits": F.expr(edits), "pairs": F.expr("greatest(length - 1, 1)")})
+        .withColumn("intact", F.expr(f"greatest(least(pairs, {kept} + {overlap} - 1), 1)"))
         # A little slack saves indexing a window at every word.
         .withColumn("short", F.expr("greatest(intact - least(length DIV 16, 4), 1)"))
-        .withColumns({"short": F.expr(rounded("short")), "full": F.expr(rounded("length"))})
+        .withColumns({"short": F.expr(rounded("short")), "full": F.expr(rounded("pairs"))})
         .withColumn("spacing", F.expr("intact - short + 1"))
     )
 
@@ -137,12 +141,15 @@ def _alignments(texts: DataFrame, items: DataFrame, matching: Matching) -> DataF
     planned = planned_windows(items.selectExpr("item", "words", "size(words) AS length"), matching)
     sizes = planned.selectExpr("explode(array(short, full))").distinct().collect()
     sizes = sorted(size for (size,) in sizes) or [1]
-    at_an_end = "size = full AND start IN (0, length - full)"
+    at_an_end = "size = full AND start IN (0, pairs - full)"
     chosen = f"({at_an_end}) OR (size = short AND (start + 1) % spacing = 0)"
-    indexed = window_fingerprints(evaluated(planned, "*"), sizes).where(chosen)
+    paired = evaluated(planned, "* EXCEPT (words)", f"IF(length = 1, words, {_PAIRS}) AS words")
+    indexed = window_fingerprints(paired, sizes).where(chosen)
     indexed = written(indexed.selectExpr("item", "start AS lead", "size", "fingerprint"))
     index = hamming_blocks(indexed, matching.radius, with_neighbours=True)
-    windows = window_fingerprints(evaluated(texts, "key", _WORDS), sizes)
+    features = f"explode(array({_PAIRS}{', words' if 1 in sizes else ''})) AS words"
+    split = evaluated(texts, "key", _WORDS)
+    windows = window_fingerprints(split.selectExpr("key", features), sizes)
     probes = screened(hamming_blocks(windows, matching.radius), index, "block", index.count())
     probes = written(probes.selectExpr("key", "start", "fingerprint AS found", "block"))
     probed = written(screened(index, probes, "block", probes.count()))
@@ -170,7 +177,7 @@ def _spans(
     shared = f"transform({_shingles(size)}, (s, at) -> IF(array_contains(wanted, s), at, NULL))"
     regions = evaluated(regions, "*", f"array_compact({shared}) AS shared")
     regions = evaluated(
-        regions,
+        regions.where(f"size(shared) > 0 OR length < {size}"),
         "*",
         "filter(shared, (at, n) -> NOT get(shared, n - 1) <=> at - 1) AS opens",
         "filter(shared, (at, n) -> NOT get(shared, n + 1) <=> at + 1) AS closes",

@@ -127,11 +127,11 @@ def test_unrelated_windows_hardly_ever_meet_a_large_index(spark):
 def test_every_intact_stretch_of_an_item_holds_an_indexed_window(spark):
     lengths = spark.range(1, 400).selectExpr("int(id) AS length")
     for row in planned_windows(lengths, Matching()).collect():
-        assert 2 / 3 * row.length < row.full <= row.length
-        for first in range(row.length - row.intact + 1):
+        assert 2 / 3 * row.pairs < row.full <= row.pairs
+        for first in range(row.pairs - row.intact + 1):
             starts = range(first, first + row.intact - row.short + 1)
             assert any((start + 1) % row.spacing == 0 for start in starts)
-    assert planned_windows(lengths, Matching(size_bits=None)).where("full != length").isEmpty()
+    assert planned_windows(lengths, Matching(size_bits=None)).where("full != pairs").isEmpty()
 
 
 def test_edited_copies_equal_an_all_spans_search_and_other_items_change_nothing(spark):
