@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from shelfproof.llm.page_tree import PARAGRAPHS, PageTree
+from shelfproof.llm.page_tree import PARAGRAPHS, Node, PageTree
 
 # How much a branch counts if its markup calls it furniture, or an article. Neither settles it.
 FURNITURE_PRIOR = 0.25
@@ -21,6 +21,7 @@ PRESENTATION_WEIGHT = 0.1
 
 # Keeps sizes comparable on a site of copies, where no content has any importance.
 _LEAST_CONTENT = 0.01
+_HEADINGS = {"h2", "h3", "h4", "h5", "h6"}
 # Elements that are part of running text, not of a page's layout.
 _IN_TEXT = PARAGRAPHS | {"details", "dl", "figure", "ol", "table", "ul"}
 
@@ -50,8 +51,7 @@ class MainBranch:
             max(rate.content, _LEAST_CONTENT) * math.sqrt(own * rate.size)
             for rate, own in zip(self._rates, self._unlinked)
         ]
-        marked = [trust_markup and node.is_furniture for node in page.nodes]
-        self._priors = [FURNITURE_PRIOR if is_marked else 1 for is_marked in marked]
+        self._priors = _priors(page) if trust_markup else [1] * count
         self._children = [[] for _ in range(count)]
         for index, node in enumerate(page.nodes[1:], 1):
             self._children[node.parent].append(index)
@@ -121,25 +121,46 @@ class MainBranch:
             if self._titled[child] and tags[child] != "header"
             if self._lent(child) > TITLED_SHARE * total
         ]
-        if len(titled) == 1 and not (tags[titled[0]] == "section" and self._alike(titled[0]) > 1):
-            return titled[0]
+        if len(titled) == 1:
+            return None if self._is_continued(titled[0]) else titled[0]
         paragraphs = [index, *(child for child in children if tags[child] in PARAGRAPHS)]
         if not children or any(map(self._has_own_text, paragraphs)):
             return None
         best = max(children, key=self._lent)
         if any(self._titled[c] * self._priors[c] == 1 for c in children if c != best):
             return None
-        if tags[best] == "section" and list(tags.values()).count("section") > 1:
+        if self._is_continued(best):
             return None
         needed = DOMINANT_IN_ROW if self._alike(best) > 1 else DOMINANT_SHARE
         return best if self._lent(best) > needed * total else None
 
+    def _is_continued(self, index: int) -> bool:
+        """Whether a branch is one of several sections, or like-named boxes, of varied text."""
+        node = self._nodes[index]
+
+        def is_peer(other: Node) -> bool:
+            if node.tag == "section":
+                return other.tag == "section"
+            return node.tag == "div" and self._is_box(index) and other.kind == node.kind
+
+        peers = (n for n in self._children[node.parent] if n != index and is_peer(self._nodes[n]))
+        return any(self._is_important(peer, with_links=False) for peer in peers)
+
+    def _is_important(self, index: int, with_links: bool) -> bool:
+        importance = max(self._importance(index, with_links), _LEAST_CONTENT)
+        return self._priors[index] * importance >= max(self._bar, _LEAST_CONTENT)
+
     def _importance(self, index: int, with_links: bool) -> float:
         """The composite importance of a branch: that of its content, and then its presentation."""
         chars = max(self._chars[index], 1)
         content = self._varied[index] / chars * (1 if with_links else self._unlinked[index] / chars)
         return content + PRESENTATION_WEIGHT * self._rates[index].presentation * (1 - content)
 
+    def _is_in_text(self, index: int) -> bool:
+        """Whether an element belongs in running text, or only wraps a table or figure."""
+        wrapped = [self._nodes[child].tag for child in self._children[index]]
+        return self._nodes[index].tag in _IN_TEXT or wrapped in (["table"], ["figure"])
+
     def _pruned(self, main: int) -> set[int]:
         """The nodes at or below ``main`` that stay. The way to the heaviest of them always does."""
         heaviest = index = self._heaviest(main)
@@ -155,17 +176,27 @@ class MainBranch:
             node = self._nodes[index]
             flows = node.parent in way or self._nodes[node.parent].tag == "section"
             follows = main > 0 and index >= start and flows
-            in_text |= follows and node.tag in _IN_TEXT and index not in way
+            in_text |= follows and index not in way and self._is_in_text(index)
             in_section = follows and node.tag == "section"
             if in_text or self._titled[index] == 1:
                 stays = self._priors[index] == 1
             else:
-                importance = self._importance(index, in_section or self._is_article(main))
-                stays = self._priors[index] * max(importance, _LEAST_CONTENT) >= self._least()
+                stays = self._is_important(index, in_section or self._is_article(main))
             if stays or index in way:
                 kept.add(index)
                 waiting += [(child, in_text) for child in self._children[index]]
         return kept
 
-    def _least(self) -> float:
-        return max(self._bar, _LEAST_CONTENT)
+
+def _priors(page: PageTree) -> list[float]:
+    """Headings, and sections in the midst of others, are named after their subject."""
+    plain = [(node.parent, n) for n, node in enumerate(page.nodes) if node.tag == "section"]
+    plain = [(parent, n) for parent, n in plain if not page.nodes[n].is_furniture]
+    first, last = dict(reversed(plain)), dict(plain)
+
+    def is_marked(index: int, node: Node) -> bool:
+        if node.tag == "section" and first.get(node.parent, 0) < index < last.get(node.parent, 0):
+            return False
+        return node.is_furniture and node.tag not in _HEADINGS
+
+    return [FURNITURE_PRIOR if is_marked(*entry) else 1 for entry in enumerate(page.nodes)]

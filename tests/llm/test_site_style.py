@@ -66,6 +66,12 @@ LAYOUTS = [
     ('<div class="t"><h1>The site</h1></div><div class="e"><p>{a}<p>{b}</div>', "{a}|{b}"),
     (f'<table><tr><td><a href="/">Up</a><td>{STORY}<td>Our partners</table>', "{title}|{a}|{b}"),
     (STORY, "{title}|{a}|{b}"),
+    (f'<div class="b">{STORY}</div><div class="b"><p>{{c}}</p></div>', "{title}|{a}|{b}|{c}"),
+    (
+        f'<main><section>{STORY}<h2 id="menu">Menu</h2></section><section id="cookies">{{c}}'
+        '</section><section>{d}</section><div class="w"><table><td>2020</table></div></main>',
+        "{title}|{a}|{b}|Menu|{c}|{d}|2020",
+    ),
 ]
 
 
@@ -166,6 +172,13 @@ def test_odd_pages_and_declared_furniture(spark):
     assert_rows(found, [(key, url, text, len(text)) for key, url, _, text in cases])
 
 
+def test_branches_that_tie_for_the_article_both_stay(spark):
+    layout = (MENU + '<div class="l">{text}</div><div class="r">{text}</div>').format
+    rows = [(n, "http://a.example/", layout(n=n, text=prose(n, 30))) for n in range(5)]
+    found = main_text(pages(spark, rows)).select("page_id", "text")
+    assert_rows(found, [(n, f"{prose(n, 30)}\n{prose(n, 30)}") for n in range(5)])
+
+
 def test_an_empty_table(spark):
     assert main_text(pages(spark, [])).isEmpty()
 
