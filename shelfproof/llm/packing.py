@@ -23,7 +23,8 @@ def cut_documents(
     """Encode each ``text``, add ``end_id``, and cut only what exceeds ``capacity`` into pieces.
 
     Gives ``doc_id``, ``piece`` from 0, its ``start`` in the document, its ``length`` and its
-    ``ids`` as little-endian uint32. A null or empty text is one piece, the end id alone.
+    ``ids`` as little-endian uint32. A null or empty text is one piece, the end id alone. A long one
+    is encoded whole, with time and memory in proportion.
     """
     prepare_session(docs.sparkSession)
     encoder = shared_encoder(docs.sparkSession, tokenizer)

@@ -89,7 +89,7 @@ def quality_signals(docs: DataFrame, references: DataFrame, limits: Limits = Lim
     ``n_dup_lines`` counts the lines with a word that equal an earlier line, and ``n_repeat_words``
     the words in windows that occur twice or more. ``base_failed`` says that the text is too short
     or too repetitive, as a null or empty one is. A distance is null, and rejects nothing, if the
-    text has no words or its language has no reference.
+    text has no words or its language has no reference. A long text is held as arrays of its words.
     """
     judged = _judged(docs, F.struct("doc_id"), references, limits)
     return judged.select("row.doc_id", *_MEASURES, "kept", "char_distance", "word_distance")

@@ -49,7 +49,8 @@ class TokenStore:
 
         A file is closed once it has ``file_tokens`` ids; no document is split over files. A null or
         empty text is the end id alone. Null ids come first, rows that share an id are ordered by
-        the hash of their text, and a repeated row is stored again. The folder must be empty.
+        the hash of their text, and a repeated row is stored again. The folder must be empty. A
+        long text is encoded whole, with time and memory in proportion.
         """
         if self._folder.names():
             raise FileExistsError(f"{self._folder.path} is not empty")

@@ -55,6 +55,24 @@ def test_best_fit_on_runs_equals_best_fit_piece_by_piece(lengths):
     assert [run.free for run in runs for _ in range(run.count)] == sorted(rooms)
 
 
+def fewest_sequences(lengths: list[int], capacity: int) -> int:
+    """The exact optimum: for every subset, the fewest sequences and the emptiest last one."""
+    best = [(0, capacity)]
+    for subset in range(1, 1 << len(lengths)):
+        rests = ((best[subset ^ 1 << n], size) for n, size in enumerate(lengths) if subset >> n & 1)
+        best.append(min((n, f + s) if f + s <= capacity else (n + 1, s) for (n, f), s in rests))
+    return best[-1][0]
+
+
+def test_small_plans_are_nearly_always_the_exact_optimum():
+    draw, excess = random.Random(0), Counter()
+    for _ in range(200):
+        lengths = [draw.randint(1, draw.choice([40, 60, 100])) for _ in range(11)]
+        planned = sum(run.count for run in plan_sequences(Counter(lengths), 100, 0.04))
+        excess[planned - fewest_sequences(lengths, 100)] += 1
+    assert set(excess) <= {0, 1} and excess[0] >= 194
+
+
 def test_groups_have_equal_cardinality_and_round_up():
     groups = equal_groups({90: 1, 80: 3, 70: 1, 60: 4}, 3)
     assert {size: list(group) for size, group in groups.items()} == {

@@ -38,6 +38,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     )
 
 
+def test_very_long_and_odd_texts_go_through_every_stage(spark, tmp_path):
+    strange = (801, f"{prose('strange', 300)} {ODD_ROWS[6][1]}", "north")
+    rows = [*corpus(15), *ODD_ROWS, strange]
+    folder = write_tables(tmp_path, documents=rows, benchmark=[(1, ITEM)])
+    tokens = dict(corpus_pipeline.run(spark, folder).groupBy("doc_id").sum("length").collect())
+    for key, text, _ in [*corpus(15), ODD_ROWS[7], strange]:
+        assert tokens[key] == len(plain_ids(text)) + 1
+    assert tokens.keys().isdisjoint([*range(9001, 9008), 9009])
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_tables(tmp_path, documents=[], benchmark=[(1, ITEM)]))
     assert packed.isEmpty() and {"doc_id", "ids", "sequence_id", "offset"} <= set(packed.columns)
