@@ -117,9 +117,9 @@ def test_rows_that_share_an_id_each_teach_their_own_language(spark):
 def test_no_documents_and_no_languages(spark, filters):
     assert identify_languages(documents(spark, []), filters).isEmpty()
     unlabelled = documents(spark, [(1, "word", None), (2, "1", None)])
-    blank = fit_filters(unlabelled)
+    blank, min_scores = fit_calibrated(unlabelled)
     assert_rows(identify_languages(unlabelled, blank), [(1, "und", 0.0), (2, "und", 0.0)])
-    assert_rows(keep_identified(unlabelled, blank).select("doc_id"), [(1,)])
+    assert_rows(keep_identified(unlabelled, blank, min_scores).select("doc_id"), [(1,)])
 
 
 def test_held_out_documents_are_nearly_all_right(spark, sample):
