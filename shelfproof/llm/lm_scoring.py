@@ -59,13 +59,13 @@ class Encoded(NamedTuple):
 
 
 class Model(NamedTuple):
-    """A model with the emissions of the broadcast symbols, and the ``tail`` of the others, if any.
+    """A model with the emissions of the broadcast symbols, and the ``tail`` of the others.
 
     That is a table of each ``symbol``, its smoothed count ``mass`` and its ``emission`` per state.
     """
 
     head: Hmm
-    tail: DataFrame | None
+    tail: DataFrame
 
 
 @dataclass(frozen=True)
@@ -78,13 +78,15 @@ class Vocabulary:
     counts: DataFrame
     frequent: pa.Table
     symbol_mass: np.ndarray
-    tail_mass: float
     n_tokens: int
     n_distinct: int
 
     @classmethod
     def count(cls, docs: DataFrame, replicated: int, min_count: int) -> "Vocabulary":
-        """Count all tokens of ``docs``, and fetch at most ``replicated`` of them, or 256."""
+        """Count all tokens of ``docs``, and fetch at most ``replicated`` of them, or 256.
+
+        The rarest eighth of the symbols is never fetched, so a corpus of any size runs one plan.
+        """
 
         def count_slices(batches: Batches) -> Batches:
             for batch in text_slices(batches):
@@ -96,15 +98,16 @@ class Vocabulary:
         counts = partial.groupBy("token").agg(F.sum("count").alias("count"))
         counts = written(counts.withColumn("number", F.monotonically_increasing_id()))
         counts = counts.withColumn("rank", F.floor(16 * F.log2("count")))
-        frequent = top_ranked(counts.drop("number"), "rank", max(replicated, _SEED_SYMBOLS))
+        is_shared = F.col("count") < min_count
+        sums = [F.sum(F.when(is_shared, F.col("count") + PSEUDO_COUNT)), F.count_if(~is_shared)]
+        sums = counts.agg(*sums, F.sum("count"), F.count("*")).first()
+        shared, n_symbols, *totals = (total or 0 for total in sums)
+        limit = max(min(replicated, n_symbols - n_symbols // 8), _SEED_SYMBOLS)
+        frequent = top_ranked(counts.drop("number"), "rank", limit)
         frequent = frequent.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
         own = frequent.filter(pc.field("count") >= min_count)["count"].to_numpy() + PSEUDO_COUNT
         lowest = frequent["rank"][-1].as_py() if len(frequent) else math.inf
-        is_shared = F.col("count") < min_count
         in_tail = ~is_shared & (F.col("rank") < lowest)
-        mass = F.col("count") + PSEUDO_COUNT
-        sums = [F.sum(F.when(kind, mass)) for kind in (is_shared, in_tail)]
-        shared, *totals = (n or 0 for n in counts.agg(*sums, F.sum("count"), F.count("*")).first())
         symbol = F.when(in_tail, F.col("number") + len(own) + 1).alias("symbol")
         symbol_mass = np.append(shared + PSEUDO_COUNT, own)
         return cls(counts.select("token", "count", symbol), frequent, symbol_mass, *totals)
@@ -193,9 +196,8 @@ def baum_welch(encoded: Encoded, vocabulary: Vocabulary, states: int, iterations
     for _ in range(iterations):
         (start, moves, emitted), tail = expected_counts(encoded, model)
         emitted = emitted + prior * vocabulary.symbol_mass[:, None]
-        if tail is not None:
-            smoothed = F.transform("emission", lambda count: count + prior * F.col("mass"))
-            tail = tail.withColumn("emission", smoothed)
+        smoothed = F.transform("emission", lambda count: count + prior * F.col("mass"))
+        tail = tail.withColumn("emission", smoothed)
         model = _normalised(Model(Hmm(start + 1, moves + PSEUDO_COUNT, emitted), tail))
     return model
 
@@ -215,9 +217,10 @@ def expected_counts(encoded: Encoded, model: Model) -> Model:
         """The starts and the moves out of each state go under the symbols below 0."""
         totals = np.zeros((1 + n_states + n_head, n_states))
         for _, own, sequences, joined in _local_models(batches, Hmm(*shared.value)):
-            counts = np.vstack(own.expected_counts(*sequences))
-            totals += counts[: len(totals)]
-            yield table(joined, counts[len(totals) :])
+            starts, moves, emitted = own.expected_counts(*sequences)
+            totals[:-n_head] += np.vstack([starts, moves])
+            totals[-n_head:] += emitted[:n_head]
+            yield table(joined, emitted[n_head:])
         lines = np.flatnonzero(totals.any(axis=1))
         yield table(lines - 1 - n_states, totals[lines])
 
@@ -235,7 +238,7 @@ def expected_counts(encoded: Encoded, model: Model) -> Model:
     tail = summed.where(F.col("symbol") >= n_head)
     tail = tail.selectExpr("symbol", mass, f"array({', '.join(states)}) AS emission")
     head = Hmm(counts[0], counts[1 : 1 + n_states], counts[1 + n_states :])
-    return Model(head, None if model.tail is None else tail)
+    return Model(head, tail)
 
 
 def score(encoded: Encoded, vocabulary: Vocabulary, model: Model) -> DataFrame:
@@ -243,8 +246,7 @@ def score(encoded: Encoded, vocabulary: Vocabulary, model: Model) -> DataFrame:
     # Dividing by a symbol's mass leaves each token to be multiplied by its own count.
     head, tail = model
     head = head._replace(emission=head.emission / vocabulary.symbol_mass[:, None])
-    if tail is not None:
-        tail = tail.withColumn("emission", F.expr("transform(emission, chance -> chance / mass)"))
+    tail = tail.withColumn("emission", F.expr("transform(emission, chance -> chance / mass)"))
     shared = encoded.rows.sparkSession.sparkContext.broadcast(tuple(head))
     carried = encoded.rows.drop("symbols", "draw")
     names = carried.columns
@@ -268,11 +270,8 @@ def score(encoded: Encoded, vocabulary: Vocabulary, model: Model) -> DataFrame:
     )
 
 
-def _with_emissions(encoded: Encoded, tail: DataFrame | None) -> DataFrame:
+def _with_emissions(encoded: Encoded, tail: DataFrame) -> DataFrame:
     """The rows, each with the ``joined`` emission of every token of it that is in the tail."""
-    if tail is None:
-        entry = "STRUCT<place: INT, symbol: BIGINT, emission: ARRAY<FLOAT>>"
-        return encoded.rows.withColumn("joined", F.lit(None).cast(f"ARRAY<{entry}>"))
     asks = encoded.rare.select("row", F.inline("asks"))
     emissions = tail.select("symbol", F.col("emission").cast("ARRAY<FLOAT>"))
     listed = F.collect_list(F.struct("place", "symbol", "emission")).alias("joined")
@@ -312,12 +311,10 @@ def _by_length(batches: Batches) -> Batches:
 
 def _normalised(counts: Model) -> Model:
     (start, transition, emission), tail = counts
-    totals = emission.sum(axis=0)
-    if tail is not None:
-        states = [F.col("emission")[state] for state in range(len(start))]
-        totals = totals + tail.agg(*map(F.sum, states)).first()
-        shares = (state / total for state, total in zip(states, totals.tolist()))
-        tail = tail.withColumn("emission", F.array(*shares))
+    states = [F.col("emission")[state] for state in range(len(start))]
+    totals = emission.sum(axis=0) + [total or 0 for total in tail.agg(*map(F.sum, states)).first()]
+    shares = (state / total for state, total in zip(states, totals.tolist()))
+    tail = tail.withColumn("emission", F.array(*shares))
     rows = transition / transition.sum(axis=1, keepdims=True)
     return Model(Hmm(start / start.sum(), rows, emission / totals), tail)
 
@@ -347,7 +344,7 @@ def _first_guess(rows: DataFrame, vocabulary: Vocabulary, states: int) -> Model:
     tail = vocabulary.counts.dropna().selectExpr("symbol", f"count + {PSEUDO_COUNT}D AS mass")
     tail = tail.withColumn("emission", F.array_repeat("mass", states))
     head = Hmm(np.ones(states), np.eye(states) + 0.01 / states, emission)
-    return _normalised(Model(head, tail if vocabulary.tail_mass else None))
+    return _normalised(Model(head, tail))
 
 
 def _cluster_centres(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:

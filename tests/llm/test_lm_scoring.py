@@ -58,7 +58,7 @@ def test_counts_are_exact_and_scores_equal_whatever_is_broadcast(spark):
     )
     for got, other, expected in zip(*map(in_order, (joined, broadcast, wanted)), strict=True):
         assert got[:6] == pytest.approx(expected) and -math.inf < got[6] < 0
-        assert got == pytest.approx(other, rel=1e-6)
+        assert got == pytest.approx(other)
 
 
 def whole(model) -> tuple[Hmm, dict[int, int]]:
