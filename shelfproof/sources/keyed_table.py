@@ -6,6 +6,7 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from itertools import batched
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ _MAX_SCANS = 2 * SLOTS // _SLOTS_PER_SCAN
 # With more of its slots wanted, about half of a part's pages are, and it is read straight through.
 _MAX_WANTED_SLOTS = SLOTS // 4
 _MIN_PAGE_ROWS = 16
+_FIRST_KEYS = 2000
+_SLOT_WORD = "lpad(hex(bit_or(IF(_slot DIV 64 = {}, shiftleft(1L, int(_slot % 64)), 0L))), 16, '0')"
+_SLOT_BITS = f"unhex(concat({', '.join(map(_SLOT_WORD.format, reversed(range(SLOTS // 64))))}))"
 
 
 @dataclass(frozen=True)
@@ -86,16 +90,13 @@ class KeyedTable:
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with some row of ``wanted``, read from their slots alone.
 
-        ``wanted`` has key columns, among them all of ``located_by``. It is read twice.
+        ``wanted`` has key columns, among them all of ``located_by``. It is read more than once.
         """
         layout = self._layout()
-        slots = F.collect_set(self._slot())
-        few_slots = F.when(F.size(slots) <= _MAX_WANTED_SLOTS, slots)
-        asked = wanted.groupBy(self._part(layout.parts)).agg(few_slots, F.count("*")).collect()
-        folders, scans = layout.full | layout.changes, _scans({row[0]: row[1] for row in asked})
-        found = [self._stored(folders, parts).where(condition) for parts, condition in scans]
-        stored = reduce(DataFrame.union, found) if found else self._stored(folders, ())
-        listed = broadcast_if_small(wanted, sum(row[2] for row in asked))
+        folders, (slots, n_keys) = layout.full | layout.changes, self._slots(wanted, layout.parts)
+        found = [self._stored(folders, parts).where(test) for parts, test in _scans(slots)]
+        stored = reduce(DataFrame.union, found) if found else self._stored(folders, [])
+        listed = wanted if n_keys is None else broadcast_if_small(wanted, n_keys)
         rows = stored.join(listed, wanted.columns, "left_semi")
         return self._newest(rows) if layout.changes else rows.select(*self.columns)
 
@@ -142,6 +143,22 @@ class KeyedTable:
     def _slot(self):
         return F.pmod(F.shiftright(F.xxhash64(*self._located_by), 40), F.lit(SLOTS)).alias("_slot")
 
+    def _slots(self, wanted: DataFrame, parts: int) -> tuple[dict[int, int], int | None]:
+        """The slots that ``wanted`` has in each part, a bit each, and its size if that was counted.
+
+        Its first keys settle this without a shuffle if they are all, or already fill every part.
+        Otherwise 128 bytes are collected for each part.
+        """
+        located, slots = wanted.select(self._part(parts), self._slot()), defaultdict(int)
+        for part, slot in (first := located.take(_FIRST_KEYS)):
+            slots[part] |= 1 << slot
+        if len(first) < _FIRST_KEYS:
+            return slots, len(first)
+        if all(slots[part].bit_count() > _MAX_WANTED_SLOTS for part in range(parts)):
+            return slots, None
+        asked = located.groupBy("part").agg(F.count("*"), F.expr(_SLOT_BITS)).collect()
+        return {part: int.from_bytes(bits) for part, _, bits in asked}, sum(n for _, n, _ in asked)
+
     def _layout(self) -> _Layout:
         if not (names := self._batches.names()):
             return _Layout()
@@ -186,25 +203,23 @@ class KeyedTable:
         writer.partitionBy("part").parquet(path)
 
 
-def _scans(wanted: Mapping[int, Sequence[int] | None]) -> Iterator[tuple[set[int], str]]:
+def _scans(wanted: Mapping[int, int]) -> Iterator[tuple[set[int], str]]:
     """A few scans, as parts and a condition, that cover each part's ``wanted`` slots exactly once.
 
-    None stands for all of a part's slots. A scan reads each of its slots from each of its parts, so
-    the parts are divided among more scans for as long as that saves more than the scans cost.
+    Those are given as a bit each. A scan reads each of its slots from each of its parts, so the
+    parts are divided among more scans for as long as that saves more than the scans cost.
     """
-    if whole := {part for part, slots in wanted.items() if slots is None}:
+    if whole := {part for part, bits in wanted.items() if bits.bit_count() > _MAX_WANTED_SLOTS}:
         yield whole, "true"
     sparse = sorted(wanted.keys() - whole)
 
-    def divided(groups: int) -> list[tuple[set[int], Sequence[int]]]:
+    def divided(n_groups: int) -> list[tuple[set[int], Sequence[int]]]:
         scans = []
-        for group in range(groups):
-            parts_of = defaultdict(set)
-            for part in sparse[group::groups]:
-                for slot in wanted[part]:
-                    parts_of[slot].add(part)
-            for slots in batched(sorted(parts_of), _SLOTS_PER_SCAN):
-                scans.append((set().union(*map(parts_of.get, slots)), slots))
+        for parts in (sparse[group::n_groups] for group in range(n_groups)):
+            of_any = reduce(or_, map(wanted.get, parts), 0)
+            for slots in batched((n for n in range(SLOTS) if of_any >> n & 1), _SLOTS_PER_SCAN):
+                bits = sum(1 << slot for slot in slots)
+                scans.append(({part for part in parts if wanted[part] & bits}, slots))
         return scans
 
     def cost(scans: list[tuple]) -> int:

@@ -84,6 +84,14 @@ def test_a_batch_with_more_keys_than_parts_skips_most_of_each(spark, tmp_path, n
     assert n_keys <= rows_decoded(found) < share * 190_000
 
 
+def test_a_large_batch_of_few_keys_skips_as_much_as_a_small_one(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, "id BIGINT", ["id"])
+    table.replace("start", spark.range(400_000), 400_000)
+    found = table.matching(spark.range(50_000).selectExpr("id DIV 1000 AS id"))
+    assert_rows(found, [(key,) for key in range(50)])
+    assert rows_decoded(found) < 0.15 * 400_000
+
+
 def test_a_growing_table_gets_more_parts(spark, tmp_path):
     with settings(spark, {PART_ROWS_SETTING: "100"}):
         table = KeyedTable(spark, tmp_path, "id BIGINT", ["id"])
