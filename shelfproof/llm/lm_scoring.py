@@ -2,9 +2,9 @@
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. States
 emit symbols. Every token seen often enough is a symbol of its own, however many such tokens there
-are. The others share one symbol and divide its probability by their counts, with a share left for
-unseen tokens. The emission table stays sharded. Only the rows of the most frequent tokens are
-broadcast, which takes the hot keys out of the join that brings each document its other rows.
+are. The others share a symbol with those spelt alike and divide its probability by their counts,
+with a share left for unseen tokens. The emission table stays sharded. Only the rows of the most
+frequent tokens are broadcast, which takes the hot keys out of the join for each document's others.
 """
 
 import math
@@ -38,9 +38,10 @@ from shelfproof.operators.lineage import written
 from shelfproof.session import with_defaults
 
 PSEUDO_COUNT = 0.1
-SHARED_SYMBOL = 0
+SHARED_SYMBOLS = 1024
 
 _END = ""
+_MULTIPLIER, _PRIME = 2654435761, 2**32 - 5
 _TOKENS_AT_ONCE = 1 << 19
 _PRIOR_TOKENS = 2000
 _SEED_DOCS = 256
@@ -50,7 +51,7 @@ _SEED_SYMBOLS = 256
 class Encoded(NamedTuple):
     """The stored ``symbols`` of each document's ``row``, and what its ``rare`` tokens add.
 
-    Those are the tokens that are not broadcast. In ``symbols`` they have the shared one, and
+    Those are the tokens that are not broadcast. In ``symbols`` they have a shared one, and
     ``asks`` lists the ``place`` and ``symbol`` of those that have their own.
     """
 
@@ -72,7 +73,7 @@ class Model(NamedTuple):
 class Vocabulary:
     """The training ``counts`` of all tokens, with the ``frequent`` ones also held for broadcast.
 
-    ``symbol_mass`` is the smoothed count of the shared symbol and of each frequent token's own.
+    ``symbol_mass`` is the smoothed count of each shared symbol and of each frequent token's own.
     """
 
     counts: DataFrame
@@ -99,17 +100,20 @@ class Vocabulary:
         counts = written(counts.withColumn("number", F.monotonically_increasing_id()))
         counts = counts.withColumn("rank", F.floor(16 * F.log2("count")))
         is_shared = F.col("count") < min_count
-        sums = [F.sum(F.when(is_shared, F.col("count") + PSEUDO_COUNT)), F.count_if(~is_shared)]
-        sums = counts.agg(*sums, F.sum("count"), F.count("*")).first()
-        shared, n_symbols, *totals = (total or 0 for total in sums)
+        spelling = F.arrow_udf(lambda tokens: pa.array(shared_symbols(tokens)), "bigint")
+        by_symbol = counts.groupBy(F.when(is_shared, spelling("token")).otherwise(SHARED_SYMBOLS))
+        sizes = np.zeros((2, SHARED_SYMBOLS + 1), np.int64)
+        for symbol, *found in by_symbol.agg(F.sum("count"), F.count("*")).collect():
+            sizes[:, symbol] = found
+        n_symbols, totals = int(sizes[1, -1]), sizes.sum(axis=1).tolist()
         limit = max(min(replicated, n_symbols - n_symbols // 8), _SEED_SYMBOLS)
         frequent = top_ranked(counts.drop("number"), "rank", limit)
         frequent = frequent.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
         own = frequent.filter(pc.field("count") >= min_count)["count"].to_numpy() + PSEUDO_COUNT
         lowest = frequent["rank"][-1].as_py() if len(frequent) else math.inf
         in_tail = ~is_shared & (F.col("rank") < lowest)
-        symbol = F.when(in_tail, F.col("number") + len(own) + 1).alias("symbol")
-        symbol_mass = np.append(shared + PSEUDO_COUNT, own)
+        symbol = F.when(in_tail, F.col("number") + SHARED_SYMBOLS + len(own)).alias("symbol")
+        symbol_mass = np.append(sizes[0, :-1] + PSEUDO_COUNT * (sizes[1, :-1] + 1), own)
         return cls(counts.select("token", "count", symbol), frequent, symbol_mass, *totals)
 
     @property
@@ -120,7 +124,7 @@ class Vocabulary:
     def encode(self, docs: DataFrame) -> Encoded:
         """Replace ``text`` by its symbols. ``log_counts`` sums over the frequent tokens."""
         shared = docs.sparkSession.sparkContext.broadcast(self.frequent.combine_chunks())
-        n_own = len(self.symbol_mass) - 1
+        n_own = len(self.symbol_mass) - SHARED_SYMBOLS
 
         def encode_slices(batches: Batches) -> Batches:
             frequent = shared.value
@@ -128,13 +132,13 @@ class Vocabulary:
             for batch in text_slices(batches):
                 distinct, codes, lengths = _tokens(batch["text"])
                 rank = pc.index_in(distinct, frequent["token"]).fill_null(len(frequent)).to_numpy()
-                symbols = np.where(rank < n_own, rank + 1, SHARED_SYMBOL).astype(np.uint32)
+                symbols = np.where(rank < n_own, SHARED_SYMBOLS + rank, shared_symbols(distinct))
                 rare = (rank == len(frequent))[codes]
                 n_rare = sum_each(rare, lengths, np.int64)
                 places = np.flatnonzero(rare) - np.repeat(offsets(lengths)[:-1], n_rare)
                 columns = {name: batch[name] for name in ("doc_id", "held_out", "draw")} | {
                     "n_tokens": lengths,
-                    "symbols": to_binaries(symbols[codes], lengths),
+                    "symbols": to_binaries(symbols.astype(np.uint32)[codes], lengths),
                     "log_counts": sum_each(log_counts[rank][codes], lengths),
                     "token": to_lists(distinct.take(codes[rare]), n_rare),
                     "place": to_lists(places.astype(np.int32), n_rare),
@@ -176,8 +180,8 @@ def hmm_scores(
     tokens that are broadcast, and changes nothing but rounding.
 
     A null or empty text is its end token alone. Repeated rows count again, in training too. With
-    nothing to train on, every token is the unseen one and the score is 0. Texts advance through the
-    recursions side by side, so one far longer than the others takes about 5 µs a token in each.
+    nothing to train on, all symbols are equally likely. Texts advance through the recursions
+    side by side, so one far longer than the others takes about 5 µs a token in each.
     """
     prepare_session(docs.sparkSession)
     rows = docs.select(doc_id(), held_out.eqNullSafe(True).alias("held_out"), "text")
@@ -270,6 +274,15 @@ def score(encoded: Encoded, vocabulary: Vocabulary, model: Model) -> DataFrame:
     )
 
 
+def shared_symbols(tokens: pa.Array) -> np.ndarray:
+    """A MinHash of each token's byte trigrams, so that tokens spelt alike tend to share it."""
+    data, lengths = append_each(*from_binaries(tokens, np.uint8), 0)
+    wide, bounds = np.append(data, [0, 0]).astype(np.int64), offsets(lengths)
+    hashes = (wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]) * _MULTIPLIER % _PRIME
+    hashes[bounds[1:] - 1] = hashes[bounds[1:] - 2] = _PRIME
+    return np.minimum.reduceat(hashes, bounds[:-1]) % SHARED_SYMBOLS
+
+
 def _with_emissions(encoded: Encoded, tail: DataFrame) -> DataFrame:
     """The rows, each with the ``joined`` emission of every token of it that is in the tail."""
     asks = encoded.rare.select("row", F.inline("asks"))
@@ -326,7 +339,7 @@ def _first_guess(rows: DataFrame, vocabulary: Vocabulary, states: int) -> Model:
     """
     ranks, mass = vocabulary.frequent["rank"].to_numpy(), vocabulary.symbol_mass
     n_common = np.sum(ranks > ranks[_SEED_SYMBOLS]) if len(ranks) > _SEED_SYMBOLS else len(ranks)
-    common = slice(1, min(len(mass), 1 + n_common))
+    common = slice(SHARED_SYMBOLS, min(len(mass), SHARED_SYMBOLS + n_common))
 
     def profile(batches: Batches) -> Batches:
         for raw in (value.as_py() for batch in batches for value in batch["symbols"]):

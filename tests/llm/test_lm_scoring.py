@@ -4,13 +4,22 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelfproof.llm import queries
 from shelfproof.llm.corpus import held_out
 from shelfproof.llm.hmm import Hmm
-from shelfproof.llm.lm_scoring import Vocabulary, baum_welch, expected_counts, hmm_scores, score
+from shelfproof.llm.lm_scoring import (
+    SHARED_SYMBOLS,
+    Vocabulary,
+    baum_welch,
+    expected_counts,
+    hmm_scores,
+    score,
+    shared_symbols,
+)
 from tests.llm.support import ODD_ROWS, corpus, documents, in_order, lower_words
 
 
@@ -79,23 +88,27 @@ def test_scores_are_the_likelihood_under_counts_summed_over_partitions(spark, mi
     sharded = baum_welch(training, vocabulary, states=3, iterations=1)
     (model, lines), table = whole(sharded), vocabulary.counts.collect()
     counts = Counter({row.token: row["count"] for row in table})
-    own = {token: rank + 1 for rank, token in enumerate(vocabulary.frequent["token"].to_pylist())}
+    frequent = vocabulary.frequent["token"].to_pylist()
+    own = {token: symbol for symbol, token in enumerate(frequent, SHARED_SYMBOLS)}
     own |= {row.token: lines[row.symbol] for row in table if row.symbol}
     assert len(lines) > 50 and set(own) == {token for token, n in counts.items() if n >= min_count}
     assert model.emission.sum(axis=0) == pytest.approx(1)
 
     tokens = [[*lower_words(text), ""] for _, text, _ in rows]
-    symbols = np.array([[own.get(token, 0) for token in some] for some in tokens[3:]])
+    symbol = {token: shared_symbols(pa.array([token]))[0] for token in set().union(*tokens)} | own
+    symbols = np.array([[symbol[token] for token in some] for some in tokens[3:]])
     alone = model.expected_counts(symbols.ravel(), np.full(*symbols.shape))
     summed, _ = whole(expected_counts(training, sharded))
     assert np.allclose(np.vstack(summed), np.vstack(alone), atol=1e-3)
 
-    shared_mass = 0.1 + sum(n + 0.1 for token, n in counts.items() if token not in own)
+    mass = Counter(dict.fromkeys(range(SHARED_SYMBOLS), 0.1))
+    for token, n in counts.items():
+        mass[symbol[token]] += n + 0.1
     for row in score(encoded, vocabulary, sharded).collect():
         reach, total = model.start, 0
         for token in tokens[row.doc_id]:
-            share = 1 if token in own else (counts[token] + 0.1) / shared_mass
-            reach = (reach * model.emission[own.get(token, 0)] * share) @ model.transition
+            share = (counts[token] + 0.1) / mass[symbol[token]]
+            reach = (reach * model.emission[symbol[token]] * share) @ model.transition
             reach, total = reach / reach.sum(), total + math.log10(reach.sum())
         assert row.score == pytest.approx(total)
 
@@ -109,5 +122,5 @@ def test_held_out_text_is_likelier_than_under_the_unigram_model(spark, sample):
 def test_nothing_to_train_on_and_nothing_to_score(spark):
     (row,) = hmm_scores(documents(spark, [(1, "a b", None)]), F.lit(True), iterations=1).collect()
     assert row[:6] == (1, True, 3, 0, 0, pytest.approx(0))
-    assert row.score == pytest.approx(0)
+    assert row.score == pytest.approx(-3 * math.log10(1024))
     assert hmm_scores(documents(spark, []), held_out(10), iterations=1).isEmpty()

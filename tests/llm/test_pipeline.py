@@ -43,9 +43,9 @@ def test_very_long_and_odd_texts_go_through_every_stage(spark, tmp_path):
     rows = [*corpus(15), *ODD_ROWS, strange]
     folder = write_tables(tmp_path, documents=rows, benchmark=[(1, ITEM)])
     tokens = dict(corpus_pipeline.run(spark, folder).groupBy("doc_id").sum("length").collect())
-    for key, text, _ in [*corpus(15), ODD_ROWS[7], strange]:
+    for key, text, _ in [*corpus(15), *ODD_ROWS[6:8], strange]:
         assert tokens[key] == len(plain_ids(text)) + 1
-    assert tokens.keys().isdisjoint([*range(9001, 9008), 9009])
+    assert tokens.keys().isdisjoint([*range(9001, 9007), 9009])
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
