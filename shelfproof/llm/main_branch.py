@@ -21,6 +21,7 @@ PRESENTATION_WEIGHT = 0.1
 
 # Keeps sizes comparable on a site of copies, where no content has any importance.
 _LEAST_CONTENT = 0.01
+_BESIDE = {"aside", "dialog", "footer", "nav"}
 _HEADINGS = {"h2", "h3", "h4", "h5", "h6"}
 # Elements that are part of running text, not of a page's layout.
 _IN_TEXT = PARAGRAPHS | {"details", "dl", "figure", "ol", "table", "ul"}
@@ -47,6 +48,7 @@ class MainBranch:
             self._chars[index] += len(text)
             self._unlinked[index] += len(text) * (1 - linked)
         self._rates = [rate or Rates(1, 0, own) for rate, own in zip(rates, self._unlinked)]
+        self._is_rated = [rate is not None for rate in rates]
         self._own = [
             max(rate.content, _LEAST_CONTENT) * math.sqrt(own * rate.size)
             for rate, own in zip(self._rates, self._unlinked)
@@ -80,7 +82,11 @@ class MainBranch:
         self._body, self._titled = list(self._own), [0.0] * len(self._nodes)
         self._varied = [chars * rate.content for chars, rate in zip(self._chars, self._rates)]
         for index in reversed(range(1, len(self._nodes))):
-            node, prior = self._nodes[index], self._priors[index]
+            node = self._nodes[index]
+            # A headline that is seen to change from page to page outweighs the markup around it.
+            if self._titled[index] == 1 and self._is_rated[index] and node.tag not in _BESIDE:
+                self._priors[index] = 1
+            prior = self._priors[index]
             if node.tag == "h1":
                 self._body[index], self._titled[index] = 0, self._has_own_text(index)
             self._body[index] *= ARTICLE_PRIOR * prior if self._is_article(index) else prior

@@ -30,16 +30,19 @@ from shelfproof.session import shuffle_tasks
 
 # The pooled tree has as much say on a node as so many further pages of the node's own host.
 POOL_PAGES = 5
+# A node on fewer pages, and on under half of its tree's, may just be part of a republished article.
+FEW_PAGES = 5
 
 _SITE = r"lower(regexp_extract(nvl(url, ''), r'^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)'))"
-# A feature above 0 is a word and one below 0 a style, each on ``n`` pages. Feature 0 counts size.
+# A feature above 0 is a word. Below 0, an odd one is a style and an even one the text of a whole
+# page. Each is on ``n`` pages. For feature 0, ``n`` counts characters.
 _FEATURES = "shard INT, node ARRAY<BIGINT>, feature ARRAY<INT>, n ARRAY<BIGINT>"
 _MERGED_AT_ONCE = 1_500_000
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """Each ``node`` on two or more ``pages``, with its ``content``, ``presentation`` and ``size``.
+    """Each ``node`` on ``pages`` not all alike, with ``content``, ``presentation`` and ``size``.
 
     ``content`` is one less the mean entropy of its distinct words over its pages, ``presentation``
     the entropy of its styles; both run from 0, the same on all pages, to 1. ``size`` is its mean
@@ -52,12 +55,13 @@ def style_tree(pages: DataFrame) -> DataFrame:
     uses = sharded.repartition("shard").selectExpr("shard", "inline(arrays_zip(node, feature, n))")
     spread = uses.groupBy("shard", "node", "feature").agg(F.sum("n").alias("n"))
     nodes = spread.groupBy("node").agg(
-        F.expr("sum(n) FILTER (WHERE feature < 0) AS pages"),
-        F.expr("sum(n * ln(n)) FILTER (WHERE feature < 0) AS style_spread"),
+        F.expr("sum(n) FILTER (WHERE feature % 2 = -1) AS pages"),
+        F.expr("count_if(feature < 0 AND feature % 2 = 0) AS texts"),
+        F.expr("sum(n * ln(n)) FILTER (WHERE feature % 2 = -1) AS style_spread"),
         F.expr("avg(ln(n)) FILTER (WHERE feature > 0) AS word_entropy"),
         F.expr("sum(n) FILTER (WHERE feature = 0) AS chars"),
     )
-    return nodes.where("pages > 1").selectExpr(
+    return nodes.where("texts > 1").selectExpr(
         "node",
         "pages",
         "round(nvl(1 - word_entropy / ln(pages), 0), 9) AS content",
@@ -80,9 +84,9 @@ def main_text(
     a branch count less or more; they never remove the body of the article.
 
     Blocks are decoded, trimmed, single-spaced and joined by line feeds. Null or empty HTML gives an
-    empty text. Pages without a URL form one site, and a repeated page counts again. A long or deep
-    page takes time and memory in proportion. A tree of at most ``broadcast_nodes`` is broadcast. Of
-    a larger one, each page is joined with its own nodes.
+    empty text. Pages without a URL form one site. Copies of a page do not make what only they have
+    a template. A long or deep page takes time and memory in proportion. A tree of at most
+    ``broadcast_nodes`` is broadcast. Of a larger one, each page is joined with its own nodes.
     """
     rates = "array(pages, content, presentation, size) AS rates"
     rated = written(style_tree(pages).selectExpr("node", rates))
@@ -97,7 +101,7 @@ def main_text(
         def texts() -> Iterator[str]:
             for (page, roots), entries in zip(_parsed(sites, sources), own):
                 tree = dict(entries.as_py()) if entries.is_valid else shared.value
-                found = [_blended(tree, *(root ^ n.path for root in roots)) for n in page.nodes]
+                found = [_blended(tree, roots, node.path) for node in page.nodes]
                 yield MainBranch(page, found, threshold, trust_markup).text()
 
         return pa.array(texts(), pa.string(), size=len(sites))
@@ -123,9 +127,14 @@ def _parsed(sites: pa.Array, sources: pa.Array) -> Iterator[tuple[PageTree, tupl
         yield page, tree_roots(page, site.as_py())
 
 
-def _blended(tree: Mapping[int, Sequence[float]], own: int, pooled: int) -> Rates | None:
+def _blended(tree: Mapping[int, Sequence[float]], roots: tuple, path: int) -> Rates | None:
     """The mean of a node's rates in its two trees, weighted by the other pages behind each."""
-    (own_pages, *ours), (pool_pages, *theirs) = (tree.get(n, (1, 0, 0, 0)) for n in (own, pooled))
+
+    def evidence(root: int) -> Sequence[float]:
+        found = tree.get(root ^ path)
+        return found if found and found[0] >= min(FEW_PAGES, tree[root][0] / 2) else (1, 0, 0, 0)
+
+    (own_pages, *ours), (pool_pages, *theirs) = map(evidence, roots)
     a, b = own_pages - 1, min(max(pool_pages - own_pages, 0), POOL_PAGES)
     return Rates(*((a * x + b * y) / (a + b) for x, y in zip(ours, theirs))) if a + b else None
 
@@ -155,24 +164,26 @@ def _merged_features(batches: Batches, n_shards: int) -> Batches:
 
 
 def _features(batch: pa.RecordBatch) -> list[pa.Table]:
-    """The distinct words, the style and the size of every node of every page, for both trees."""
-    nodes, styles, sizes, texts = [], [], [], []
+    """Those of every node of every page, once for each of its two trees."""
+    nodes, styles, wholes, sizes, texts = [], [], [], [], []
     for page, roots in _parsed(batch["site"], batch["html"]):
+        whole = xxh64_intdigest("\n".join(block.text for block in page.blocks).encode())
         blocks = defaultdict(list)
         for block in page.blocks:
             blocks[page.nodes[block.node].path].append(block)
         for path, style in {node.path: node.style for node in page.nodes}.items():
             nodes.append([root ^ path for root in roots])
-            styles.append(~(style >> 32))
+            styles.append(-1 - 2 * (style >> 34))
+            wholes.append(-2 - 2 * (whole >> 35))
             sizes.append(round(sum(len(text) * (1 - linked) for _, text, linked in blocks[path])))
             texts.append(" ".join(block.text for block in blocks[path]))
     distinct, codes, lengths = split_words(pc.utf8_lower(pa.array(texts, pa.large_string())))
     each = np.arange(len(nodes))
     used = pc.unique(np.repeat(each, lengths) << 32 | codes).to_numpy()
     words = (hashed(distinct) % (2**31 - 1) + 1).astype(np.int32)[used & 0xFFFFFFFF]
-    owners = np.concatenate([used >> 32, each, each])
-    features = np.concatenate([words, styles, np.zeros_like(each)]).astype(np.int32)
-    counts = np.concatenate([np.ones(len(used) + len(each), np.int64), sizes])
+    owners = np.concatenate([used >> 32, each, each, each])
+    features = np.concatenate([words, styles, wholes, np.zeros_like(each)]).astype(np.int32)
+    counts = np.concatenate([np.ones(len(used) + 2 * len(each), np.int64), sizes])
     trees = np.array(nodes, np.int64).T
     return [pa.table({"node": keys[owners], "feature": features, "n": counts}) for keys in trees]
 

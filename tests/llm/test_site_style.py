@@ -66,6 +66,7 @@ LAYOUTS = [
     ('<div class="t"><h1>The site</h1></div><div class="e"><p>{a}<p>{b}</div>', "{a}|{b}"),
     (f'<table><tr><td><a href="/">Up</a><td>{STORY}<td>Our partners</table>', "{title}|{a}|{b}"),
     (STORY, "{title}|{a}|{b}"),
+    ('<div><header><h1>{title}</h1></header><div class="e">{a}</div></div>', "{title}|{a}"),
     (f'<div class="b">{STORY}</div><div class="b"><p>{{c}}</p></div>', "{title}|{a}|{b}|{c}"),
     (
         f'<main><section>{STORY}<h2 id="menu">Menu</h2></section><section id="cookies">{{c}}'
@@ -172,6 +173,19 @@ def test_odd_pages_and_declared_furniture(spark):
     assert_rows(found, [(key, url, text, len(text)) for key, url, _, text in cases])
 
 
+def test_copies_of_a_page_keep_the_sections_that_only_they_have(spark):
+    def story(name: str, advert: int = 0) -> tuple[str, str]:
+        parts = [prose(f"{name} {n}", 30) for n in range(3)]
+        sections = "".join(f'<section id="{name}-{c}">{p}</section>' for c, p in zip("abc", parts))
+        source = f'<div class="ad">{advert}</div><article><h1>{name}</h1>{sections}</article>'
+        return source, "\n".join([name, *parts])
+
+    stories = [story("same")] * 9 + [story("near", n) for n in range(3)] + list(map(story, "xyz"))
+    rows = [(n, "http://a.example/", source) for n, (source, _) in enumerate(stories)]
+    found = main_text(pages(spark, rows)).select("page_id", "text")
+    assert_rows(found, [(n, text) for n, (_, text) in enumerate(stories)])
+
+
 def test_branches_that_tie_for_the_article_both_stay(spark):
     layout = (MENU + '<div class="l">{text}</div><div class="r">{text}</div>').format
     rows = [(n, "http://a.example/", layout(n=n, text=prose(n, 30))) for n in range(5)]
