@@ -30,13 +30,15 @@ from shelfproof.session import shuffle_tasks
 
 # The pooled tree has as much say on a node as so many further pages of the node's own host.
 POOL_PAGES = 5
-# A node on fewer pages, and on under half of its tree's, may just be part of a republished article.
-FEW_PAGES = 5
+# A node on fewer pages, or on a smaller share of its tree's, may be part of a republished article.
+# It is rated only if it is on half of them.
+FEW_PAGES, SMALL_SHARE = 5, 0.05
 
 _SITE = r"lower(regexp_extract(nvl(url, ''), r'^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)'))"
 # A feature above 0 is a word. Below 0, an odd one is a style and an even one the text of a whole
 # page. Each is on ``n`` pages. For feature 0, ``n`` counts characters.
 _FEATURES = "shard INT, node ARRAY<BIGINT>, feature ARRAY<INT>, n ARRAY<BIGINT>"
+_UNRATED = (1, 0, 0, 0)
 _MERGED_AT_ONCE = 1_500_000
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -112,8 +114,12 @@ def main_text(
 
 def tree_roots(page: PageTree, site: str) -> tuple[int, int]:
     """What turns the paths of a page into the nodes of its site's tree, and of its pooled tree."""
-    outer = (n for n in page.nodes if not page.nodes[n.parent].parent and n.tag not in PARAGRAPHS)
-    layout = " ".join(["", *(str(node.path) for node in outer)])
+    layout = "".join(
+        f" {node.path}"
+        for node, parent in ((node, page.nodes[node.parent]) for node in page.nodes)
+        if not parent.parent and parent.tag not in ("article", "main")
+        if node.tag != "section" and node.tag not in PARAGRAPHS
+    )
     return xxh64_intdigest(site.encode()) >> 1, xxh64_intdigest(layout.encode()) >> 1
 
 
@@ -131,8 +137,9 @@ def _blended(tree: Mapping[int, Sequence[float]], roots: tuple, path: int) -> Ra
     """The mean of a node's rates in its two trees, weighted by the other pages behind each."""
 
     def evidence(root: int) -> Sequence[float]:
-        found = tree.get(root ^ path)
-        return found if found and found[0] >= min(FEW_PAGES, tree[root][0] / 2) else (1, 0, 0, 0)
+        found, (total, *_) = (tree.get(node, _UNRATED) for node in (root ^ path, root))
+        needed = min(max(FEW_PAGES, SMALL_SHARE * total), total / 2)
+        return found if found[0] >= needed else _UNRATED
 
     (own_pages, *ours), (pool_pages, *theirs) = map(evidence, roots)
     a, b = own_pages - 1, min(max(pool_pages - own_pages, 0), POOL_PAGES)
