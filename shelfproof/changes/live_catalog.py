@@ -17,12 +17,14 @@ from shelfproof.sources.keyed_table import KeyedTable
 
 # The column that hangs each kind of row under another.
 _PARENTS = {"item_copy": "call_number", "call_number": "record"}
+_OF_BIBS = ("record_entry", "formats")
 
 
 class LiveCatalog:
     """Every row is stored by its id, and copies and call numbers are also listed by their parent.
 
     A batch follows those lists down from what it edits, and audits only the copies that it reaches.
+    The watched bibs are listed too, so only the records of those copies are fetched and tested.
     """
 
     def __init__(self, audit: Audit, folder: str):
@@ -38,9 +40,13 @@ class LiveCatalog:
         self._findings = KeyedTable(
             spark, f"{folder}/findings", FINDINGS_SCHEMA, FINDING_KEY, ["copy_id"]
         )
+        self._watched = KeyedTable(spark, f"{folder}/watched", "id BIGINT", ["id"])
         if not self._findings.labels():
             concurrently(spark, lambda item: self._load(*item), exported(audit.catalog).items())
             self._findings.replace("export", audit.findings())
+        if not self._watched.labels():
+            flags = self._bib_flags({kind: self._rows[kind].read() for kind in _OF_BIBS})
+            self._watched.replace("export", self._watched_among(flags))
 
     def findings(self) -> DataFrame:
         """The findings as of the last applied batch."""
@@ -91,35 +97,46 @@ class LiveCatalog:
             moves = (_under(winners[kind], column) for column in (parent, "former"))
             merges.append((self._lists[kind], *moves))
         concurrently(self._spark, lambda step: step[0].merge(label, *step[1:]), merges)
+        edited = written(self._flags_of(_ids(*map(winners.get, _OF_BIBS))))
+        self._watched.merge(label, self._watched_among(edited), edited.selectExpr("bib_id AS id"))
         copies = self._reached(winners)
         stale = self._findings.matching(copies.selectExpr("id AS copy_id"))
-        self._findings.merge(label, self._audit_of(copies).findings(), stale)
+        self._findings.merge(label, self._audit_of(copies, edited).findings(), stale)
 
     def _reached(self, winners: Versions) -> DataFrame:
         """The copies that are edited, lie under an edited row, or share a watched bib with one."""
         copies, labels = winners["item_copy"], winners["call_number"]
-        bibs = _ids(winners["record_entry"], winners["formats"])
+        bibs = _ids(*map(winners.get, _OF_BIBS))
         if self._audit.watched:
             visited = self._fetch("call_number", copies, "call_number", "former")
-            visited = visited.selectExpr("record", "record AS former")
-            near = visited.union(labels.select("record", "former"))
-            near = self._fetch("record_entry", near, "record", "former")
-            records = {"record_entry": near, "formats": self._fetch("formats", near, "id")}
-            catalog = as_catalog(self._audit.catalog, records)
-            flags = self._audit.bib_flags(catalog.bibs, catalog.format_rows)
-            bibs = bibs.union(flags.where(self._audit.watched).select("bib_id"))
+            moved = labels.selectExpr("explode(array(record, former)) AS id")
+            near = written(moved.union(visited.select("record")))
+            bibs = bibs.union(self._watched.matching(near))
         labels = _ids(labels, self._lists["call_number"].matching(written(bibs.toDF("parent"))))
         copies = _ids(copies, self._lists["item_copy"].matching(written(labels.toDF("parent"))))
         return written(self._rows["item_copy"].matching(written(copies)))
 
-    def _audit_of(self, copies: DataFrame) -> Audit:
-        """The audit of a catalog of just ``copies``, which hold all those of any watched bib."""
+    def _audit_of(self, copies: DataFrame, edited: DataFrame) -> Audit:
+        """The audit of a catalog of just ``copies``, which hold all those of any watched bib.
+
+        ``edited`` are the flags of the bibs that need not be fetched again.
+        """
         labels = written(self._fetch("call_number", copies, "call_number"))
-        above = {kind: self._fetch(kind, labels, "record") for kind in ("record_entry", "formats")}
-        versions = above | {"item_copy": copies, "call_number": labels}
-        catalog = as_catalog(self._audit.catalog, versions)
+        catalog = self._audit.catalog.replacing(item_copy=copies, call_number=labels)
+        others = catalog.call_numbers.join(edited, "bib_id", "left_anti").selectExpr("bib_id AS id")
         audit = Audit(catalog, rules=self._audit.rules)
-        return self._lookups.narrowed(audit, catalog.copies, written(audit.shelves))
+        shelves = audit.shelves_of(catalog.call_numbers, edited.union(self._flags_of(others)))
+        return self._lookups.narrowed(audit, catalog.copies, written(shelves))
+
+    def _flags_of(self, bibs: DataFrame) -> DataFrame:
+        return self._bib_flags({kind: self._fetch(kind, bibs, "id") for kind in _OF_BIBS})
+
+    def _bib_flags(self, records: Versions) -> DataFrame:
+        catalog = as_catalog(self._audit.catalog, records)
+        return self._audit.bib_flags(catalog.bibs, catalog.format_rows)
+
+    def _watched_among(self, flags: DataFrame) -> DataFrame:
+        return flags.where(self._audit.watched or "false").selectExpr("bib_id AS id")
 
     def _fetch(self, kind: str, rows: DataFrame, *references: str) -> DataFrame:
         wanted = rows.selectExpr(f"explode(array({', '.join(references)})) AS id")
