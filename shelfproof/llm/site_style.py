@@ -52,9 +52,11 @@ def style_tree(pages: DataFrame) -> DataFrame:
     are sharded by node and word, so neither a large site nor a common word is a hot key.
     """
     prepare_session(pages.sparkSession)
-    merge = partial(_merged_features, n_shards=shuffle_tasks(pages.sparkSession))
+    n_shards = shuffle_tasks(pages.sparkSession)
+    merge = partial(_merged_features, n_shards=n_shards)
     sharded = _located(pages).select("site", "html").mapInArrow(merge, _FEATURES)
-    uses = sharded.repartition("shard").selectExpr("shard", "inline(arrays_zip(node, feature, n))")
+    sharded = sharded.repartitionById(n_shards, "shard")
+    uses = sharded.selectExpr("shard", "inline(arrays_zip(node, feature, n))")
     spread = uses.groupBy("shard", "node", "feature").agg(F.sum("n").alias("n"))
     nodes = spread.groupBy("node").agg(
         F.expr("sum(n) FILTER (WHERE feature % 2 = -1) AS pages"),
