@@ -51,6 +51,18 @@ def running_count(condition: str) -> Scan:
     return Scan(counted, counted, "sum({summary})", stitch, _SO_FAR, _BEFORE)
 
 
+def running_sum(value: str) -> Scan:
+    """The sum of a non-null ``value``, up to and including this row."""
+    summed, stitch = f"sum({value})", "{within} + coalesce({across}, 0)"
+    return Scan(summed, summed, "sum({summary})", stitch, _SO_FAR, _BEFORE)
+
+
+def running_xor(value: str) -> Scan:
+    """The exclusive or of a non-null integer ``value``, up to and including this row."""
+    folded, stitch = f"bit_xor({value})", "{within} ^ coalesce({across}, 0)"
+    return Scan(folded, folded, "bit_xor({summary})", stitch, _SO_FAR, _BEFORE)
+
+
 def group_size() -> Scan:
     """The number of rows in the group."""
     return Scan("count(*)", "count(*)", "sum({summary})", "{across}", _ALL, _ALL)

@@ -1,5 +1,6 @@
 import random
-from itertools import groupby
+from itertools import accumulate, groupby
+from operator import xor
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,17 @@ def test_scans_match_a_walk_through_each_group(spark, rows, sliced):
     assert_rows(scanned, walked)
 
 
+@pytest.mark.parametrize("sliced", [False, True])
+def test_running_totals_carry_over_the_edges_of_slices(spark, rows, sliced):
+    walked = []
+    for team, members in groupby(sorted(rows), key=lambda row: row[0]):
+        steps = [row[1] for row in members]
+        walked += [(team, *row) for row in zip(steps, accumulate(steps), accumulate(steps, xor))]
+    scans = {"total": ordering.running_sum("step"), "bits": ordering.running_xor("step")}
+    table = frame(spark, SCHEMA, rows).drop("value")
+    assert_rows(ordering.scan_groups(table, ["team"], ["step"], sliced, **scans), walked)
+
+
 def test_a_hot_group_is_noticed_and_spread_over_slices(spark, rows):
     table = frame(spark, SCHEMA, rows)
     assert not ordering.has_hot_group(table, ["team"])
