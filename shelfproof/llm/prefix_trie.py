@@ -4,6 +4,10 @@ Each conversation becomes a path of 16 bytes a turn, so no text is shuffled. Cop
 one path. The distinct paths are sorted into even slices, however many share an opening, and every
 slice builds its own forest. All but the few nodes that reach over a slice's edge are then complete.
 Those carry the totals of what hangs below them, and are merged across the edges.
+
+A long conversation is cut into segments, each a path of its own below the node where the one before
+it ends, its stem. A node's name is the exclusive or of a hash per segment, so that all stems follow
+from one running total, and no step depends on how deep the trie is.
 """
 
 import hashlib
@@ -19,12 +23,28 @@ from pyspark.sql.types import StructType
 
 from shelfproof.llm.batches import Batches
 from shelfproof.llm.corpus import prepare_session
-from shelfproof.llm.trie_forest import HASH_BYTES, LENGTH_BYTES, NAME_BYTES, STEP_BYTES, Forest
+from shelfproof.llm.trie_forest import (
+    HASH_BYTES,
+    LENGTH_BYTES,
+    NAME_BYTES,
+    STEP_BYTES,
+    Forest,
+    Route,
+)
 from shelfproof.operators.joins import lookup
 from shelfproof.operators.lineage import written
+from shelfproof.operators.ordering import (
+    has_hot_group,
+    running_count,
+    running_sum,
+    running_xor,
+    scan_groups,
+)
 
 SLICE_TURNS = 500_000
+SEGMENT_TURNS = 1024
 
+_TAIL = ["n_children", "more_leaves", "saved_chars"]
 _COUNTS = ["n_convs", "n_children", "n_leaves", "saved_chars"]
 _FOREST = f"""node BINARY, parent BINARY, parent_conv_id BIGINT, is_open BOOLEAN, conv_id BIGINT,
     depth BIGINT, {', '.join(f'{name} BIGINT' for name in _COUNTS)}"""
@@ -46,44 +66,67 @@ class PrefixTrie(NamedTuple):
 
 
 def message_paths(chats: DataFrame) -> DataFrame:
-    """``conv_id`` and ``path`` of each row, from its ``messages`` with a ``role`` and a ``text``.
+    """Each row as one segment, from its ``messages`` with a ``role`` and a ``text``.
 
     A null role or text is empty, and null messages are none. Repeated rows count again.
     """
     steps = F.transform("messages", lambda message: _step(message["role"], message["text"]))
-    return chats.select(F.col("conv_id").cast("bigint"), _path(steps))
+    start = F.lit(0).cast("bigint").alias("start")
+    whole = _hashed(chats.select(F.col("conv_id").cast("bigint"), start, _path(steps)))
+    return _named(whole.selectExpr("*", "high AS end_high", "low AS end_low"), is_last="true")
 
 
-def turn_paths(turns: DataFrame) -> DataFrame:
-    """``conv_id`` and ``path`` from one row per ``turn``, with its ``role`` and ``text``.
+def turn_paths(
+    turns: DataFrame, conv_ids: DataFrame | None = None, segment_turns: int = SEGMENT_TURNS
+) -> DataFrame:
+    """Segments of up to ``segment_turns``, from a row per ``turn`` with its ``role`` and ``text``.
 
     A null turn comes first, and turns that tie go in the order of their hashes. A repeated row is
-    a further turn. A null role or text is empty.
+    a further turn. A null role or text is empty. The ``conv_ids`` are conversations even if they
+    have no turn. No row holds a whole long conversation, and a hot one is numbered in slices.
     """
-    step = _step(F.col("role"), F.col("text")).alias("step")
-    hashed = turns.select(F.col("conv_id").cast("bigint"), F.struct("turn", step).alias("turn"))
-    return hashed.groupBy("conv_id").agg(_path(F.sort_array(F.collect_list("turn"))["step"]))
+    if segment_turns < 1:
+        raise ValueError(f"a segment must hold a turn: {segment_turns}")
+    prepare_session(turns.sparkSession)
+    key, step = F.col("conv_id").cast("bigint"), F.unhex(_step(F.col("role"), F.col("text")))
+    steps = turns.select(key, "turn", step.alias("step"))
+    if conv_ids is not None:
+        steps = steps.unionByName(conv_ids.select(key).distinct(), allowMissingColumns=True)
+    steps = written(steps.where("conv_id IS NOT NULL"))
+    hot, counted = has_hot_group(steps, ["conv_id"]), running_count("step IS NOT NULL")
+    placed = scan_groups(steps, ["conv_id"], ["turn", "step"], hot, place=counted)
+    # A full segment is followed by another, if only an empty one, so a stem has all its members.
+    own = f"IF(place > 0, place - 1 - (place - 1) % {segment_turns}, NULL)"
+    following = f"IF(place % {segment_turns} = 0, place, NULL)"
+    listed = F.expr("collect_list(struct(place, IF(place > start, hex(step), NULL) AS step))")
+    segments = (
+        placed.selectExpr("*", f"explode(array({own}, {following})) AS start")
+        .where("start IS NOT NULL")
+        .groupBy("conv_id", "start")
+        .agg(_path(F.sort_array(listed)["step"]))
+    )
+    ends = {f"end_{half}": running_xor(half) for half in ("high", "low")}
+    chained = scan_groups(_hashed(segments), ["conv_id"], ["start"], hot, **ends)
+    return _named(chained, is_last=f"length(path) < {segment_turns * STEP_BYTES}")
 
 
 def prefix_trie(paths: DataFrame, slice_turns: int = SLICE_TURNS) -> PrefixTrie:
     """The trie of all ``paths``, with a node for every distinct prefix, the empty one included.
 
-    Rows with a null id belong to no conversation and are left out. Without any conversation there
-    is no root either. A task holds about ``slice_turns`` nodes, or those of one longer path; the
-    length of the texts does not matter.
+    The paths come from one call of ``turn_paths`` or ``message_paths``. Rows with a null id belong
+    to no conversation and are left out. Without any conversation there is no root either. A task
+    holds about ``slice_turns`` nodes, or those of one longer segment; the length of the texts does
+    not matter.
     """
-    spark = paths.sparkSession
-    prepare_session(spark)
-    paths = written(paths.select("conv_id", "path").where("conv_id IS NOT NULL"))
-    turns = paths.selectExpr(f"nvl(sum(length(path)), 0) DIV {STEP_BYTES}").first()[0]
-    n_slices = max(spark.sparkContext.defaultParallelism, -(-turns // slice_turns))
-    distinct = paths.groupBy("path").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n"))
-    # Storing the slices fixes their cuts, which are drawn anew whenever the sort is planned.
-    ranges = distinct.repartitionByRange(n_slices, "path")
-    sliced = written(ranges.withColumn("slice", F.spark_partition_id()))
-    forests = written(_forests(sliced, n_slices))
-    name = F.substring(F.unhex(F.sha2("path", 256)), 1, NAME_BYTES)
-    return PrefixTrie(_merged(forests), paths.select("conv_id", name.alias("node")))
+    prepare_session(paths.sparkSession)
+    paths = written(paths.where("conv_id IS NOT NULL"))
+    later = paths.where("start > 0")
+    tails = None if later.isEmpty() else written(_tails(later, slice_turns))
+    nodes = _nodes(paths.where("start = 0"), tails, slice_turns)
+    if tails is not None:
+        # Slices are even in rows, so the long later segments must not share them with short chats.
+        nodes = nodes.union(_nodes(later, tails, slice_turns).where("parent IS NOT NULL"))
+    return PrefixTrie(nodes, paths.where("is_last").select("conv_id", "node"))
 
 
 def end_digests(ends: DataFrame) -> DataFrame:
@@ -123,13 +166,76 @@ def _path(steps: Column) -> Column:
     return F.unhex(F.concat_ws("", steps)).alias("path")
 
 
+def _hashed(segments: DataFrame) -> DataFrame:
+    """Add the ``high`` and ``low`` half of what a segment adds to a name: nothing, if empty."""
+    digest = f"sha2(concat({_bytes('start')}, path), 256)"
+    half = f"IF(length(path) = 0, 0L, bigint(conv(substr({digest}, {{}}, 16), 16, -10)))".format
+    return segments.selectExpr("*", f"{half(1)} AS high", f"{half(17)} AS low")
+
+
+def _named(segments: DataFrame, is_last: str) -> DataFrame:
+    """Each segment leads from its ``stem``, ``start`` turns deep, along ``path`` to ``node``."""
+    return segments.selectExpr(
+        "conv_id",
+        f"{_bytes('end_high ^ high', 'end_low ^ low')} AS stem",
+        "start",
+        "path",
+        f"{_bytes('end_high', 'end_low')} AS node",
+        f"{is_last} AS is_last",
+    )
+
+
+def _bytes(*numbers: str) -> str:
+    digits = ", ".join(f"lpad(hex({number}), 16, '0')" for number in numbers)
+    return f"unhex(concat({digits}))"
+
+
+def _tails(later: DataFrame, slice_turns: int) -> DataFrame:
+    """What all the ``later`` segments, those with a stem, add to each ``node`` that is a stem.
+
+    The counts of one stem's own segments are given to its smallest conversation. Each conversation
+    sums what it was given from its end backwards, and the sums of a stem's members then cover
+    everything below it exactly once.
+    """
+    stems = _nodes(later, None, slice_turns).where("parent IS NULL")
+    shares = stems.selectExpr(
+        "node AS stem", "conv_id", "n_children", "n_leaves - 1 AS leaves", "saved_chars AS chars"
+    )
+    given = later.select("stem", "conv_id", "start").join(shares, ["stem", "conv_id"], "left")
+    sums = {"more_leaves": running_sum("leaves"), "saved_chars": running_sum("chars")}
+    summed = scan_groups(given.fillna(0), ["conv_id"], [F.desc("start")], **sums)
+    return summed.groupBy(F.col("stem").alias("node")).agg(*(F.sum(n).alias(n) for n in _TAIL))
+
+
+def _nodes(paths: DataFrame, tails: DataFrame | None, slice_turns: int) -> DataFrame:
+    """The nodes of the ``paths``, and each of their stems once more as a node without a parent."""
+    turns = paths.selectExpr(f"nvl(sum(length(path)), 0) DIV {STEP_BYTES}").first()[0]
+    n_slices = max(paths.sparkSession.sparkContext.defaultParallelism, -(-turns // slice_turns))
+    routes = paths.groupBy(F.concat("stem", "path").alias("route"), "start", "node").agg(
+        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")
+    )
+    if tails is None:
+        routes = routes.withColumns(dict.fromkeys(_TAIL, F.lit(0)))
+    else:
+        routes = routes.join(tails, "node", "left").fillna(0, _TAIL)
+    # Storing the slices fixes their cuts, which are drawn anew whenever the sort is planned.
+    ranges = routes.drop("node").repartitionByRange(n_slices, "route")
+    sliced = written(ranges.withColumn("slice", F.spark_partition_id()))
+    return _merged(written(_forests(sliced, n_slices)))
+
+
 def _forests(sliced: DataFrame, n_slices: int) -> DataFrame:
     """The nodes of every slice. ``parent_conv_id`` is null where the parent ``is_open``."""
     schema = to_arrow_schema(StructType.fromDDL(_FOREST))
 
     def build(run: pa.Table, beside: pa.Table) -> pa.Table:
-        paths = run.sort_by("path").select(["path", "conv_id", "n"]).to_pydict().values()
-        nodes = list(Forest(*paths, beside["before"][0].as_py(), beside["after"][0].as_py()))
+        rows = run.sort_by("route").select(["route", "start", *Route._fields[1:]]).to_pydict()
+        neighbours, nodes = [beside[side][0].as_py() or b"" for side in ("before", "after")], []
+        by_stem = groupby(zip(*rows.values()), lambda row: (row[0][:NAME_BYTES], row[1]))
+        for (stem, start), below in by_stem:
+            routes = [Route(route[NAME_BYTES:], *counts) for route, _, *counts in below]
+            edges = (route[NAME_BYTES:] if route.startswith(stem) else None for route in neighbours)
+            nodes.extend(Forest(stem, start, routes, *edges))
         parents = [node.parent for node in nodes]
         columns = [
             [node.name for node in nodes],
@@ -141,8 +247,8 @@ def _forests(sliced: DataFrame, n_slices: int) -> DataFrame:
 
     order = Window.orderBy("slice")
     beside = sliced.groupBy("slice").agg(
-        F.lag(F.max("path")).over(order).alias("before"),
-        F.lead(F.min("path")).over(order).alias("after"),
+        F.lag(F.max("route")).over(order).alias("before"),
+        F.lead(F.min("route")).over(order).alias("after"),
     )
     runs, edges = (
         rows.toDF(*rows.columns).repartitionById(n_slices, "slice").groupBy("slice")

@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 from operator import attrgetter
+from typing import NamedTuple
 
 # A path has one step per turn: a hash of its role and text, then the length of the text.
 HASH_BYTES, LENGTH_BYTES = 12, 4
@@ -19,6 +20,17 @@ STEP_BYTES = HASH_BYTES + LENGTH_BYTES
 NAME_BYTES = 16
 
 
+class Route(NamedTuple):
+    """A distinct path, the conversations that take it, and what their later turns add below it."""
+
+    path: bytes
+    conv_id: int
+    n_convs: int
+    n_children: int
+    more_leaves: int
+    saved_chars: int
+
+
 @dataclass(slots=True)
 class Node:
     """The first ``depth`` steps of the path numbered ``first``, its earliest in the run."""
@@ -46,34 +58,34 @@ def shared_steps(a: bytes | None, b: bytes | None) -> int:
 
 
 class Forest:
-    """Distinct sorted ``paths``, each with its smallest id and its number of conversations.
+    """Sorted ``routes`` that all go on from the node named ``stem``, which lies ``start`` deep.
 
-    ``before`` and ``after`` are the paths next to the run, None at either end of the whole order.
+    ``before`` and ``after`` are the paths next to the run, None where no more have that stem.
     """
 
     def __init__(
         self,
-        paths: Sequence[bytes],
-        conv_ids: Sequence[int],
-        counts: Sequence[int],
+        stem: bytes,
+        start: int,
+        routes: Sequence[Route],
         before: bytes | None,
         after: bytes | None,
     ):
-        self._paths = paths
+        self._paths = paths = [route.path for route in routes]
         self._shared = [shared_steps(a, b) for a, b in pairwise([before, *paths, after])]
         self._leaders = list(range(len(paths)))
         self._tops = []
-        for number, (path, conv_id, count) in enumerate(zip(paths, conv_ids, counts)):
+        for number, (path, conv_id, count, children, leaves, saved) in enumerate(routes):
             depth = len(path) // STEP_BYTES
-            is_leaf = self._shared[number + 1] < depth
-            self._tops.append(Node(number, depth, conv_id, count, int(is_leaf)))
+            leaves += self._shared[number + 1] < depth
+            self._tops.append(Node(number, depth, conv_id, count, leaves, children, saved))
         self._nodes = list(self._tops)
         for edge in sorted(range(1, len(paths)), key=lambda edge: -self._shared[edge]):
             self._unite(self._find(edge - 1), self._find(edge), self._shared[edge])
         self._raised(self._tops[0], 0)
         self._mark_open(self._nodes[0], self._shared[0])
         self._mark_open(self._nodes[len(paths) - 1], self._shared[-1])
-        self._name_nodes()
+        self._name_nodes(int.from_bytes(stem), start)
 
     def __iter__(self) -> Iterator[Node]:
         return iter(self._nodes)
@@ -116,11 +128,16 @@ class Forest:
             node.is_open |= node.depth <= shared
             node = node.parent
 
-    def _name_nodes(self) -> None:
-        """A node is named by the SHA-256 of its steps, taken in one pass along each path."""
+    def _name_nodes(self, stem: int, start: int) -> None:
+        """Name each node by its stem xor the SHA-256 of its steps, and count depths from the root.
+
+        The hashes are taken in one pass along each path.
+        """
         self._nodes.sort(key=attrgetter("first", "depth"))
         for first, nodes in groupby(self._nodes, attrgetter("first")):
-            digest, done = hashlib.sha256(), 0
+            digest, done = hashlib.sha256(start.to_bytes(8)), 0
             for node in nodes:
                 digest.update(self._paths[first][done * STEP_BYTES : node.depth * STEP_BYTES])
-                node.name, done = digest.digest()[:NAME_BYTES], node.depth
+                own = int.from_bytes(digest.digest()[:NAME_BYTES]) if node.depth else 0
+                node.name, done = (stem ^ own).to_bytes(NAME_BYTES), node.depth
+                node.depth += start

@@ -7,6 +7,9 @@ from collections import defaultdict
 import pytest
 
 from shelfproof.llm.prefix_trie import end_digests, message_paths, prefix_trie, turn_paths
+from shelfproof.llm.trie_forest import STEP_BYTES
+from shelfproof.operators.ordering import HOT_GROUP_ROWS_SETTING
+from shelfproof.session import with_defaults
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_rows, frame
 
@@ -48,6 +51,14 @@ def described(trie):
     return nodes.drop("node", "parent").fillna(digest([]))
 
 
+def assert_is_trie_of(trie, chats) -> None:
+    assert_rows(described(trie), plain_trie(chats))
+    nodes = {bytes(row.node): row for row in trie.nodes.collect()}
+    for row in (row for row in nodes.values() if row.depth):
+        parent = nodes[bytes(row.parent)]
+        assert (parent.depth, parent.conv_id) == (row.depth - 1, row.parent_conv_id)
+
+
 def random_chats(count: int) -> list[tuple]:
     """A third share an opening, a third are copies, and many are prefixes of others."""
     draw = random.Random(count)
@@ -64,11 +75,31 @@ def test_the_trie_is_the_same_however_it_is_sliced(spark, count, slice_turns):
     chats = random_chats(count)
     paths = message_paths(with_clashing_columns(spark.createDataFrame(chats, CHATS)))
     trie = prefix_trie(paths, slice_turns)
-    assert_rows(described(trie), plain_trie(chats))
-    nodes = {bytes(row.node): row for row in trie.nodes.collect()}
-    for row in (row for row in nodes.values() if row.depth):
-        parent = nodes[bytes(row.parent)]
-        assert (parent.depth, parent.conv_id) == (row.depth - 1, row.parent_conv_id)
+    assert_is_trie_of(trie, chats)
+
+
+def branching_chats() -> list[tuple]:
+    """One is far longer than the rest, which stop short of each other or part at any depth."""
+    draw = random.Random(7)
+    turns = [("user", text) for text in ("", "a", "né😀")]
+    chats = [draw.choices(turns, k=240), []]
+    for _ in range(30):
+        opening = draw.choice(chats)[: draw.randrange(25)]
+        chats.append(opening + draw.choices(turns, k=draw.randrange(7)))
+    chats += [chats[0][:12], chats[0][:12], chats[0][:60] + turns]
+    return list(zip(draw.sample(range(-500, 500), len(chats)), chats))
+
+
+@pytest.mark.parametrize("segment_turns, hot_rows", [(1, 10**6), (4, 10)])
+def test_long_conversations_are_cut_into_segments(spark, segment_turns, hot_rows):
+    chats = branching_chats()
+    rows = [(key, 2 * n, *turn) for key, turns in chats for n, turn in enumerate(turns)]
+    ids = frame(spark, "conv_id BIGINT", [(key,) for key, _ in chats * 2] + [(None,)])
+    with with_defaults(spark, {HOT_GROUP_ROWS_SETTING: str(hot_rows)}):
+        paths = turn_paths(frame(spark, TURNS, rows), ids, segment_turns)
+        trie = prefix_trie(paths)
+    assert paths.selectExpr("max(length(path))").first()[0] == segment_turns * STEP_BYTES
+    assert_is_trie_of(trie, chats)
 
 
 def test_odd_turns(spark):
