@@ -1,6 +1,6 @@
 """Keeping findings current by auditing only what a batch of edits can affect."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 from itertools import pairwise
 
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfproof.changes.batch_audit import BatchAudit, StockTable, stock_changes
 from shelfproof.changes.copy_table import CopyTable, exported_versions, overlaid, winning_edits
+from shelfproof.functions.text import one_of
 from shelfproof.operators.holdings import held_bibs
 from shelfproof.operators.joins import among, lookup
 from shelfproof.operators.lineage import written
 from shelfproof.operators.suppression import FINDING_KEY
-from shelfproof.plans.audit import Audit
+from shelfproof.plans.audit import FINDING_COLUMNS, Audit
 from shelfproof.session import concurrently
 from shelfproof.sources.folders import BatchFolder
 from shelfproof.sources.keyed_table import KeyedTable
@@ -27,38 +28,35 @@ _WINNER_SCHEMA = (
     f"copy_id BIGINT, {COPY_FIELDS}, edit_id BIGINT, "
     "former_call_number BIGINT, former_deleted BOOLEAN"
 )
-_MEMBER_KEY = ["bib_id", "copy_id"]
 
 
 class IncrementalFindings:
     """A stored findings table, and the stored copy table that it reflects.
 
-    Every table is read and written by the keys of the batch. The other copies of a bib are audited
-    only when its count of live copies shows that it has become, or ceased to be, held.
+    Every table is read and written by the keys of the batch, and only edited copies are audited.
+    The findings that stand only while their bib is held are also kept by bib, standing or not. When
+    a bib's count of live copies reaches or leaves zero, they are switched off or on from there.
     """
 
     def __init__(self, audit: Audit, folder: str):
-        spark, copies = audit.catalog.spark, audit.catalog.copies
-        self._audits, self._watched = BatchAudit(audit), audit.watched or "false"
+        self._spark = spark = audit.catalog.spark
+        self._watched = audit.watched or "false"
+        self._asking = [rule.name for rule in audit.rules if rule.on_held_bibs]
+        self._is_conditional = one_of("report_name", self._asking)
         self._winners = BatchFolder(spark, f"{folder}/batches")
         self._copies = CopyTable(spark, f"{folder}/copies")
         self._stock = StockTable(spark, f"{folder}/stock")
-        self._members = KeyedTable(
-            spark, f"{folder}/members", "bib_id BIGINT, copy_id BIGINT", _MEMBER_KEY, ["bib_id"]
+        self._conditional = KeyedTable(
+            spark, f"{folder}/conditional", FINDINGS_SCHEMA, ["bib_id", *FINDING_KEY], ["bib_id"]
         )
         self._findings = KeyedTable(
             spark, f"{folder}/findings", FINDINGS_SCHEMA, FINDING_KEY, ["copy_id"]
         )
-        if not self._winners.names():
-            audit = self._audits.whole()
-            members = lookup(copies, audit.interdependent_shelves(), "call_number")
-            loads = [
-                lambda: self._findings.replace("export", audit.findings()),
-                lambda: self._members.replace("export", members),
-                lambda: self._stock.load_export(audit),
-                lambda: self._copies.load_export(copies),
-            ]
-            concurrently(spark, lambda load: load(), loads)
+        if self._winners.names() and not self._conditional.labels():
+            raise ValueError(f"{folder} lacks its conditional findings; start in a new folder")
+        self._audits, _ = self._at_once(
+            lambda: self._started(audit), lambda: self._copies.load_export(audit.catalog.copies)
+        )
 
     def read(self) -> DataFrame:
         """The findings as of the last applied batch."""
@@ -82,6 +80,23 @@ class IncrementalFindings:
             self._winners.append(name, self._copies.winners(edits))
             self._finish(name)
 
+    def _started(self, audit: Audit) -> BatchAudit:
+        """Prepare the audit of batches and, before the first one, audit the export."""
+        audits = BatchAudit(audit)
+        if not self._winners.names():
+            whole = audits.whole()
+            found, _ = self._at_once(
+                lambda: written(whole.candidates(audit.catalog.copies).select(*FINDING_COLUMNS)),
+                lambda: self._stock.load_export(whole),
+            )
+            size, standing = found.count(), self._standing(found, self._stock.read())
+            conditional = found.where(self._is_conditional)
+            self._at_once(
+                lambda: self._findings.replace("export", standing, size),
+                lambda: self._conditional.replace("export", conditional, conditional.count()),
+            )
+        return audits
+
     def _finish(self, name: str) -> None:
         """Only the stock must be read as it was before, so the other tables merge side by side."""
         if (label := name.partition("-")[2]) in self._stock.labels():
@@ -91,34 +106,36 @@ class IncrementalFindings:
             "copy_id", "former_call_number AS call_number", "former_deleted AS deleted"
         )
         shelves = self._audits.shelves(beaten.union(winners.select(*beaten.columns)))
-        watched = shelves.where(self._watched)
-        joined, left = (lookup(rows, watched, "call_number") for rows in (winners, beaten))
-        steps = [
-            lambda: self._audit_again(label, winners, beaten, shelves),
-            lambda: self._members.merge(label, joined, left),
+        watched, edited = shelves.where(self._watched), winners.select("copy_id")
+        found, stock, stale, _ = self._at_once(
+            lambda: self._candidates(winners, shelves),
+            lambda: self._stock_after(winners, beaten, watched),
+            lambda: self._findings.matching(edited),
             lambda: self._copies.merge(label, winners),
-        ]
-        stock, *_ = concurrently(winners.sparkSession, lambda step: step(), steps)
+        )
+
+        def merge_findings() -> None:
+            turned = stock.where("(stock > 0) != (before > 0)").select("bib_id")
+            switched = self._conditional.matching(turned).join(edited, "copy_id", "left_anti")
+            standing = self._standing(found.unionByName(switched), stock)
+            self._findings.merge(label, standing, stale.unionByName(switched))
+
+        def merge_conditional() -> None:
+            reports = F.explode(F.lit(self._asking).cast("array<string>"))
+            left = lookup(beaten, watched, "call_number").withColumn("report_name", reports)
+            self._conditional.merge(label, found.where(self._is_conditional), left)
+
+        self._at_once(merge_findings, merge_conditional)
         self._stock.merge(label, stock.where("stock != before"))
 
-    def _audit_again(
-        self, label: str, winners: DataFrame, beaten: DataFrame, shelves: DataFrame
-    ) -> DataFrame:
-        """Merge the findings of all the copies that the batch affects, and give the new stock."""
-        stock = self._stock_after(winners, beaten, shelves.where(self._watched))
-        affected, turned = winners, stock.where("(stock > 0) != (before > 0)").select("bib_id")
-        if not turned.isEmpty():
-            neighbours = self._members.matching(turned).select("copy_id")
-            affected = written(overlaid(self._copies.matching(neighbours), winners))
-            shelves = self._audits.shelves(affected)
-        reads = [
-            lambda: self._audits.of(affected, shelves),
-            lambda: self._findings.matching(affected.select("copy_id")),
-        ]
-        audit, stale = concurrently(winners.sparkSession, lambda read: read(), reads)
-        held = stock.where("stock > 0").select("bib_id")
-        self._findings.merge(label, audit.findings(affected, held), stale)
-        return stock
+    def _candidates(self, copies: DataFrame, shelves: DataFrame) -> DataFrame:
+        return written(self._audits.of(copies, shelves).candidates(copies).select(*FINDING_COLUMNS))
+
+    def _standing(self, candidates: DataFrame, stock: DataFrame) -> DataFrame:
+        """The ``candidates`` that need no held bib, and those whose bib has ``stock``."""
+        held, conditional = stock.where("stock > 0"), candidates.where(self._is_conditional)
+        confirmed = lookup(conditional, held, "bib_id", "left_semi")
+        return candidates.where(f"NOT ({self._is_conditional})").unionByName(confirmed)
 
     def _stock_after(self, winners: DataFrame, beaten: DataFrame, watched: DataFrame) -> DataFrame:
         """The ``stock`` of each bib of the ``watched`` shelves after the batch and ``before``."""
@@ -127,6 +144,9 @@ class IncrementalFindings:
         by_bib = stored.union(moves.selectExpr("*", "0L")).groupBy("bib_id")
         return written(by_bib.agg(F.sum("stock").alias("stock"), F.sum("before").alias("before")))
 
+    def _at_once(self, *steps: Callable) -> list:
+        return concurrently(self._spark, lambda step: step(), steps)
+
 
 def _affected(audit: Audit, before: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The copies whose findings the edits can change, and which of their bibs are held afterwards.

@@ -138,12 +138,17 @@ class Audit:
         return self.confirmed(rows, held)
 
     def confirmed(self, matches: DataFrame, held: DataFrame | None) -> DataFrame:
-        """A row for each hit of ``matches`` that has a system and meets its rule's demands."""
+        """A row for each hit of ``matches`` that has a system and meets its rule's demands.
+
+        Without ``held``, every bib is taken to be held.
+        """
         rows = self.catalog.with_system(matches.where("hits != 0") if self.watched else matches)
         asked = {role for rule in self.rules for role in rule.users}
         roles = [role for role in (*COPY_ROLES, *BIB_ROLES) if role in asked]
         rows = reduce(self.catalog.with_user, roles, rows)
-        if self.watched:
+        if self.watched and held is None:
+            rows = rows.selectExpr("*", "true AS bib_held")
+        elif self.watched:
             rows = lookup(rows, held.selectExpr("*", "true AS bib_held"), "bib_id", "left")
         named = f"posexplode({array_of(self.report_names)}) AS (bit, report_name)"
         hit = rows.selectExpr("*", named).where(f"bit_get(hits, bit) = 1 AND {self._demands()}")
@@ -153,6 +158,10 @@ class Audit:
         """All findings, the dismissed ones marked as ``suppressed``."""
         return mark_suppressed(self.flagged(copies, held), self.ignore)
 
+    def candidates(self, copies: DataFrame) -> DataFrame:
+        """The findings of ``copies`` if every bib were held, so none depends on another copy."""
+        return mark_suppressed(self.confirmed(self.matches(copies), None), self.ignore)
+
     def open_findings(
         self, copies: DataFrame | None = None, held: DataFrame | None = None
     ) -> DataFrame:

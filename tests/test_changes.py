@@ -85,6 +85,33 @@ def test_an_edit_reaches_other_copies_of_the_bib_even_across_a_stop(spark, tmp_p
     assert_rows(restarted.read().select("copy_id", "bib_id"), [(moved, joined), (woken, joined)])
 
 
+def test_findings_follow_their_bib_off_and_on_without_another_audit(spark, tmp_path, monkeypatch):
+    tables = Consortium()
+    bib = tables.bib(marc=EBOOK)
+    live, dead = tables.call_number(bib=bib), tables.call_number(bib=bib, deleted=True)
+    holder, staying, leaving = (tables.copy(call_number=shelf) for shelf in (live, dead, dead))
+    tables.edit(holder, DAY[0], deleted=True)
+    tables.edit(leaving, DAY[1], call_number=tables.call_number())
+    tables.edit(holder, DAY[2], deleted=False)
+    folder = tables.write(tmp_path / "catalog")
+    edits = read_table(spark, folder, "copy_edits")
+    audit = Audit.from_folder(spark, folder, [standard_rule("ebook_bib_with_items")])
+    findings, audited, matches = IncrementalFindings(audit, tmp_path), set(), Audit.matches
+
+    def noted(self, copies):
+        audited.update(row.copy_id for row in copies.collect())
+        return matches(self, copies)
+
+    monkeypatch.setattr(Audit, "matches", noted)
+    findings.apply("emptied", edits.where(edits.edit_date < DAY[2]))
+    assert findings.read().isEmpty()
+    with stop_at_commit(4):
+        findings.apply("restocked", edits)
+    findings.apply("restocked", edits)
+    assert_rows(findings.read().select("copy_id"), [(holder,), (staying,)])
+    assert audited == {holder, leaving}
+
+
 def test_a_stopped_batch_can_be_repeated_after_another(spark, tmp_path):
     tables = Consortium()
     copy = tables.copy()
