@@ -7,6 +7,7 @@ import warnings
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -101,7 +102,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Run an independent Spark ``action`` for all ``items`` at once; give the results in order."""
+    """Run an independent Spark ``action`` for all ``items`` at once; give the results in order.
+
+    Each inherits the caller's job group and context variables, such as the current micro-batch.
+    """
     with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        inherited = inheritable_thread_target(spark)
+        runs = [pool.submit(copy_context().run, inherited(action), item) for item in items]
         return [run.result() for run in runs]

@@ -11,6 +11,7 @@ from shelfproof.operators.ordering import first_per_group
 from shelfproof.operators.suppression import FINDING_KEY
 from shelfproof.plans.audit import DEFAULT_CAP, WORKLIST_KEY, Audit
 from shelfproof.session import concurrently
+from shelfproof.sources.keyed_table import KeyedTable
 from shelfproof.streaming.job import StreamJob, committed_by
 
 SLICE_ROWS = 256
@@ -42,23 +43,29 @@ class LiveWorklists(StreamJob):
         return self._shown.read().select(*WORKLIST_KEY, "row_no", "copy_id", "bib_id", "remaining")
 
     def _writer(self, posts: DataFrame) -> DataStreamWriter:
-        if not self._shown.labels():
+        if not all(table.labels() for table in (self._open, self._backlog, self._shown)):
             placed = ["row_no AS place", f"row_no DIV {SLICE_ROWS} AS slice"]
             rows = written(self._audit.numbered().selectExpr("*", "backlog AS remaining", *placed))
-            size, tables = rows.count(), [self._open, self._backlog]
-            concurrently(self.spark, lambda table: table.replace("start", rows, size), tables)
             heads = rows.where(F.col("row_no") <= self._cap)
-            self._shown.replace("start", heads, heads.count())
+            loads = [(self._open, rows), (self._backlog, rows), (self._shown, heads)]
+            concurrently(self.spark, lambda load: _start(*load), loads)
         return committed_by(accepted_entries(posts).select(*FINDING_KEY), self._close)
 
     def _close(self, label: str, entries: DataFrame) -> bool:
         """The table by copy is committed last, so a replayed batch closes the same findings."""
         closed = reused(self._open.matching(entries))
+        steps = [
+            lambda: self._move_up(label, closed),
+            lambda: self._backlog.merge(label, closed.limit(0), deletes=closed),
+        ]
+        concurrently(entries.sparkSession, lambda step: step(), steps)
+        return self._open.merge(label, closed.limit(0), deletes=closed)
+
+    def _move_up(self, label: str, closed: DataFrame) -> None:
+        """This passes over the ``closed`` findings, whether or not the backlog still has them."""
         if label not in self._shown.labels():
             shown = reused(self._shown.matching(closed.select(*WORKLIST_KEY)))
             self._shown.merge(label, self._refilled(shown, closed), deletes=shown)
-        self._backlog.merge(label, closed.limit(0), deletes=closed)
-        return self._open.merge(label, closed.limit(0), deletes=closed)
 
     def _refilled(self, shown: DataFrame, closed: DataFrame) -> DataFrame:
         """What the worklists of ``shown`` hold once the findings ``closed`` are gone."""
@@ -85,6 +92,10 @@ class LiveWorklists(StreamJob):
         return lookup(self._backlog.matching(slices), gaps, WORKLIST_KEY).where("place > cursor")
 
 
+def _start(table: KeyedTable, rows: DataFrame) -> None:
+    table.replace("start", rows, rows.count())
+
+
 def _cursors(shown: DataFrame, closed: DataFrame, cap: int) -> DataFrame:
     """Per worklist: its ``cursor``, the findings ``remaining``, and the ``gaps`` they can fill."""
     ends = shown.groupBy(*WORKLIST_KEY, "remaining").agg(
