@@ -50,9 +50,10 @@ def read_edits(spark: SparkSession, folder: str) -> Versions:
 
 
 def latest(versions: DataFrame, *keys: str) -> DataFrame:
-    """The winning version for each value of ``keys``."""
-    winner = F.expr(f"max_by(struct({', '.join(versions.columns)}), {PRECEDENCE}) AS winner")
-    return versions.groupBy(*keys).agg(winner).select("winner.*")
+    """The winning version for each value of ``keys``; joining on those takes no further shuffle."""
+    fields = ", ".join(name for name in versions.columns if name not in keys)
+    winners = versions.groupBy(*keys).agg(F.expr(f"max_by(struct({fields}), {PRECEDENCE}) winner"))
+    return winners.select(*keys, "winner.*").select(*versions.columns)
 
 
 def as_catalog(catalog: Catalog, versions: Versions) -> Catalog:

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfproof import Audit
@@ -18,6 +19,7 @@ from tests.support import (
     assert_rows,
     assert_same,
     expected,
+    keyed_reads,
     records,
     stop_at_commit,
     stored,
@@ -83,6 +85,19 @@ def test_one_fix_clears_all_copies_and_a_moved_shelf_wakes_others_across_a_stop(
     assert_rows(restarted.findings().select("copy_id"), [(woken,), (moved,)])
 
 
+def test_an_edit_that_changes_no_finding_reads_no_marc_and_rewrites_no_listing(spark, tmp_path):
+    tables = Consortium()
+    tables.edit(copy := tables.copy("MUSIC"), NOON, barcode="30000000000002")
+    folder = tables.write(tmp_path / "source")
+    catalog = LiveCatalog(Audit.from_folder(spark, folder), tmp_path)
+    with keyed_reads() as reads:
+        catalog.apply("monday", read_edits(spark, folder))
+    assert_rows(catalog.findings().select("copy_id"), [(copy,)])
+    assert not any(f"{tmp_path}/record_entry/" in "".join(rows.inputFiles()) for rows in reads)
+    (changes,) = tmp_path.glob("*/*-monday/changes/*/*.parquet")
+    assert pq.read_table(changes)["barcode"].to_pylist() == ["30000000000002"]
+
+
 @pytest.mark.parametrize("days_per_pass", [62, 3])
 def test_the_backfill_equals_an_audit_of_every_day(spark, tangled, days_per_pass):
     stamps = [row["logged_at"] for feed, _ in FEEDS.values() for row in stored(tangled, feed)]

@@ -1,9 +1,11 @@
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from shelfproof.catalog import Catalog
+from shelfproof.operators import lineage
 from shelfproof.operators.queries import holdings_join
 from shelfproof.sources.folders import BatchFolder, OutputFolder
 from shelfproof.sources.keyed_table import PART_ROWS_SETTING, KeyedTable
@@ -92,6 +94,26 @@ def test_a_large_batch_of_few_keys_skips_as_much_as_a_small_one(spark, tmp_path)
     assert rows_decoded(found) < 0.15 * 400_000
 
 
+def test_keys_too_many_to_broadcast_still_keep_other_rows_out_of_the_shuffle(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(lineage, "BROADCAST_ROW_LIMIT", 1000)
+    with settings(spark, {PART_ROWS_SETTING: "40000"}):
+        table = KeyedTable(spark, tmp_path, PAIRS, ["id"])
+    table.replace("start", spark.range(-500, 99_500).selectExpr("id", "'old' AS value"), 100_000)
+    wanted = spark.range(6000).selectExpr("INT(nullif(id % 3000, 0) * 7 - 500) AS id")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.matching(wanted)
+        assert_rows(found, [(7 * key - 500, "old") for key in range(1, 3000)])
+    nodes, sent = [found._jdf.queryExecution().executedPlan()], Counter()
+    for node in nodes:
+        nodes += map(node.children().apply, range(node.children().size()))
+        counted = {"Exchange": "shuffleRecordsWritten", "BroadcastExchange": "numOutputRows"}
+        if metric := counted.get(node.nodeName()):
+            sent[node.nodeName()] += node.metrics().apply(metric).value()
+    assert sent["BroadcastExchange"] <= 1000 and sent["Exchange"] < 15_000
+
+
 def test_a_growing_table_gets_more_parts(spark, tmp_path):
     with settings(spark, {PART_ROWS_SETTING: "100"}):
         table = KeyedTable(spark, tmp_path, "id BIGINT", ["id"])
