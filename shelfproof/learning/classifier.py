@@ -3,19 +3,28 @@
 Every class and every token counts, however many there are and however rare they are.
 """
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfproof.functions.text import literal
 from shelfproof.operators.joins import lookup
-from shelfproof.operators.lineage import written
+from shelfproof.operators.lineage import broadcast_if_small, written
 
 SMOOTHING = 0.05
 # The regression has one weight per hash value, which the tokens that hash to it share.
 HASH_VALUES = 1 << 17
+# How many naive Bayes weights every task is given, and how many scores it works on at once.
+SHARED_WEIGHTS = 1 << 21
+
+_MAX_SHARED_TOKENS = 1 << 16
 
 
 def tagged(tag: str, *values: str) -> str:
@@ -34,58 +43,80 @@ def predict_class(rows: DataFrame, label: str, is_training: str) -> DataFrame:
     """Add ``predicted`` and its ``confidence``, by naive Bayes; null with nothing to learn from.
 
     Only the rows that meet the SQL condition ``is_training`` have their ``label`` read. The model
-    is a table of counts, which each distinct set of tokens is joined with once. That reaches the
-    classes that share a token with it. The score of any other class depends only on the number of
-    known tokens, so those classes are summed up once per such number.
+    is a table of what each class gains from each token. A bounded number of common tokens go to
+    every task, and the gains of all others are joined to the rows that have them. A row's classes
+    are then compared where it lies, so nothing is shuffled or stored per row and class.
     """
-    rows = rows.withColumn("token_set", F.sort_array(F.array_distinct("tokens")))
-    training = rows.where(is_training).selectExpr(f"{label} AS class", "token_set")
-    uses = training.selectExpr("class", "explode(token_set) AS token")
+    kept = rows.columns
+    rows = written(rows.withColumn("_row", F.monotonically_increasing_id()))
+    token_set = F.sort_array(F.array_distinct("tokens"))
+    training = rows.where(is_training).select(F.expr(label).alias("class"), token_set.alias("seen"))
+    uses = training.selectExpr("class", "explode(seen) AS token")
     uses = written(uses.groupBy("token", "class").count())
     n_tokens = max(1, uses.select("token").distinct().count())
-    unseen = f"ln({SMOOTHING}D / (sum(size(token_set)) + {SMOOTHING * n_tokens}D)) AS unseen"
-    classes = written(training.groupBy("class").agg(F.expr("ln(count(*)) prior"), F.expr(unseen)))
-
-    sets = rows.select("token_set").distinct()
-    known = uses.selectExpr("token", "1 AS is_known").distinct()
-    sets = (
-        lookup(sets.selectExpr("*", "explode_outer(token_set) AS token"), known, "token", "left")
-        .groupBy("token_set")
-        .agg(F.count("is_known").alias("known"))
-    )
-    sets = written(sets.withColumn("set_id", F.monotonically_increasing_id()))
-    (most_known,) = sets.selectExpr("nvl(max(known), 0)").first()
-    strangers = classes.selectExpr("*", f"explode(sequence(0L, {most_known})) AS known")
-    strangers = strangers.selectExpr("*", "prior + known * unseen AS score", "1D AS mass")
-
-    gains = sets.selectExpr("set_id", "known", "explode(token_set) AS token").join(uses, "token")
-    gains = gains.groupBy("set_id", "known", "class")
-    gains = lookup(gains.agg(F.expr(f"sum(log1p(count / {SMOOTHING}D)) AS gain")), classes, "class")
-    # These classes are among the strangers too, so they add only what their gain raises them by.
-    related = gains.selectExpr(
-        "set_id", "class", "prior + known * unseen + gain AS score", "-expm1(-gain) AS mass"
-    )
-    others = lookup(sets, _best_of(strangers, "known"), "known").select(*related.columns)
-    verdicts = sets.join(_best_of(related.union(others), "set_id"), "set_id").selectExpr(
-        "token_set", "class AS predicted", "least(round(1 / mass, 9), 1) AS confidence"
+    unseen = f"ln({SMOOTHING}D / (sum(size(seen)) + {SMOOTHING * n_tokens}D)) AS unseen"
+    classes = training.groupBy("class").agg(F.expr("ln(count(*)) prior"), F.expr(unseen))
+    classes = written(classes.withColumn("_code", F.row_number().over(Window.orderBy("class")) - 1))
+    if not (n_classes := classes.count()):
+        nothing = F.lit(None).cast(classes.schema["class"].dataType).alias("predicted")
+        return rows.select(*kept, nothing, F.expr("DOUBLE(NULL) AS confidence"))
+
+    codes = broadcast_if_small(classes.select("class", "_code"), n_classes)
+    gains = F.expr(f"collect_list(struct(_code, log1p(count / {SMOOTHING}D) AS gain)) AS gains")
+    model = lookup(uses.dropna(), codes, "class").groupBy("token")
+    model = written(model.agg(gains, F.expr("sum(count) * count(*) AS reach")))
+    n_common = min(SHARED_WEIGHTS // n_classes, _MAX_SHARED_TOKENS)
+    common = written(model.orderBy(F.desc("reach"), "token").limit(n_common))
+    mentions, rare = (
+        table.join(F.broadcast(common.select("token")), "token", "left_anti")
+        for table in (rows.select("_row", F.explode(token_set).alias("token")), model)
     )
-    kept = rows.drop("token_set").columns
-    return lookup(rows, verdicts, "token_set", "left").select(*kept, "predicted", "confidence")
+    gathered = F.expr("sort_array(flatten(collect_list(gains))) AS _gains")
+    joined = lookup(mentions, rare, "token").groupBy("_row").agg(gathered, F.expr("count(*) _rare"))
+    verdict = _scorer(classes, common)(token_set, F.expr("nvl(_rare, 0)"), "_gains")
+    scored = rows.join(joined, "_row", "left").select(*kept, verdict.alias("_verdict"))
+    confidence = "IF(tokens IS NULL, NULL, round(1 / _verdict.mass, 9)) AS confidence"
+    scored = scored.selectExpr("*", "IF(tokens IS NULL, NULL, _verdict.code) AS _code", confidence)
+    named = lookup(scored, codes.toDF("predicted", "_code"), "_code", "left")
+    return named.select(*kept, "predicted", "confidence")
 
 
-def _best_of(scored: DataFrame, key: str) -> DataFrame:
-    """Per ``key``, the ``class`` of highest log ``score``, and all ``mass`` relative to it."""
-    scored = written(scored)
-    best = scored.groupBy(key).agg(
-        F.expr("min_by(class, struct(-round(score, 9), class)) AS winner"),
-        F.max("score").alias("top"),
-    )
-    return (
-        lookup(scored, best, key)
-        .groupBy(key, "winner", "top")
-        .agg(F.expr("sum(mass * exp(score - top))"))
-        .toDF(key, "class", "score", "mass")
+def _scorer(classes: DataFrame, common: DataFrame) -> Callable:
+    """A function of a row's tokens, and of the number and gains of its known ones not ``common``.
+
+    It gives the ``code`` of the likeliest class, and the ``mass`` of all classes relative to it.
+    """
+    terms = classes.select("_code", "prior", "unseen").toArrow().sort_by("_code")
+    listed = common.toArrow()
+    shared = classes.sparkSession.sparkContext.broadcast(
+        [terms[name].to_numpy() for name in ("prior", "unseen")]
+        + [listed[name].combine_chunks() for name in ("token", "gains")]
     )
+    step = max(1, SHARED_WEIGHTS // len(terms))
+
+    def scores_of(tokens: pa.Array, n_rare: pa.Array, rare_gains: pa.Array) -> np.ndarray:
+        prior, unseen, vocabulary, common_gains = shared.value
+        size = len(tokens)
+        places = pc.index_in(tokens.flatten(), vocabulary)
+        holders = pc.list_parent_indices(tokens).filter(places.is_valid()).to_numpy()
+        scores = prior + np.outer(np.bincount(holders, minlength=size) + n_rare.to_numpy(), unseen)
+        found = [(holders, common_gains.take(places.drop_null())), (np.arange(size), rare_gains)]
+        for owners, lists in found:
+            code, gain = (field.to_numpy() for field in lists.flatten().flatten())
+            cells = owners[pc.list_parent_indices(lists).to_numpy()] * len(prior) + code
+            scores += np.bincount(cells, gain, scores.size).reshape(scores.shape)
+        return scores
+
+    def verdicts(tokens: pa.Array, n_rare: pa.Array, rare_gains: pa.Array) -> pa.Array:
+        code, mass = np.empty(len(tokens), np.int32), np.empty(len(tokens))
+        for start in range(0, len(tokens), step):
+            run = slice(start, start + step)
+            scores = scores_of(tokens[run], n_rare[run], rare_gains[run])
+            code[run] = scores.round(9).argmax(axis=1)
+            mass[run] = np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+        return pa.StructArray.from_arrays([pa.array(code), pa.array(mass)], ["code", "mass"])
+
+    return F.arrow_udf(verdicts, "code INT, mass DOUBLE")
 
 
 def predict_chance(rows: DataFrame, label: str, is_training: str) -> DataFrame:

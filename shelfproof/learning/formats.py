@@ -9,7 +9,6 @@ from shelfproof.functions.text import literal
 from shelfproof.learning.classifier import predict_class, tagged, tagged_words
 from shelfproof.operators.holdings import single_format_copies
 from shelfproof.operators.joins import lookup
-from shelfproof.operators.lineage import written
 
 # One bib in five is kept from training, with all its copies, so that accuracy can be measured.
 HELD_OUT = "bib_id % 5 = 0"
@@ -56,7 +55,7 @@ def predict_copy_formats(catalog: Catalog) -> DataFrame:
     copies = located.selectExpr(
         "copy_id", "bib_id", f"{HELD_OUT} AS held_out", "format", f"{shelving_tokens()} AS tokens"
     )
-    predicted = predict_class(written(copies), "format", is_training="NOT held_out")
+    predicted = predict_class(copies, "format", is_training="NOT held_out")
     return predicted.drop("tokens").withColumnRenamed("predicted", "predicted_format")
 
 
@@ -72,5 +71,5 @@ def predict_bib_formats(catalog: Catalog) -> DataFrame:
         .where("format_rows IS NULL OR format_rows = 1 AND format IS NOT NULL")
         .selectExpr("bib_id", f"{usage} AS usage", "format", "tokens")
     )
-    predicted = predict_class(written(bibs), "format", is_training="usage = 'train'")
+    predicted = predict_class(bibs, "format", is_training="usage = 'train'")
     return predicted.drop("tokens").withColumnRenamed("predicted", "predicted_format")

@@ -1,15 +1,18 @@
 """The models are measured on rows that they did not learn from."""
 
 import math
+from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from shelfproof import Catalog
-from shelfproof.learning import queries
+from shelfproof.learning import classifier, queries
 from shelfproof.learning.classifier import SMOOTHING, predict_chance, predict_class
 from shelfproof.learning.formats import record_tokens
 from shelfproof.learning.locations import cluster_locations
+from shelfproof.session import shared_folder
 from tests.support import (
     NORTH,
     SOUTH,
@@ -85,6 +88,18 @@ def test_every_class_and_every_rare_token_counts(spark):
     assert predict_chance(rows, "yes", "id < 2000").where("yes = (score > 0.5)").count() == 4000
 
 
+def test_nothing_is_stored_per_row_and_class_however_few_tokens_are_shared(spark, monkeypatch):
+    tokens = "array('all', STRING(id), concat('group', id % 70)) AS tokens"
+    rows = spark.range(0, 1000, 1, 2).selectExpr("id", tokens, "STRING(id % 50) AS kind")
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    verdicts = predict_class(rows, "kind", "id < 800").drop("tokens").collect()
+    files = [file for step in set(shared.iterdir()) - before for file in step.glob("*.parquet")]
+    assert sum(pq.read_metadata(file).num_rows for file in files) < 10 * 1000
+    monkeypatch.setattr(classifier, "SHARED_WEIGHTS", 200)
+    assert_rows(predict_class(rows, "kind", "id < 800").drop("tokens"), verdicts)
+
+
 def test_confidence_is_the_naive_bayes_posterior(spark):
     examples = [("ab", "x"), ("a", "x"), ("", "x"), ("bc", "y"), ("d", "z"), ("de", "z")]
     asked = ["a", "bd", "cq", "q", "", "abcde"]
