@@ -10,7 +10,7 @@ from shelfproof.operators.lineage import reused, written
 from shelfproof.operators.ordering import first_per_group
 from shelfproof.operators.suppression import FINDING_KEY
 from shelfproof.plans.audit import DEFAULT_CAP, WORKLIST_KEY, Audit
-from shelfproof.session import concurrently
+from shelfproof.session import concurrently, shuffles_sized_for
 from shelfproof.sources.keyed_table import KeyedTable
 from shelfproof.streaming.job import StreamJob, committed_by
 
@@ -44,13 +44,17 @@ class LiveWorklists(StreamJob):
 
     def _writer(self, posts: DataFrame) -> DataStreamWriter:
         if not all(table.labels() for table in (self._open, self._backlog, self._shown)):
-            placed = ["row_no AS place", f"row_no DIV {SLICE_ROWS} AS slice"]
-            rows = written(self._audit.numbered().selectExpr("*", "backlog AS remaining", *placed))
-            heads = rows.where(F.col("row_no") <= self._cap)
-            loads = [(self._open, rows), (self._backlog, rows), (self._shown, heads)]
-            concurrently(self.spark, lambda load: _start(*load), loads)
+            with shuffles_sized_for(self.spark, self._audit.catalog.copies.count()):
+                self._load()
         return committed_by(accepted_entries(posts).select(*FINDING_KEY), self._close)
 
+    def _load(self) -> None:
+        placed = ["row_no AS place", f"row_no DIV {SLICE_ROWS} AS slice"]
+        rows = written(self._audit.numbered().selectExpr("*", "backlog AS remaining", *placed))
+        heads = rows.where(F.col("row_no") <= self._cap)
+        loads = [(self._open, rows), (self._backlog, rows), (self._shown, heads)]
+        concurrently(self.spark, lambda load: _start(*load), loads)
+
     def _close(self, label: str, entries: DataFrame) -> bool:
         """The table by copy is committed last, so a replayed batch closes the same findings."""
         closed = reused(self._open.matching(entries))

@@ -4,6 +4,7 @@ import re
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfproof import Audit, Catalog
@@ -15,7 +16,7 @@ from shelfproof.operators.lineage import (
     written,
 )
 from shelfproof.plans import queries
-from shelfproof.session import SKEW_SETTINGS, shared_folder
+from shelfproof.session import SKEW_SETTINGS, TASK_ROWS_SETTING, shared_folder, shuffle_tasks
 from tests.support import Consortium, assert_same, expected, settings
 
 # Makes small tables count as large, without the setting that forces skewed joins to be split.
@@ -53,6 +54,27 @@ def test_the_whole_catalog_goes_through_eight_shuffles_if_nothing_is_broadcast(s
     assert not re.search("item_copy|call_number|record_", read_afterwards)
 
 
+def test_a_catalog_too_large_for_the_sessions_tasks_is_joined_in_more(spark, tmp_path):
+    tables = Consortium()
+    for _ in range(200):
+        tables.copy("MUSIC")
+    audit = Audit.from_folder(spark, tables.write(tmp_path))
+    few_tasks = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16",
+        "spark.sql.shuffle.partitions": "2",
+        TASK_ROWS_SETTING: "20",
+    }
+    with settings(spark, few_tasks):
+        found = audit.flagged()
+        assert shuffle_tasks(spark) == 2
+    files = [pq.read_metadata(file) for file in found.inputFiles()]
+    matches = [file.num_rows for file in files if "hits" in file.schema.names]
+    assert sum(matches) == found.count() == 200 and max(matches) <= 40
+
+
 def test_a_few_copies_are_audited_against_their_own_shelves_alone(spark, sample):
     audit = Audit.from_folder(spark, sample)
     few = audit.catalog.copies.where("copy_id % 100 = 0")
