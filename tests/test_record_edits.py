@@ -11,6 +11,7 @@ from shelfproof.changes import queries
 from shelfproof.changes.backfill import daily_backlogs
 from shelfproof.changes.live_catalog import LiveCatalog
 from shelfproof.changes.versions import read_edits
+from shelfproof.sources.keyed_table import KeyedTable
 from shelfproof.sources.tables import SCHEMAS, read_table
 from tests.support import (
     EBOOK,
@@ -62,6 +63,12 @@ def test_followed_findings_equal_a_fresh_audit(spark, tangled):
     assert_same(followed, findings_on(tangled, date.max))
 
 
+def test_batches_that_skip_the_lists_equal_a_fresh_audit(spark, tangled, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "is_read_whole", lambda table, n_keys: True)
+    followed = queries.findings_follow_record_edits(spark, tangled, batches=2)
+    assert_same(followed, findings_on(tangled, date.max))
+
+
 def test_one_fix_clears_all_copies_and_a_moved_shelf_wakes_others_across_a_stop(spark, tmp_path):
     tables, stamps = Consortium(), {"edit_id": 1, "logged_at": NOON}
     wrong, ebook = tables.bib(), tables.bib(marc=EBOOK)
@@ -98,6 +105,31 @@ def test_an_edit_that_changes_no_finding_reads_no_marc_and_rewrites_no_listing(s
     assert pq.read_table(changes)["barcode"].to_pylist() == ["30000000000002"]
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_batch_reads_flags_once_and_lists_only_if_it_is_small(
+    spark, tmp_path, monkeypatch, is_large
+):
+    monkeypatch.setattr(KeyedTable, "is_read_whole", lambda table, n_keys: is_large)
+    tables, stamps = Consortium(), {"edit_id": 1, "logged_at": NOON}
+    shelf = tables.call_number(None, bib := tables.bib())
+    repeated, leaving, unshelved = (tables.copy(None, "Music", call_number=shelf) for _ in range(3))
+    tables.rows["item_copy"].append(tables.rows["item_copy"][0])
+    tables.copy(call_number=shelf, id=None)
+    tables.edit(leaving, NOON, call_number=tables.call_number())
+    tables.edit(unshelved, NOON, call_number=None)
+    tables.edit(None, NOON, call_number=shelf)
+    tables.add("bib_edits", bib_id=bib, marc=EBOOK, deleted=False, editor=2, **stamps)
+    folder = tables.write(tmp_path / "source")
+    catalog = LiveCatalog(Audit.from_folder(spark, folder), tmp_path)
+    with keyed_reads() as reads:
+        catalog.apply("monday", read_edits(spark, folder))
+    on_ebooks = catalog.findings().where("report_name = 'ebook_bib_with_items'")
+    assert_rows(on_ebooks.select("copy_id", "bib_id"), [(repeated, bib)])
+    files = ["".join(rows.inputFiles()) for rows in reads]
+    assert sum(f"{tmp_path}/marc_flags/" in read for read in files) == 1
+    assert sum("_by_parent/" in read for read in files) == (0 if is_large else 2)
+
+
 @pytest.mark.parametrize("days_per_pass", [62, 3])
 def test_the_backfill_equals_an_audit_of_every_day(spark, tangled, days_per_pass):
     stamps = [row["logged_at"] for feed, _ in FEEDS.values() for row in stored(tangled, feed)]

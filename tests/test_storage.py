@@ -114,6 +114,17 @@ def test_keys_too_many_to_broadcast_still_keep_other_rows_out_of_the_shuffle(
     assert sent["BroadcastExchange"] <= 1000 and sent["Exchange"] < 15_000
 
 
+@pytest.mark.parametrize("broadcast_limit", [1000, 1])
+def test_a_scan_by_value_sees_only_the_newest_rows(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(lineage, "BROADCAST_ROW_LIMIT", broadcast_limit)
+    table = KeyedTable(spark, tmp_path, PAIRS, ["id"])
+    table.replace("start", frame(spark, PAIRS, enumerate(["a", "a", "a", "b", None])), 5)
+    table.merge("later", frame(spark, PAIRS, [(1, "b"), (3, "a")]), spark.range(2, 3))
+    wanted = frame(spark, "value STRING", [("a",), ("a",), (None,)])
+    assert_rows(table.scanned_for(wanted, 3), [(0, "a"), (3, "a")])
+    assert table.is_read_whole(2000) and not table.is_read_whole(200)
+
+
 def test_a_growing_table_gets_more_parts(spark, tmp_path):
     with settings(spark, {PART_ROWS_SETTING: "100"}):
         table = KeyedTable(spark, tmp_path, "id BIGINT", ["id"])
