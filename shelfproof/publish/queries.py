@@ -13,7 +13,7 @@ from shelfproof.plans.custom import EXAMPLE_REPORTS, combine_reports, load_repor
 from shelfproof.plans.details import shown_columns, with_details
 from shelfproof.publish.links import LinkPaths, links_of
 from shelfproof.publish.outputs import read_findings, write_findings
-from shelfproof.publish.run import export_findings, run_audit, run_own_reports, worklists
+from shelfproof.publish.run import export_findings, flag_once, run_audit, run_own_reports, worklists
 from shelfproof.publish.site import Site
 from shelfproof.session import scratch_folder
 from shelfproof.sources.tables import read_table, table_path
@@ -41,10 +41,12 @@ def audit_rerun_after_submissions(spark: SparkSession, data_dir: str) -> DataFra
     store = IgnoreStore(spark, ignore_folder)
     store.append("0-initial", read_table(spark, data_dir, "ignore_list"))
     key = [*FINDING_KEY, "system_id"]
-    first = run_audit(catalog, ignore_folder, output)
+    flagged = flag_once(catalog)
+    first = run_audit(catalog, ignore_folder, output, flagged=flagged)
     before = checkpoint(first.selectExpr(*key, "row_no AS row_no_before"))
     store.ingest(read_table(spark, data_dir, "submissions"))
-    after = run_audit(catalog, ignore_folder, output).selectExpr(*key, "row_no AS row_no_after")
+    second = run_audit(catalog, ignore_folder, output, flagged=flagged)
+    after = second.selectExpr(*key, "row_no AS row_no_after")
     return before.join(after, key, "full").selectExpr(
         "*",
         """CASE WHEN row_no_after IS NULL THEN 'dismissed'

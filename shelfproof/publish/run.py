@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from shelfproof.operators.hierarchy import ROOT_UNIT
 from shelfproof.operators.lineage import checkpoint, written
 from shelfproof.plans.audit import DEFAULT_CAP, Audit
 from shelfproof.plans.custom import SqlReport, combine_reports, load_reports, numbered
+from shelfproof.plans.details import shown_columns, shown_from
 from shelfproof.plans.rules import STANDARD_RULES, Rule
 from shelfproof.publish.outputs import read_findings, write_findings
 from shelfproof.publish.site import Site, SiteOptions
@@ -36,18 +38,44 @@ class Worklists:
         )
 
 
+class _FlaggedAudit(Audit):
+    """An audit whose pass over the catalog is done, so only suppression and the cap are left."""
+
+    def __init__(
+        self, catalog: Catalog, ignore: DataFrame, rules: Sequence[Rule], flagged: DataFrame
+    ):
+        super().__init__(catalog, ignore, rules)
+        self._flagged = flagged
+
+    def flagged(self, copies: DataFrame | None = None, held: DataFrame | None = None) -> DataFrame:
+        return self._flagged if copies is None and held is None else super().flagged(copies, held)
+
+
+def flag_once(catalog: Catalog, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
+    """All findings of ``rules`` before suppression, stored for several runs on the same catalog."""
+    shown = [shown_from(column) for column in shown_columns(rules)]
+    flagged = Audit(catalog, rules=rules).showing(*shown).flagged()
+    needed = {"report_name", "circ_lib", "edit_date", *shown}
+    return written(flagged.select(*(column for column in flagged.columns if column in needed)))
+
+
 def worklists(
     catalog: Catalog,
     ignore: DataFrame,
     cap: int = DEFAULT_CAP,
     rules: Sequence[Rule] = STANDARD_RULES,
     sql_reports: Sequence[SqlReport] = (),
+    flagged: DataFrame | None = None,
 ) -> Worklists:
-    """Run the rules and user-written reports, keeping ``cap`` findings per report and system."""
+    """Run the rules and user-written reports, keeping ``cap`` findings per report and system.
+
+    ``flagged``, from ``flag_once`` on the same catalog and rules, spares the rules their pass.
+    """
     names = [report.name for report in (*rules, *sql_reports)]
     if not names or len(set(names)) < len(names) or "index" in names:
         raise ValueError("a run needs reports with different names, none of them 'index'")
-    results = [Audit(catalog, ignore, rules).report_rows(int(cap))] if rules else []
+    audit = Audit if flagged is None else partial(_FlaggedAudit, flagged=flagged)
+    results = [audit(catalog, ignore, rules).report_rows(int(cap))] if rules else []
     columns = {rule.name: rule.columns for rule in rules}
     for report in sql_reports:
         results.append(report.run(catalog, ignore, int(cap)))
@@ -63,15 +91,18 @@ def run_audit(
     rules: Sequence[Rule] = STANDARD_RULES,
     sql_reports: Sequence[SqlReport] = (),
     site: SiteOptions = SiteOptions(),
+    flagged: DataFrame | None = None,
 ) -> DataFrame:
     """Audit the catalog, publish the result and return the findings as they were stored.
 
     Three datasets under ``output_folder`` are replaced: ``findings``, a table per system and
     report; ``site``, the pages and indexes; and ``row_counts``. Nothing is touched until all
     findings are computed, and a run that stops while writing is completed by running it again.
+    Runs that differ only in their dismissals or cap can share what ``flag_once`` has ``flagged``.
     """
     spark = catalog.spark
-    shown = worklists(catalog, IgnoreStore(spark, ignore_folder).load(), cap, rules, sql_reports)
+    ignore = IgnoreStore(spark, ignore_folder).load()
+    shown = worklists(catalog, ignore, cap, rules, sql_reports, flagged)
     stored = shown.rows.join(catalog.systems.drop("system_name"), "system_id")
     counts = shown.row_counts()
     pages = Site(shown.rows, shown.columns, catalog.systems, site)

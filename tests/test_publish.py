@@ -2,8 +2,10 @@
 
 import csv
 import random
+from datetime import datetime
 from html.parser import HTMLParser
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import unquote
 
 import pyarrow.parquet as pq
@@ -16,7 +18,7 @@ from shelfproof.plans.rules import standard_rule
 from shelfproof.publish import queries
 from shelfproof.publish.links import LinkPaths, links_of
 from shelfproof.publish.outputs import FORMATS, read_findings, write_findings
-from shelfproof.publish.run import export_findings, run_audit, worklists
+from shelfproof.publish.run import export_findings, flag_once, run_audit, worklists
 from shelfproof.publish.site import Site
 from shelfproof.sources.tables import SCHEMAS
 from tests.support import (
@@ -141,6 +143,29 @@ def test_findings_come_in_reading_order(spark, sample):
     assert len(keys) > 1000 and keys == sorted(keys)
 
 
+def test_stored_findings_give_the_same_worklists_on_odd_and_repeated_rows(spark, tangled):
+    audit = Audit.from_folder(spark, tangled)
+    copies = audit.catalog.table("item_copy")
+    catalog = audit.catalog.replacing(item_copy=copies.union(copies.where("id % 3 = 0")))
+    fresh = worklists(catalog, audit.ignore).rows
+    shared = worklists(catalog, audit.ignore, flagged=flag_once(catalog)).rows
+    assert shared.dtypes == fresh.dtypes
+    assert_rows(shared, fresh.collect())
+
+
+def test_a_rerun_after_submissions_passes_over_the_catalog_once(spark, tmp_path):
+    tables = Consortium()
+    first, *kept, last = (tables.copy("MUSIC") for _ in range(16))
+    # The form post is made up for the test.
+    post = {"report_name": "music_mismatch", "system_id": str(NORTH), "copy_ids": [str(first)]}
+    tables.add("submissions", submission_id=1, received_at=datetime(2026, 1, 5), **post)
+    with patch.object(Audit, "matches", autospec=True, side_effect=Audit.matches) as passes:
+        rerun = queries.audit_rerun_after_submissions(spark, tables.write(tmp_path))
+    statuses = [(first, "dismissed"), (last, "promoted"), *((copy, "kept") for copy in kept)]
+    assert_rows(rerun.select("copy_id", "status"), statuses)
+    assert passes.call_count == 1
+
+
 def test_a_rerun_leaves_nothing_stale(spark, tmp_path):
     tables = Consortium()
     northern, southern = tables.copy("MUSIC"), tables.copy("MUSIC", circ_lib=SOUTH)
